@@ -8,6 +8,7 @@ from tillboard.analytics.demand import (
     sku_net_stock,
     stock_cover_days,
 )
+from tillboard.analytics.fulfilment import status_dwell_times
 from tillboard.analytics.identity import item_identity_groups
 from tillboard.analytics.prices import approx_price_quantiles, price_spells
 from tillboard.analytics.sales import (
@@ -23,7 +24,12 @@ from tillboard.analytics.stock import (
     stock_valuation,
 )
 from tillboard.analytics.summaries import report_rollup, report_week_over_week
-from tillboard.analytics.trends import daily_sales_anomalies, hourly_sales_pace, style_moving_sales
+from tillboard.analytics.trends import (
+    daily_sales_anomalies,
+    day_end_projection,
+    hourly_sales_pace,
+    style_moving_sales,
+)
 
 __all__ = [
     "approx_heavy_skus",
@@ -33,6 +39,7 @@ __all__ = [
     "booking_mix",
     "broken_size_runs",
     "daily_sales_anomalies",
+    "day_end_projection",
     "frequent_style_sets",
     "hourly_sales_pace",
     "item_identity_groups",
@@ -43,6 +50,7 @@ __all__ = [
     "size_curve",
     "sku_abc_classes",
     "sku_net_stock",
+    "status_dwell_times",
     "stock_bucket_totals",
     "stock_cover_days",
     "stock_share_by_region",

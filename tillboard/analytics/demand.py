@@ -156,7 +156,8 @@ def approx_heavy_skus(spark: SparkSession, source: Source, share: float = 0.001)
 
 def _window_demand(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     window = warehouse.rules.window_for(run_time)
-    return facts.demand_entries(warehouse).where(within(F.col(ORDER_TIME), window))
+    day = facts.narrowed_to(warehouse, facts.window_orders(warehouse, run_time))
+    return facts.demand_entries(day).where(within(F.col(ORDER_TIME), window))
 
 
 def _not_negative(value: Column) -> Column:

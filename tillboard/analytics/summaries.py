@@ -53,7 +53,8 @@ def report_week_over_week(
         facts.window_orders(warehouse, time).withColumn("is_current", F.lit(time == run_time))
         for time in (run_time, run_time - timedelta(weeks=1))
     )
-    rows = with_rounded_price(exact_item_totals(warehouse, orders, per=["is_current"]))
+    both_days = facts.narrowed_to(warehouse, orders)
+    rows = with_rounded_price(exact_item_totals(both_days, orders, per=["is_current"]))
 
     def sum_where(condition: Column, measure: str) -> Column:
         return total(F.when(condition, F.col(measure)))

@@ -5,13 +5,16 @@ Lines are summed per day or hour first, so a window never holds more rows than t
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillboard.functions.calendar import trading_hour
-from tillboard.functions.measures import amount, line_count, line_value, or_zero, to_money, total
+from tillboard.functions.calendar import time_literal, trading_hour
+from tillboard.functions.measures import amount, line_count, line_value, ratio, to_money, total
 from tillboard.operators.orders import tallied_lines
 from tillboard.plans import facts
+from tillboard.rules import EXAMPLE_RUN_TIME
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import DEPARTMENT, ORDER_TIME, STYLE
 
@@ -45,6 +48,37 @@ def hourly_sales_pace(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def day_end_projection(
+    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME, history_days: int = 28
+) -> DataFrame:
+    """Where each region's sales for the trading day are heading, as seen at a run time.
+
+    ``usual_share`` is the part of a day's sales that was in by this time of day on the days before.
+    The projection is today's sales so far divided by it; null unless it is above 0.
+    """
+    warehouse = Warehouse.open(spark, source)
+    today = warehouse.rules.business_date_at(run_time)
+    age = F.datediff(F.lit(today), "business_date")
+    early = F.col(ORDER_TIME) + F.make_dt_interval(age) <= time_literal(run_time)
+    orders = facts.placed_orders(warehouse).withColumn("early", early).where(early | (age > 0))
+    days = [today - timedelta(days=back) for back in range(history_days + 1)]
+    warehouse, orders = facts.day_scope(warehouse, orders, "business_date", days)
+
+    def sales(condition: Column) -> Column:
+        return total(F.when(condition, line_value()))
+
+    share = F.col("usual_share")
+    return (
+        tallied_lines(orders, warehouse.details, "region_code", "early")
+        .groupBy("region_code")
+        .agg(
+            to_money(sales(age == 0)).alias("amount_so_far"),
+            ratio(sales((age > 0) & F.col("early")), sales(age > 0)).alias("usual_share"),
+        )
+        .withColumn("projected_amount", F.when(share > 0, F.col("amount_so_far") / share))
+    )
+
+
 def style_moving_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Daily, trailing seven-day and month-to-date sales of every style, each rounded once."""
     daily = (

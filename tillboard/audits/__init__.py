@@ -1,6 +1,11 @@
 """Queries that show how far the sources, and the report made from them, can be trusted."""
 
-from tillboard.audits.arrivals import hourly_run_replay, late_order_audit
+from tillboard.audits.arrivals import (
+    header_log_reconcile,
+    hourly_run_replay,
+    late_order_audit,
+    replication_lag,
+)
 from tillboard.audits.figures import (
     booking_allocation_reconcile,
     fanout_audit,
@@ -26,6 +31,7 @@ __all__ = [
     "booking_allocation_reconcile",
     "cross_feed_order_numbers",
     "fanout_audit",
+    "header_log_reconcile",
     "hourly_run_replay",
     "item_name_variants",
     "late_order_audit",
@@ -33,6 +39,7 @@ __all__ = [
     "order_audit_sample",
     "order_calendar",
     "price_outlier_lines",
+    "replication_lag",
     "report_deduplicated",
     "sales_bridge",
     "source_code_audit",

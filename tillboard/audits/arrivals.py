@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillboard.functions.calendar import (
     first_run_time,
+    hour_start,
     hours,
     seconds_between,
     time_literal,
@@ -16,9 +17,13 @@ from tillboard.functions.calendar import (
 )
 from tillboard.functions.codes import is_active
 from tillboard.functions.measures import to_money, total
-from tillboard.operators.changes import INSERT, is_delete
-from tillboard.operators.joins import stack
+from tillboard.operators.changes import HEADER_VALUES, INSERT, is_delete, latest_changes
+from tillboard.operators.joins import lookup_join, stack, tally
 from tillboard.operators.orders import with_order_totals
+from tillboard.operators.quantiles import exact_quantiles, percentiles
+from tillboard.plans import facts
+from tillboard.rules import EXAMPLE_COPY_TIME
+from tillboard.session import materialize
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import ORDER_KEY, ORDER_TIME
 
@@ -32,7 +37,7 @@ def late_order_audit(spark: SparkSession, source: Source) -> DataFrame:
     rules = warehouse.rules
     due_in = F.when(is_active(rules), window_date(F.col(ORDER_TIME), rules))
     insert_id = F.when(F.col("change_type") == INSERT, F.col("change_id"))
-    late = (
+    late = materialize(
         warehouse.changes.groupBy(ORDER_KEY)
         .agg(
             F.min_by(due_in, insert_id).alias("window_date"),
@@ -40,7 +45,7 @@ def late_order_audit(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where(F.col("first_loaded") >= first_run_time(F.date_add("window_date", 1), rules))
     )
-    return with_order_totals(late, warehouse.details).select(
+    return with_order_totals(late, facts.narrowed_to(warehouse, late).details).select(
         *late.columns, "lines", to_money("price_sum").alias("amount")
     )
 
@@ -87,7 +92,7 @@ def hourly_run_replay(
         .where(F.col("from_run") < F.col("until_run"))
     )
     by_run = (
-        with_order_totals(counted, warehouse.details)
+        with_order_totals(counted, facts.narrowed_to(warehouse, warehouse.changes).details)
         .groupBy("feed", "from_run", "until_run")
         .agg(
             F.count("*").alias("orders"),
@@ -108,3 +113,54 @@ def hourly_run_replay(
             to_money(F.sum("price_sum")).alias("amount"),
         )
     )
+
+
+def header_log_reconcile(
+    spark: SparkSession, source: Source, copied_at: datetime = EXAMPLE_COPY_TIME
+) -> DataFrame:
+    """Orders whose header rows disagree with what the log had delivered when they were copied.
+
+    The ``issue`` is ``not_deleted`` if rows outlive a delete, ``missing`` if there is no row,
+    ``stale`` if no row equals the newest change, and ``old_versions`` if only some do.
+    """
+    warehouse = Warehouse.open(spark, source)
+    header = F.struct(*HEADER_VALUES)
+    delivered = warehouse.changes.where(F.col("loaded_datetime") <= time_literal(copied_at))
+    logged = latest_changes(delivered).select(
+        *ORDER_KEY, "change_id", "change_type", header.alias("logged")
+    )
+    headers = facts.narrowed_to(warehouse, delivered).headers
+    issue = (
+        F.when(is_delete(), F.when(F.col("header_rows") > 0, "not_deleted"))
+        .when(F.col("header_rows") == 0, "missing")
+        .when(F.col("current_rows") == 0, "stale")
+        .when(F.col("current_rows") < F.col("header_rows"), "old_versions")
+    )
+    versions = tally(headers, *ORDER_KEY, header.alias("stored"))
+    counts = lookup_join(versions, logged, ORDER_KEY).groupBy(ORDER_KEY).agg(
+        total("copies").alias("header_rows"),
+        total(F.when(F.col("stored") == F.col("logged"), F.col("copies"))).alias("current_rows"),
+    )
+    return (
+        logged.join(counts, ORDER_KEY, "left")
+        .fillna(0, ["header_rows", "current_rows"])
+        .select(*ORDER_KEY, "change_id", issue.alias("issue"), "header_rows", "current_rows")
+        .where(F.col("issue").isNotNull())
+    )
+
+
+def replication_lag(spark: SparkSession, source: Source) -> DataFrame:
+    """How many seconds changes took to reach the warehouse, per feed and hour of loading.
+
+    This is how far behind the order system a run in that hour was. Redeliveries count once.
+    """
+    changed, loaded = F.col("changed_datetime"), F.col("loaded_datetime")
+    lags = Warehouse.open(spark, source).changes.select(
+        "change_id",
+        "feed",
+        hour_start(loaded).alias("loaded_hour"),
+        F.floor(seconds_between(changed, loaded)).cast("bigint").alias("seconds"),
+        F.lit(1).alias("copies"),
+    )
+    hourly = exact_quantiles(lags.distinct(), ["feed", "loaded_hour"], "seconds", percentiles(50, 99, 100))
+    return hourly.withColumnRenamed("copies", "changes")

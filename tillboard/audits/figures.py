@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tillboard.functions.calendar import within
 from tillboard.functions.codes import is_active, is_counted, is_live, is_standing
-from tillboard.functions.measures import amount, line_count, or_zero, to_money, total
+from tillboard.functions.measures import amount, line_count, line_value, to_money, total
 from tillboard.operators.bookings import booked_units, booking_rows
 from tillboard.operators.joins import any_null, having_key, lookup_join, stack, tally
 from tillboard.operators.ordered import top_rows
-from tillboard.operators.orders import priced_items, windowed_orders, with_lines, with_tallied_skus
+from tillboard.operators.orders import order_totals, windowed_orders, with_lines, with_tallied_skus
 from tillboard.operators.stock import total_stock
 from tillboard.plans import facts
+from tillboard.plans.report import report_lines
 from tillboard.rules import EXAMPLE_RUN_TIME
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import LINE_KEY, LINE_PRICE, ORDER_KEY, ORDER_TIME, SKU
@@ -31,17 +32,12 @@ def report_deduplicated(
     An order keeps its latest header row, a line its highest price and smallest SKU, and a booking
     counts once per order. Feeds are added together, and stock is net of all the SKU's rows.
     """
-    warehouse = Warehouse.open(spark, source)
+    warehouse, orders = facts.run_scope(Warehouse.open(spark, source), run_time)
     market = ["business_date", "region_code", "brand_code"]
-    orders = facts.window_orders(warehouse, run_time)
 
     latest_first = [F.desc(ORDER_TIME), F.asc_nulls_last("region_code"), F.asc_nulls_last("brand_code")]
     headers = top_rows(orders, ORDER_KEY, latest_first, 1, "version").select(*ORDER_KEY, *market)
-    skus = (
-        having_key(warehouse.allocations, orders.select(ORDER_KEY))
-        .groupBy(LINE_KEY)
-        .agg(F.min(SKU).alias(SKU))
-    )
+    skus = warehouse.allocations.groupBy(LINE_KEY).agg(F.min(SKU).alias(SKU))
     ordered_skus = (
         lookup_join(warehouse.details, headers, ORDER_KEY)
         .groupBy(*LINE_KEY, *market)
@@ -51,7 +47,7 @@ def report_deduplicated(
         .agg(F.count("*").alias("lines"), F.sum("price").alias("price_sum"))
     )
 
-    bookings = having_key(warehouse.booking_headers, orders.select("order_no")).distinct()
+    bookings = warehouse.booking_headers.distinct()
     booked = booked_units(bookings, warehouse.booking_details, ORDER_AND_SKU, warehouse.rules)
     sales = (
         ordered_skus.join(booked, ORDER_AND_SKU, "left")
@@ -111,35 +107,25 @@ def sales_bridge(
     headers = warehouse.headers.groupBy(ORDER_KEY).agg(
         F.count_if(is_active(rules)).alias("active_rows"), F.count_if(reported).alias("window_rows")
     )
-    skus = F.coalesce("copies", F.lit(1))
-    orders = (
-        priced_items(warehouse.details)
-        .groupBy(LINE_KEY)
-        .agg(F.count("*").alias("rows"), F.sum("price").alias("prices"))
-        .join(tally(warehouse.allocations, *LINE_KEY), LINE_KEY, "left")
-        .groupBy(ORDER_KEY)
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.sum("prices").alias("prices"),
-            F.sum(F.col("rows") * skus).alias("sku_rows"),
-            F.sum(F.col("prices") * skus).alias("sku_prices"),
-        )
-    )
     outcome = (
         F.when(F.col("active_rows").isNull(), "no_header")
         .when(F.col("active_rows") == 0, "inactive")
         .when(F.col("window_rows") == 0, "outside_window")
         .otherwise("reported")
     )
-    times_reported = or_zero("window_rows")
+    in_source = order_totals(warehouse.details).join(headers, ORDER_KEY, "left")
+    in_source = in_source.select("feed", outcome.alias("outcome"), "lines", "price_sum")
+    in_report = report_lines(*facts.run_scope(warehouse, run_time)).select(
+        "feed", F.lit("reported").alias("outcome"), "price", "copies"
+    )
     return (
-        orders.join(headers, ORDER_KEY, "left")
-        .groupBy("feed", outcome.alias("outcome"))
+        stack([in_source, in_report])
+        .groupBy("feed", "outcome")
         .agg(
-            F.sum("rows").alias("detail_rows"),
-            total("prices").cast("decimal(28,4)").alias("source_sum"),
-            F.sum(F.col("sku_rows") * times_reported).alias("sku_lines"),
-            total(F.col("sku_prices") * times_reported).cast("decimal(28,4)").alias("reported_sum"),
+            total("lines").alias("detail_rows"),
+            total("price_sum").cast("decimal(28,4)").alias("source_sum"),
+            line_count().alias("sku_lines"),
+            total(line_value()).cast("decimal(28,4)").alias("reported_sum"),
         )
     )
 

@@ -11,6 +11,7 @@ from tillboard.operators.joins import CATALOG_SALTS, lookup_join
 from tillboard.operators.orders import with_lines
 from tillboard.operators.quantiles import MEDIAN, exact_quantiles
 from tillboard.plans import facts
+from tillboard.session import materialize
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import LINE_KEY, LINE_PRICE, SKU, STYLE
 
@@ -21,7 +22,7 @@ def item_name_variants(spark: SparkSession, source: Source) -> DataFrame:
     ``spelling_only`` says that a name differs from the SKU's commonest one in nothing but character
     width, case and spacing.
     """
-    names = (
+    names = materialize(
         facts.allocated_lines(Warehouse.open(spark, source))
         .where(F.col("item_name").isNotNull())
         .groupBy(SKU, "item_name")

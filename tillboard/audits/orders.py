@@ -9,7 +9,6 @@ from tillboard.functions import calendar
 from tillboard.functions.codes import is_active
 from tillboard.functions.measures import or_zero, to_money
 from tillboard.operators.bookings import booked_units
-from tillboard.operators.joins import having_key
 from tillboard.operators.ordered import top_rows
 from tillboard.operators.orders import with_order_totals
 from tillboard.plans import facts
@@ -38,13 +37,13 @@ def never_reported_orders(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, source)
     rules, time = warehouse.rules, F.col(ORDER_TIME)
-    missed = (
+    missed = materialize(
         warehouse.headers.where(is_active(rules) & F.col("order_no").isNotNull())
         .groupBy(ORDER_KEY)
         .agg(F.min(time).alias(ORDER_TIME), F.count(calendar.window_date(time, rules)).alias("shown"))
         .where(F.col("shown") == 0)
     )
-    return with_order_totals(missed, warehouse.details).select(
+    return with_order_totals(missed, facts.narrowed_to(warehouse, missed).details).select(
         *ORDER_KEY,
         time,
         F.when(time.isNull(), "no_time").otherwise("gap").alias("reason"),
@@ -74,8 +73,8 @@ def cross_feed_order_numbers(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where(several_feeds)
     )
-    their_bookings = having_key(warehouse.booking_headers, shared.select("order_no"))
-    booked = booked_units(their_bookings, warehouse.booking_details, ["order_no"], rules)
+    theirs = facts.narrowed_to(warehouse, shared)
+    booked = booked_units(theirs.booking_headers, theirs.booking_details, ["order_no"], rules)
     return shared.join(booked, "order_no", "left").select(
         *shared.columns, or_zero("units").alias("booked_units")
     )

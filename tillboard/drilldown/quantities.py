@@ -55,10 +55,9 @@ def window_booking_rows(
     spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
 ) -> DataFrame:
     """The live booking rows behind a run, once for each active header row of their order."""
-    warehouse = Warehouse.open(spark, source)
-    orders = facts.window_orders(warehouse, run_time).select(ORDER_KEY)
-    rows = live_booking_rows(spark, warehouse)
-    return rows.join(orders, "order_no").select("feed", *rows.columns)
+    day, orders = facts.run_scope(Warehouse.open(spark, source), run_time)
+    rows = live_booking_rows(spark, day)
+    return rows.join(orders.select(ORDER_KEY), "order_no").select("feed", *rows.columns)
 
 
 def line_quantities(

@@ -132,9 +132,9 @@ def report_funnel(
 ) -> DataFrame:
     """The rows of each feed at every stage of a run, from its headers to its report rows."""
     warehouse = Warehouse.open(spark, source)
-    orders = facts.window_orders(warehouse, run_time)
-    sold_lines = tallied_lines(orders, warehouse.details, "region_code", "brand_code")
-    sku_lines = with_tallied_skus(sold_lines, warehouse.allocations)
+    day, orders = facts.run_scope(warehouse, run_time)
+    sold_lines = tallied_lines(orders, day.details, "region_code", "brand_code")
+    sku_lines = with_tallied_skus(sold_lines, day.allocations)
     items = sku_lines.select("feed", *REPORT_KEYS).distinct()
     stages = {
         "headers": (warehouse.headers, F.count("*")),

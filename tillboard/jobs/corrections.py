@@ -11,7 +11,8 @@ from tillboard.functions.calendar import time_literal
 from tillboard.jobs.refresh import report_table
 from tillboard.operators.bookings import order_bookings
 from tillboard.operators.changes import apply_changes, is_delete, latest_changes
-from tillboard.operators.joins import having_key, lacking_key, stack
+from tillboard.operators.joins import group_join, stack
+from tillboard.operators.orders import priced_items, with_skus
 from tillboard.operators.sales import sum_items, with_rounded_price
 from tillboard.operators.stock import with_remaining_stock
 from tillboard.plans import facts
@@ -38,11 +39,11 @@ def correct_report(
 
     latest = latest_changes(warehouse.changes, loaded=F.max("loaded_datetime"), logged=F.count("*"))
     latest = materialize(latest.where(F.col("loaded") > time_literal(copied_at)))
-    affected = _affected_orders(warehouse, latest, run_time)
-    keys = materialize(report_lines(warehouse, affected).select(REPORT_KEYS).distinct())
+    keys = materialize(_touched_keys(warehouse, _affected_orders(warehouse, latest, run_time)))
 
     corrected = warehouse.replacing(order_header=apply_changes(warehouse.headers, latest))
-    table.publish(stack([lacking_key(table.read(), keys), _rows_of(keys, corrected, run_time)]))
+    untouched = group_join(table.read(), keys, REPORT_KEYS, "left_anti")
+    table.publish(untouched.unionByName(_rows_of(keys, corrected, run_time)))
     return table.read()
 
 
@@ -68,16 +69,21 @@ def _affected_orders(warehouse: Warehouse, latest: DataFrame, run_time: datetime
     return materialize(appearances.where(~steady))
 
 
+def _touched_keys(warehouse: Warehouse, affected: DataFrame) -> DataFrame:
+    """The distinct report keys that the lines of the affected orders had or will have."""
+    theirs = facts.narrowed_to(warehouse, affected)
+    item_keys = [name for name in REPORT_KEYS if name not in affected.columns]
+    lines = with_skus(priced_items(theirs.details), theirs.allocations.distinct())
+    items = lines.select(*ORDER_KEY, *item_keys).distinct()
+    return items.join(affected, ORDER_KEY).select(REPORT_KEYS).distinct()
+
+
 def _rows_of(keys: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """The report rows with the given report keys."""
-    orders = facts.window_orders(warehouse, run_time)
-    lines = materialize(having_key(report_lines(warehouse, orders), keys))
-    booked = order_bookings(
-        having_key(orders, lines.select(ORDER_KEY)),
-        warehouse.booking_headers,
-        warehouse.booking_details,
-        warehouse.rules,
-    )
+    day, orders = facts.run_scope(warehouse, run_time)
+    lines = materialize(group_join(report_lines(day, orders), keys, REPORT_KEYS, "left_semi"))
+    theirs = facts.narrowed_to(warehouse, lines)
+    booked = order_bookings(orders, theirs.booking_headers, theirs.booking_details, theirs.rules)
     sales = with_rounded_price(sum_items(lines, booked))
     rows = with_remaining_stock(sales, facts.stock_positions(warehouse))
     return rows.withColumn("updated_datetime", time_literal(run_time)).select(*REPORT)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillboard.functions.calendar import trading_hour
 from tillboard.functions.measures import MONEY, amount, line_count, line_value, to_money
-from tillboard.operators.orders import on_days, tallied_lines, windowed_orders
+from tillboard.operators.orders import tallied_lines, windowed_orders
 from tillboard.plans import facts
 from tillboard.plans.report import report_rows, stocked_items
 from tillboard.rules import utc_now
@@ -42,7 +42,8 @@ def report_backfill(
     warehouse = Warehouse.open(spark, source)
     schema = {"window_date": "date", **UNSTAMPED_REPORT}
     history = DailyTable(spark, target or scratch_path(spark, "backfill"), schema, "window_date")
-    orders = on_days(windowed_orders(warehouse.headers, warehouse.rules), "window_date", days)
+    orders = windowed_orders(warehouse.headers, warehouse.rules)
+    warehouse, orders = facts.day_scope(warehouse, orders, "window_date", days)
     history.replace_days(stocked_items(warehouse, orders, per=["window_date"]), covered=days)
     return history.read()
 
@@ -74,9 +75,9 @@ def business_day_close(
     """
     warehouse = Warehouse.open(spark, source)
     table = DailyTable(spark, target or scratch_path(spark, "days"), DAILY_SALES, "business_date")
-    orders = on_days(facts.placed_orders(warehouse), "business_date", days).withColumn(
-        "in_last_hour", trading_hour(F.col(ORDER_TIME), warehouse.rules) == 23
-    )
+    in_last_hour = trading_hour(F.col(ORDER_TIME), warehouse.rules) == 23
+    orders = facts.placed_orders(warehouse).withColumn("in_last_hour", in_last_hour)
+    warehouse, orders = facts.day_scope(warehouse, orders, "business_date", days)
     sales = (
         tallied_lines(orders, warehouse.details, "region_code", "brand_code", "in_last_hour")
         .groupBy("business_date", "region_code", "brand_code", DEPARTMENT)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillboard.functions.calendar import time_literal
 from tillboard.functions.measures import to_money, total
 from tillboard.operators.joins import stack
-from tillboard.plans.report import flash_report, report_rows
+from tillboard.operators.sales import reading_order
+from tillboard.plans.report import report_rows
 from tillboard.rules import EXAMPLE_RUN_TIME, utc_now
 from tillboard.session import scratch_path
 from tillboard.sinks import CsvExport, SnapshotTable
@@ -52,7 +53,7 @@ def refresh_report(
     warehouse = Warehouse.open(spark, source)
     warehouse.check_schemas()
     table = report_table(spark, target)
-    table.publish(flash_report(spark, warehouse, run_time))
+    table.publish(report_rows(warehouse, run_time).sortWithinPartitions(*reading_order().values()))
     if table_name:
         expose(table, table_name)
     return table.read()

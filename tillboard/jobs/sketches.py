@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillboard.functions.calendar import week_start
 from tillboard.functions.measures import line_count
-from tillboard.operators.orders import on_days, tallied_lines, with_tallied_skus
+from tillboard.operators.orders import tallied_lines, with_tallied_skus
 from tillboard.plans import facts
 from tillboard.session import scratch_path
 from tillboard.sinks import DailyTable
@@ -67,7 +67,8 @@ def approx_distinct_rollup(
     warehouse = Warehouse.open(spark, source)
     path = target or scratch_path(spark, "sketches")
     table = DailyTable(spark, path, DAILY_SKETCHES, "business_date")
-    orders = on_days(facts.placed_orders(warehouse), "business_date", days)
+    orders = facts.placed_orders(warehouse)
+    warehouse, orders = facts.day_scope(warehouse, orders, "business_date", days)
     lines = with_tallied_skus(tallied_lines(orders, warehouse.details), warehouse.allocations)
     table.replace_days(sketch_days(lines), covered=days)
     return roll_up_sketches(table.read())

@@ -2,7 +2,7 @@
 
 from tillboard.models.cancellations import cancel_risk_model
 from tillboard.models.clusters import style_demand_clusters
-from tillboard.models.demand import demand_forecast, intermittent_demand_rate
+from tillboard.models.demand import demand_forecast, intermittent_demand_rate, replenishment_plan
 from tillboard.models.departments import department_fill_in
 from tillboard.models.lost_sales import lost_sales_estimate
 from tillboard.models.prices import like_for_like_price_index, price_elasticity
@@ -17,5 +17,6 @@ __all__ = [
     "like_for_like_price_index",
     "lost_sales_estimate",
     "price_elasticity",
+    "replenishment_plan",
     "style_demand_clusters",
 ]

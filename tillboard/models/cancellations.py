@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tillboard.functions.calendar import business_date, trading_hour
 from tillboard.operators.bookings import booking_rows
+from tillboard.operators.changes import HEADER_VALUES
 from tillboard.session import materialize
 from tillboard.sources import Source, Warehouse
-from tillboard.sources.schemas import LINE_PRICE, ORDER_HEADER, ORDER_KEY, ORDER_TIME, STYLE
+from tillboard.sources.schemas import LINE_PRICE, ORDER_KEY, ORDER_TIME, STYLE
 
 CATEGORIES = ["feed", "region", "brand", "part_of_day"]
 NUMBERS = ["log_lines", "log_amount", "several_sizes", "log_units", "backordered"]
@@ -28,7 +29,7 @@ def order_features(warehouse: Warehouse) -> DataFrame:
     left out. The cancel status of bookings gives the label away and is not used.
     """
     rules = warehouse.rules
-    header = F.struct(*(name for name in ORDER_HEADER if name != "order_no"))
+    header = F.struct(*HEADER_VALUES)
     orders = (
         warehouse.headers.groupBy(ORDER_KEY)
         .agg(F.min(header).alias("header"), F.max(header).alias("other"))

@@ -1,14 +1,18 @@
-"""Expected demand: a smoothed rate per SKU, and next week's sales per style."""
+"""Expected demand: a smoothed rate per SKU, next week's sales per style, and what to reorder."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import math
+from datetime import date, datetime, timedelta
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillboard.functions.measures import line_count, or_zero
+from tillboard.operators.stock import total_stock
 from tillboard.plans import facts
+from tillboard.rules import EXAMPLE_RUN_TIME
 from tillboard.session import materialize
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import SKU, STYLE
@@ -109,5 +113,41 @@ def demand_forecast(
     )
 
 
+def replenishment_plan(
+    spark: SparkSession,
+    source: Source,
+    run_time: datetime = EXAMPLE_RUN_TIME,
+    history_days: int = 28,
+    lead_days: int = 14,
+    service_level: float = 0.95,
+) -> DataFrame:
+    """The units to order of each SKU so that it lasts until a delivery ``lead_days`` away.
+
+    ``target_stock`` covers the demand of that time with probability ``service_level``, from the mean
+    and spread of daily units over the last whole business days. Backordered stock counts as on its
+    way already, and a SKU without a stock position as having none.
+    """
+    warehouse = Warehouse.open(spark, source)
+    age = F.datediff(F.lit(warehouse.rules.business_date_at(run_time)), "business_date")
+    # Days without demand have no row, so the moments come from sums.
+    units = F.col("units").cast("double")
+    mean = F.sum(units) / history_days
+    variance = F.greatest(F.sum(units * units) / history_days - mean * mean, F.lit(0.0))
+    safety = NormalDist().inv_cdf(service_level) * math.sqrt(lead_days) * F.col("daily_spread")
+    stock = F.greatest("total_stock", F.lit(0))
+    return (
+        facts.demand_entries(warehouse)
+        .where(age.between(1, history_days))
+        .groupBy(SKU, "business_date")
+        .agg(F.sum("units").alias("units"))
+        .groupBy(SKU)
+        .agg(mean.alias("daily_units"), F.sqrt(variance).alias("daily_spread"))
+        .withColumn("target_stock", F.ceil(lead_days * F.col("daily_units") + safety))
+        .join(total_stock(facts.stock_positions(warehouse)), SKU, "left")
+        .withColumn("order_units", F.col("target_stock") - stock)
+        .where(F.col("order_units") > 0)
+    )
+
+
 def _poisson_median(mean: Column) -> Column:
     return F.greatest(F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean)), F.lit(0)).cast("double")

@@ -1,4 +1,9 @@
-"""What sold-out SKUs would have sold, and where that demand went."""
+"""What sold-out SKUs would have sold, and where that demand went.
+
+Stock has no history, so a SKU whose total stock is 0 or less is taken to have run out at some point
+after its last booking. Time is measured in the units that the whole store sold, so that a sale day
+counts for more than a quiet one.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillboard.functions.measures import line_count, line_value, or_zero, ratio, to_money
+from tillboard.functions.measures import line_value, ratio, to_money, total
 from tillboard.operators.items import agreed_attributes
-from tillboard.operators.joins import group_join, lookup_join, stack
+from tillboard.operators.joins import group_join, lookup_join
 from tillboard.operators.stock import total_stock
 from tillboard.plans import facts
 from tillboard.session import materialize
@@ -19,120 +24,135 @@ from tillboard.sources.schemas import SKU, STYLE
 COLOUR = "display_color_code"
 SIZE = "display_size_code"
 
+# The SKUs that a customer may turn to: those of the same colour, and those of the whole style.
+FAMILIES = {"colour": [STYLE, COLOUR], "style": [STYLE]}
+
 
 def lost_sales_estimate(spark: SparkSession, source: Source) -> DataFrame:
-    """For each sold-out SKU, the demand it missed since its last booking and what became of it.
+    """For each sold-out SKU, the demand it has missed since ``last_sold`` and what became of it.
 
-    Stock has no history, so a SKU whose total stock is 0 or less is taken to have run out at some
-    point after ``last_sold``. ``unmet_units`` is what it would have sold since, at its earlier share
-    of the store's units. Where the style's SKUs that are still in stock have since sold above their
-    own earlier share, that much counts as moved: to other sizes of its colour first, then to other
-    colours. The rest is ``lost_units``, and ``lost_amount`` values it at the SKU's mean price.
+    ``unmet_units`` is what it would have sold at its earlier pace, less if the rest of its style has
+    slowed down or stopped. Where the style's SKUs in stock have sold above their own earlier pace,
+    that much counts as moved: to other sizes of its colour first, then to other colours. The rest is
+    ``lost_units``, which ``lost_amount`` values at the SKU's mean price.
     """
-    warehouse = Warehouse.open(spark, source)
-    daily = materialize(
-        facts.demand_entries(warehouse)
-        .groupBy(SKU, "business_date")
-        .agg(F.sum("units").alias("units"), F.count("*").alias("orders"))
+    days = materialize(_selling_days(Warehouse.open(spark, source)))
+    sold_out = (
+        days.where(~F.col("in_stock"))
+        .groupBy(SKU, STYLE, COLOUR, SIZE, "mean_price")
+        .agg(
+            F.max("business_date").alias("business_date"),
+            F.sum("orders").alias("orders"),
+            F.sum("units").alias("units"),
+        )
     )
-    stocked = _items(warehouse).join(total_stock(facts.stock_positions(warehouse)), SKU)
-    # The calendar has a row per business date.
-    days = lookup_join(daily, stocked, [SKU]).join(F.broadcast(_calendar(daily)), "business_date")
-    days = materialize(days)
-
-    sold_out = materialize(_unmet_demand(days.where(F.col("total_stock") <= 0)))
-    in_stock = days.where(F.col("total_stock") > 0)
-    estimates = sold_out
-    for name, family in (("in_colour", [STYLE, COLOUR]), ("in_style", [STYLE])):
-        shares = _recaptured_share(sold_out, in_stock, family).withColumnRenamed("share", name)
-        estimates = group_join(estimates, shares, [*family, "last_sold"], "left")
-
-    unmet, to_sizes = F.col("unmet_units"), or_zero("in_colour")
-    moved = F.greatest(to_sizes, "in_style")
+    for name, family in FAMILIES.items():
+        sold_out = group_join(sold_out, _sales_since(days, name, family), [*family, "business_date"])
+    estimates = sold_out = materialize(sold_out.withColumn("unmet_units", _unmet_units()))
+
+    # Several sold-out SKUs of a family divide its extra sales between them.
+    recaptured = {}
+    for name, family in FAMILIES.items():
+        claims = sold_out.groupBy(family).agg(F.sum("unmet_units").alias(f"{name}_unmet"))
+        estimates = group_join(estimates, claims, family)
+        extra = F.col(f"{name}_sold") - F.col(f"{name}_expected")
+        share = F.greatest(ratio(extra, F.col(f"{name}_unmet")), F.lit(0.0))
+        recaptured[name] = F.least(share, F.lit(1.0))
+
+    unmet, moved = F.col("unmet_units"), F.greatest(*recaptured.values())
     return estimates.select(
         SKU,
         STYLE,
         COLOUR,
         SIZE,
-        "last_sold",
+        F.col("business_date").alias("last_sold"),
         unmet,
-        (unmet * to_sizes).alias("moved_to_sizes"),
-        (unmet * (moved - to_sizes)).alias("moved_to_colours"),
+        (unmet * recaptured["colour"]).alias("moved_to_sizes"),
+        (unmet * (moved - recaptured["colour"])).alias("moved_to_colours"),
         (unmet * (1 - moved)).alias("lost_units"),
         to_money(unmet * (1 - moved) * F.col("mean_price")).alias("lost_amount"),
     )
 
 
-def _items(warehouse: Warehouse) -> DataFrame:
-    """The style, colour, size and mean price of every SKU that was allocated to a sold line."""
-    columns = [SKU, STYLE, COLOUR, SIZE, "business_date", "price", "copies"]
-    lines = materialize(facts.allocated_lines(warehouse).select(columns))
-    prices = (
-        lines.where(F.col("price") > 0)
-        .groupBy(SKU)
-        .agg(ratio(F.sum(line_value()), line_count()).alias("mean_price"))
+def _selling_days(warehouse: Warehouse) -> DataFrame:
+    """Orders and units per SKU and business date, with the SKU's item and the store's clock."""
+    daily = materialize(
+        facts.demand_entries(warehouse)
+        .groupBy(F.col(SKU).alias("booked_as"), "business_date")
+        .agg(F.count("*").alias("orders"), F.sum("units").alias("units"))
     )
-    return agreed_attributes(lines, SKU, [STYLE, COLOUR, SIZE]).join(prices, SKU, "left")
-
-
-def _calendar(daily: DataFrame) -> DataFrame:
-    """The store's units before, through and after each business date: the clock for all rates."""
-    by_date = Window.partitionBy(F.lit(0)).orderBy("business_date")
-    through = F.sum("units").over(by_date)
-    everything = F.sum("units").over(Window.partitionBy(F.lit(0)))
-    return (
+    all_days = Window.partitionBy(F.lit(0))
+    through = F.sum("units").over(all_days.orderBy("business_date"))
+    clock = (
         daily.groupBy("business_date")
         .agg(F.sum("units").alias("units"))
         .select(
             "business_date",
-            (through - F.col("units")).alias("store_before"),
-            through.alias("store_through"),
-            (everything - through).alias("store_after"),
+            (through - F.col("units")).alias("time_before"),
+            through.alias("time_through"),
+            (F.sum("units").over(all_days) - through).alias("time_after"),
         )
     )
+    # The clock has one row per business date.
+    timed = daily.join(F.broadcast(clock), "business_date")
+    return lookup_join(timed, _current_skus(warehouse), ["booked_as"])
 
 
-def _unmet_demand(days: DataFrame) -> DataFrame:
-    """One row per sold-out SKU with its ``last_sold`` date and ``unmet_units``.
+def _current_skus(warehouse: Warehouse) -> DataFrame:
+    """For each code that was ``booked_as``, the SKU under which its item was sold last.
 
-    A slow seller may have been silent by chance and run out only lately. With m orders expected in
-    the silence, and any moment in it as likely as another for running out, m / (1 - exp(-m)) - 1 of
-    them were missed: half of a small m, and all but one of a large one.
+    A SKU whose code was changed stops selling and has no stock, but nothing is lost.
     """
-    selling_time = F.max("store_through") - F.min("store_before")
-    expected = F.sum("orders") / selling_time * F.min("store_after")
-    missed = or_zero(F.try_divide(expected, -F.expm1(-expected)) - 1)
-    return days.groupBy(SKU, STYLE, COLOUR, SIZE, "mean_price").agg(
-        F.max("business_date").alias("last_sold"),
-        F.max("store_through").alias("store_through"),
-        F.min("store_after").alias("store_after"),
-        (missed * F.sum("units") / F.sum("orders")).alias("unmet_units"),
+    paid = F.col("price") > 0
+    sums = {"paid_lines": F.when(paid, F.col("copies")), "paid_sum": F.when(paid, line_value())}
+    lines = facts.allocated_lines(warehouse).withColumns(sums)
+    skus = materialize(
+        agreed_attributes(lines, SKU, [STYLE, COLOUR, SIZE, "item_code"], list(sums))
+        .withColumn("mean_price", ratio(F.col("paid_sum"), F.col("paid_lines")))
+        .withColumn("item", F.coalesce("item_code", SKU))
     )
+    newest = F.struct("last_business_date", "lines", SKU, STYLE, COLOUR, SIZE, "mean_price")
+    items = (
+        skus.groupBy("item")
+        .agg(F.max(newest).alias("newest"))
+        .select("item", "newest.*")
+        .join(total_stock(facts.stock_positions(warehouse)), SKU)
+        .withColumn("in_stock", F.col("total_stock") > 0)
+        .drop("last_business_date", "lines", "total_stock")
+    )
+    return lookup_join(skus.select(F.col(SKU).alias("booked_as"), "item"), items, ["item"])
 
 
-def _recaptured_share(sold_out: DataFrame, in_stock: DataFrame, family: Sequence[str]) -> DataFrame:
-    """Per family of SKUs and ``last_sold`` date, the ``share`` of unmet demand that stayed in it.
+def _sales_since(days: DataFrame, name: str, family: Sequence[str]) -> DataFrame:
+    """Per family and date, what its SKUs in stock have sold since, and would have at their pace.
 
-    It is the extra that the family's SKUs in stock sold after that date, over all the family's unmet
-    demand. So several sold-out SKUs divide the extra between them and do not each claim it.
+    ``<name>_horizon`` is the time since that date, as a multiple of the family's time up to it.
     """
     whole = Window.partitionBy(*family)
-
-    def family_total(name: str) -> Column:
-        return F.sum(name).over(whole)
-
-    before = F.sum("units").over(whole.orderBy("last_sold"))
-    pace = F.try_divide(before, F.col("store_through") - F.min("store_before").over(whole))
-    extra = family_total("units") - before - pace * F.col("store_after")
-    share = F.try_divide(F.greatest(extra, F.lit(0.0)), family_total("unmet_units"))
+    so_far = F.sum("units").over(whole.orderBy("business_date"))
+    horizon = F.col("time_after") / (F.col("time_through") - F.min("time_before").over(whole))
     return (
-        stack([in_stock.withColumnRenamed("business_date", "last_sold"), sold_out])
-        .dropna(subset=list(family))
-        .groupBy(*family, "last_sold", "store_through", "store_after")
-        .agg(
-            F.min("store_before").alias("store_before"),
-            F.sum("units").alias("units"),
-            F.sum("unmet_units").alias("unmet_units"),
+        days.groupBy(*family, "business_date", "time_before", "time_through", "time_after")
+        .agg(total(F.when(F.col("in_stock"), F.col("units"))).alias("units"))
+        .select(
+            *family,
+            "business_date",
+            horizon.alias(f"{name}_horizon"),
+            (so_far * horizon).alias(f"{name}_expected"),
+            (F.sum("units").over(whole) - so_far).alias(f"{name}_sold"),
         )
-        .select(*family, "last_sold", F.least(or_zero(share), F.lit(1.0)).alias("share"))
     )
+
+
+def _unmet_units() -> Column:
+    """The units that a sold-out SKU has missed.
+
+    Its last order marks the end of its selling time and so does not count towards its pace. A slow
+    seller may have been silent by chance and run out only lately: with m orders expected in the
+    silence, and every moment of it as likely for running out, m / (1 - exp(-m)) - 1 were missed.
+    That is half of a small m, and all but one of a large one.
+    """
+    slowdown = F.least(ratio(F.col("style_sold"), F.col("style_expected")), F.lit(1.0))
+    expected = (F.col("orders") - 1) * F.col("style_horizon") * slowdown
+    missed = F.greatest(ratio(expected, -F.expm1(-expected)) - 1, F.lit(0.0))
+    return missed * F.col("units") / F.col("orders")

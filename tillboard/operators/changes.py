@@ -19,6 +19,7 @@ DELETE = "D"
 DELETED_STATE = "DELETED"
 
 HEADER_COLUMNS = ["feed", *ORDER_HEADER]
+HEADER_VALUES = [name for name in HEADER_COLUMNS if name not in ORDER_KEY]
 
 
 def is_delete() -> Column:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillboard.operators.joins import lookup_join
-from tillboard.session import materialize
+from tillboard.files import temporary_folder
+from tillboard.operators.joins import lookup_join, tally
+from tillboard.session import materialize, shared_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,23 +15,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The name is one of the component's nodes, not necessarily the smallest. This is randomised
     contraction (Bögeholz, Brand and Todor, 2020): in each pass every node joins the neighbour that
-    comes first in a fresh hash order. The graph shrinks by a constant factor per pass, even along a
-    chain, and a hub costs no more than an aggregation.
+    comes first in a fresh hash order, which shrinks even a long chain by a constant factor. Hubs go
+    to the front of that order, so a star of any size collapses in one pass.
     """
-    edges = materialize(_undirected(edges))
-    passes: list[DataFrame] = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)))
-        edges = materialize(_contract(edges, leaders))
-        passes.append(leaders)
-
-    components = passes.pop() if passes else edges
-    for leaders in reversed(passes):
-        later = components.toDF("leader", "component")
-        components = lookup_join(leaders, later, ["leader"], "left").select(
-            "node", F.coalesce("component", "leader")
-        )
-    return components.toDF("node", "component")
+    spark = edges.sparkSession
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        # Passes are written as tables. A checkpoint would keep its plan's size estimate, which each
+        # pass multiplies by itself, until planning takes longer than the work.
+        def stored(rows: DataFrame, name: str) -> DataFrame:
+            rows.write.parquet(f"{folder}/{name}")
+            return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+        edges = stored(_undirected(edges), "edges")
+        passes: list[DataFrame] = []
+        while not edges.isEmpty():
+            number = len(passes)
+            passes.append(stored(_leaders(edges, seed=number), f"leaders-{number}"))
+            edges = stored(_contract(edges, passes[number]), f"edges-{number}")
+
+        components = passes.pop() if passes else edges
+        for leaders in reversed(passes):
+            later = components.toDF("leader", "component")
+            components = lookup_join(leaders, later, ["leader"], "left").select(
+                "node", F.coalesce("component", "leader")
+            )
+        return materialize(components.toDF("node", "component"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -44,11 +53,14 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def place(node: str):
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("name"))
-
-    first = edges.groupBy("node").agg(F.min(place("neighbour")).alias("first"))
-    return first.select("node", F.least("first", place("node"))["name"].alias("leader"))
+    """For each node, the first of itself and its neighbours: hubs first, else by a seeded hash."""
+    place = F.struct(-F.floor(F.log2("copies")), F.xxhash64(F.lit(seed), "node"), "node")
+    return (
+        lookup_join(edges, tally(edges, "node"), ["node"])
+        .select(F.explode(F.array("node", "neighbour")).alias("follower"), place.alias("place"))
+        .groupBy(F.col("follower").alias("node"))
+        .agg(F.min("place")["node"].alias("leader"))
+    )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

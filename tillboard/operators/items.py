@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 from tillboard.functions.measures import commonest, line_count
 
 
-def agreed_attributes(lines: DataFrame, item: str, attributes: Sequence[str]) -> DataFrame:
+def agreed_attributes(
+    lines: DataFrame, item: str, attributes: Sequence[str], sums: Sequence[str] = ()
+) -> DataFrame:
     """One row per item of some tallied lines, with its ``lines`` and first and last business date.
 
     Each text attribute takes, on its own, the non-null value on most of the item's lines, ties to
-    the smallest. All attributes are counted in one aggregation, so the lines are read once.
+    the smallest. ``sums`` are further columns to total per item. Everything comes from the same
+    aggregation, so the lines are read once.
     """
+    totals = ["copies", *sums]
     votes = (
-        lines.unpivot([item, "business_date", "copies"], list(attributes), "attribute", "value")
+        lines.unpivot([item, "business_date", *totals], list(attributes), "attribute", "value")
         .groupBy(item, "attribute", "value")
         .agg(
-            line_count().alias("votes"),
+            *(F.sum(name).alias(name) for name in totals),
             F.min("business_date").alias("first"),
             F.max("business_date").alias("last"),
         )
@@ -29,9 +33,10 @@ def agreed_attributes(lines: DataFrame, item: str, attributes: Sequence[str]) ->
     def about(attribute: str, column: str) -> Column:
         return F.when(F.col("attribute") == attribute, F.col(column))
 
-    return votes.groupBy(item).agg(
-        *(commonest(about(name, "value"), "votes").alias(name) for name in attributes),
-        F.sum(about(attributes[0], "votes")).alias("lines"),
+    items = votes.groupBy(item).agg(
+        *(commonest(about(name, "value"), "copies").alias(name) for name in attributes),
+        *(F.sum(about(attributes[0], name)).alias(name) for name in totals),
         F.min("first").alias("first_business_date"),
         F.max("last").alias("last_business_date"),
     )
+    return items.withColumnRenamed("copies", "lines")

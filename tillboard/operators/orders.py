@@ -28,9 +28,7 @@ def in_window(headers: DataFrame, window: ReportingWindow) -> DataFrame:
 
 
 def on_days(orders: DataFrame, day_column: str, days: Collection[date]) -> DataFrame:
-    """The orders of some business or window dates; all orders if no days are given."""
-    if not days:
-        return orders
+    """The orders of some business or window dates, which lie within a day of their order date."""
     if ORDER_DATE in orders.columns:
         nearby = {day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)}
         orders = orders.where(F.col(ORDER_DATE).isin(*nearby))
@@ -94,11 +92,15 @@ def with_tallied_skus(lines: DataFrame, allocations: DataFrame) -> DataFrame:
     return with_skus(lines, skus).withColumn("copies", copies).drop("allocated")
 
 
-def with_order_totals(orders: DataFrame, details: DataFrame) -> DataFrame:
-    """Orders with their number of ``lines`` and exact ``price_sum``, both 0 without detail rows."""
-    totals = details.groupBy(ORDER_KEY).agg(
+def order_totals(details: DataFrame) -> DataFrame:
+    """Each order's number of detail rows, as ``lines``, and their exact ``price_sum``."""
+    return details.groupBy(ORDER_KEY).agg(
         F.count("*").alias("lines"), F.sum(LINE_PRICE).alias("price_sum")
     )
-    return orders.join(totals, ORDER_KEY, "left").withColumns(
+
+
+def with_order_totals(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """Orders with their ``order_totals``, both 0 without detail rows."""
+    return orders.join(order_totals(details), ORDER_KEY, "left").withColumns(
         {"lines": or_zero("lines"), "price_sum": or_zero("price_sum")}
     )

@@ -6,15 +6,17 @@ Lines are tallied: a row stands for ``copies`` lines. Count and sum them with th
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Collection
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillboard.operators import bookings, orders, stock
-from tillboard.operators.joins import lookup_join
+from tillboard.operators.joins import key_filter, lookup_join
 from tillboard.sources import Warehouse
-from tillboard.sources.schemas import ORDER_KEY, ORDER_TIME, SKU, STYLE
+from tillboard.sources.schemas import ORDER_KEY, ORDER_TIME, SKU, STYLE, Schema
 
 
 def placed_orders(warehouse: Warehouse) -> DataFrame:
@@ -27,6 +29,40 @@ def window_orders(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     return orders.in_window(placed_orders(warehouse), warehouse.rules.window_for(run_time))
 
 
+def narrowed_to(warehouse: Warehouse, wanted: DataFrame) -> Warehouse:
+    """The warehouse with all rows that belong to the ``wanted`` order numbers, and few others.
+
+    Lines, allocations and bookings carry no date, so a run has to scan their whole history. This
+    drops the rows of other orders in the scan, and only about a day of them is shuffled.
+    """
+    by_number = key_filter(wanted.select("order_no"))
+
+    def load(name: str, schema: Schema | None) -> DataFrame:
+        table = warehouse.load(name, schema)
+        if name == "booking_detail":
+            their_bookings = by_number(warehouse.booking_headers)
+            return key_filter(their_bookings.select(bookings.BOOKING_ID))(table)
+        return table if name.startswith("stock_") else by_number(table)
+
+    return replace(warehouse, load=load)
+
+
+def run_scope(warehouse: Warehouse, run_time: datetime) -> tuple[Warehouse, DataFrame]:
+    """What one run works on: the warehouse narrowed to its orders, and those orders."""
+    reported = window_orders(warehouse, run_time)
+    return narrowed_to(warehouse, reported), reported
+
+
+def day_scope(
+    warehouse: Warehouse, dated: DataFrame, day_column: str, days: Collection[date]
+) -> tuple[Warehouse, DataFrame]:
+    """Like ``run_scope``, for the orders of some business or window dates. No days means all."""
+    if not days:
+        return warehouse, dated
+    chosen = orders.on_days(dated, day_column, days)
+    return narrowed_to(warehouse, chosen), chosen
+
+
 def sold_lines(warehouse: Warehouse, *order_columns: str) -> DataFrame:
     """The lines of active orders of all dates, with their business date and ``order_columns``."""
     return orders.tallied_lines(placed_orders(warehouse), warehouse.details, *order_columns)

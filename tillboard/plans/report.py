@@ -16,7 +16,6 @@ from tillboard.functions.calendar import time_literal
 from tillboard.functions.codes import is_active
 from tillboard.operators.bookings import order_bookings
 from tillboard.operators.changes import HEADER_COLUMNS
-from tillboard.operators.joins import having_key
 from tillboard.operators.ordered import PLACE, slice_in_order, with_running_sum
 from tillboard.operators.orders import (
     in_window,
@@ -30,13 +29,13 @@ from tillboard.operators.stock import with_remaining_stock
 from tillboard.plans import facts
 from tillboard.rules import EXAMPLE_RUN_TIME
 from tillboard.sources import Source, Warehouse
-from tillboard.sources.schemas import LINE_KEY, ORDER_KEY, REPORT, REPORT_KEYS
+from tillboard.sources.schemas import LINE_KEY, REPORT, REPORT_KEYS
 
 
 def report_lines(warehouse: Warehouse, orders: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The tallied SKU lines of some orders, with all report keys."""
     lines = tallied_lines(orders, warehouse.details, "region_code", "brand_code", *per)
-    return with_tallied_skus(lines, having_key(warehouse.allocations, orders.select(ORDER_KEY)))
+    return with_tallied_skus(lines, warehouse.allocations)
 
 
 def exact_item_totals(
@@ -61,7 +60,7 @@ def stocked_items(warehouse: Warehouse, orders: DataFrame, per: Sequence[str] =
 
 def report_rows(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """The rows of one run's report, in no particular order."""
-    rows = stocked_items(warehouse, facts.window_orders(warehouse, run_time))
+    rows = stocked_items(*facts.run_scope(warehouse, run_time))
     return rows.withColumn("updated_datetime", time_literal(run_time)).select(*REPORT)
 
 
@@ -103,29 +102,25 @@ def booked_quantity(
     spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
 ) -> DataFrame:
     """Booked units per order and SKU, over the standing, non-gift bookings of a run's orders."""
-    warehouse = Warehouse.open(spark, source)
-    orders = facts.window_orders(warehouse, run_time)
-    return order_bookings(
-        orders, warehouse.booking_headers, warehouse.booking_details, warehouse.rules
-    )
+    day, orders = facts.run_scope(Warehouse.open(spark, source), run_time)
+    return order_bookings(orders, day.booking_headers, day.booking_details, day.rules)
 
 
 def order_lines(
     spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
 ) -> DataFrame:
     """The rows behind the report: one per header, detail and allocation row of a run's orders."""
-    warehouse = Warehouse.open(spark, source)
-    lines = with_lines(facts.window_orders(warehouse, run_time), warehouse.details)
-    return with_skus(lines, warehouse.allocations).select(*LINE_KEY, *REPORT_KEYS, "price")
+    day, orders = facts.run_scope(Warehouse.open(spark, source), run_time)
+    lines = with_lines(orders, day.details)
+    return with_skus(lines, day.allocations).select(*LINE_KEY, *REPORT_KEYS, "price")
 
 
 def item_sales(
     spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
 ) -> DataFrame:
     """Sales amount and booked quantity per feed and item: the report before stock is added."""
-    warehouse = Warehouse.open(spark, source)
-    orders = facts.window_orders(warehouse, run_time)
-    return with_rounded_price(exact_item_totals(warehouse, orders))
+    day, orders = facts.run_scope(Warehouse.open(spark, source), run_time)
+    return with_rounded_price(exact_item_totals(day, orders))
 
 
 def stock_position(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,6 +7,8 @@ from datetime import date, datetime, time, timedelta, timezone
 
 # The run that named queries show unless they are given another: noon UTC on the January sale day.
 EXAMPLE_RUN_TIME = datetime(2024, 1, 15, 12)
+# When the source tables of that example were copied from the order system.
+EXAMPLE_COPY_TIME = datetime(2024, 1, 16, 18)
 
 
 @dataclass(frozen=True)

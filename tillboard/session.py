@@ -15,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     # Split the partitions of a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash, not by sort, where the measured partitions are small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One report compiles more classes than Spark keeps by default, and every run needs the same.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Checkpoints are short-lived: compress them, and let Spark drop those no plan uses any more.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -67,3 +71,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for some rows is within the session's broadcast limit."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

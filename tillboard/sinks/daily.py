@@ -8,8 +8,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillboard.files import matching_paths
 from tillboard.session import materialize
-from tillboard.sinks.folders import matching_paths
 from tillboard.sinks.snapshots import conform
 from tillboard.sources.schemas import Schema, ddl
 

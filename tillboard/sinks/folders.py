@@ -13,18 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-MARKER = "_PUBLISHED"
-
-
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under a folder that match a glob pattern, sorted."""
-    file_system, path = _resolve(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+from tillboard.files import create_empty_file, matching_paths
 
-
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+MARKER = "_PUBLISHED"
 
 
 class VersionFolders:
@@ -61,5 +52,4 @@ class VersionFolders:
 
     def mark(self, folder: str) -> None:
         """Make a written folder visible to readers."""
-        file_system, marker = _resolve(self.spark, f"{folder}/{MARKER}")
-        file_system.create(marker, False).close()
+        create_empty_file(self.spark, f"{folder}/{MARKER}")

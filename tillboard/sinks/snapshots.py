@@ -85,6 +85,7 @@ class CsvExport(SnapshotTable):
         "header": True,
         "encoding": "UTF-8",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

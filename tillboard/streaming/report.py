@@ -85,7 +85,7 @@ class LiveFlashReport(LiveTable):
             ]
         )
         sign = F.col("sign")
-        return exact_item_totals(self.standing, orders, per=["sign"]).select(
+        return exact_item_totals(facts.narrowed_to(self.standing, arrived), orders, ["sign"]).select(
             *self.KEY,
             (sign * F.col("item_price")).alias("exact_price"),
             (sign * F.col("item_quantity")).alias("item_quantity"),
