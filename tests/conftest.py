@@ -1,13 +1,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
+from tests.example import TABLES
 from tests.support import write_warehouse
 from tillboard import build_session
 
@@ -29,29 +29,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
-@pytest.fixture
-def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
-    """Change session settings for the length of one test."""
-    earlier = {}
-
-    def change(name: str, value: str) -> None:
-        earlier.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def like_a_cluster(set_conf: Callable[[str, str], None]) -> None:
-    """Plan small inputs like large ones: nothing is broadcast, and partitions stay apart."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+@pytest.fixture(scope="session")
+def cluster(spark: SparkSession) -> SparkSession:
+    """A session that plans small inputs like large ones: no broadcasts, no merged partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -77,3 +62,8 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_warehouse(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def example(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_warehouse(tmp_path_factory.mktemp("example"), TABLES)

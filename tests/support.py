@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -95,9 +97,16 @@ def assert_close(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(actual: pa.Table, folder: str, statement: str) -> None:
     """A result has the columns, types and rows that DuckDB gives for a statement."""
-    actual, expected = result.toArrow(), run_sql(folder, statement)
+    expected = run_sql(folder, statement)
     ours, theirs = ([(field.name, field.type) for field in table.schema] for table in (actual, expected))
     assert ours == theirs, f"{ours} differs from {theirs}"
     assert_close(tuples(actual), tuples(expected))
+
+
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan: the final one if the rows have been collected, else the initial one."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
