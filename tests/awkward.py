@@ -26,7 +26,9 @@ CUT_OFF_TIMES = [
     time(17),
     time(17, 59, 59, 500000),
     time(18),
+    time(18, 0, 0, 1),
 ]
+STOCK_STATUSES = ["AVAILABLE_STOCK", "AVAILABLE_STOCK", "LAYAWAY_STOCK", "DAMAGED"]
 PRICES = ["10.0025", "10.0050", "19.9900", "19.9900", "99.9500", "3.9980", "0.0049", "1999.0000"]
 ODD_PRICES = [None, "0.0000", "-0.0050", "-10.0050", "99999999999999.9999"]
 NAMES = ["Rib Tee", "rib  tee ", "Ｒｉｂ　Ｔｅｅ", "Wool Coat", "ｺｰﾄ", "コート"]
@@ -73,6 +75,15 @@ def awkward_tables(seed: int, orders: int = 150) -> Tables:
     def quantity() -> int | None:
         return pick([1, 1, 2, 5], [None, 0, -1, -7])
 
+    def booking_detail() -> tuple:
+        return pick(ids, [None]), pick(skus), pick(types), quantity(), pick(["N"], [None, "Y", "n"])
+
+    def stock_header() -> tuple:
+        return pick(ids[:30], [None]), pick(skus[2:]), pick(types)
+
+    def stock_detail() -> tuple:
+        return pick(ids[:32], [None]), pick(STOCK_STATUSES), chance.choice([quantity(), 9, -3])
+
     def change(change_id: int) -> tuple:
         kind = chance.choice("IIUUUD")
         state = (None,) * 4 if kind == "D" and chance.random() < 0.8 else header()
@@ -90,14 +101,8 @@ def awkward_tables(seed: int, orders: int = 150) -> Tables:
     tables["booking_header"] = table(
         3 * orders, lambda: (pick(ids, [None]), pick(numbers), pick([None], ["", "CANCELLED"]))
     )
-    tables["booking_detail"] = table(
-        10 * orders,
-        lambda: (pick(ids, [None]), pick(skus), pick(types), quantity(), pick(["N"], [None, "Y", "n"])),
-    )
-    tables["stock_header"] = table(40, lambda: (pick(ids[:30], [None]), pick(skus[2:]), pick(types)))
-    stock_statuses = ["AVAILABLE_STOCK", "AVAILABLE_STOCK", "LAYAWAY_STOCK", "DAMAGED"]
-    tables["stock_detail"] = table(
-        90, lambda: (pick(ids[:32], [None]), pick(stock_statuses), chance.choice([quantity(), 9, -3]))
-    )
+    tables["booking_detail"] = table(10 * orders, booking_detail)
+    tables["stock_header"] = table(40, stock_header)
+    tables["stock_detail"] = table(90, stock_detail)
     tables["order_change"] = with_copies([change(7 * number) for number in range(5 * orders)])
     return tables

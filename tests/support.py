@@ -100,7 +100,7 @@ def assert_close(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
 def assert_matches_sql(actual: pa.Table, folder: str, statement: str) -> None:
     """A result has the columns, types and rows that DuckDB gives for a statement."""
     expected = run_sql(folder, statement)
-    ours, theirs = ([(field.name, field.type) for field in table.schema] for table in (actual, expected))
+    ours, theirs = (list(zip(rows.column_names, rows.schema.types)) for rows in (actual, expected))
     assert ours == theirs, f"{ours} differs from {theirs}"
     assert_close(tuples(actual), tuples(expected))
 

@@ -36,7 +36,8 @@ def test_windows_and_business_dates_around_the_cut_offs(spark, moment, window_da
     assert window.start == datetime.fromisoformat(f"{window_date} 17:00:00")
     assert window.end - window.start == timedelta(hours=23, minutes=59, seconds=59)
     assert DEFAULT_RULES.business_date_at(moment) == business_date
-    assert evaluate(spark, calendar.business_date(calendar.time_literal(moment))) == (business_date,)
+    order_time = calendar.time_literal(moment)
+    assert evaluate(spark, calendar.business_date(order_time)) == (business_date,)
 
 
 @given(st.datetimes(datetime(2000, 1, 1), datetime(2100, 1, 1)))

@@ -39,7 +39,7 @@ def test_price_bands_are_real_prices_near_their_places(spark, source):
     )
     groups = {(region, department): prices for region, department, prices in exact}
     bands = tuples(analytics.approx_price_quantiles(spark, source))
-    assert bag(row[:3] for row in bands) == bag((*key, len(prices)) for key, prices in groups.items())
+    assert bag(row[:3] for row in bands) == bag((*key, len(groups[key])) for key in groups)
     for region, department, lines, *estimates in bands:
         prices = groups[region, department]
         for percent, estimate in zip((10, 50, 90, 99), estimates, strict=True):

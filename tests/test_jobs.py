@@ -47,7 +47,7 @@ def test_a_refresh_that_dies_after_writing_can_be_restarted(spark, example, tmp_
 
     jobs.refresh_report(spark, example, tmp_path, RUN_TIME)
     with monkeypatch.context() as patched, pytest.raises(OSError, match="made to fail"):
-        patched.setattr(VersionFolders, "mark", die)
+        patched.setattr(VersionFolders, "publish", die)
         jobs.refresh_report(spark, example, tmp_path, NEXT_RUN_TIME)
     assert bag(report_table(spark, tmp_path).read()) == bag(stamped(REPORT))
     restarted = jobs.refresh_report(spark, example, tmp_path, NEXT_RUN_TIME)

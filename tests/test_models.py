@@ -23,8 +23,8 @@ def sales_tables(sales, stock=()):
     """Tables with an order of one unit per (day in January, style, colour, size, SKU, price)."""
     tables = defaultdict(list)
     for number, (day, style, colour, size, sku, price) in enumerate(sales):
-        order = f"o{number}"
-        tables["order_header_a"].append((order, "ORDER_ACCEPTANCE", datetime(2024, 1, day), "jp", "kv"))
+        order, time = f"o{number}", datetime(2024, 1, day)
+        tables["order_header_a"].append((order, "ORDER_ACCEPTANCE", time, "jp", "kv"))
         tables["order_detail_a"].append((order, 1, "21", style, colour, size, "000", "Tee", price))
         tables["allocation_a"].append((order, 1, sku))
         tables["booking_header"].append((number, order, None))
@@ -106,7 +106,8 @@ def test_cancel_risk_scores_every_later_order(spark, request, tables):
 
 
 def test_the_price_index_equals_least_squares_with_a_column_per_style_and_date(cluster, awkward):
-    lines = pd.DataFrame(select(awkward, "SELECT business_date, l1_item_code, ln(price) FROM paid_lines"))
+    paid = select(awkward, "SELECT business_date, l1_item_code, ln(price) FROM paid_lines")
+    lines = pd.DataFrame(paid)
     days = pd.get_dummies(lines[0])
     design = np.hstack([days.iloc[:, 1:], pd.get_dummies(lines[1])]).astype(float)
     effects = [0, *np.linalg.lstsq(design, lines[2])[0]]
@@ -115,9 +116,10 @@ def test_the_price_index_equals_least_squares_with_a_column_per_style_and_date(c
 
 
 def test_the_price_index_chains_through_shared_styles_only(spark, tmp_path):
-    prices = [(1, "tee", "10"), (2, "tee", "8"), (2, "coat", "90"), (3, "coat", "45"), (4, "cap", "5")]
-    tables = sales_tables((day, style, "01", "M", style, price) for day, style, price in prices)
-    index = sorted(tuples(models.like_for_like_price_index(spark, write_warehouse(tmp_path, tables))))
+    prices = [(1, "tee", 10), (2, "tee", 8), (2, "coat", 90), (3, "coat", 45), (4, "cap", 5)]
+    sales = [(day, style, "01", "M", style, str(price)) for day, style, price in prices]
+    source = write_warehouse(tmp_path, sales_tables(sales))
+    index = sorted(tuples(models.like_for_like_price_index(spark, source)))
     assert [row[2] for row in index] == pytest.approx([100, 80, 40, None])
 
 
@@ -137,7 +139,8 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, sample):
 
     means = profiles.groupby(styles.cluster).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)
-    assert styles.distance.to_numpy() == pytest.approx(distances[range(len(styles)), styles.cluster])
+    to_own_mean = distances[range(len(styles)), styles.cluster]
+    assert styles.distance.to_numpy() == pytest.approx(to_own_mean)
     assert (distances.argmin(axis=1) == styles.cluster).mean() >= 0.95
     assert (styles.distance**2).sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
@@ -221,13 +224,13 @@ def test_suggestions_hit_more_later_baskets_than_best_sellers_do(spark, large_sa
     best_sellers = {style: set([other for other in best if other != style][:5]) for style in known}
 
     def hits(lists):
-        return sum(len(lists[style] & basket) for basket in later for style in basket if style in lists)
+        return sum(len(basket & lists.get(style, set())) for basket in later for style in basket)
 
     assert hits(suggestions) > 1.2 * hits(best_sellers)
 
 
 def test_lost_sales_recover_a_planted_stock_out(spark, tmp_path):
-    # Units a day on the first ten days and on the next ten. The filler keeps the store's total level.
+    # Units a day on the first ten days and the next ten. The filler keeps their total level.
     daily_units = {
         ("tee", "01", "M", "sold out"): (10, 0),
         ("tee", "01", "L", "other size"): (10, 13),
@@ -244,7 +247,7 @@ def test_lost_sales_recover_a_planted_stock_out(spark, tmp_path):
         for day in range(1, 21)
         for _ in range(units[day > 10])
     ]
-    stock = {sku: 0 if sku in ("sold out", "old code", "withdrawn") else 9 for *_, sku in daily_units}
+    stock = {sku: 9 for *_, sku in daily_units} | {"sold out": 0, "old code": 0, "withdrawn": 0}
     source = write_warehouse(tmp_path, sales_tables(sales, stock))
     estimates = {row[0]: row[4:] for row in tuples(models.lost_sales_estimate(spark, source))}
 

@@ -140,7 +140,7 @@ def test_having_and_lacking_a_key_treat_null_as_a_value(cluster, table, rows):
 
 
 @pytest.mark.parametrize(("words", "most_strays"), [(joins.FILTER_WORDS, 5), (100, 900), (1, 9000)])
-def test_a_key_filter_keeps_every_match_however_full_it_is(cluster, monkeypatch, words, most_strays):
+def test_even_a_full_key_filter_keeps_every_match(cluster, monkeypatch, words, most_strays):
     monkeypatch.setattr(joins, "FILTER_WORDS", words)
     kept = {key for (key,) in tuples(joins.key_filter(cluster.range(1000))(cluster.range(10_000)))}
     assert kept >= set(range(1000))
@@ -158,8 +158,9 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
         ("alone", "alone"),
         ("x", None),
     ]
+    components = connected_components(frame(spark, edges, a="string", b="string"))
     members = defaultdict(list)
-    for node, component in tuples(connected_components(frame(spark, edges, a="string", b="string"))):
+    for node, component in tuples(components):
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, cycle]))
     assert all(name in nodes for name, nodes in members.items())

@@ -96,7 +96,8 @@ def test_copies_in_every_table_are_counted_and_not_paired(cluster, tmp_path):
 
 def test_other_rules_select_other_orders(spark, example):
     rules = Rules(active_statuses=("CANCELLED",), window_start_hour=0, window_switch_hour=0)
-    report = plans.flash_report(spark, Warehouse.from_parquet(spark, example, rules=rules), RUN_TIME)
+    warehouse = Warehouse.from_parquet(spark, example, rules=rules)
+    report = plans.flash_report(spark, warehouse, RUN_TIME)
     assert tuples(report) == stamped([report_row(15, "XX", TEE_ITEM, "10.00", 0, 20)])
 
 
@@ -105,9 +106,9 @@ def test_feeds_are_independent_and_row_order_does_not_matter(spark, cluster, awk
         name: random.Random(0).sample(rows, len(rows)) for name, rows in awkward_tables(1).items()
     }
     source = write_warehouse(tmp_path, shuffled)
-    a, b = (plans.flash_report(spark, Warehouse.from_parquet(spark, source, [feed])) for feed in "ab")
+    a, b = (Warehouse.from_parquet(spark, source, [feed]) for feed in "ab")
     both = bag(plans.flash_report(cluster, awkward))
-    assert both == bag(a) + bag(b)
+    assert both == bag(plans.flash_report(spark, a)) + bag(plans.flash_report(spark, b))
     assert len({row[0] for row in both}) == 2
 
 

@@ -3,12 +3,13 @@ from __future__ import annotations
 import csv
 import itertools
 import random
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_text
 from tillboard import SchemaError
 from tillboard.sinks import AppendTable, CsvExport, DailyTable, SnapshotTable, UpsertTable
 from tillboard.sinks.catalog import append_to, expose
@@ -33,6 +34,10 @@ def failing_rows(spark):
     )
 
 
+def assert_not_read(folders, rows):
+    assert not [file for file in rows.inputFiles() for folder in folders if folder in file]
+
+
 @pytest.mark.parametrize("partition_by", [None, "day"])
 @pytest.mark.parametrize("kind", [SnapshotTable, CsvExport])
 def test_a_load_replaces_everything_even_with_nothing(spark, tmp_path, rows_of, kind, partition_by):
@@ -58,8 +63,9 @@ def test_a_failed_load_is_never_seen_and_needs_no_clean_up(spark, tmp_path, rows
 
 
 def test_rows_of_the_wrong_type_are_refused(spark, tmp_path, rows_of):
+    mistyped = rows_of(OLD).withColumn("number", F.lit("1"))
     with pytest.raises(SchemaError, match="number should be bigint but is string"):
-        SnapshotTable(spark, tmp_path, SCHEMA).publish(rows_of(OLD).withColumn("number", F.lit("1")))
+        SnapshotTable(spark, tmp_path, SCHEMA).publish(mistyped)
 
 
 def test_csv_keeps_any_text_for_spark_and_for_other_readers(spark, tmp_path, rows_of):
@@ -88,6 +94,10 @@ def test_daily_loads_replace_only_the_days_they_cover(spark, tmp_path, rows_of,
         table.replace_days(failing_rows)
     table.replace_days(rows_of(NEW[1:]), covered=[TUESDAY, WEDNESDAY])
     assert bag(table.read()) == bag(OLD[:1] + NEW[1:])
+    assert len(table.superseded()) == 3
+    assert_not_read(table.superseded(), table.read())
+    one_day = table.read().where(F.col("day") == MONDAY)
+    assert re.search(r"PartitionFilters: .* = 2024-01-15", plan_text(one_day))
 
 
 def test_a_batch_that_is_appended_again_counts_once(spark, tmp_path, rows_of):
@@ -111,6 +121,8 @@ def test_upserts_and_deletes_follow_a_dictionary_across_folds(spark, tmp_path):
     assert bag(table.read()) == bag(states[-1])
     for batch, state in enumerate(states):
         assert bag(table.read(before=batch + 1)) == bag(state)
+    assert table.superseded()
+    assert_not_read(table.superseded(), table.read().union(table.read(before=5)))
     some = table.read(keys=frame(spark, [(None,), ("a",)], key="string"))
     assert bag(some) == bag(row for row in states[-1] if row[0] in (None, "a"))
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from datetime import timedelta
+from decimal import ROUND_HALF_UP, Decimal
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.example import RUN_TIME, TABLES, TEE_ITEM, report_row
 from tests.support import TABLE_SCHEMAS, arrow_table, bag, select, tuples
-from tillboard import Warehouse, streaming
+from tillboard import Warehouse, drilldown, plans, streaming
 
 
 class Deliveries:
@@ -30,7 +34,7 @@ class Deliveries:
         return tuples(self.make_table(self.target).catch_up(arriving))
 
     def forget_last_commit(self):
-        """Leave the target as a crash does that comes after a batch's writes and before its commit."""
+        """Leave the target as a crash does between a batch's writes and its commit."""
         commits = self.target / "progress" / "commits"
         last = max(int(file.name) for file in commits.glob("[0-9]*") if file.name.isdigit())
         for name in (f"{last}", f".{last}.crc"):
@@ -52,39 +56,68 @@ def deliveries(spark, tmp_path):
     return to
 
 
-FINAL_TABLES = {
-    streaming.LiveStockPosition: "SELECT * EXCLUDE (total_stock) FROM positions",
-    streaming.ChangeLanding: "SELECT DISTINCT *, loaded_datetime::DATE FROM order_change",
-    streaming.LiveStatusBoard: """
-        SELECT feed, business_date, order_status, count(*)
-        FROM last_changes WHERE change_type <> 'D' GROUP BY ALL""",
-    streaming.LiveHourlySales: """
-        SELECT date_trunc('hour', order_confirmed_datetime), region_code, brand_code, count(*),
-               round(coalesce(sum(price), 0), 2)
-        FROM sold_lines GROUP BY ALL""",
-    streaming.LiveTrendingStyles: """
-        SELECT date_trunc('hour', order_confirmed_datetime) - to_hours(back) AS span,
-               row_number() OVER (PARTITION BY span ORDER BY count(*) DESC, l1_item_code) AS place,
-               l1_item_code, count(*)
-        FROM sold_lines, range(3) AS spans(back)
-        WHERE l1_item_code IS NOT NULL GROUP BY span, l1_item_code QUALIFY place <= 5""",
-    streaming.LiveLineAllocation: """
-        SELECT feed, order_no, order_detail_no, l1_item_code, price, l3_item_code,
-               allocations.feed IS NOT NULL
-        FROM details LEFT JOIN allocations USING (feed, order_no, order_detail_no)""",
-}
-
-
-@pytest.mark.parametrize("kind", FINAL_TABLES)
-def test_a_live_table_ends_up_as_the_batch_result(deliveries, awkward, kind):
-    result = deliveries(kind, awkward).deliver_in_thirds(awkward_tables(1))
-    assert bag(result) == bag(select(awkward, FINAL_TABLES[kind]))
-
-
-def test_the_live_report_ends_up_as_the_report(deliveries, awkward):
-    live = deliveries(streaming.LiveFlashReport, awkward, RUN_TIME)
-    expected = select(awkward, "SELECT * EXCLUDE (updated_datetime) FROM example_report")
-    assert bag(live.deliver_in_thirds(awkward_tables(1))) == bag(expected)
+@pytest.fixture
+def streamed(deliveries, awkward):
+    """The rows of a live table once all awkward rows have reached it."""
+    return lambda kind, *arguments: bag(
+        deliveries(kind, awkward, *arguments).deliver_in_thirds(awkward_tables(1))
+    )
+
+
+@pytest.fixture(scope="module")
+def sold_lines(awkward):
+    columns = "date_trunc('hour', order_confirmed_datetime), region_code, brand_code, l1_item_code"
+    return select(awkward, f"SELECT {columns}, price FROM sold_lines")
+
+
+def test_the_live_report_ends_up_as_the_report(spark, awkward, streamed):
+    report = plans.flash_report(spark, awkward, RUN_TIME).drop("updated_datetime")
+    assert streamed(streaming.LiveFlashReport, RUN_TIME) == bag(report)
+
+
+def test_live_stock_ends_up_as_the_stock_position(spark, awkward, streamed):
+    assert streamed(streaming.LiveStockPosition) == bag(plans.stock_position(spark, awkward))
+
+
+def test_lines_meet_their_allocations_whichever_comes_first(spark, awkward, streamed):
+    assert streamed(streaming.LiveLineAllocation) == bag(drilldown.line_allocations(spark, awkward))
+
+
+def test_hourly_sales(streamed, sold_lines):
+    prices = defaultdict(list)
+    for hour, region, brand, _, price in sold_lines:
+        prices[hour, region, brand].append(price or Decimal(0))
+    assert streamed(streaming.LiveHourlySales) == bag(
+        (*key, len(lines), sum(lines).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        for key, lines in prices.items()
+    )
+
+
+def test_trending_styles(streamed, sold_lines):
+    spans = defaultdict(Counter)
+    for hour, _, _, style, _ in sold_lines:
+        for back in range(3 if style is not None else 0):
+            spans[hour - timedelta(hours=back)][style] += 1
+    assert streamed(streaming.LiveTrendingStyles) == bag(
+        (span, rank, style, lines[style])
+        for span, lines in spans.items()
+        for rank, style in enumerate(sorted(lines, key=lambda one: (-lines[one], one))[:5], 1)
+    )
+
+
+def test_every_change_lands_once(spark, awkward, streamed):
+    changes = set(tuples(Warehouse.open(spark, awkward).changes))
+    assert streamed(streaming.ChangeLanding) == bag((*row, row[4].date()) for row in changes)
+
+
+def test_the_status_board_counts_each_order_by_its_newest_change(streamed):
+    states = {}
+    for change in sorted(awkward_tables(1)["order_change"], key=lambda change: change[0]):
+        _, feed, kind, _, _, order_no, status, time, _, _ = change
+        business_date = time and (time + timedelta(hours=6)).date()
+        states[feed, order_no] = None if kind == "D" else (feed, business_date, status)
+    counts = Counter(filter(None, states.values()))
+    assert streamed(streaming.LiveStatusBoard) == bag((*cell, n) for cell, n in counts.items())
 
 
 def test_a_header_copy_in_a_later_batch_squares_quantity_and_is_rounded_once(deliveries, example):
@@ -107,18 +140,19 @@ def test_an_alert_is_raised_once_in_the_batch_that_passes_the_stock(deliveries,
     assert book(5) == [("K1", 20, 21)]
 
 
-def test_alerts_are_raised_for_exactly_the_oversold_skus(deliveries, awkward):
-    live = deliveries(streaming.OversellAlerts, awkward, RUN_TIME)
-    alerts = sorted(live.deliver_in_thirds(awkward_tables(1)))
-    oversold = select(
-        awkward,
-        """SELECT l3_item_code, coalesce(any_value(total_stock), 0) AS stock, sum(booking_quantity)
-           FROM booking_rows
-           SEMI JOIN (FROM placed_orders WHERE window_date = '2024-01-14') USING (order_no)
-           LEFT JOIN positions USING (l3_item_code)
-           WHERE live AND counted AND booking_quantity > 0 AND l3_item_code IS NOT NULL
-           GROUP BY ALL HAVING sum(booking_quantity) > stock""",
-    )
-    assert oversold
-    for (sku, stock, units), expected in zip(alerts, sorted(oversold), strict=True):
-        assert (sku, stock) == expected[:2] and stock < units <= expected[2]
+def test_alerts_are_raised_for_exactly_the_oversold_skus(awkward, streamed):
+    assert_right_alerts(list(streamed(streaming.OversellAlerts, RUN_TIME).elements()), awkward)
+
+
+def assert_right_alerts(alerts, source):
+    in_window = "SELECT order_no FROM placed_orders WHERE window_date = '2024-01-14'"
+    numbers = {order_no for (order_no,) in select(source, in_window)} - {None}
+    stock = Counter(dict(select(source, "SELECT l3_item_code, total_stock FROM positions")))
+    booked = Counter()
+    rows = "SELECT order_no, l3_item_code, booking_quantity FROM booking_rows"
+    for order_no, sku, units in select(source, f"{rows} WHERE live AND counted"):
+        if order_no in numbers and sku is not None and (units or 0) > 0:
+            booked[sku] += units
+    oversold = [sku for sku in booked if booked[sku] > stock[sku]]
+    assert oversold and bag(sku for sku, _, _ in alerts) == bag(oversold)
+    assert all(stock[sku] == limit < units <= booked[sku] for sku, limit, units in alerts)

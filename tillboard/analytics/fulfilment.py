@@ -20,5 +20,6 @@ def status_dwell_times(spark: SparkSession, source: Source) -> DataFrame:
     spells = status_spells(Warehouse.open(spark, source).changes).where(~F.col("is_current"))
     seconds = F.floor(seconds_between(F.col("valid_from"), F.col("valid_to"))).cast("bigint")
     moves = spells.withColumns({"seconds": seconds, "copies": F.lit(1)})
-    times = exact_quantiles(moves, ["feed", "state", "next_state"], "seconds", percentiles(50, 90, 99))
+    kind = ["feed", "state", "next_state"]
+    times = exact_quantiles(moves, kind, "seconds", percentiles(50, 90, 99))
     return times.withColumnRenamed("copies", "moves")

@@ -73,7 +73,8 @@ def size_curve(spark: SparkSession, source: Source) -> DataFrame:
     regions = cells.groupBy(STYLE, "region_code").agg(F.sum("lines").alias("region_lines"))
     sizes = cells.groupBy(STYLE, size).agg(F.sum("lines").alias("size_lines"))
     sizes = sizes.withColumn("style_lines", F.sum("size_lines").over(Window.partitionBy(STYLE)))
-    return group_join(regions.join(sizes, STYLE), cells, [STYLE, "region_code", size], "left").select(
+    curves = regions.join(sizes, STYLE)
+    return group_join(curves, cells, [STYLE, "region_code", size], "left").select(
         STYLE,
         "region_code",
         size,
@@ -84,7 +85,7 @@ def size_curve(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_value_distribution(spark: SparkSession, source: Source) -> DataFrame:
-    """The exact median, upper percentiles and maximum of order value per business day and region."""
+    """Exact median, upper percentiles and maximum of order value per business day and region."""
     market = ["business_date", "region_code"]
     orders = (
         facts.sold_lines(Warehouse.open(spark, source), "region_code")

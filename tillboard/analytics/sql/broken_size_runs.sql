@@ -9,7 +9,8 @@ WITH sizes AS (
 )
 SELECT l1_item_code, display_color_code, count(*) AS sizes,
        count(*) FILTER (stock <= 0) AS sizes_out,
-       string_agg(display_size_code, ',' ORDER BY display_size_code) FILTER (stock <= 0) AS out_list,
+       string_agg(display_size_code, ',' ORDER BY display_size_code) FILTER (stock <= 0)
+           AS out_list,
        (sum(stock) FILTER (stock > 0))::BIGINT AS stock_left
 FROM sizes
 GROUP BY ALL

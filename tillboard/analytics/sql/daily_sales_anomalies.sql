@@ -4,14 +4,17 @@ WITH daily AS (
         SELECT region_code, g_department_code, business_date, 1 AS n FROM sold_lines
         UNION ALL
         SELECT region_code, g_department_code,
-               unnest(generate_series(min(business_date), max(business_date), INTERVAL 1 DAY))::DATE, 0
+               unnest(generate_series(min(business_date), max(business_date), INTERVAL 1 DAY))
+                   ::DATE,
+               0
         FROM sold_lines
         GROUP BY region_code, g_department_code
     )
     GROUP BY ALL
 ),
 scored AS (
-    SELECT *, median(lines::DOUBLE) OVER earlier AS baseline, mad(lines::DOUBLE) OVER earlier AS spread
+    SELECT *, median(lines::DOUBLE) OVER earlier AS baseline,
+           mad(lines::DOUBLE) OVER earlier AS spread
     FROM daily
     WINDOW earlier AS (
         PARTITION BY region_code, g_department_code ORDER BY business_date

@@ -1,6 +1,7 @@
 WITH hourly AS (
     SELECT business_date, region_code, trading_hour::INT AS trading_hour,
-           round(coalesce(sum(prices) FILTER (sold_in = trading_hour), 0), 2)::DECIMAL(27, 2) AS amount
+           round(coalesce(sum(prices) FILTER (sold_in = trading_hour), 0), 2)::DECIMAL(27, 2)
+               AS amount
     FROM (SELECT business_date, region_code, (hour(order_confirmed_datetime) + 6) % 24 AS sold_in,
                  sum(price) AS prices
           FROM sold_lines

@@ -7,7 +7,8 @@ spells AS (
     SELECT l1_item_code, min(business_date) AS first_date, max(business_date) AS last_date, price,
            sum(n)::BIGINT AS lines
     FROM (SELECT *, row_number() OVER (PARTITION BY l1_item_code ORDER BY business_date)
-                  - row_number() OVER (PARTITION BY l1_item_code, price ORDER BY business_date) AS spell
+                  - row_number() OVER (PARTITION BY l1_item_code, price ORDER BY business_date)
+                      AS spell
           FROM days)
     GROUP BY l1_item_code, price, spell
 )

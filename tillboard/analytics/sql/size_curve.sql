@@ -6,7 +6,8 @@ WITH sized AS (
 ),
 grid AS (
     SELECT l1_item_code, regions.region_code, display_size_code,
-           sum(if(sized.region_code IS NOT DISTINCT FROM regions.region_code, n, 0))::BIGINT AS lines,
+           sum(if(sized.region_code IS NOT DISTINCT FROM regions.region_code, n, 0))::BIGINT
+               AS lines,
            sum(n) AS everywhere
     FROM (SELECT DISTINCT l1_item_code, region_code FROM sized) AS regions
     JOIN sized USING (l1_item_code)

@@ -86,12 +86,15 @@ def stock_valuation(
         .groupBy(ORDER_KEY)
         .agg(F.max(ORDER_TIME).alias("time"))
     )
-    lines = lookup_join(priced_items(warehouse.details).where(F.col("price") > 0), orders, ORDER_KEY)
+    paid = priced_items(warehouse.details).where(F.col("price") > 0)
+    latest_then_lowest = F.struct("time", -F.col("price"))
     last_sales = (
-        with_skus(lines, warehouse.allocations.distinct())
+        with_skus(lookup_join(paid, orders, ORDER_KEY), warehouse.allocations.distinct())
         .groupBy(SKU)
-        .agg(F.max(F.struct("time", (-F.col("price")).alias("minus_price"))).alias("last"))
-        .select(SKU, F.col("last.time").alias("last_sold"), (-F.col("last.minus_price")).alias("unit_price"))
+        .agg(
+            F.max("time").alias("last_sold"),
+            F.max_by("price", latest_then_lowest).alias("unit_price"),
+        )
     )
     real = F.col("real_stock_qty")
     today = F.lit(rules.business_date_at(run_time))

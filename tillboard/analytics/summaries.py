@@ -61,7 +61,8 @@ def report_week_over_week(
 
     current = F.col("is_current")
     presence = F.when(F.bool_and(current), "new").when(F.bool_or(current), "both").otherwise("gone")
-    price, prior_price = F.col("item_price"), F.col("prior_price")
+    prior_price = F.col("prior_price")
+    growth = ratio(F.col("item_price") - prior_price, prior_price)
     return (
         rows.groupBy("region_code", "brand_code", SKU)
         .agg(
@@ -71,5 +72,5 @@ def report_week_over_week(
             sum_where(current, "item_quantity").alias("item_quantity"),
             sum_where(~current, "item_quantity").alias("prior_quantity"),
         )
-        .withColumn("price_growth", F.when(prior_price > 0, ratio(price - prior_price, prior_price)))
+        .withColumn("price_growth", F.when(prior_price > 0, growth))
     )

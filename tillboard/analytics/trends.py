@@ -26,12 +26,13 @@ def hourly_sales_pace(spark: SparkSession, source: Source) -> DataFrame:
     orders = facts.placed_orders(warehouse).withColumn(
         "trading_hour", trading_hour(F.col(ORDER_TIME), warehouse.rules)
     )
+    by_hour = F.map_from_entries(F.collect_list(F.struct("trading_hour", "amount")))
     all_hours = (
         tallied_lines(orders, warehouse.details, "region_code", "trading_hour")
         .groupBy(*day, "trading_hour")
         .agg(amount().alias("amount"))
         .groupBy(day)
-        .agg(F.map_from_entries(F.collect_list(F.struct("trading_hour", "amount"))).alias("by_hour"))
+        .agg(by_hour.alias("by_hour"))
         .withColumn("trading_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     )
     day_so_far = Window.partitionBy(day).orderBy("trading_hour")
@@ -49,7 +50,10 @@ def hourly_sales_pace(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def day_end_projection(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME, history_days: int = 28
+    spark: SparkSession,
+    source: Source,
+    run_time: datetime = EXAMPLE_RUN_TIME,
+    history_days: int = 28,
 ) -> DataFrame:
     """Where each region's sales for the trading day are heading, as seen at a run time.
 
@@ -105,8 +109,8 @@ def daily_sales_anomalies(
     """Days on which a department's lines in a region jump or collapse against the days before.
 
     ``baseline`` is the median of those days and ``spread`` their median distance from it, so one
-    earlier spike does not hide the next. ``score`` is the day's distance from the baseline in spreads
-    of at least 1. Days without lines count as 0 between a series' first and last date.
+    earlier spike does not hide the next. ``score`` is the day's distance from the baseline in
+    spreads of at least 1. Days without lines count as 0 between a series' first and last date.
     """
     series = ["region_code", DEPARTMENT]
     whole_series = Window.partitionBy(series)
@@ -133,11 +137,12 @@ def daily_sales_anomalies(
             F.collect_list(F.when(age > 0, F.col("sold").cast("double"))).alias("sold_before"),
         )
     )
-    history = F.concat("sold_before", F.array_repeat(F.lit(0.0), history_days - F.size("sold_before")))
-    baseline = F.col("baseline")
+    zeros = F.array_repeat(F.lit(0.0), history_days - F.size("sold_before"))
+    history, baseline = F.concat("sold_before", zeros), F.col("baseline")
+    distances = F.transform(history, lambda sold: F.abs(sold - baseline))
     return (
         days.withColumn("baseline", _median(history, history_days))
-        .withColumn("spread", _median(F.transform(history, lambda n: F.abs(n - baseline)), history_days))
+        .withColumn("spread", _median(distances, history_days))
         .withColumn("score", (F.col("lines") - baseline) / F.greatest("spread", F.lit(1.0)))
         .where(F.abs("score") >= threshold)
         .drop("sold_before")

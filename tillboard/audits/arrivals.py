@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -137,9 +137,11 @@ def header_log_reconcile(
         .when(F.col("current_rows") < F.col("header_rows"), "old_versions")
     )
     versions = tally(headers, *ORDER_KEY, header.alias("stored"))
-    counts = lookup_join(versions, logged, ORDER_KEY).groupBy(ORDER_KEY).agg(
-        total("copies").alias("header_rows"),
-        total(F.when(F.col("stored") == F.col("logged"), F.col("copies"))).alias("current_rows"),
+    current = F.when(F.col("stored") == F.col("logged"), F.col("copies"))
+    counts = (
+        lookup_join(versions, logged, ORDER_KEY)
+        .groupBy(ORDER_KEY)
+        .agg(total("copies").alias("header_rows"), total(current).alias("current_rows"))
     )
     return (
         logged.join(counts, ORDER_KEY, "left")
@@ -162,5 +164,7 @@ def replication_lag(spark: SparkSession, source: Source) -> DataFrame:
         F.floor(seconds_between(changed, loaded)).cast("bigint").alias("seconds"),
         F.lit(1).alias("copies"),
     )
-    hourly = exact_quantiles(lags.distinct(), ["feed", "loaded_hour"], "seconds", percentiles(50, 99, 100))
+    hourly = exact_quantiles(
+        lags.distinct(), ["feed", "loaded_hour"], "seconds", percentiles(50, 99, 100)
+    )
     return hourly.withColumnRenamed("copies", "changes")

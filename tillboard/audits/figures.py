@@ -35,7 +35,7 @@ def report_deduplicated(
     warehouse, orders = facts.run_scope(Warehouse.open(spark, source), run_time)
     market = ["business_date", "region_code", "brand_code"]
 
-    latest_first = [F.desc(ORDER_TIME), F.asc_nulls_last("region_code"), F.asc_nulls_last("brand_code")]
+    latest_first = [F.desc(ORDER_TIME), *map(F.asc_nulls_last, ["region_code", "brand_code"])]
     headers = top_rows(orders, ORDER_KEY, latest_first, 1, "version").select(*ORDER_KEY, *market)
     skus = warehouse.allocations.groupBy(LINE_KEY).agg(F.min(SKU).alias(SKU))
     ordered_skus = (
@@ -79,7 +79,9 @@ def fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
         .agg(line_count().alias("sku_lines"))
         .where(F.col("sku_lines") > 1)
     )
-    booked = booked_units(warehouse.booking_headers, warehouse.booking_details, ORDER_AND_SKU, rules)
+    booked = booked_units(
+        warehouse.booking_headers, warehouse.booking_details, ORDER_AND_SKU, rules
+    )
     reported = F.col("units") * F.col("sku_lines") * F.col("header_rows")
     return repeated.join(booked.where(F.col("units") != 0), ORDER_AND_SKU).select(
         "window_date",
@@ -136,11 +138,11 @@ def booking_allocation_reconcile(spark: SparkSession, source: Source) -> DataFra
     Bookings name no feed, so the feeds are pooled by order number.
     """
     warehouse = Warehouse.open(spark, source)
-    standing = booking_rows(warehouse.booking_headers.where(is_standing()), warehouse.booking_details)
+    bookings = booking_rows(warehouse.booking_headers, warehouse.booking_details)
     both_sides = stack(
         [
             warehouse.allocations.select(*ORDER_AND_SKU, F.lit(1).alias("allocated")),
-            standing.select(*ORDER_AND_SKU, F.col("copies").alias("booked")),
+            bookings.where(is_standing()).select(*ORDER_AND_SKU, F.col("copies").alias("booked")),
         ]
     )
     one_sided = (
@@ -177,7 +179,7 @@ def unbooked_sales_reasons(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(ORDER_AND_SKU)
         .agg(booking_reason.alias("reason"))
     )
-    reason = F.when(F.col(SKU).isNull(), "no_sku").otherwise(F.coalesce("reason", F.lit("no_booking")))
+    reason = F.coalesce("reason", F.when(F.col(SKU).isNull(), "no_sku").otherwise("no_booking"))
     return (
         lookup_join(facts.sku_lines(warehouse), reasons, ORDER_AND_SKU, "left")
         .groupBy("feed", "business_date", reason.alias("reason"))

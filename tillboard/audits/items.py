@@ -42,7 +42,8 @@ def item_name_variants(spark: SparkSession, source: Source) -> DataFrame:
 def price_outlier_lines(spark: SparkSession, source: Source, factor: int = 5) -> DataFrame:
     """Sold lines priced more than ``factor`` times above or below their style's exact median."""
     warehouse = Warehouse.open(spark, source)
-    medians = exact_quantiles(facts.paid_lines(warehouse), [STYLE], "price", {"median_price": MEDIAN})
+    lines = facts.paid_lines(warehouse)
+    medians = exact_quantiles(lines, [STYLE], "price", {"median_price": MEDIAN})
     details = lookup_join(
         warehouse.details, medians.drop("copies"), [STYLE], spread_by=LINE_KEY, salts=CATALOG_SALTS
     )

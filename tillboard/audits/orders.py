@@ -40,7 +40,10 @@ def never_reported_orders(spark: SparkSession, source: Source) -> DataFrame:
     missed = materialize(
         warehouse.headers.where(is_active(rules) & F.col("order_no").isNotNull())
         .groupBy(ORDER_KEY)
-        .agg(F.min(time).alias(ORDER_TIME), F.count(calendar.window_date(time, rules)).alias("shown"))
+        .agg(
+            F.min(time).alias(ORDER_TIME),
+            F.count(calendar.window_date(time, rules)).alias("shown"),
+        )
         .where(F.col("shown") == 0)
     )
     return with_order_totals(missed, facts.narrowed_to(warehouse, missed).details).select(

@@ -40,32 +40,15 @@ EXPECTED_PARTNERS = [
 def source_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Check the source tables against their schemas, then count the values of every column.
 
-    Raises ``SchemaError``, naming table and column, if one is missing or of the wrong type. Distinct
-    counts are exact. Empty text and lengths are counted for text columns only.
+    Raises ``SchemaError``, naming table and column, if one is missing or of the wrong type.
+    Distinct counts are exact. Empty text and lengths are counted for text columns only.
     """
     warehouse = Warehouse.open(spark, source)
     warehouse.check_schemas()
-
-    # Cells are tagged with a short column id, so that the names stay out of the shuffle.
-    columns, cells = [], []
-    for table_name, table in warehouse.report_inputs().items():
-        as_text = {}
-        for column_name, data_type in table.dtypes:
-            column_id = str(len(columns))
-            as_text[column_id] = F.col(column_name).cast("string").alias(column_id)
-            columns.append(
-                {
-                    "column_id": column_id,
-                    "table_name": table_name,
-                    "column_name": column_name,
-                    "is_text": data_type == "string",
-                }
-            )
-        cells.append(table.select(*as_text.values()).unpivot([], list(as_text), "column_id", "value"))
-
+    columns, cells = _columns_and_cells(spark, warehouse.report_inputs())
     value, copies = F.col("value"), F.col("copies")
     counts = (
-        tally(stack(cells), "column_id", "value")
+        tally(cells, "column_id", "value")
         .groupBy("column_id")
         .agg(
             F.sum(copies).alias("row_count"),
@@ -75,9 +58,8 @@ def source_profile(spark: SparkSession, source: Source) -> DataFrame:
             F.max(F.length(value)).alias("max_length"),
         )
     )
-    profile = spark.createDataFrame(pa.Table.from_pylist(columns)).join(counts, "column_id", "left")
     count_names = ["row_count", "null_count", "distinct_count", "empty_count"]
-    return profile.select(
+    return columns.join(counts, "column_id", "left").select(
         "table_name",
         "column_name",
         *(or_zero(name).alias(name) for name in count_names),
@@ -85,11 +67,29 @@ def source_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _columns_and_cells(
+    spark: SparkSession, tables: dict[str, DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """A row per column of the tables, and a row per cell with its ``value`` as text.
+
+    A short ``column_id`` ties the two together and keeps the names out of the shuffle.
+    """
+    columns, cells = [], []
+    for table_name, table in tables.items():
+        ids = [str(len(columns) + place) for place in range(len(table.columns))]
+        for column_id, (name, data_type) in zip(ids, table.dtypes):
+            columns.append((column_id, table_name, name, data_type == "string"))
+        as_text = table.select(*(F.col(name).cast("string") for name in table.columns))
+        cells.append(as_text.toDF(*ids).unpivot([], ids, "column_id", "value"))
+    names = ["column_id", "table_name", "column_name", "is_text"]
+    return spark.createDataFrame(pa.table(list(zip(*columns)), names)), stack(cells)
+
+
 def source_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Keys that several rows of a table share, and so multiply report figures.
 
-    ``distinct_rows`` is 1 if the rows are exact copies, and more if they conflict. ``key_id`` is the
-    key's integer column, if it has one.
+    ``distinct_rows`` is 1 if the rows are exact copies, and more if they conflict. ``key_id`` is
+    the key's integer column, if it has one.
     """
     warehouse = Warehouse.open(spark, source)
 

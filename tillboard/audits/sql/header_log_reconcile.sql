@@ -7,7 +7,8 @@ compared AS (
     SELECT feed, order_no, change_id, change_type, count(headers.feed) AS header_rows,
            count(headers.feed) FILTER (
                headers.order_status IS NOT DISTINCT FROM logged.order_status
-               AND headers.order_confirmed_datetime IS NOT DISTINCT FROM logged.order_confirmed_datetime
+               AND headers.order_confirmed_datetime
+                   IS NOT DISTINCT FROM logged.order_confirmed_datetime
                AND headers.region_code IS NOT DISTINCT FROM logged.region_code
                AND headers.brand_code IS NOT DISTINCT FROM logged.brand_code
            ) AS current_rows

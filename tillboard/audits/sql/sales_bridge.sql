@@ -6,7 +6,8 @@ WITH stages AS (
     GROUP BY ALL
 ),
 in_source AS (
-    SELECT feed, coalesce(['inactive', 'outside_window', 'reported'][stage], 'no_header') AS outcome,
+    SELECT feed,
+           coalesce(['inactive', 'outside_window', 'reported'][stage], 'no_header') AS outcome,
            count(*) AS detail_rows, coalesce(sum(price), 0)::DECIMAL(28, 4) AS source_sum
     FROM details LEFT JOIN stages USING (feed, order_no)
     GROUP BY ALL

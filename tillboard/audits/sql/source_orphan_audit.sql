@@ -2,8 +2,10 @@ WITH keys(table_name, compared, key) AS (
     SELECT 'order_header_' || feed, 'order', order_no FROM headers
     UNION ALL SELECT 'order_detail_' || feed, 'order', order_no FROM details
     UNION ALL SELECT 'booking_header', 'order', order_no FROM booking_header
-    UNION ALL SELECT 'order_detail_' || feed, 'line', order_detail_no || ' ' || order_no FROM details
-    UNION ALL SELECT 'allocation_' || feed, 'line', order_detail_no || ' ' || order_no FROM allocations
+    UNION ALL SELECT 'order_detail_' || feed, 'line', order_detail_no || ' ' || order_no
+        FROM details
+    UNION ALL SELECT 'allocation_' || feed, 'line', order_detail_no || ' ' || order_no
+        FROM allocations
     UNION ALL SELECT 'allocation_' || feed, 'sku', l3_item_code FROM allocations
     UNION ALL SELECT 'stock_header', 'sku', l3_item_code FROM stock_header
     UNION ALL SELECT 'booking_header', 'booking', booking_header_id::VARCHAR FROM booking_header

@@ -51,8 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = command(spark, _warehouse(spark, options), **given)
 
     if options.command in LIVE_TABLES:
-        arriving = Warehouse.from_landing(spark, options.landing, options.feeds, options.batch_files)
-        result.start(arriving, options.every).awaitTermination()
+        arriving = Warehouse.from_landing(spark, options.landing, options.feeds, options.files)
+        result.start(arriving, options.every, options.partitions).awaitTermination()
         result = result.read()
     if options.output:
         result.write.parquet(options.output)
@@ -85,7 +85,8 @@ def _parser() -> argparse.ArgumentParser:
             _add_parameter(options, parameter)
         if name in LIVE_TABLES:
             options.add_argument("--landing", required=True, help="folder where new files arrive")
-            options.add_argument("--batch-files", type=int, help="most files per table and batch")
+            options.add_argument("--files", type=int, help="most files per table and batch")
+            options.add_argument("--partitions", type=int, help="parts to keep the state in")
             options.add_argument("--every", help="keep running at an interval such as '1 minute'")
     return parser
 
@@ -97,7 +98,7 @@ def _add_common_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--feeds", nargs="+", default=DEFAULT_FEEDS, help="the feeds' suffixes")
     options.add_argument("--headers", help="read order headers from an order_history_load target")
     options.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    options.add_argument("--output", help="new folder to write the result to, instead of showing it")
+    options.add_argument("--output", help="write the result to this new folder as Parquet")
     options.add_argument("--rows", type=int, default=20, help="rows to show (default: 20)")
 
 

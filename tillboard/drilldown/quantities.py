@@ -29,7 +29,7 @@ def regular_booking_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def counted_booking_units(spark: SparkSession, source: Source) -> DataFrame:
-    """Every booking detail row with the units that its stock type lets it add: all of them, or 0."""
+    """Every booking detail row with the units that its stock type lets it add: all, or 0."""
     warehouse = Warehouse.open(spark, source)
     units = F.when(is_counted(warehouse.rules), F.col("booking_quantity")).otherwise(0)
     return warehouse.booking_details.withColumn("counted_units", units)
@@ -40,7 +40,10 @@ def sku_booking_totals(spark: SparkSession, source: Source) -> DataFrame:
     return (
         counted_booking_units(spark, source)
         .groupBy(SKU)
-        .agg(F.sum("booking_quantity").alias("units"), F.sum("counted_units").alias("counted_units"))
+        .agg(
+            F.sum("booking_quantity").alias("units"),
+            F.sum("counted_units").alias("counted_units"),
+        )
     )
 
 
@@ -63,7 +66,7 @@ def window_booking_rows(
 def line_quantities(
     spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
 ) -> DataFrame:
-    """A run's SKU lines, each with the quantity that it adds to the report; null without booking."""
+    """A run's SKU lines, each with the quantity that it adds to the report; null if unbooked."""
     warehouse = Warehouse.open(spark, source)
     lines = order_lines(spark, warehouse, run_time).select(*LINE_KEY, SKU, "price")
     booked = booked_quantity(spark, warehouse, run_time)

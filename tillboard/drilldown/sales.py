@@ -78,7 +78,7 @@ def line_item_codes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def item_code_parts(spark: SparkSession, source: Source) -> DataFrame:
-    """Each combination of the four code parts with the item code it gives, null if one is missing."""
+    """Each combination of the four code parts with its item code, null if a part is missing."""
     parts = tally(Warehouse.open(spark, source).details, *ITEM_CODE_PARTS)
     return parts.withColumnRenamed("copies", "detail_rows").withColumn("item_code", item_code())
 
@@ -110,7 +110,7 @@ def order_price_sums(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_amounts(spark: SparkSession, source: Source) -> DataFrame:
-    """Each order's exact price sum beside the amount that it rounds to."""
+    """Each order's exact price sum beside its amount in two places."""
     return order_price_sums(spark, source).withColumn("amount", to_money("price_sum"))
 
 

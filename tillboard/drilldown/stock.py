@@ -64,7 +64,7 @@ def stamped_stock_position(
 def sku_stock_balance(
     spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
 ) -> DataFrame:
-    """Real plus backordered stock less a run's booked quantity per SKU; null if either is unknown."""
+    """Real plus backordered stock less a run's booked quantity per SKU; null if one is unknown."""
     stock = total_stock(stock_position(spark, source))
     return (
         sku_booked_quantity(spark, source, run_time)

@@ -9,10 +9,12 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under a folder that match a glob pattern, sorted."""
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, relative to a folder and sorted."""
     file_system, path = _resolve(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    matches = (status.getPath().toString() for status in file_system.globStatus(path) or [])
+    depth = pattern.count("/") + 1
+    return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
 def create_empty_file(spark: SparkSession, location: str) -> None:

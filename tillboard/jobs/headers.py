@@ -58,9 +58,9 @@ def order_history_load(spark: SparkSession, source: Source, target: str | None =
 def order_header_merge(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Apply the change log to the stored order headers, and read them back.
 
-    A target that does not exist yet is first loaded from the header tables. Each order's change with
-    the highest id then inserts, replaces or deletes it, so applying the log twice changes nothing.
-    Only the changed orders are written.
+    A target that does not exist yet is first loaded from the header tables. Each order's change
+    with the highest id then inserts, replaces or deletes it, so applying the log twice changes
+    nothing. Only the changed orders are written.
     """
     warehouse = Warehouse.open(spark, source)
     table = header_table(spark, target)

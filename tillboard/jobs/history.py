@@ -34,10 +34,10 @@ DAILY_SALES = {
 def report_backfill(
     spark: SparkSession, source: Source, target: str | None = None, days: Sequence[date] = ()
 ) -> DataFrame:
-    """Rebuild the reports of all past windows in one pass, store them by window, and read them back.
+    """Rebuild the reports of all windows in one pass, store them by window, and read them back.
 
-    ``days`` narrows the job to some window dates. Statuses, bookings and stock are taken as they are
-    now. A rerun replaces the windows it covers.
+    ``days`` narrows the job to some window dates. Statuses, bookings and stock are taken as they
+    are now. A rerun replaces the windows it covers.
     """
     warehouse = Warehouse.open(spark, source)
     schema = {"window_date": "date", **UNSTAMPED_REPORT}

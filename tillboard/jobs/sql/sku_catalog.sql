@@ -10,7 +10,8 @@ WITH counted AS (
 SELECT l3_item_code,
        first(item_code ORDER BY code_lines DESC, item_code) AS item_code,
        first(item_name ORDER BY name_lines DESC, item_name) AS item_name,
-       first(g_department_code ORDER BY department_lines DESC, g_department_code) AS g_department_code,
+       first(g_department_code ORDER BY department_lines DESC, g_department_code)
+           AS g_department_code,
        count(*) AS lines,
        min(business_date) AS first_business_date,
        max(business_date) AS last_business_date

@@ -52,12 +52,14 @@ def order_features(warehouse: Warehouse) -> DataFrame:
             F.bool_or("several_sizes").cast("double").alias("several_sizes"),
         )
     )
+    booking_headers = warehouse.booking_headers.drop("order_cancel_status")
+    to_come = F.col("stock_type").isin(*rules.backorder_types)
     bookings = (
-        booking_rows(warehouse.booking_headers.drop("order_cancel_status"), warehouse.booking_details)
+        booking_rows(booking_headers, warehouse.booking_details)
         .groupBy("order_no")
         .agg(
             _log_of(F.sum("units")).alias("log_units"),
-            F.bool_or(F.col("stock_type").isin(*rules.backorder_types)).cast("double").alias("backordered"),
+            F.bool_or(to_come).cast("double").alias("backordered"),
         )
     )
     return (

@@ -28,8 +28,9 @@ def weekly_profiles(lines: DataFrame, min_lines: int) -> DataFrame:
         .where(F.col("lines") >= min_lines)
     )
     weeks = sorted(styles.select(F.explode(F.map_keys("by_week"))).distinct().collect())
-    shares = (or_zero(F.try_element_at("by_week", F.lit(week))) / F.col("lines") for (week,) in weeks)
-    return styles.select(STYLE, "lines", F.array(*shares).cast("array<double>").alias("profile"))
+    weekly_lines = (or_zero(F.try_element_at("by_week", F.lit(week))) for (week,) in weeks)
+    profile = F.array(*(sold / F.col("lines") for sold in weekly_lines)).cast("array<double>")
+    return styles.select(STYLE, "lines", profile.alias("profile"))
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
@@ -41,7 +42,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     if profiles.isEmpty():
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster").fit(points)
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster")
+    model = k_means.fit(points)
     assigned = model.transform(points).drop("features")
     weeks = range(len(model.clusterCenters()[0]))
 

@@ -19,7 +19,7 @@ from tillboard.sources.schemas import SKU, STYLE
 
 # A day's sales weigh half as much in a style's share after this many days.
 HALF_LIFE_DAYS = 5
-# The store's sales on a weekday are the median of this many earlier weeks, which ignores promotions.
+# A weekday's usual sales are the median over this many weeks, which ignores promotions.
 TRAFFIC_WEEKS = 4
 
 
@@ -67,13 +67,15 @@ def forecast_week(daily: DataFrame, learn_until: date) -> DataFrame:
     that mean, which has the least absolute error. Both broadcast tables have a row per date.
     """
     age = F.datediff(F.lit(learn_until), "business_date")
-    known = daily.where(age >= 0).withColumn("weighted", F.col("lines") * F.pow(0.5, age / HALF_LIFE_DAYS))
+    weight = F.pow(0.5, age / HALF_LIFE_DAYS)
+    known = daily.where(age >= 0).withColumn("weighted", F.col("lines") * weight)
     store = known.groupBy("business_date").agg(
         F.sum("lines").alias("lines"), F.sum("weighted").alias("weighted")
     )
     since_then = Window.partitionBy(F.lit(0)).orderBy(F.desc("business_date"))
     exposure = store.select(
-        F.col("business_date").alias("launched"), F.sum("weighted").over(since_then).alias("exposure")
+        F.col("business_date").alias("launched"),
+        F.sum("weighted").over(since_then).alias("exposure"),
     )
     traffic = (
         store.where(age < 7 * TRAFFIC_WEEKS)
@@ -123,9 +125,9 @@ def replenishment_plan(
 ) -> DataFrame:
     """The units to order of each SKU so that it lasts until a delivery ``lead_days`` away.
 
-    ``target_stock`` covers the demand of that time with probability ``service_level``, from the mean
-    and spread of daily units over the last whole business days. Backordered stock counts as on its
-    way already, and a SKU without a stock position as having none.
+    ``target_stock`` covers the demand of that time with probability ``service_level``, from the
+    mean and spread of daily units over the last whole business days. Backordered stock counts as on
+    its way already, and a SKU without a stock position as having none.
     """
     warehouse = Warehouse.open(spark, source)
     age = F.datediff(F.lit(warehouse.rules.business_date_at(run_time)), "business_date")
@@ -150,4 +152,5 @@ def replenishment_plan(
 
 
 def _poisson_median(mean: Column) -> Column:
-    return F.greatest(F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean)), F.lit(0)).cast("double")
+    median = F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean))
+    return F.greatest(median, F.lit(0)).cast("double")

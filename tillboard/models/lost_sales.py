@@ -31,10 +31,10 @@ FAMILIES = {"colour": [STYLE, COLOUR], "style": [STYLE]}
 def lost_sales_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """For each sold-out SKU, the demand it has missed since ``last_sold`` and what became of it.
 
-    ``unmet_units`` is what it would have sold at its earlier pace, less if the rest of its style has
-    slowed down or stopped. Where the style's SKUs in stock have sold above their own earlier pace,
-    that much counts as moved: to other sizes of its colour first, then to other colours. The rest is
-    ``lost_units``, which ``lost_amount`` values at the SKU's mean price.
+    ``unmet_units`` is what it would have sold at its earlier pace, less if the rest of its style
+    has slowed down or stopped. Where the style's SKUs in stock have sold above their own earlier
+    pace, that much counts as moved: to other sizes of its colour first, then to other colours. The
+    rest is ``lost_units``, which ``lost_amount`` values at the SKU's mean price.
     """
     days = materialize(_selling_days(Warehouse.open(spark, source)))
     sold_out = (
@@ -47,7 +47,8 @@ def lost_sales_estimate(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     for name, family in FAMILIES.items():
-        sold_out = group_join(sold_out, _sales_since(days, name, family), [*family, "business_date"])
+        relatives = _sales_since(days, name, family)
+        sold_out = group_join(sold_out, relatives, [*family, "business_date"])
     estimates = sold_out = materialize(sold_out.withColumn("unmet_units", _unmet_units()))
 
     # Several sold-out SKUs of a family divide its extra sales between them.

@@ -77,8 +77,8 @@ def like_for_like_price_index(spark: SparkSession, source: Source) -> DataFrame:
 def _date_equations(cells: DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The normal equations of the date effects.
 
-    ``ties[i, j]`` is how strongly shared styles tie two dates together, and ``surplus[i]`` is by how
-    much a date's log prices exceed the means of their styles.
+    ``ties[i, j]`` is how strongly shared styles tie two dates together, and ``surplus[i]`` is by
+    how much a date's log prices exceed the means of their styles.
     """
 
     def sum_styles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

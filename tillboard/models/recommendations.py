@@ -26,18 +26,17 @@ def suggest_styles(entries: DataFrame, count: int) -> DataFrame:
     """For each ``style`` in some baskets, the others that are likeliest to be in its next basket.
 
     The score is the share of the style's baskets that hold the other, drawn towards the other's
-    share of all baskets. A style with little history so gets the best-sellers. Of the styles it never
-    met, only the ``count`` + 1 most popular can make its list, so no others are scored.
+    share of all baskets. A style with little history so gets the best-sellers. Of the styles it
+    never met, only the ``count`` + 1 most popular can make its list, so no others are scored.
     """
     all_baskets = entries.agg(F.count_distinct(*ORDER_KEY)).scalar()
     styles = materialize(tally(entries, "style").withColumn("share", F.col("copies") / all_baskets))
     others = styles.select(F.col("style").alias("other"), "share")
 
     pairs = frequent_sets(entries, ORDER_KEY, "style", MIN_BASKETS, max_size=2)[2]
-    both_ways = F.stack(F.lit(2), "style_1", "style_2", "style_2", "style_1").alias("style", "other")
-    met = lookup_join(
-        pairs.select(both_ways, "baskets"), others, ["other"], spread_by=["style"], salts=CATALOG_SALTS
-    )
+    both_ways = F.stack(F.lit(2), "style_1", "style_2", "style_2", "style_1")
+    met = pairs.select(both_ways.alias("style", "other"), "baskets")
+    met = lookup_join(met, others, ["other"], spread_by=["style"], salts=CATALOG_SALTS)
     best_sellers = others.orderBy(F.desc("share"), "other").limit(count + 1)
     popular = styles.select(
         "style", best_sellers.agg(F.collect_list(F.struct("other", "share"))).scalar().alias("best")

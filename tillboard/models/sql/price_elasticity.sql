@@ -5,7 +5,8 @@ WITH observations AS (
     GROUP BY ALL
 ),
 centred AS (
-    SELECT g_department_code, l1_item_code, x - avg(x) OVER style AS dx, y - avg(y) OVER style AS dy,
+    SELECT g_department_code, l1_item_code, x - avg(x) OVER style AS dx,
+           y - avg(y) OVER style AS dy,
            median_price > min(median_price) OVER style AS repriced
     FROM (SELECT *, ln(median_price) AS x, ln(lines / sum(lines) OVER (PARTITION BY week)) AS y
           FROM observations)

@@ -5,8 +5,6 @@ Changes arrive late, out of order and more than once. Only ``change_id`` says wh
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +25,17 @@ def is_delete() -> Column:
     return F.col("change_type") == DELETE
 
 
-def latest_changes(changes: DataFrame, by: Sequence[str] = ORDER_KEY, **totals: Column) -> DataFrame:
-    """The change with the highest ``change_id`` in each group, by default in each order.
+def latest_changes(changes: DataFrame, **totals: Column) -> DataFrame:
+    """Each order's change with the highest ``change_id``.
 
-    ``totals`` are further aggregates over all of the group's changes.
+    ``totals`` are further aggregates over all of the order's changes.
     """
-    carried = [name for name in changes.columns if name not in by]
-    latest = changes.groupBy(*by).agg(
+    carried = [name for name in changes.columns if name not in ORDER_KEY]
+    latest = changes.groupBy(ORDER_KEY).agg(
         F.max_by(F.struct(*carried), "change_id").alias("latest"),
         *(aggregate.alias(name) for name, aggregate in totals.items()),
     )
-    return latest.select(*by, "latest.*", *totals)
+    return latest.select(*ORDER_KEY, "latest.*", *totals)
 
 
 def apply_changes(headers: DataFrame, latest: DataFrame) -> DataFrame:
@@ -60,7 +58,8 @@ def status_spells(changes: DataFrame) -> DataFrame:
     starts = with_neighbour(sliced, ["state"], "before", ORDER_KEY, following=False).where(
         F.col("before").isNull() | ~F.col("state").eqNullSafe(F.col("before.state"))
     )
-    return with_neighbour(starts, ["state", "valid_from"], "after", ORDER_KEY, following=True).select(
+    spells = with_neighbour(starts, ["state", "valid_from"], "after", ORDER_KEY, following=True)
+    return spells.select(
         *states.columns,
         F.col("after.valid_from").alias("valid_to"),
         F.col("after.state").alias("next_state"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillboard.functions.measures import commonest, line_count
+from tillboard.functions.measures import commonest
 
 
 def agreed_attributes(

@@ -3,8 +3,8 @@
 Sets grow one item at a time. A *group* is the frequent sets of one basket that differ only in their
 last item; two members of a group make a candidate that is one item longer.
 
-Listing all the pairs of a group is only safe while the group is small. A pair from a large group can
-be frequent in two ways, and both are covered without listing the rest:
+Listing all the pairs of a group is only safe while the group is small. A pair from a large group
+can be frequent in two ways, and both are covered without listing the rest:
 
 * It is also in a small group. Then it is known already, and is looked up in the large groups.
 * It is in large groups only. Then each of its items is in ``min_baskets`` of them, so only such
@@ -35,9 +35,9 @@ def frequent_sets(
     """For each size from 2 to ``max_size``, the sets that at least ``min_baskets`` baskets hold.
 
     ``entries`` has one row per basket and item, without nulls; it is read several times, so it
-    should be materialised. A result has the set in ascending order as ``<item>_1``, ``<item>_2`` and
-    so on, and its number of ``baskets``. ``small_group`` chooses between two exact methods and has no
-    effect on the result.
+    should be materialised. A result has the set in ascending order as ``<item>_1``, ``<item>_2``
+    and so on, and its number of ``baskets``. ``small_group`` chooses between two exact methods and
+    has no effect on the result.
     """
     entries = entries.select(*basket, F.col(item).alias("last"))
     found = {}
@@ -89,16 +89,20 @@ def _list_pairs(entries: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _look_up_pairs(
-    known: DataFrame, rare: DataFrame, large: DataFrame, basket: Sequence[str], prefix: Sequence[str]
+    known: DataFrame,
+    rare: DataFrame,
+    large: DataFrame,
+    basket: Sequence[str],
+    prefix: Sequence[str],
 ) -> DataFrame:
-    """The known pairs with a rare item that large groups hold: under ``min_baskets`` probes each."""
+    """Find known pairs in the few large groups that hold their rare item."""
     mirrored = known.select(*prefix, F.col("partner").alias("last"), F.col("last").alias("partner"))
     partners = mirrored.unionByName(known.drop(*basket))
     partners = having_key(partners, rare.select(*prefix, "last")).distinct()
     held = large.select(*basket, *prefix, F.col("last").alias("partner"))
     hits = rare.join(partners, [*prefix, "last"]).join(held, held.columns, "left_semi")
-    ordered = F.least("last", "partner").alias("last"), F.greatest("last", "partner").alias("partner")
-    return hits.select(*basket, *prefix, *ordered).distinct()
+    ascending = {"last": F.least("last", "partner"), "partner": F.greatest("last", "partner")}
+    return hits.withColumns(ascending).select(known.columns).distinct()
 
 
 def _pair_in_tiles(common: DataFrame, group: Sequence[str], tile_size: int) -> DataFrame:

@@ -58,8 +58,8 @@ def lookup_join(
 
     A salt is added to the join key, with three effects. Rows with a null key, which match nothing,
     are scattered by their ``spread_by`` columns. Each other key is dealt to ``salts`` tasks, at the
-    price of that many copies of the lookup. And the lookup gets a shuffle of its own: Spark does not
-    split a skewed partition if the other side comes straight out of an aggregation.
+    price of that many copies of the lookup. And the lookup gets a shuffle of its own: Spark does
+    not split a skewed partition if the other side comes straight out of an aggregation.
     """
     mix = F.hash(*on, *spread_by)
     salted = rows.withColumn(_SALT, F.when(any_null(on), mix).otherwise(F.pmod(mix, F.lit(salts))))
@@ -93,9 +93,10 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that drops most rows whose key is not in ``keys``, and none whose key is.
 
-    Applied ahead of an exact join, it keeps rows that cannot match out of the shuffle. Keys that are
-    known to be few are broadcast as they are. Otherwise each sets three bits in one word of a Bloom
-    filter of fixed size, which lets 6% of other rows through at 20 million keys and most at 100.
+    Applied ahead of an exact join, it keeps rows that cannot match out of the shuffle. Keys that
+    are known to be few are broadcast as they are. Otherwise each sets three bits in one word of a
+    Bloom filter of fixed size, which lets 6% of other rows through at 20 million keys and most at
+    100.
     """
     (key,) = keys.columns
     if is_small(keys):

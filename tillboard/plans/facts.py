@@ -90,7 +90,8 @@ def allocated_lines(warehouse: Warehouse, *order_columns: str) -> DataFrame:
 
 def basket_styles(warehouse: Warehouse) -> DataFrame:
     """Each order's distinct sold styles, as ``style``, with the order's earliest business date."""
-    dates = placed_orders(warehouse).groupBy(ORDER_KEY).agg(F.min("business_date").alias("business_date"))
+    earliest = F.min("business_date").alias("business_date")
+    dates = placed_orders(warehouse).groupBy(ORDER_KEY).agg(earliest)
     styles = warehouse.details.select(*ORDER_KEY, F.col(STYLE).alias("style"))
     return lookup_join(styles.where(F.col("style").isNotNull()), dates, ORDER_KEY).distinct()
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -70,7 +72,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Change the session's shuffle partitions for the length of a block."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set(PARTITIONS_SETTING, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(PARTITIONS_SETTING, usual)
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -29,7 +29,7 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of one batch."""
         rows = conform(rows, self.schema, self.versions.path)
-        self.versions.publish(rows.write.format("parquet"), batch)
+        self.versions.publish(self.versions.write(rows.write.format("parquet"), batch))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before one."""
@@ -44,8 +44,8 @@ class UpsertTable:
     """A table whose rows are replaced or deleted by key.
 
     It is a snapshot and the changes made since. Every ``fold_every`` batches the changes are folded
-    into a new snapshot, which bounds both the folders and the versions of a key that a reader meets.
-    Null is a key value like any other.
+    into a new snapshot, which bounds both the folders and the versions of a key that a reader
+    meets. Null is a key value like any other.
     """
 
     DELETED = "deleted"
@@ -106,6 +106,15 @@ class UpsertTable:
             return changed
         return lacking_key(rows, changes.select(self.key)).unionByName(changed)
 
+    def superseded(self) -> list[str]:
+        """Folders that can go once no reader has them open.
+
+        A batch that is run again reads the snapshot before the last, so that one is still needed.
+        """
+        oldest_needed = min(list(self.snapshot.versions.published())[-2:-1], default=0)
+        parts = self.snapshot, self.changes
+        return [folder for part in parts for folder in part.versions.attempts(oldest_needed)]
+
     def _unfolded(self, before: int | None = None) -> list[str]:
         folded = max(self.snapshot.versions.published(before), default=-1)
         batches = self.changes.versions.published(before)

@@ -8,49 +8,52 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillboard.files import matching_paths
-from tillboard.session import materialize
-from tillboard.sinks.snapshots import conform
+from tillboard.files import create_empty_file, matching_names
+from tillboard.sinks.folders import VersionFolders
+from tillboard.sinks.snapshots import conform, partitioned_writer
 from tillboard.sources.schemas import Schema, ddl
 
 
 class DailyTable:
-    """A plain Parquet table with one partition per value of a date column."""
+    """A Parquet table partitioned by date. A day is read from the last load that covered it."""
 
     def __init__(
         self, spark: SparkSession, path: str | os.PathLike, schema: Schema, day_column: str
     ) -> None:
         self.spark = spark
-        self.path = os.fspath(path)
         self.schema = schema
         self.day_column = day_column
+        self.versions = VersionFolders(spark, path)
 
     def replace_days(self, rows: DataFrame, covered: Collection[date] = ()) -> None:
         """Replace the days that occur in ``rows``, and empty the ``covered`` days that do not.
 
-        Spark swaps the partitions only after every task has succeeded, so a load that fails while
-        computing or writing changes nothing.
+        Readers see all these days change at once. No other day is written.
         """
-        rows = conform(rows, self.schema, self.path)
-        emptied = set(covered) & self.days()
-        if emptied:
-            rows = materialize(rows)
-            emptied -= {day for (day,) in rows.select(self.day_column).distinct().collect()}
-        (
-            rows.hint("rebalance", self.day_column)
-            .write.partitionBy(self.day_column)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
-        )
-        for day in emptied:
-            nothing = rows.drop(self.day_column).limit(0)
-            nothing.write.parquet(f"{self.path}/{self.day_column}={day}", mode="overwrite")
-
-    def days(self) -> set[date]:
-        """The days that have a partition."""
-        folders = matching_paths(self.spark, self.path, f"{self.day_column}=????-??-??")
-        return {date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
+        writer = partitioned_writer(conform(rows, self.schema, self.versions.path), self.day_column)
+        folder = self.versions.write(writer.format("parquet"), self.versions.next_number())
+        for day in set(covered):
+            create_empty_file(self.spark, f"{folder}/{self.day_column}={day}/_covered")
+        self.versions.publish(folder)
 
     def read(self) -> DataFrame:
         """All days. A filter on the day column reads only the partitions it names."""
-        return self.spark.read.schema(ddl(self.schema)).parquet(self.path).select(*self.schema)
+        reader = self.spark.read.schema(ddl(self.schema))
+        current = [loads[-1] for loads in self._loads_per_day()]
+        if current:
+            reader = reader.option("basePath", self.versions.path)
+        return reader.parquet(*current).select(*self.schema)
+
+    def superseded(self) -> list[str]:
+        """Folders of days that were loaded again. They can go once no reader has them open."""
+        return [folder for loads in self._loads_per_day() for folder in loads[:-1]]
+
+    def _loads_per_day(self) -> list[list[str]]:
+        """For each day, its partition folders in the published loads, oldest first."""
+        root, published = self.versions.path, set(self.versions.published().values())
+        days: dict[str, list[str]] = {}
+        for name in matching_names(self.spark, root, f"version=*/{self.day_column}=*"):
+            version, day = name.split("/")
+            if f"{root}/{version}" in published:
+                days.setdefault(day, []).append(f"{root}/{name}")
+        return list(days.values())

@@ -1,4 +1,4 @@
-"""Write first, publish afterwards: numbered folders that count once they hold a marker file.
+"""Write first, publish afterwards: numbered folders that count once they have a marker file.
 
 Every attempt writes to a folder of its own, and creating one empty file is atomic on every file
 system and object store. So nothing is renamed, overwritten or deleted, and what a failed attempt
@@ -8,48 +8,46 @@ leaves behind is simply never read.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from tillboard.files import create_empty_file, matching_paths
+from tillboard.files import create_empty_file, matching_names
 
-MARKER = "_PUBLISHED"
+MARKERS = "_published"
 
 
 class VersionFolders:
-    """The folders ``<path>/v<number>-<attempt>`` of one table, which has one writer at a time."""
+    """The folders ``<path>/version=<number>-<attempt>`` of a table with one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
         self.spark = spark
         self.path = os.fspath(path)
 
+    def write(self, writer: DataFrameWriter, number: int) -> str:
+        """Save a writer's rows to a new folder that no reader sees yet."""
+        folder = f"{self.path}/version={number:010d}-{uuid.uuid4().hex[:12]}"
+        writer.save(folder)
+        return folder
+
+    def publish(self, folder: str) -> None:
+        """Make a written folder visible to readers."""
+        create_empty_file(self.spark, f"{self.path}/{MARKERS}/{folder.rpartition('/')[2]}")
+
     def published(self, before: int | None = None) -> dict[int, str]:
         """One published folder per version number, oldest first."""
         folders = {}
-        for marker in matching_paths(self.spark, self.path, f"v[0-9]*/{MARKER}"):
-            folder = marker.removesuffix(f"/{MARKER}")
-            number = int(re.search(r"/v(\d+)-\w+$", folder).group(1))
+        for name in matching_names(self.spark, f"{self.path}/{MARKERS}", "version=*"):
+            number = int(name.removeprefix("version=").partition("-")[0])
             if before is None or number < before:
-                folders[number] = folder
+                folders[number] = f"{self.path}/{name}"
         return folders
 
     def next_number(self) -> int:
         """The number after that of the last published version; 0 if there is none."""
         return max(self.published(), default=-1) + 1
 
-    def all_attempts(self) -> list[str]:
-        """Every version folder, published or not, oldest first."""
-        return matching_paths(self.spark, self.path, "v[0-9]*")
-
-    def publish(self, writer: DataFrameWriter, number: int) -> str:
-        """Save a writer's rows to a new folder, and mark it only once they are all there."""
-        folder = f"{self.path}/v{number:010d}-{uuid.uuid4().hex[:12]}"
-        writer.save(folder)
-        self.mark(folder)
-        return folder
-
-    def mark(self, folder: str) -> None:
-        """Make a written folder visible to readers."""
-        create_empty_file(self.spark, f"{folder}/{MARKER}")
+    def attempts(self, before: int) -> list[str]:
+        """The folders of all versions before a number, published or not."""
+        names = matching_names(self.spark, self.path, "version=*")
+        return [f"{self.path}/{name}" for name in names if name < f"version={before:010d}"]

@@ -19,6 +19,11 @@ def conform(rows: DataFrame, schema: Schema, table_name: str) -> DataFrame:
     return rows.select(*schema)
 
 
+def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer by partition that makes few files of small partitions and splits up a large one."""
+    return rows.hint("rebalance", column).write.partitionBy(column)
+
+
 class SnapshotTable:
     """A Parquet table whose readers see the last whole load, and never a part of the next."""
 
@@ -34,20 +39,12 @@ class SnapshotTable:
         self.partition_by = partition_by
         self.versions = VersionFolders(spark, path)
 
-    def publish(self, rows: DataFrame, version: int | None = None) -> str:
-        """Replace all rows, and return the folder that holds the new ones.
-
-        A streaming job passes its batch id as ``version``; otherwise versions count up.
-        """
+    def publish(self, rows: DataFrame, version: int | None = None) -> None:
+        """Replace all rows. Versions count up, unless a stream passes its batch id as one."""
         rows = conform(rows, self.schema, self.versions.path)
-        if self.partition_by:
-            # Few files for small partitions, and many tasks for a large one.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        if version is None:
-            version = self.versions.next_number()
-        return self.versions.publish(self._write_format(writer), version)
+        writer = partitioned_writer(rows, self.partition_by) if self.partition_by else rows.write
+        number = self.versions.next_number() if version is None else version
+        self.versions.publish(self.versions.write(self._write_format(writer), number))
 
     def location(self, before: int | None = None) -> str | None:
         """The folder of the last load, or of the last one before a version; None without any."""
@@ -61,8 +58,7 @@ class SnapshotTable:
 
     def superseded(self) -> list[str]:
         """Folders older than the last load. They can go once no reader has them open."""
-        current = self.location()
-        return [folder for folder in self.versions.all_attempts() if current and folder < current]
+        return self.versions.attempts(before=self.versions.next_number() - 1)
 
     def _write_format(self, writer: DataFrameWriter) -> DataFrameWriter:
         return writer.format("parquet")

@@ -44,7 +44,7 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Warehouse:
-        """The warehouse that a query was given: a folder of Parquet tables, or one set up already."""
+        """A query's source: a folder of Parquet tables, or a warehouse that is set up already."""
         return source if isinstance(source, Warehouse) else cls.from_parquet(spark, source)
 
     @classmethod
@@ -140,7 +140,7 @@ class Warehouse:
         columns = list(schema)
         if kind == "order_header" and all(ORDER_DATE in table.columns for table in tables.values()):
             columns.append(ORDER_DATE)
-        tagged = [table.select(F.lit(feed).alias("feed"), *columns) for feed, table in tables.items()]
+        tagged = [tables[feed].select(F.lit(feed).alias("feed"), *columns) for feed in tables]
         return reduce(lambda top, rest: top.unionByName(rest), tagged)
 
     def check_schemas(self) -> None:
@@ -149,15 +149,18 @@ class Warehouse:
         A declared schema alone would read a missing column as nulls, and the report would be wrong
         without a sign of it.
         """
-        problems = [
+        if self._schema_problems:
+            raise SchemaError("; ".join(self._schema_problems))
+
+    @cached_property
+    def _schema_problems(self) -> list[str]:
+        return [
             problem
             for kind, declared in REPORT_INPUTS.items()
             if kind not in self.replaced
             for name in self.table_names(kind)
             for problem in schema_problems(name, self.load(name, None), declared)
         ]
-        if problems:
-            raise SchemaError("; ".join(problems))
 
     @cached_property
     def headers(self) -> DataFrame:

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillboard.session import shuffle_partitions, shuffling_into
 from tillboard.sources import Source, Warehouse
 
 
@@ -35,13 +36,21 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
 
-    def start(self, arriving: Warehouse, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, such as ``"1 minute"``, or else until input is used up."""
+    def start(
+        self, arriving: Warehouse, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch ``every`` interval, such as ``"1 minute"``, or until input is used up.
+
+        ``partitions`` is how many parts the state is kept in, by default the session's shuffle
+        partitions. Spark fixes that at the first start and opens every part in every batch, so it
+        should suit the stream and not the largest batch job of the session.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arriving).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.target}/progress").start()
+        with shuffling_into(self.spark, partitions or shuffle_partitions(self.spark)):
+            return writer.option("checkpointLocation", f"{self.target}/progress").start()
 
-    def catch_up(self, arriving: Warehouse) -> DataFrame:
+    def catch_up(self, arriving: Warehouse, partitions: int | None = None) -> DataFrame:
         """Work off everything that has arrived so far, stop, and read the table."""
-        self.start(arriving).awaitTermination()
+        self.start(arriving, partitions=partitions).awaitTermination()
         return self.read()

@@ -45,10 +45,8 @@ class LiveLineAllocation(LiveTable):
 
     def writer(self, arriving: Warehouse) -> DataStreamWriter:
         lines = priced_items(arriving.details).select(*LINE_KEY, STYLE, "price")
-        pairs = lines.join(arriving.allocations, LINE_KEY)
-        news = stack(
-            [pairs.withColumn("allocated", F.lit(True)), lines.withColumn("allocated", F.lit(False))]
-        )
+        pairs = lines.join(arriving.allocations, LINE_KEY).withColumn("allocated", F.lit(True))
+        news = stack([pairs, lines.withColumn("allocated", F.lit(False))])
         return news.writeStream.foreachBatch(self._update)
 
     def read(self) -> DataFrame:

@@ -76,7 +76,7 @@ class LiveFlashReport(LiveTable):
         self.table.upsert(with_remaining_stock(with_rounded_price(totals), positions), batch)
 
     def _differences(self, arrived: DataFrame, batch: int) -> DataFrame:
-        """The totals of the batch's orders with all their header rows, less those without the new."""
+        """The totals of the batch's orders with their new header rows, less those without."""
         earlier = having_key(self.seen.read(before=batch), arrived.select(ORDER_KEY))
         orders = stack(
             [
@@ -84,8 +84,8 @@ class LiveFlashReport(LiveTable):
                 arrived.withColumn("sign", F.lit(1)),
             ]
         )
-        sign = F.col("sign")
-        return exact_item_totals(facts.narrowed_to(self.standing, arrived), orders, ["sign"]).select(
+        theirs, sign = facts.narrowed_to(self.standing, arrived), F.col("sign")
+        return exact_item_totals(theirs, orders, per=["sign"]).select(
             *self.KEY,
             (sign * F.col("item_price")).alias("exact_price"),
             (sign * F.col("item_quantity")).alias("item_quantity"),

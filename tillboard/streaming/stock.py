@@ -32,8 +32,8 @@ class LiveStockPosition(LiveTable):
         return UpsertTable(self.spark, f"{self.target}/positions", schema, [SKU])
 
     def writer(self, arriving: Warehouse) -> DataStreamWriter:
-        headers = self.standing.stock_headers
-        rows = arriving.stock_details.join(materialize(tally(headers, *headers.columns)), "stock_id")
+        headers = materialize(tally(self.standing.stock_headers, "stock_id", SKU, "stock_type"))
+        rows = arriving.stock_details.join(headers, "stock_id")
         rows = rows.withColumn("quantity", F.col("quantity") * F.col("copies"))
         positions = sum_buckets(with_buckets(rows, self.rules))
         return positions.writeStream.outputMode("update").foreachBatch(self.table.upsert)
