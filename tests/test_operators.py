@@ -185,7 +185,10 @@ def test_frequent_sets_whichever_groups_count_as_large(spark, small_group):
 
 
 def test_giant_baskets_count_without_being_paired_out(spark):
-    # Each giant basket holds over 10^9 pairs.
-    baskets = [range(50_000), range(50_000), [1, 2, 3], [1, 2], [7, 49_999]]
-    pairs = frequent_sets(basket_entries(spark, baskets), ["basket"], "item", 3, 2)[2]
-    assert bag(pairs) == bag([(1, 2, 4), (1, 3, 3), (2, 3, 3), (7, 49_999, 3)])
+    # Each giant basket holds over 10^9 pairs, and each of its items is in one more large basket.
+    giant, fives = range(50_000), [range(start, start + 5) for start in range(0, 50_000, 5)]
+    entries = basket_entries(spark, [giant, giant, *fives, [1, 2], [7, 49_999]])
+    pairs = frequent_sets(entries, ["basket"], "item", 3, 2, small_group=4)[2]
+    expected = {pair: 3 for five in fives for pair in combinations(five, 2)}
+    expected |= {(1, 2): 4, (7, 49_999): 3}
+    assert bag(pairs) == bag((*pair, baskets) for pair, baskets in expected.items())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillboard.functions.codes import ITEM_CODE_PARTS
 from tillboard.operators.joins import any_null, any_of, lookup_join, tally
-from tillboard.session import materialize, scratch_path
+from tillboard.session import scratch_path, temporary_tables
 from tillboard.sinks import SnapshotTable
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import FEED_TABLES, LINE_KEY, LINE_PRICE, ORDER_KEY, STYLE
@@ -22,20 +22,25 @@ def line_tables(spark: SparkSession, target: str) -> tuple[SnapshotTable, Snapsh
     )
 
 
-def with_rejection_reason(details: DataFrame, headers: DataFrame) -> DataFrame:
-    """Detail rows with the first ``reason`` not to trust them; null if there is none."""
-    repeated = tally(details, *LINE_KEY).where(F.col("copies") > 1)
+def faulty_line_keys(details: DataFrame, headers: DataFrame) -> DataFrame:
+    """The line keys that several detail rows share or that have no header, with that ``fault``."""
+    keys = tally(details.where(~any_null(LINE_KEY)), *LINE_KEY)
     known = tally(headers, *ORDER_KEY).withColumnRenamed("copies", "header_rows")
-    checked = lookup_join(details, known, ORDER_KEY, "left", spread_by=[STYLE])
-    checked = lookup_join(checked, repeated, LINE_KEY, "left", spread_by=[STYLE])
+    fault = F.when(F.col("copies") > 1, "repeated_key").when(F.isnull("header_rows"), "no_header")
+    checked = lookup_join(keys, known, ORDER_KEY, "left")
+    return checked.select(*LINE_KEY, fault.alias("fault")).where(F.isnotnull("fault"))
+
+
+def with_rejection_reason(details: DataFrame, faulty_keys: DataFrame) -> DataFrame:
+    """Detail rows with the first ``reason`` not to trust them; null if there is none."""
     blank_part = any_null(ITEM_CODE_PARTS) | any_of(F.col(part) == "" for part in ITEM_CODE_PARTS)
     reason = (
         F.when(any_null(LINE_KEY), "null_key")
-        .when(F.col("copies").isNotNull(), "repeated_key")
-        .when(F.col("header_rows").isNull(), "no_header")
+        .when(F.isnotnull("fault"), F.col("fault"))
         .when(blank_part, "incomplete_item_code")
-        .when(F.col(LINE_PRICE).isNull() | (F.col(LINE_PRICE) < 0), "bad_price")
+        .when(F.isnull(LINE_PRICE) | (F.col(LINE_PRICE) < 0), "bad_price")
     )
+    checked = lookup_join(details, faulty_keys, LINE_KEY, "left", spread_by=[STYLE])
     return checked.select(*details.columns, reason.alias("reason"))
 
 
@@ -48,7 +53,10 @@ def order_line_quarantine(
     """
     warehouse = Warehouse.open(spark, source)
     clean, quarantine = line_tables(spark, target or scratch_path(spark, "lines"))
-    lines = materialize(with_rejection_reason(warehouse.details, warehouse.headers))
-    clean.publish(lines.where(F.col("reason").isNull()))
-    quarantine.publish(lines.where(F.col("reason").isNotNull()))
+    with temporary_tables(spark) as store:
+        # Faults are found from the keys alone. While they are few, no whole row is shuffled.
+        faulty_keys = store(faulty_line_keys(warehouse.details, warehouse.headers))
+        lines = with_rejection_reason(warehouse.details, faulty_keys)
+        clean.publish(lines.where(F.isnull("reason")))
+        quarantine.publish(lines.where(F.isnotnull("reason")))
     return quarantine.read().select(*LINE_KEY, STYLE, F.col(LINE_PRICE).alias("price"), "reason")

@@ -5,33 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillboard.files import temporary_folder
 from tillboard.operators.joins import lookup_join, tally
-from tillboard.session import materialize, shared_folder
+from tillboard.session import materialize, temporary_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of a two-column edge list the name of its ``component``.
 
-    The name is one of the component's nodes, not necessarily the smallest. This is randomised
-    contraction (Bögeholz, Brand and Todor, 2020): in each pass every node joins the neighbour that
-    comes first in a fresh hash order, which shrinks even a long chain by a constant factor. Hubs go
-    to the front of that order, so a star of any size collapses in one pass.
+    The name is one of the component's nodes, not necessarily the smallest. A node whose only edge
+    leads to itself is left out. This is randomised contraction (Bögeholz, Brand and Todor, 2020):
+    in each pass every node joins the neighbour that comes first in a fresh hash order, which
+    shrinks even a long chain by a constant factor. Hubs go to the front of that order, so a star of
+    any size collapses in one pass.
     """
-    spark = edges.sparkSession
-    with temporary_folder(spark, shared_folder(spark)) as folder:
-        # Passes are written as tables. A checkpoint would keep its plan's size estimate, which each
-        # pass multiplies by itself, until planning takes longer than the work.
-        def stored(rows: DataFrame, name: str) -> DataFrame:
-            rows.write.parquet(f"{folder}/{name}")
-            return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-        edges = stored(_undirected(edges), "edges")
+    # With checkpoints, every pass would multiply the size estimate by itself, until the planner
+    # spent longer on that number than the cluster on the graph.
+    with temporary_tables(edges.sparkSession) as store:
+        edges = store(_undirected(edges))
         passes: list[DataFrame] = []
         while not edges.isEmpty():
-            number = len(passes)
-            passes.append(stored(_leaders(edges, seed=number), f"leaders-{number}"))
-            edges = stored(_contract(edges, passes[number]), f"edges-{number}")
+            passes.append(store(_leaders(edges, seed=len(passes))))
+            edges = store(_contract(edges, passes[-1]))
 
         components = passes.pop() if passes else edges
         for leaders in reversed(passes):

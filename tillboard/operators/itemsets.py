@@ -3,12 +3,11 @@
 Sets grow one item at a time. A *group* is the frequent sets of one basket that differ only in their
 last item; two members of a group make a candidate that is one item longer.
 
-Listing all the pairs of a group is only safe while the group is small. A pair from a large group
-can be frequent in two ways, and both are covered without listing the rest:
-
-* It is also in a small group. Then it is known already, and is looked up in the large groups.
-* It is in large groups only. Then each of its items is in ``min_baskets`` of them, so only such
-  items are paired. A few giant baskets therefore give no pairs of their own at all.
+Only a group of bounded size lists its candidates in one task. Larger groups go through prefix
+filtering (Chaudhuri, Ganti and Kaushik, 2006): each item stays out of the pairing in its
+``min_baskets`` - 1 largest groups. A frequent pair still meets in the smallest group that holds it,
+and is then looked up in the groups that were left out. So the giant baskets, whose pairs would
+outnumber all others, count in full without being paired at all.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillboard.operators.joins import group_join, having_key, lacking_key, stack, tally
+from tillboard.operators.joins import group_join, lacking_key
+from tillboard.operators.ordered import top_rows
 from tillboard.session import materialize, shuffle_partitions
 
 SMALL_GROUP = 100
@@ -69,16 +69,12 @@ def _pairs_in_groups(
         return _list_pairs(entries, group)
 
     listed = _list_pairs(lacking_key(entries, large_groups.select(group)), group)
-    large = group_join(entries, large_groups, group)
-    large = materialize(group_join(large, tally(large, *prefix, "last"), [*prefix, "last"]))
-    common = F.col("copies") >= min_baskets
-    return stack(
-        [
-            listed,
-            _look_up_pairs(listed, large.where(~common), large, basket, prefix),
-            _pair_in_tiles(large.where(common), group, small_group),
-        ]
-    )
+    large = materialize(group_join(entries, large_groups, group))
+    item, largest_first = [*prefix, "last"], [F.desc("group_size"), *basket]
+    left_out = materialize(top_rows(large, item, largest_first, min_baskets - 1, "nth"))
+    paired = large.join(left_out, [*group, "last"], "left_anti")
+    known = listed.unionByName(_pair_in_tiles(paired, group, small_group))
+    return known.unionByName(_look_up_pairs(known, left_out, large, basket, prefix))
 
 
 def _list_pairs(entries: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -90,31 +86,31 @@ def _list_pairs(entries: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def _look_up_pairs(
     known: DataFrame,
-    rare: DataFrame,
+    left_out: DataFrame,
     large: DataFrame,
     basket: Sequence[str],
     prefix: Sequence[str],
 ) -> DataFrame:
-    """Find known pairs in the few large groups that hold their rare item."""
-    mirrored = known.select(*prefix, F.col("partner").alias("last"), F.col("last").alias("partner"))
-    partners = mirrored.unionByName(known.drop(*basket))
-    partners = having_key(partners, rare.select(*prefix, "last")).distinct()
+    """Find the known pairs in the few groups where one of their items was left out."""
+    item = [*prefix, "last"]
+    both_ways = F.stack(F.lit(2), "last", "partner", "partner", "last").alias("last", "partner")
+    partners = known.select(*prefix, "last", "partner").distinct().select(*prefix, both_ways)
     held = large.select(*basket, *prefix, F.col("last").alias("partner"))
-    hits = rare.join(partners, [*prefix, "last"]).join(held, held.columns, "left_semi")
+    hits = partners.join(left_out, item).join(held, held.columns, "left_semi")
     ascending = {"last": F.least("last", "partner"), "partner": F.greatest("last", "partner")}
     return hits.withColumns(ascending).select(known.columns).distinct()
 
 
-def _pair_in_tiles(common: DataFrame, group: Sequence[str], tile_size: int) -> DataFrame:
-    """Pair the common items of each large group, a tile of them at a time."""
+def _pair_in_tiles(entries: DataFrame, group: Sequence[str], tile_size: int) -> DataFrame:
+    """Pair the remaining items of large groups, spread over tasks a tile of items at a time."""
     tiles = F.ceil(F.col("group_size") / tile_size)
-    lasts = common.select(*group, "last", F.pmod(F.xxhash64("last"), tiles).alias("tile"))
-    partners = common.select(
+    lasts = entries.select(*group, "last", F.pmod(F.xxhash64("last"), tiles).alias("tile"))
+    partners = entries.select(
         *group,
         F.col("last").alias("partner"),
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
     )
     # The join's output is far larger than its input, so its partitions must not be coalesced.
-    spread = lasts.repartition(shuffle_partitions(common.sparkSession), *group, "tile")
+    spread = lasts.repartition(shuffle_partitions(entries.sparkSession), *group, "tile")
     pairs = spread.join(partners, [*group, "tile"]).where(F.col("last") < F.col("partner"))
     return pairs.drop("tile")

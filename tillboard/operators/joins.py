@@ -95,8 +95,8 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     Applied ahead of an exact join, it keeps rows that cannot match out of the shuffle. Keys that
     are known to be few are broadcast as they are. Otherwise each sets three bits in one word of a
-    Bloom filter of fixed size, which lets 6% of other rows through at 20 million keys and most at
-    100.
+    Bloom filter of fixed size. That lets 6% of the other rows through at 20 million keys, and most
+    of them at 100 million.
     """
     (key,) = keys.columns
     if is_small(keys):

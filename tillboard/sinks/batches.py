@@ -26,10 +26,12 @@ class AppendTable:
         self.schema = schema
         self.versions = VersionFolders(spark, path)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows of one batch."""
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add the rows of one batch, and return them as stored."""
         rows = conform(rows, self.schema, self.versions.path)
-        self.versions.publish(self.versions.write(rows.write.format("parquet"), batch))
+        folder = self.versions.write(rows.write.format("parquet"), batch)
+        self.versions.publish(folder)
+        return self.read_folders([folder])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before one."""
@@ -75,16 +77,18 @@ class UpsertTable:
         """Replace the whole table. Here a key may have several rows, until it is next changed."""
         self.snapshot.publish(rows, self.next_batch())
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
+    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Make each row the only one of its key, or remove the key if its ``deleted`` is true.
 
         ``rows`` holds a key at most once, and needs no ``deleted`` column if it deletes nothing.
+        They are returned as stored.
         """
         if self.DELETED not in rows.columns:
             rows = rows.withColumn(self.DELETED, F.lit(False))
-        self.changes.append(rows.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+        stored = self.changes.append(rows.withColumn("batch", F.lit(batch).cast("bigint")), batch)
         if len(self._unfolded()) >= self.fold_every:
             self.snapshot.publish(self.read(), batch)
+        return stored
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is, or was before a batch.

@@ -15,8 +15,8 @@ from tillboard.sources import Source, Warehouse
 class LiveTable(ABC):
     """A stored table that a streaming query keeps current.
 
-    ``source`` holds the tables that stand still; they are read as they are when the query starts.
-    The table, its state and the stream's progress all lie under ``target``, so a query that is
+    ``source`` holds the tables that are not streamed, which must stand still while a target is in
+    use. The table, its state and the stream's progress all lie under ``target``, so a query that is
     started again on the same target goes on where it stopped, and loses or doubles nothing.
 
     There are no watermarks: source rows come days late, and every one of them has to count.

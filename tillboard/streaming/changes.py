@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillboard.functions.calendar import business_date
 from tillboard.operators.changes import is_delete, latest_changes
 from tillboard.operators.joins import stack
-from tillboard.session import materialize
+from tillboard.session import temporary_tables
 from tillboard.sinks import SnapshotTable, UpsertTable
 from tillboard.sources import Warehouse
 from tillboard.sources.schemas import ORDER_CHANGE, ORDER_KEY, ORDER_TIME, ddl
@@ -63,13 +63,14 @@ class LiveStatusBoard(LiveTable):
         return self.board.read()
 
     def _update(self, arrived: DataFrame, batch: int) -> None:
-        old = materialize(self.states.read(before=batch, keys=arrived.select(ORDER_KEY)))
-        new = materialize(latest_changes(old.unionByName(arrived)))
-        self.states.upsert(new, batch)
-        moves = stack([old.withColumn("orders", F.lit(-1)), new.withColumn("orders", F.lit(1))])
-        counts = (
-            stack([self.board.read(before=batch), moves.where(F.col("counted"))])
-            .groupBy(*self.CELL)
-            .agg(F.sum("orders").alias("orders"))
-        )
-        self.board.publish(counts.where(F.col("orders") > 0), batch)
+        with temporary_tables(self.spark) as store:
+            latest = store(latest_changes(arrived))
+            old = store(self.states.read(before=batch, keys=latest.select(ORDER_KEY)))
+            new = self.states.upsert(latest_changes(old.unionByName(latest)), batch)
+            moves = stack([old.withColumn("orders", F.lit(-1)), new.withColumn("orders", F.lit(1))])
+            counts = (
+                stack([self.board.read(before=batch), moves.where(F.col("counted"))])
+                .groupBy(*self.CELL)
+                .agg(F.sum("orders").alias("orders"))
+            )
+            self.board.publish(counts.where(F.col("orders") > 0), batch)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillboard.operators.joins import lacking_key, stack
 from tillboard.operators.orders import priced_items
-from tillboard.session import materialize
+from tillboard.session import temporary_tables
 from tillboard.sinks import AppendTable, SnapshotTable
 from tillboard.sources import Warehouse
 from tillboard.sources.schemas import LINE_KEY, SKU, STYLE
@@ -55,8 +55,9 @@ class LiveLineAllocation(LiveTable):
         return self.matched.read(unfinished).unionByName(self.waiting.read(unfinished))
 
     def _update(self, news: DataFrame, batch: int) -> None:
-        news = materialize(news)
-        pairs, lines = news.where(F.col("allocated")), news.where(~F.col("allocated"))
-        self.matched.append(pairs, batch)
-        waiting = self.waiting.read(before=batch).unionByName(lines)
-        self.waiting.publish(lacking_key(waiting, pairs.select(LINE_KEY)), batch)
+        with temporary_tables(self.spark) as store:
+            news = store(news)
+            pairs, lines = news.where(F.col("allocated")), news.where(~F.col("allocated"))
+            self.matched.append(pairs, batch)
+            waiting = self.waiting.read(before=batch).unionByName(lines)
+            self.waiting.publish(lacking_key(waiting, pairs.select(LINE_KEY)), batch)

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillboard.functions.measures import to_money
 from tillboard.operators.joins import having_key, stack
 from tillboard.operators.orders import in_window, placed_orders
-from tillboard.operators.sales import with_rounded_price
 from tillboard.operators.stock import with_remaining_stock
 from tillboard.plans import facts
 from tillboard.plans.report import exact_item_totals
-from tillboard.session import materialize
+from tillboard.session import materialize, temporary_tables
 from tillboard.sinks import AppendTable, UpsertTable
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import ORDER_KEY, REPORT_KEYS, UNSTAMPED_REPORT
@@ -61,19 +61,20 @@ class LiveFlashReport(LiveTable):
         return self.table.read().select(*UNSTAMPED_REPORT)
 
     def _update(self, positions: DataFrame, arrived: DataFrame, batch: int) -> None:
-        self.seen.append(arrived, batch)
-        differences = materialize(self._differences(arrived, batch))
-        stored = self.table.read(before=batch, keys=differences.select(*self.KEY))
-        totals = (
-            stack([differences, stored])
-            .groupBy(*self.KEY)
-            .agg(
-                F.sum("exact_price").alias("exact_price"),
-                F.sum("item_quantity").alias("item_quantity"),
+        arrived = self.seen.append(arrived, batch)
+        with temporary_tables(self.spark) as store:
+            differences = store(self._differences(arrived, batch))
+            stored = self.table.read(before=batch, keys=differences.select(*self.KEY))
+            totals = (
+                stack([differences, stored])
+                .groupBy(*self.KEY)
+                .agg(
+                    F.sum("exact_price").alias("exact_price"),
+                    F.sum("item_quantity").alias("item_quantity"),
+                )
+                .withColumn("item_price", to_money("exact_price"))
             )
-            .withColumn("item_price", F.col("exact_price"))
-        )
-        self.table.upsert(with_remaining_stock(with_rounded_price(totals), positions), batch)
+            self.table.upsert(with_remaining_stock(totals, positions), batch)
 
     def _differences(self, arrived: DataFrame, batch: int) -> DataFrame:
         """The totals of the batch's orders with their new header rows, less those without."""

@@ -14,7 +14,7 @@ from tillboard.operators.joins import stack, tally
 from tillboard.operators.ordered import top_rows
 from tillboard.operators.orders import placed_orders, with_lines
 from tillboard.plans import facts
-from tillboard.session import materialize
+from tillboard.session import materialize, temporary_tables
 from tillboard.sinks import UpsertTable
 from tillboard.sources import Warehouse
 from tillboard.sources.schemas import ORDER_KEY, ORDER_TIME, STYLE
@@ -78,14 +78,15 @@ class LiveTrendingStyles(LiveTable):
         return self.table.read()
 
     def _update(self, changed: DataFrame, batch: int) -> None:
-        challengers = materialize(self._leaders(changed))
-        holders = self.table.read(before=batch, keys=challengers.select("span_start"))
-        newest = (
-            stack([holders, challengers])
-            .groupBy("span_start", STYLE)
-            .agg(F.max("lines").alias("lines"))
-        )
-        self.table.upsert(self._leaders(newest), batch)
+        with temporary_tables(self.spark) as store:
+            challengers = store(self._leaders(changed))
+            holders = self.table.read(before=batch, keys=challengers.select("span_start"))
+            newest = (
+                stack([holders, challengers])
+                .groupBy("span_start", STYLE)
+                .agg(F.max("lines").alias("lines"))
+            )
+            self.table.upsert(self._leaders(newest), batch)
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         return top_rows(counts, ["span_start"], [F.desc("lines"), STYLE], self.PLACES, "sales_rank")
