@@ -5,7 +5,7 @@ import pytest
 
 from tests.example import NEXT_REPORT, NEXT_RUN_TIME, REPORT, TABLES, stamped
 from tests.support import TABLE_SCHEMAS, arrow_table, bag
-from tillboard import cli, report_table
+from tillboard import cli, published_report
 
 
 @pytest.fixture
@@ -16,7 +16,7 @@ def run(spark, example):
 def test_refresh_with_a_local_run_time(run, spark, tmp_path, capsys):
     run("refresh_report", "--target", tmp_path, "--run-time", "2024-01-15T21:00+09:00")
     assert "100-09-M-000" in capsys.readouterr().out
-    assert bag(report_table(spark, tmp_path).read()) == bag(stamped(REPORT))
+    assert bag(published_report(spark, tmp_path)) == bag(stamped(REPORT))
 
 
 def test_the_run_time_defaults_to_now(run, tmp_path, monkeypatch):

@@ -20,7 +20,7 @@ from tests.example import (
     with_rows,
 )
 from tests.support import bag, plan_text, write_warehouse
-from tillboard import Warehouse, flash_report, jobs, plans, report_table
+from tillboard import Warehouse, flash_report, jobs, plans, published_report
 from tillboard.jobs.headers import header_table
 from tillboard.jobs.quarantine import line_tables
 from tillboard.sinks.folders import VersionFolders
@@ -49,7 +49,7 @@ def test_a_refresh_that_dies_after_writing_can_be_restarted(spark, example, tmp_
     with monkeypatch.context() as patched, pytest.raises(OSError, match="made to fail"):
         patched.setattr(VersionFolders, "publish", die)
         jobs.refresh_report(spark, example, tmp_path, NEXT_RUN_TIME)
-    assert bag(report_table(spark, tmp_path).read()) == bag(stamped(REPORT))
+    assert bag(published_report(spark, tmp_path)) == bag(stamped(REPORT))
     restarted = jobs.refresh_report(spark, example, tmp_path, NEXT_RUN_TIME)
     assert bag(restarted) == bag(stamped(NEXT_REPORT, NEXT_RUN_TIME))
 
@@ -134,6 +134,16 @@ def test_a_correction_works_out_only_the_touched_rows(spark, tmp_path):
     assert bag(corrected) == bag(stamped(REPORT[:2] + REPORT[5:]) + stamped(redone, later))
 
 
-def test_only_a_published_report_can_be_corrected(spark, example, tmp_path):
-    with pytest.raises(ValueError, match="no report"):
+def test_only_a_published_report_of_the_same_window_can_be_corrected(spark, example, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no report"):
         jobs.correct_report(spark, example, tmp_path, RUN_TIME, COPIED_AT)
+    jobs.refresh_report(spark, example, tmp_path, RUN_TIME)
+    with pytest.raises(ValueError, match="not of the same window"):
+        jobs.correct_report(spark, example, tmp_path, NEXT_RUN_TIME, COPIED_AT)
+
+
+def test_an_export_replaces_the_one_before_and_keeps_microseconds(spark, example, tmp_path):
+    jobs.report_export_files(spark, example, tmp_path, RUN_TIME)
+    run_time = NEXT_RUN_TIME.replace(microsecond=123456)
+    exported = jobs.report_export_files(spark, example, tmp_path, run_time)
+    assert bag(exported) == bag(stamped(NEXT_REPORT, run_time))

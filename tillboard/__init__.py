@@ -1,6 +1,6 @@
 """A retail flash report on Spark: sales, booked quantity and remaining stock per item."""
 
-from tillboard.jobs.refresh import refresh_report, report_table
+from tillboard.jobs.refresh import published_report, refresh_report
 from tillboard.plans.report import flash_report
 from tillboard.rules import Rules
 from tillboard.session import build_session
@@ -12,6 +12,6 @@ __all__ = [
     "Warehouse",
     "build_session",
     "flash_report",
+    "published_report",
     "refresh_report",
-    "report_table",
 ]

@@ -47,7 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     command = {**QUERIES, **LIVE_TABLES}[options.command]
     given = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(command)}
-    spark = SparkSession.getActiveSession() or build_session(options.master)
+    settings = dict(setting.partition("=")[::2] for setting in options.conf)
+    spark = SparkSession.getActiveSession() or build_session(options.master, settings)
     result = command(spark, _warehouse(spark, options), **given)
 
     if options.command in LIVE_TABLES:
@@ -98,6 +99,7 @@ def _add_common_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--feeds", nargs="+", default=DEFAULT_FEEDS, help="the feeds' suffixes")
     options.add_argument("--headers", help="read order headers from an order_history_load target")
     options.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    options.add_argument("--conf", nargs="+", default=[], help="Spark settings as KEY=VALUE")
     options.add_argument("--output", help="write the result to this new folder as Parquet")
     options.add_argument("--rows", type=int, default=20, help="rows to show (default: 20)")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillboard.functions.calendar import time_literal
-from tillboard.jobs.refresh import report_table
+from tillboard.jobs.refresh import published_report, report_table
 from tillboard.operators.bookings import order_bookings
 from tillboard.operators.changes import apply_changes, is_delete, latest_changes
 from tillboard.operators.joins import group_join, stack
@@ -17,7 +17,7 @@ from tillboard.operators.sales import sum_items, with_rounded_price
 from tillboard.operators.stock import with_remaining_stock
 from tillboard.plans import facts
 from tillboard.plans.report import report_lines
-from tillboard.session import materialize
+from tillboard.session import temporary_tables
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import ORDER_KEY, REPORT, REPORT_KEYS
 
@@ -27,24 +27,32 @@ def correct_report(
 ) -> DataFrame:
     """Bring a published report up to date with the change log, and read it back.
 
-    ``run_time`` is that of the published report, and ``copied_at`` is when the header tables were
-    copied; orders with a change loaded since then take their newest logged state. Only the report
-    rows that such orders touch are worked out anew. They are replaced and not adjusted, so the job
-    can run any number of times, on the same log or a longer one.
+    ``run_time`` must choose the published report's window, and ``copied_at`` is when the header
+    tables were copied; orders with a change loaded since then take their newest logged state. Only
+    the report rows that such orders touch are worked out anew. They are replaced and not adjusted,
+    so the job can run any number of times, on the same log or a longer one.
     """
     warehouse = Warehouse.open(spark, source)
-    table = report_table(spark, target)
-    if table.location() is None:
-        raise ValueError(f"no report has been published at {target}")
+    published = published_report(spark, target)
+    stamps = published.select("updated_datetime").limit(1).toArrow().column(0).to_pylist()
+    if stamps and warehouse.rules.window_for(stamps[0]) != warehouse.rules.window_for(run_time):
+        raise ValueError(f"the report at {target} is of {stamps[0]}, not of the same window")
 
     latest = latest_changes(warehouse.changes, loaded=F.max("loaded_datetime"), logged=F.count("*"))
-    latest = materialize(latest.where(F.col("loaded") > time_literal(copied_at)))
-    keys = materialize(_touched_keys(warehouse, _affected_orders(warehouse, latest, run_time)))
+    with temporary_tables(spark) as store:
+        latest = store(latest.where(F.col("loaded") > time_literal(copied_at)))
+        affected = store(_affected_orders(warehouse, latest, run_time))
+        keys = store(_touched_keys(warehouse, affected))
 
-    corrected = warehouse.replacing(order_header=apply_changes(warehouse.headers, latest))
-    untouched = group_join(table.read(), keys, REPORT_KEYS, "left_anti")
-    table.publish(untouched.unionByName(_rows_of(keys, corrected, run_time)))
-    return table.read()
+        corrected = warehouse.replacing(order_header=apply_changes(warehouse.headers, latest))
+        orders = store(facts.window_orders(corrected, run_time))
+        lines = report_lines(facts.narrowed_to(warehouse, orders), orders)
+        touched_lines = store(group_join(lines, keys, REPORT_KEYS, "left_semi"))
+
+        kept = group_join(published, keys, REPORT_KEYS, "left_anti")
+        redone = _rows_from(touched_lines, orders, warehouse, run_time)
+        report_table(spark, target).publish(kept.unionByName(redone))
+    return published_report(spark, target)
 
 
 def _affected_orders(warehouse: Warehouse, latest: DataFrame, run_time: datetime) -> DataFrame:
@@ -66,7 +74,7 @@ def _affected_orders(warehouse: Warehouse, latest: DataFrame, run_time: datetime
         & (F.col("rows") == F.col("changes") + 1)
         & (F.col("rows") == F.col("order_rows"))
     )
-    return materialize(appearances.where(~steady))
+    return appearances.where(~steady)
 
 
 def _touched_keys(warehouse: Warehouse, affected: DataFrame) -> DataFrame:
@@ -78,10 +86,10 @@ def _touched_keys(warehouse: Warehouse, affected: DataFrame) -> DataFrame:
     return items.join(affected, ORDER_KEY).select(REPORT_KEYS).distinct()
 
 
-def _rows_of(keys: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """The report rows with the given report keys."""
-    day, orders = facts.run_scope(warehouse, run_time)
-    lines = materialize(group_join(report_lines(day, orders), keys, REPORT_KEYS, "left_semi"))
+def _rows_from(
+    lines: DataFrame, orders: DataFrame, warehouse: Warehouse, run_time: datetime
+) -> DataFrame:
+    """The report rows that some of a run's lines add up to."""
     theirs = facts.narrowed_to(warehouse, lines)
     booked = order_bookings(orders, theirs.booking_headers, theirs.booking_details, theirs.rules)
     sales = with_rounded_price(sum_items(lines, booked))

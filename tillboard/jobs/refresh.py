@@ -30,12 +30,20 @@ EXAMPLE_SCHEDULE = (
 
 
 def report_table(spark: SparkSession, target: str | SnapshotTable | None = None) -> SnapshotTable:
-    """The published report at a path, or at a new scratch path."""
+    """The report's table at a path, or at a new scratch path."""
     if isinstance(target, SnapshotTable):
         return target
     return SnapshotTable(spark, target or scratch_path(spark, "report"), REPORT)
 
 
+def published_report(spark: SparkSession, target: str) -> DataFrame:
+    """The rows that were last published at a path; ``FileNotFoundError`` if none ever were."""
+    table = report_table(spark, target)
+    if table.location() is None:
+        raise FileNotFoundError(f"no report has been published at {target}")
+    return table.read()
+
+
 def refresh_report(
     spark: SparkSession,
     source: Source,

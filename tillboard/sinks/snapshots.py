@@ -82,6 +82,7 @@ class CsvExport(SnapshotTable):
         "encoding": "UTF-8",
         "escape": '"',
         "charToEscapeQuoteEscaping": '"',
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
