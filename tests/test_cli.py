@@ -25,6 +25,13 @@ def test_the_run_time_defaults_to_now(run, tmp_path, monkeypatch):
     assert bag(pq.read_table(tmp_path / "out")) == bag(stamped(NEXT_REPORT, NEXT_RUN_TIME))
 
 
+def test_rules_from_a_file(run, tmp_path):
+    (tmp_path / "rules.json").write_text('{"active_statuses": ["SHIPMENT_CONFIRMED"]}')
+    options = ["--rules", tmp_path / "rules.json", "--run-time", "2024-01-15 12:00"]
+    run("flash_report", *options, "--output", tmp_path / "out")
+    assert bag(pq.read_table(tmp_path / "out")) == bag(stamped(REPORT[-2:]))
+
+
 def test_one_feed_from_stored_headers(run, tmp_path):
     options = ["--headers", tmp_path / "headers", "--feeds", "b", "--run-time", "2024-01-15 12:00"]
     with pytest.raises(SystemExit, match="no order headers"):

@@ -20,7 +20,7 @@ from tillboard.operators.ordered import (
     slice_in_order,
     top_rows,
     with_neighbour,
-    with_running_sum,
+    with_running_sums,
 )
 from tillboard.operators.quantiles import approximate_quantiles, exact_quantiles, percentiles
 
@@ -60,8 +60,8 @@ def test_a_hot_group_is_cut_into_several_slices(sliced):
 
 
 def test_running_sums_and_totals(sliced, groups):
-    result = with_running_sum(sliced, "value", "so_far", ["key"], total_name="all")
-    assert bag(result.select("key", "place", "so_far", "all")) == bag(
+    result = with_running_sums(sliced, ["key"], so_far="value")
+    assert bag(result.select("key", "place", "so_far", "so_far_total")) == bag(
         (key, row[1], so_far, sum(row[2] for row in group))
         for key, group in groups.items()
         for row, so_far in zip(group, accumulate(row[2] for row in group))

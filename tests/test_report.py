@@ -6,6 +6,8 @@ import random
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.awkward import awkward_tables
 from tests.example import (
@@ -19,8 +21,9 @@ from tests.example import (
     stamped,
     with_rows,
 )
-from tests.support import bag, plan_text, tuples, write_warehouse
+from tests.support import assert_matches_sql, bag, plan_text, tuples, write_warehouse
 from tillboard import Rules, Warehouse, plans
+from tillboard.crosscheck import sql_for
 from tillboard.sources import schemas
 
 
@@ -112,6 +115,14 @@ def test_feeds_are_independent_and_row_order_does_not_matter(spark, cluster, awk
     assert len({row[0] for row in both}) == 2
 
 
+@settings(max_examples=5, deadline=None, derandomize=True)
+@given(seed=st.integers(), orders=st.integers(1, 40))
+def test_any_tables_give_the_report_that_its_sql_states(spark, tmp_path_factory, seed, orders):
+    source = write_warehouse(tmp_path_factory.mktemp("drawn"), awkward_tables(seed, orders))
+    report = plans.flash_report(spark, source).toArrow()
+    assert_matches_sql(report, source, sql_for(plans.flash_report))
+
+
 def test_the_plan_filters_in_the_scans_and_stays_in_the_jvm(cluster, sample):
     plan = plan_text(plans.flash_report(cluster, sample))
     assert not any(slow in plan for slow in ("Python", "CartesianProduct", "NestedLoop"))

@@ -13,7 +13,7 @@ from tillboard.functions.codes import is_regular, is_standing
 from tillboard.functions.measures import or_zero, ratio, total
 from tillboard.operators.bookings import booking_rows
 from tillboard.operators.joins import CATALOG_SALTS, lookup_join
-from tillboard.operators.ordered import slice_in_order, with_running_sum
+from tillboard.operators.ordered import slice_in_order, with_running_sums
 from tillboard.operators.stock import total_stock
 from tillboard.plans import facts
 from tillboard.rules import EXAMPLE_RUN_TIME
@@ -57,7 +57,7 @@ def booking_fill_sequence(
     warehouse = Warehouse.open(spark, source)
     queue = slice_in_order(_window_demand(warehouse, run_time), SKU, ORDER_TIME, "order_no")
     queue = lookup_join(
-        with_running_sum(queue, "units", "units_so_far", by=[SKU]),
+        with_running_sums(queue, by=[SKU], units_so_far="units"),
         facts.stock_positions(warehouse),
         [SKU],
         "left",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillboard.operators.components import connected_components
-from tillboard.operators.joins import any_null, lookup_join
+from tillboard.operators.joins import any_null, lookup_join, shuffle_joined
 from tillboard.operators.orders import priced_items, with_skus
 from tillboard.session import materialize
 from tillboard.sources import Source, Warehouse
@@ -20,8 +20,8 @@ def item_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     of such links connect, and is named after its smallest SKU.
     """
     warehouse = Warehouse.open(spark, source)
-    links = (
-        with_skus(priced_items(warehouse.details), warehouse.allocations.distinct())
+    links = materialize(
+        with_skus(priced_items(warehouse.details), shuffle_joined(warehouse.allocations).distinct())
         .where(~any_null(["item_code", SKU]))
         .select("item_code", SKU)
         .distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillboard.functions.measures import amount, line_count, or_zero, ratio
 from tillboard.operators.joins import group_join
-from tillboard.operators.ordered import slice_in_order, top_rows, with_running_sum
+from tillboard.operators.ordered import slice_in_order, top_rows, with_running_sums
 from tillboard.operators.quantiles import exact_quantiles, percentiles
 from tillboard.plans import facts
 from tillboard.sources import Source, Warehouse
@@ -41,19 +41,19 @@ def sku_abc_classes(
         .agg(amount().alias("amount"))
         .where(F.col("amount") > 0)
     )
-    ranked = with_running_sum(slice_in_order(sales, F.desc("amount"), SKU), F.lit(1), "sales_rank")
-    ranked = with_running_sum(ranked, "amount", "so_far", total_name="all_sales")
+    best_first = slice_in_order(sales, F.desc("amount"), SKU)
+    ranked = with_running_sums(best_first, sales_rank=F.lit(1), so_far="amount")
     percent_ahead = (F.col("so_far") - F.col("amount")) * 100
     abc_class = (
-        F.when(percent_ahead < F.col("all_sales") * a_percent, "A")
-        .when(percent_ahead < F.col("all_sales") * b_percent, "B")
+        F.when(percent_ahead < F.col("so_far_total") * a_percent, "A")
+        .when(percent_ahead < F.col("so_far_total") * b_percent, "B")
         .otherwise("C")
     )
     return ranked.select(
         SKU,
         "amount",
         "sales_rank",
-        ratio(F.col("so_far"), F.col("all_sales")).alias("running_share"),
+        ratio(F.col("so_far"), F.col("so_far_total")).alias("running_share"),
         abc_class.alias("abc_class"),
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillboard.functions.calendar import business_date, time_literal
 from tillboard.functions.codes import is_backordered_stock, is_real_stock
 from tillboard.functions.measures import MONEY, line_count, total
-from tillboard.operators.joins import any_null, lookup_join
+from tillboard.operators.joins import any_null, lookup_join, shuffle_joined
 from tillboard.operators.orders import priced_items, with_skus
 from tillboard.operators.stock import stock_rows, total_stock
 from tillboard.plans import facts
@@ -86,10 +86,11 @@ def stock_valuation(
         .groupBy(ORDER_KEY)
         .agg(F.max(ORDER_TIME).alias("time"))
     )
-    paid = priced_items(warehouse.details).where(F.col("price") > 0)
+    paid = priced_items(shuffle_joined(warehouse.details)).where(F.col("price") > 0)
+    allocations = shuffle_joined(warehouse.allocations).distinct()
     latest_then_lowest = F.struct("time", -F.col("price"))
     last_sales = (
-        with_skus(lookup_join(paid, orders, ORDER_KEY), warehouse.allocations.distinct())
+        with_skus(lookup_join(paid, orders, ORDER_KEY), allocations)
         .groupBy(SKU)
         .agg(
             F.max("time").alias("last_sold"),

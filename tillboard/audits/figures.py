@@ -11,7 +11,14 @@ from tillboard.functions.calendar import within
 from tillboard.functions.codes import is_active, is_counted, is_live, is_standing
 from tillboard.functions.measures import amount, line_count, line_value, to_money, total
 from tillboard.operators.bookings import booked_units, booking_rows
-from tillboard.operators.joins import any_null, having_key, lookup_join, stack, tally
+from tillboard.operators.joins import (
+    any_null,
+    having_key,
+    lookup_join,
+    shuffle_joined,
+    stack,
+    tally,
+)
 from tillboard.operators.ordered import top_rows
 from tillboard.operators.orders import order_totals, windowed_orders, with_lines, with_tallied_skus
 from tillboard.operators.stock import total_stock
@@ -72,9 +79,10 @@ def fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse.open(spark, source)
     rules = warehouse.rules
     orders = tally(windowed_orders(warehouse.headers, rules), "window_date", *ORDER_KEY)
-    lines = with_lines(orders.withColumn("header_rows", F.col("copies")), warehouse.details)
+    orders = orders.withColumn("header_rows", F.col("copies"))
+    lines = with_lines(orders, shuffle_joined(warehouse.details))
     repeated = (
-        with_tallied_skus(lines, warehouse.allocations)
+        with_tallied_skus(lines, shuffle_joined(warehouse.allocations))
         .groupBy("window_date", *ORDER_KEY, SKU, "header_rows")
         .agg(line_count().alias("sku_lines"))
         .where(F.col("sku_lines") > 1)

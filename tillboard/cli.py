@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from tillboard import analytics, audits, drilldown, jobs, models, plans, streaming
 from tillboard.jobs.headers import header_table
-from tillboard.rules import utc_now
+from tillboard.rules import DEFAULT_RULES, Rules, utc_now
 from tillboard.session import build_session
 from tillboard.sources.warehouse import DEFAULT_FEEDS, Warehouse
 
@@ -63,9 +63,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if options.database:
-        warehouse = Warehouse.from_catalog(spark, options.database, options.feeds)
+        warehouse = Warehouse.from_catalog(spark, options.database, options.feeds, options.rules)
     else:
-        warehouse = Warehouse.from_parquet(spark, options.source, options.feeds)
+        warehouse = Warehouse.from_parquet(spark, options.source, options.feeds, options.rules)
     if options.headers:
         table = header_table(spark, options.headers)
         if table.next_batch() == 0:
@@ -97,6 +97,9 @@ def _add_common_options(options: argparse.ArgumentParser) -> None:
     where.add_argument("--source", help="folder that holds the source tables as Parquet")
     where.add_argument("--database", help="catalog database that holds the source tables")
     options.add_argument("--feeds", nargs="+", default=DEFAULT_FEEDS, help="the feeds' suffixes")
+    options.add_argument(
+        "--rules", type=Rules.from_json, default=DEFAULT_RULES, help="JSON file of codes and hours"
+    )
     options.add_argument("--headers", help="read order headers from an order_history_load target")
     options.add_argument("--master", help="Spark master, unless spark-submit sets it")
     options.add_argument("--conf", nargs="+", default=[], help="Spark settings as KEY=VALUE")

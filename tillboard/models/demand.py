@@ -72,7 +72,7 @@ def forecast_week(daily: DataFrame, learn_until: date) -> DataFrame:
     store = known.groupBy("business_date").agg(
         F.sum("lines").alias("lines"), F.sum("weighted").alias("weighted")
     )
-    since_then = Window.partitionBy(F.lit(0)).orderBy(F.desc("business_date"))
+    since_then = Window.orderBy(F.desc("business_date"))
     exposure = store.select(
         F.col("business_date").alias("launched"),
         F.sum("weighted").over(since_then).alias("exposure"),

@@ -82,7 +82,7 @@ def _selling_days(warehouse: Warehouse) -> DataFrame:
         .groupBy(F.col(SKU).alias("booked_as"), "business_date")
         .agg(F.count("*").alias("orders"), F.sum("units").alias("units"))
     )
-    all_days = Window.partitionBy(F.lit(0))
+    all_days = Window.partitionBy()
     through = F.sum("units").over(all_days.orderBy("business_date"))
     clock = (
         daily.groupBy("business_date")

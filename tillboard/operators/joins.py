@@ -45,6 +45,15 @@ def tally(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
+def shuffle_joined(rows: DataFrame) -> DataFrame:
+    """Mark rows so that neither side of their next join is broadcast.
+
+    Source tables compress some twentyfold, so by its files a whole order history can look small
+    enough to broadcast. A shuffle is faster then, and holds at any size.
+    """
+    return rows.hint("merge")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

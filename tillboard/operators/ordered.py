@@ -33,34 +33,30 @@ def slice_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     )
 
 
-def with_running_sum(
-    sliced: DataFrame,
-    value: Column | str,
-    name: str,
-    by: Sequence[str] = (),
-    total_name: str | None = None,
+def with_running_sums(
+    sliced: DataFrame, by: Sequence[str] = (), **values: Column | str
 ) -> DataFrame:
-    """Add the sum of a value through each row of its group, and optionally the group's total."""
-    slices = Window.partitionBy(*by or [F.lit(0)]).orderBy(SLICE)
+    """Add each value's running sum as ``<name>``, and its group's sum as ``<name>_total``."""
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    slices = Window.partitionBy(*by).orderBy(SLICE)
+    inside = Window.partitionBy(SLICE, *by).orderBy(PLACE)
+    elsewhere, added = {}, {}
+    for name, value in values.items():
+        before, after = f"_{name}_before", f"_{name}_after"
+        elsewhere[before] = F.sum(name).over(slices.rowsBetween(first, -1))
+        elsewhere[after] = F.sum(name).over(slices.rowsBetween(1, last))
+        in_slice = F.sum(value).over(inside.rowsBetween(first, last))
+        added[name] = or_zero(before) + F.sum(value).over(inside.rowsBetween(first, 0))
+        added[f"{name}_total"] = or_zero(before) + in_slice + or_zero(after)
     carried = (
         sliced.groupBy(SLICE, *by)
-        .agg(F.sum(value).alias("_sum"))
-        .select(
-            SLICE,
-            *by,
-            F.sum("_sum").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-            F.sum("_sum").over(slices.rowsBetween(1, Window.unboundedFollowing)).alias("_after"),
-        )
-        .dropna(how="all", subset=["_before", "_after"])
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        .withColumns(elsewhere)
+        .drop(*values)
+        .dropna(how="all", subset=list(elsewhere))
     )
-    inside = Window.partitionBy(SLICE, *by).orderBy(PLACE)
-    so_far = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    added = {name: or_zero("_before") + so_far}
-    if total_name:
-        whole_slice = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        added[total_name] = or_zero("_before") + F.sum(value).over(whole_slice) + or_zero("_after")
     joined = group_join(sliced, F.broadcast(carried), [SLICE, *by], "left")
-    return joined.withColumns(added).drop("_before", "_after")
+    return joined.withColumns(added).drop(*elsewhere)
 
 
 def with_neighbour(

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillboard.operators.ordered import slice_in_order, with_running_sum
+from tillboard.operators.ordered import slice_in_order, with_running_sums
 from tillboard.session import shuffle_partitions
 
 MEDIAN = Fraction(1, 2)
@@ -29,7 +29,7 @@ def exact_quantiles(
 ) -> DataFrame:
     """For fraction p of n values, the one at place ceil(p * n) in ascending order, from 1."""
     sliced = slice_in_order(_histogram(rows, by, value), *by, value)
-    counted = with_running_sum(sliced, "copies", "up_to", by, total_name="out_of")
+    counted = with_running_sums(sliced, by, weight="copies")
     return _pick(counted, by, value, fractions)
 
 
@@ -47,7 +47,7 @@ def approximate_quantiles(
     """
     shard = F.pmod(F.xxhash64(value), F.lit(shuffle_partitions(rows.sparkSession)))
     shards = _histogram(rows, by, value).withColumn("shard", shard)
-    step = F.ceil(F.col("up_to") / F.col("out_of") * accuracy)
+    step = F.ceil(F.col("weight") / F.col("weight_total") * accuracy)
     summaries = (
         _count_up(shards, [*by, "shard"], value)
         .groupBy(*by, "shard", step)
@@ -64,16 +64,17 @@ def _histogram(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 def _count_up(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     ascending = Window.partitionBy(*by).orderBy(value)
     everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weight = F.sum("copies")
     return rows.withColumns(
-        {"up_to": F.sum("copies").over(ascending), "out_of": F.sum("copies").over(everything)}
+        {"weight": weight.over(ascending), "weight_total": weight.over(everything)}
     )
 
 
 def _pick(
     counted: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, Fraction]
 ) -> DataFrame:
-    def first_to_reach(fraction: Fraction) -> Column:
-        reached = F.col("up_to") * fraction.denominator >= F.col("out_of") * fraction.numerator
+    def first_to_reach(share: Fraction) -> Column:
+        reached = F.col("weight") * share.denominator >= F.col("weight_total") * share.numerator
         return F.min(F.when(reached, F.col(value)))
 
     return counted.groupBy(*by).agg(

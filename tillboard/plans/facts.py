@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillboard.operators import bookings, orders, stock
-from tillboard.operators.joins import key_filter, lookup_join
+from tillboard.operators.joins import key_filter, lookup_join, shuffle_joined
 from tillboard.sources import Warehouse
 from tillboard.sources.schemas import ORDER_KEY, ORDER_TIME, SKU, STYLE, Schema
 
@@ -58,14 +58,15 @@ def day_scope(
 ) -> tuple[Warehouse, DataFrame]:
     """Like ``run_scope``, for the orders of some business or window dates. No days means all."""
     if not days:
-        return warehouse, dated
+        return warehouse, shuffle_joined(dated)
     chosen = orders.on_days(dated, day_column, days)
     return narrowed_to(warehouse, chosen), chosen
 
 
 def sold_lines(warehouse: Warehouse, *order_columns: str) -> DataFrame:
     """The lines of active orders of all dates, with their business date and ``order_columns``."""
-    return orders.tallied_lines(placed_orders(warehouse), warehouse.details, *order_columns)
+    details = shuffle_joined(warehouse.details)
+    return orders.tallied_lines(placed_orders(warehouse), details, *order_columns)
 
 
 def style_lines(warehouse: Warehouse, *order_columns: str) -> DataFrame:
@@ -80,7 +81,8 @@ def paid_lines(warehouse: Warehouse) -> DataFrame:
 
 def sku_lines(warehouse: Warehouse, *order_columns: str) -> DataFrame:
     """Sold lines with each SKU allocated to them, or once with a null SKU."""
-    return orders.with_tallied_skus(sold_lines(warehouse, *order_columns), warehouse.allocations)
+    allocations = shuffle_joined(warehouse.allocations)
+    return orders.with_tallied_skus(sold_lines(warehouse, *order_columns), allocations)
 
 
 def allocated_lines(warehouse: Warehouse, *order_columns: str) -> DataFrame:
@@ -92,7 +94,7 @@ def basket_styles(warehouse: Warehouse) -> DataFrame:
     """Each order's distinct sold styles, as ``style``, with the order's earliest business date."""
     earliest = F.min("business_date").alias("business_date")
     dates = placed_orders(warehouse).groupBy(ORDER_KEY).agg(earliest)
-    styles = warehouse.details.select(*ORDER_KEY, F.col(STYLE).alias("style"))
+    styles = shuffle_joined(warehouse.details).select(*ORDER_KEY, F.col(STYLE).alias("style"))
     return lookup_join(styles.where(F.col("style").isNotNull()), dates, ORDER_KEY).distinct()
 
 

@@ -16,7 +16,7 @@ from tillboard.functions.calendar import time_literal
 from tillboard.functions.codes import is_active
 from tillboard.operators.bookings import order_bookings
 from tillboard.operators.changes import HEADER_COLUMNS
-from tillboard.operators.ordered import PLACE, slice_in_order, with_running_sum
+from tillboard.operators.ordered import PLACE, slice_in_order, with_running_sums
 from tillboard.operators.orders import (
     in_window,
     tallied_lines,
@@ -83,8 +83,8 @@ def sort_report(
     rows = report_rows(Warehouse.open(spark, source), run_time)
     # Cutting by item as well lets even a long run of tied rows spread over several slices.
     sliced = slice_in_order(rows, *order.values(), "item_code", "item_name")
-    counted = with_running_sum(sliced, F.lit(1), "rows_so_far")
-    counted = with_running_sum(counted, F.lit(1), "ties_so_far", by=list(order))
+    counted = with_running_sums(sliced, rows_so_far=F.lit(1))
+    counted = with_running_sums(counted, by=list(order), ties_so_far=F.lit(1))
     rank = F.col("rows_so_far") - F.col("ties_so_far") + 1
     return counted.orderBy(PLACE).select(rank.alias("sort_rank"), *REPORT)
 

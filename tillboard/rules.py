@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
+from pathlib import Path
 
 # The run that named queries show unless they are given another: noon UTC on the January sale day.
 EXAMPLE_RUN_TIME = datetime(2024, 1, 15, 12)
@@ -61,6 +63,13 @@ class Rules:
         if not 0 <= self.window_start_hour <= self.window_switch_hour < 24:
             raise ValueError("need 0 <= window_start_hour <= window_switch_hour < 24")
 
+    @classmethod
+    def from_json(cls, path: str) -> Rules:
+        """Rules from a JSON object that holds the fields which differ from the defaults."""
+        fields = json.loads(Path(path).read_text(encoding="utf-8"))
+        statuses = tuple(fields.pop("active_statuses", cls.active_statuses))
+        return cls(active_statuses=statuses, **fields)
+
     @property
     def backorder_types(self) -> tuple[str, ...]:
         """Stock types that can be sold but not yet shipped."""
