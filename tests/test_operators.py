@@ -101,7 +101,7 @@ def test_exact_quantiles(table, groups):
 
 def test_approximate_quantiles_keep_their_error_bound(table, groups):
     fractions, accuracy = percentiles(*range(5, 100, 10)), 25
-    result = tuples(approximate_quantiles(table, ["key"], "value", fractions, accuracy))
+    result = tuples(approximate_quantiles(table, ["key"], "value", fractions, accuracy, shards=5))
     assert len(result) == len(groups)
     for key, count, *estimates in result:
         values = ascending_values(groups[key])

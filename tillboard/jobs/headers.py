@@ -60,7 +60,8 @@ def order_header_merge(spark: SparkSession, source: Source, target: str | None =
 
     A target that does not exist yet is first loaded from the header tables. Each order's change
     with the highest id then inserts, replaces or deletes it, so applying the log twice changes
-    nothing. Only the changed orders are written.
+    nothing. Only the changed orders are written. The log must hold the newest change of every order
+    that it names.
     """
     warehouse = Warehouse.open(spark, source)
     table = header_table(spark, target)

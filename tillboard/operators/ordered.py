@@ -37,26 +37,26 @@ def with_running_sums(
     sliced: DataFrame, by: Sequence[str] = (), **values: Column | str
 ) -> DataFrame:
     """Add each value's running sum as ``<name>``, and its group's sum as ``<name>_total``."""
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    so_far = Window.unboundedPreceding, Window.currentRow
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
     slices = Window.partitionBy(*by).orderBy(SLICE)
     inside = Window.partitionBy(SLICE, *by).orderBy(PLACE)
-    elsewhere, added = {}, {}
+    across, added = {}, {}
     for name, value in values.items():
-        before, after = f"_{name}_before", f"_{name}_after"
-        elsewhere[before] = F.sum(name).over(slices.rowsBetween(first, -1))
-        elsewhere[after] = F.sum(name).over(slices.rowsBetween(1, last))
-        in_slice = F.sum(value).over(inside.rowsBetween(first, last))
-        added[name] = or_zero(before) + F.sum(value).over(inside.rowsBetween(first, 0))
-        added[f"{name}_total"] = or_zero(before) + in_slice + or_zero(after)
+        before, overall = f"_{name}_before", f"_{name}_overall"
+        across[before] = F.sum(name).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+        across[overall] = F.sum(name).over(slices.rowsBetween(*whole))
+        added[name] = or_zero(before) + F.sum(value).over(inside.rowsBetween(*so_far))
+        added[f"{name}_total"] = F.coalesce(overall, F.sum(value).over(inside.rowsBetween(*whole)))
     carried = (
         sliced.groupBy(SLICE, *by)
         .agg(*(F.sum(value).alias(name) for name, value in values.items()))
-        .withColumns(elsewhere)
-        .drop(*values)
-        .dropna(how="all", subset=list(elsewhere))
+        .withColumns({**across, "_slices": F.count("*").over(slices.rowsBetween(*whole))})
+        .where(F.col("_slices") > 1)
+        .select(SLICE, *by, *across)
     )
     joined = group_join(sliced, F.broadcast(carried), [SLICE, *by], "left")
-    return joined.withColumns(added).drop(*elsewhere)
+    return joined.withColumns(added).drop(*across)
 
 
 def with_neighbour(
@@ -66,11 +66,12 @@ def with_neighbour(
     direction = F.desc if following else F.asc
     nearest_to_next_slice = F.min_by if following else F.max_by
     values = F.struct(*columns)
+    # Each slice hands its edge row to the next, where it serves the group that it belongs to.
     carried = (
-        sliced.groupBy(SLICE, *by)
-        .agg(nearest_to_next_slice(values, PLACE).alias("_edge"))
-        .withColumn("_edge", F.lag("_edge").over(Window.partitionBy(*by).orderBy(direction(SLICE))))
-        .where(F.col("_edge").isNotNull())
+        sliced.groupBy(SLICE)
+        .agg(nearest_to_next_slice(F.struct(*by, values.alias("_edge")), PLACE).alias("row"))
+        .withColumn("row", F.lag("row").over(Window.orderBy(direction(SLICE))))
+        .select(SLICE, "row.*")
     )
     inside = F.lag(values).over(Window.partitionBy(SLICE, *by).orderBy(direction(PLACE)))
     joined = group_join(sliced, F.broadcast(carried), [SLICE, *by], "left")

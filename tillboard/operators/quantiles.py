@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillboard.operators.ordered import slice_in_order, with_running_sums
-from tillboard.session import shuffle_partitions
 
 MEDIAN = Fraction(1, 2)
 
@@ -39,17 +38,18 @@ def approximate_quantiles(
     value: str,
     fractions: Mapping[str, Fraction],
     accuracy: int = 1000,
+    shards: int = 256,
 ) -> DataFrame:
     """Quantiles whose place is off by at most n / ``accuracy``, with no sort across tasks.
 
-    A group's values are dealt to shards. Each shard is summarised by at most ``accuracy`` values
+    A group's values are dealt to ``shards``. Each is summarised by at most ``accuracy`` values
     that split its weight evenly, and only these summaries meet in one task.
     """
-    shard = F.pmod(F.xxhash64(value), F.lit(shuffle_partitions(rows.sparkSession)))
-    shards = _histogram(rows, by, value).withColumn("shard", shard)
+    shard = F.pmod(F.xxhash64(value), F.lit(shards))
+    dealt = _histogram(rows, by, value).withColumn("shard", shard)
     step = F.ceil(F.col("weight") / F.col("weight_total") * accuracy)
     summaries = (
-        _count_up(shards, [*by, "shard"], value)
+        _count_up(dealt, [*by, "shard"], value)
         .groupBy(*by, "shard", step)
         .agg(F.min(value).alias(value), F.sum("copies").alias("copies"))
     )

@@ -86,7 +86,8 @@ class UpsertTable:
         if self.DELETED not in rows.columns:
             rows = rows.withColumn(self.DELETED, F.lit(False))
         stored = self.changes.append(rows.withColumn("batch", F.lit(batch).cast("bigint")), batch)
-        if len(self._unfolded()) >= self.fold_every:
+        _, unfolded = self._parts()
+        if len(unfolded) >= self.fold_every:
             self.snapshot.publish(self.read(), batch)
         return stored
 
@@ -95,9 +96,8 @@ class UpsertTable:
 
         ``keys`` narrows it to the given values of some or all key columns before any other work.
         """
-        rows = self.snapshot.read(before)
-        unfolded = self._unfolded(before)
-        changes = self.changes.read_folders(unfolded)
+        folded, unfolded = self._parts(before)
+        rows, changes = self.snapshot.read(folded + 1), self.changes.read_folders(unfolded)
         if keys is not None:
             rows, changes = having_key(rows, keys), having_key(changes, keys)
         if not unfolded:
@@ -106,7 +106,7 @@ class UpsertTable:
             age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("batch")))
             changes = changes.withColumn("age", age).where(F.col("age") == 1)
         changed = changes.where(~F.col(self.DELETED)).select(*self.schema)
-        if self.snapshot.location(before) is None:
+        if folded < 0:
             return changed
         return lacking_key(rows, changes.select(self.key)).unionByName(changed)
 
@@ -119,7 +119,8 @@ class UpsertTable:
         parts = self.snapshot, self.changes
         return [folder for part in parts for folder in part.versions.attempts(oldest_needed)]
 
-    def _unfolded(self, before: int | None = None) -> list[str]:
+    def _parts(self, before: int | None = None) -> tuple[int, list[str]]:
+        """The batch of the last snapshot, or -1, and the folders of the changes after it."""
         folded = max(self.snapshot.versions.published(before), default=-1)
         batches = self.changes.versions.published(before)
-        return [folder for batch, folder in batches.items() if batch > folded]
+        return folded, [folder for batch, folder in batches.items() if batch > folded]
