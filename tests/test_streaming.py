@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.example import RUN_TIME, TABLES, TEE_ITEM, report_row
-from tests.support import TABLE_SCHEMAS, arrow_table, bag, select, tuples
+from tests.support import TABLE_SCHEMAS, arrow_table, bag, select, tuples, write_warehouse
 from tillboard import Warehouse, drilldown, plans, streaming
 
 
@@ -105,6 +106,25 @@ def test_trending_styles(streamed, sold_lines):
     )
 
 
+def test_a_key_that_is_hot_on_both_sides_is_not_paired_out(spark, tmp_path):
+    # Row by row, each of the two joins would give 10^10 pairs.
+    rows = 100_000
+    standing = {
+        "order_detail_a": [("x1", 1, None, f"s{number}", *[None] * 5) for number in range(rows)],
+        "stock_header": [(1, f"k{number}", "CONFIRMED_STOCK") for number in range(rows)],
+    }
+    source = write_warehouse(tmp_path / "source", standing)
+
+    def live(kind):
+        return Deliveries(spark, tmp_path / kind.__name__, partial(kind, spark, source))
+
+    headers, stock = TABLES["order_header_a"][:1] * rows, [(1, "AVAILABLE_STOCK", 1)] * rows
+    board = live(streaming.LiveTrendingStyles).deliver(order_header_a=headers)
+    assert bag(row[3] for row in board) == {rows: 15}
+    positions = live(streaming.LiveStockPosition).deliver(stock_detail=stock)
+    assert bag(row[1:] for row in positions) == {(rows, 0): rows}
+
+
 def test_every_change_lands_once(spark, awkward, streamed):
     changes = set(tuples(Warehouse.open(spark, awkward).changes))
     assert streamed(streaming.ChangeLanding) == bag((*row, row[4].date()) for row in changes)

@@ -6,12 +6,22 @@ import os
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillboard.operators.joins import stack
 from tillboard.session import shuffle_partitions, shuffling_into
+from tillboard.sinks import UpsertTable
 from tillboard.sources import Source, Warehouse
 
 
+def add_to_stored(added: DataFrame, table: UpsertTable, batch: int, *measures: str) -> DataFrame:
+    """The new totals of the keys that a batch adds to: what was stored before it, plus its own."""
+    stored = table.read(before=batch, keys=added.select(table.key))
+    sums = (F.sum(name).alias(name) for name in measures)
+    return stack([added, stored]).groupBy(table.key).agg(*sums)
+
+
 class LiveTable(ABC):
     """A stored table that a streaming query keeps current.
 

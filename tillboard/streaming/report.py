@@ -20,7 +20,7 @@ from tillboard.session import materialize, temporary_tables
 from tillboard.sinks import AppendTable, UpsertTable
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import ORDER_KEY, REPORT_KEYS, UNSTAMPED_REPORT
-from tillboard.streaming.base import LiveTable
+from tillboard.streaming.base import LiveTable, add_to_stored
 
 
 class LiveFlashReport(LiveTable):
@@ -64,17 +64,9 @@ class LiveFlashReport(LiveTable):
         arrived = self.seen.append(arrived, batch)
         with temporary_tables(self.spark) as store:
             differences = store(self._differences(arrived, batch))
-            stored = self.table.read(before=batch, keys=differences.select(*self.KEY))
-            totals = (
-                stack([differences, stored])
-                .groupBy(*self.KEY)
-                .agg(
-                    F.sum("exact_price").alias("exact_price"),
-                    F.sum("item_quantity").alias("item_quantity"),
-                )
-                .withColumn("item_price", to_money("exact_price"))
-            )
-            self.table.upsert(with_remaining_stock(totals, positions), batch)
+            totals = add_to_stored(differences, self.table, batch, "exact_price", "item_quantity")
+            rows = totals.withColumn("item_price", to_money("exact_price"))
+            self.table.upsert(with_remaining_stock(rows, positions), batch)
 
     def _differences(self, arrived: DataFrame, batch: int) -> DataFrame:
         """The totals of the batch's orders with their new header rows, less those without."""

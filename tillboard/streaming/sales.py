@@ -18,7 +18,7 @@ from tillboard.session import materialize, temporary_tables
 from tillboard.sinks import UpsertTable
 from tillboard.sources import Warehouse
 from tillboard.sources.schemas import ORDER_KEY, ORDER_TIME, STYLE
-from tillboard.streaming.base import LiveTable
+from tillboard.streaming.base import LiveTable, add_to_stored
 
 
 class LiveHourlySales(LiveTable):
@@ -55,38 +55,48 @@ class LiveTrendingStyles(LiveTable):
 
     SPAN_HOURS = 3
     PLACES = 5
+    COUNTS = {"span_start": "timestamp_ntz", STYLE: "string", "lines": "bigint"}
     BOARD = {"span_start": "timestamp_ntz", "sales_rank": "int", STYLE: "string", "lines": "bigint"}
 
     @cached_property
-    def table(self) -> UpsertTable:
+    def counts(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.target}/counts", self.COUNTS, ["span_start", STYLE])
+
+    @cached_property
+    def board(self) -> UpsertTable:
         key = ["span_start", "sales_rank"]
         return UpsertTable(self.spark, f"{self.target}/board", self.BOARD, key)
 
     def writer(self, arriving: Warehouse) -> DataStreamWriter:
-        styles = tally(self.standing.details.where(F.col(STYLE).isNotNull()), *ORDER_KEY, STYLE)
-        span_start = hour_start(F.col(ORDER_TIME)) - hours(F.col("hours_back"))
-        counts = (
-            placed_orders(arriving.headers, self.rules)
-            .join(materialize(styles), ORDER_KEY)
-            .withColumn("hours_back", F.explode(F.lit(list(range(self.SPAN_HOURS)))))
-            .groupBy(span_start.alias("span_start"), STYLE)
-            .agg(line_count().alias("lines"))
-        )
-        return counts.writeStream.outputMode("update").foreachBatch(self._update)
+        return placed_orders(arriving.headers, self.rules).writeStream.foreachBatch(self._update)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.board.read()
 
-    def _update(self, changed: DataFrame, batch: int) -> None:
+    def _update(self, arrived: DataFrame, batch: int) -> None:
+        # Header copies are tallied before they meet their lines. A stream cannot aggregate twice,
+        # so the counts are kept in a table and not in Spark's state store.
         with temporary_tables(self.spark) as store:
-            challengers = store(self._leaders(changed))
-            holders = self.table.read(before=batch, keys=challengers.select("span_start"))
-            newest = (
-                stack([holders, challengers])
-                .groupBy("span_start", STYLE)
-                .agg(F.max("lines").alias("lines"))
-            )
-            self.table.upsert(self._leaders(newest), batch)
+            orders = store(tally(arrived, *ORDER_KEY, hour_start(F.col(ORDER_TIME)).alias("hour")))
+            added = store(self._lines_per_span(orders))
+            raised = self.counts.upsert(add_to_stored(added, self.counts, batch, "lines"), batch)
+        holders = self.board.read(before=batch, keys=raised.select("span_start"))
+        contenders = (
+            stack([holders, self._leaders(raised)])
+            .groupBy("span_start", STYLE)
+            .agg(F.max("lines").alias("lines"))
+        )
+        self.board.upsert(self._leaders(contenders), batch)
+
+    def _lines_per_span(self, orders: DataFrame) -> DataFrame:
+        span_start = F.col("hour") - hours(F.col("hours_back"))
+        return (
+            with_lines(orders, facts.narrowed_to(self.standing, orders).details)
+            .where(F.col(STYLE).isNotNull())
+            .withColumn("hours_back", F.explode(F.lit(list(range(self.SPAN_HOURS)))))
+            .groupBy(span_start.alias("span_start"), STYLE)
+            .agg(line_count().alias("lines"))
+        )
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         return top_rows(counts, ["span_start"], [F.desc("lines"), STYLE], self.PLACES, "sales_rank")

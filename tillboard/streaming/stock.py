@@ -14,13 +14,13 @@ from tillboard.functions.codes import is_standing
 from tillboard.functions.measures import or_zero
 from tillboard.operators.bookings import BOOKING_ID, counted_details, with_booked_skus
 from tillboard.operators.joins import having_key, tally
-from tillboard.operators.stock import sum_buckets, total_stock, with_buckets
+from tillboard.operators.stock import total_stock
 from tillboard.plans import facts
-from tillboard.session import materialize
+from tillboard.session import materialize, temporary_tables
 from tillboard.sinks import AppendTable, UpsertTable
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import SKU
-from tillboard.streaming.base import LiveTable
+from tillboard.streaming.base import LiveTable, add_to_stored
 
 
 class LiveStockPosition(LiveTable):
@@ -32,15 +32,18 @@ class LiveStockPosition(LiveTable):
         return UpsertTable(self.spark, f"{self.target}/positions", schema, [SKU])
 
     def writer(self, arriving: Warehouse) -> DataStreamWriter:
-        headers = materialize(tally(self.standing.stock_headers, "stock_id", SKU, "stock_type"))
-        rows = arriving.stock_details.join(headers, "stock_id")
-        rows = rows.withColumn("quantity", F.col("quantity") * F.col("copies"))
-        positions = sum_buckets(with_buckets(rows, self.rules))
-        return positions.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        return arriving.stock_details.writeStream.foreachBatch(self._update)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _update(self, arrived: DataFrame, batch: int) -> None:
+        """Add the stock position of the batch alone to the stored one."""
+        buckets = "real_stock_qty", "backordered_stock_qty"
+        with temporary_tables(self.spark) as store:
+            added = store(facts.stock_positions(self.standing.replacing(stock_detail=arrived)))
+            self.table.upsert(add_to_stored(added, self.table, batch, *buckets), batch)
+
 
 class OversellAlerts(LiveTable):
     """One alert per SKU, in the batch of booking lines that takes a window's units past its stock.
