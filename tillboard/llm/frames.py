@@ -44,13 +44,17 @@ def keyed_texts(documents: DataFrame, *more: Column | str) -> DataFrame:
     return texts_of(documents, _text_hash().alias("text_hash"), *more)
 
 
+def unused_name(rows: DataFrame) -> str:
+    """A name for a working column that cannot clash with a column of the rows."""
+    return "_" * max(map(len, rows.columns)) + "working"
+
+
 def with_findings(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, Column]:
     """Attach to documents the findings, at most one row per ``DOCUMENT_KEY``, as one struct.
 
-    Returns the joined rows and that struct, which is null for a document without findings. Its name
-    differs from those of all the documents' columns.
+    Returns the joined rows and that struct, which is null for a document without findings.
     """
-    name = "_" * max(map(len, documents.columns)) + "found"
+    name = unused_name(documents)
     found = F.col(name)
     same = [F.col("doc_id").eqNullSafe(found["doc_id"]), _text_hash() == found["text_hash"]]
     return documents.join(findings.select(F.struct("*").alias(name)), same, "left"), found

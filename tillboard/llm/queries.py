@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillboard.llm.decontamination import find_overlaps
 from tillboard.llm.frames import read_table
+from tillboard.llm.language_id import identify_languages, train_text_model
 from tillboard.llm.minhash import Similarity
 from tillboard.llm.near_duplicates import find_near_duplicates
 from tillboard.llm.packing import decompose, number_sequences
+from tillboard.llm.pii import default_detector, find_personal_data
+from tillboard.llm.quality import judge_quality
 from tillboard.llm.repeats import remove_repeats
 from tillboard.llm.token_counts import count_tokens, read_pieces
+from tillboard.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -36,12 +40,61 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain spans, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(names, ",")
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter(certain, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    certain = F.filter("spans", lambda span: span["certain"])
+    found = find_personal_data(read_table(spark, source, "documents"), default_detector(spark))
+    return found.select(
+        "doc_id",
+        *map(count, ["email", "ip", "card", "phone"]),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of near duplicates, at 80% similarity of four-word shingles."""
     documents = read_table(spark, source, "documents")
     return find_near_duplicates(documents, Similarity(shingle_words=4, percent=80))
 
 
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's quality measures, its perplexity, and whether it is kept."""
+    return judge_quality(read_table(spark, source, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    documents = read_table(spark, source, "documents")
+    model = train_toxicity(documents, training_labels(spark, source))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def training_labels(spark: SparkSession, source: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_table(spark, source, "labels").where(~_held_out())
+
+
+def page_languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of each page, with a text model counted over all documents."""
+    model = train_text_model(read_table(spark, source, "documents"))
+    return identify_languages(read_table(spark, source, "pages"), model)
+
+
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which."""
     documents, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
@@ -76,5 +129,9 @@ def sequence_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
     return number_sequences(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
