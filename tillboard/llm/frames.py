@@ -22,6 +22,7 @@ Store = Callable[[DataFrame], DataFrame]
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,13 +68,20 @@ def _text_hash() -> Column:
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Columns], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields NumPy or Arrow columns by name."""
+    """``mapInArrow`` for a function that yields NumPy or Arrow columns by name.
+
+    Unless the session sets a size for Arrow batches, it is given a small one. A batch is held
+    several times over outside the heap, and Spark's default costs a task hundreds of megabytes.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, "4m")
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     target = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
         for columns in compute(batches):
             yield pa.record_batch([columns[name] for name in target.names], schema=target)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

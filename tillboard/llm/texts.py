@@ -15,7 +15,8 @@ CHUNK_BYTES = 2**20
 CHUNK_ROWS = 2**11
 
 # Bytes of words and results that a task remembers before it starts afresh.
-WORD_CACHE_BYTES = 2**25
+WORD_CACHE_BYTES = 2**24
+WORD_CHUNK_BYTES = 4 * CHUNK_BYTES
 
 # Tables for ``bytes.translate`` that say which bytes belong to words.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
@@ -198,7 +199,7 @@ def map_words(
     """
     known: list[pa.Array] = []
     results: list[pa.Array] = []
-    for chunk in chunks(batches, 8 * CHUNK_BYTES):
+    for chunk in chunks(batches, WORD_CHUNK_BYTES):
         words, seen = pc.ascii_split_whitespace(chunk["text"]), sum(map(len, known))
         encoded = pa.concat_arrays([*known, words.flatten()]).dictionary_encode()
         values = pa.concat_arrays([*results, compute(encoded.dictionary[seen:])])
