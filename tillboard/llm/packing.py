@@ -7,7 +7,9 @@ Decomposition" (2024).
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -17,12 +19,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillboard.llm.frames import Batches, Columns, map_batches, texts_of, workspace
-from tillboard.llm.texts import Texts, bounds_of, chunks, map_words, owners
+from tillboard.llm.texts import WORD_CHUNK_BYTES, Texts, bounds_of, chunks, lists, map_words, owners
 from tillboard.operators.ordered import slice_in_order, with_running_sums
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 _ID = np.dtype("<u4")
+_WORDS_AT_ONCE = 128
+_DIVIDER = " ^ "
+_LETTER_OR_STOP = bytes(bytes([byte]).isalpha() + 2 * (byte in b".,") for byte in range(256))
 
 
 def decompose(
@@ -39,8 +44,8 @@ def decompose(
     ``doc_tokens`` and ``ids`` as little-endian unsigned 32-bit integers. Every document ends in
     ``end_id``, so a null or empty text is one piece of length 1. Each copy of a row is packed.
 
-    Set ``by_word`` for a tokenizer that drops white space. Tasks then encode each distinct word
-    once, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that drops white space and parts letters from punctuation. Tasks
+    then encode each distinct word once, which gives the same ids several times faster.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
@@ -90,23 +95,53 @@ def _encode(
     batches: Batches, tokenizer: Tokenizer, by_word: bool
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Chunks with all their ids, and the bounds of each text among those."""
+    # A task has one core, on which the tokenizer's threads would only compete.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(texts: pa.Array) -> pa.Array:
-        strings = texts.to_numpy(zero_copy_only=False).tolist()
-        # An encoding is far larger than its ids, so only a few are alive at a time.
-        parts = (strings[start : start + 256] for start in range(0, len(strings), 256))
-        found = (tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-        return pa.array([one.ids for part in found for one in part], pa.list_(pa.int32()))
-
     if by_word:
-        for chunk, word_bounds, ids in map_words(batches, encode):
+        spaced = map(_detach_stops, chunks(batches, WORD_CHUNK_BYTES))
+        for chunk, word_bounds, ids in map_words(spaced, partial(_encode_words, tokenizer)):
             yield chunk, ids.values.to_numpy(), ids.offsets.to_numpy()[word_bounds]
     else:
         for chunk in chunks(batches):
-            ids = encode(chunk["text"])
-            yield chunk, ids.values.to_numpy(), ids.offsets.to_numpy()
+            ids = [_ids(tokenizer, text) for text in chunk["text"].to_pylist()]
+            yield chunk, np.concatenate(ids), bounds_of(list(map(len, ids)))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word. A call costs more than a word, so many are sent with dividers between.
+
+    If the divider's id does not come back exactly once per word, they are sent again one by one.
+    """
+    divider = _ids(tokenizer, _DIVIDER)
+    ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        part = words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
+        joined = _ids(tokenizer, _DIVIDER.join([*part, ""]))
+        divides = np.isin(joined, divider)
+        if len(divider) == 1 and divides.sum() == len(part):
+            ids.append(joined[~divides])
+            counts.append(np.diff(np.flatnonzero(divides), prepend=-1) - 1)
+        else:
+            ids.extend(_ids(tokenizer, word) for word in part)
+            counts.append([len(found) for found in ids[-len(part) :]])
+    return lists(np.concatenate(ids), bounds_of(np.concatenate(counts)))
+
+
+def _detach_stops(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """Put a space between a letter and its full stop or comma, so that fewer words differ."""
+    texts = Texts.of(chunk["text"])
+    kinds = texts.translate(_LETTER_OR_STOP).data
+    stops = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
+    moved = texts.bounds + stops.searchsorted(texts.bounds)
+    spaced = Texts(np.insert(texts.data, stops, ord(" ")), moved).to_arrow()
+    text = spaced.cast(pa.binary()).view(pa.string())
+    return pa.record_batch({"doc_id": chunk["doc_id"], "text": text})
 
 
 def _binary_pieces(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
