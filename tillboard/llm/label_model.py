@@ -16,7 +16,11 @@ from tillboard.llm.learning import sigmoid
 
 UNLABELLED = -1
 
-_STEPS = 30
+# Two voters that share less information than this, in nats, are taken to be independent. Needless
+# links would take over part of what the label explains, and bias the accuracies.
+MIN_SHARED = 0.001
+
+_STEPS = 60
 _PSEUDO_COUNT = 0.05
 
 
@@ -90,11 +94,12 @@ def _shared_information(prior: np.ndarray, joint: np.ndarray) -> np.ndarray:
 
 
 def _best_tree(weights: np.ndarray) -> np.ndarray:
-    """Each node's parent in a maximum spanning tree that grows from node 0."""
+    """Each node's parent in a maximum spanning tree, or the node itself if that link is weak."""
     parents = np.zeros(len(weights), int)
     reached = np.arange(len(weights)) == 0
     while not reached.all():
         frontier = np.where(reached[:, None] & ~reached, weights, -np.inf)
         parent, node = np.unravel_index(frontier.argmax(), frontier.shape)
-        parents[node], reached[node] = parent, True
+        parents[node] = parent if weights[parent, node] >= MIN_SHARED else node
+        reached[node] = True
     return parents
