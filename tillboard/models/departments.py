@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ def predict_departments(training: DataFrame, styles: DataFrame) -> DataFrame:
     numbering = StringIndexer(inputCol="known_department", outputCol="label").fit(training)
     model = Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="features"),
+            HashingTF(inputCol="words", outputCol="features"),
             NaiveBayes(smoothing=0.1),
             IndexToString(
                 inputCol="prediction", outputCol="predicted_department", labels=numbering.labels
