@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillboard.crosscheck import with_terms
-from tillboard.sources.schemas import SCHEMAS, Schema, stored_name
+from tillboard.sources.schemas import SCHEMAS, Schema, ddl, stored_name
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -45,7 +45,7 @@ def arrow_table(schema: Schema, rows: Sequence[tuple]) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows: Sequence[tuple], **schema: str) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
 def write_warehouse(folder: Path, tables: Tables) -> str:

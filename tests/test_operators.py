@@ -139,12 +139,11 @@ def test_having_and_lacking_a_key_treat_null_as_a_value(cluster, table, rows):
     assert having + lacking == bag(rows)
 
 
-@pytest.mark.parametrize(("words", "most_strays"), [(joins.FILTER_WORDS, 5), (100, 900), (1, 9000)])
-def test_even_a_full_key_filter_keeps_every_match(cluster, monkeypatch, words, most_strays):
-    monkeypatch.setattr(joins, "FILTER_WORDS", words)
-    kept = {key for (key,) in tuples(joins.key_filter(cluster.range(1000))(cluster.range(10_000)))}
-    assert kept >= set(range(1000))
-    assert len(kept) - 1000 <= most_strays
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_matching_keeps_exactly_the_matches_with_or_without_broadcasts(request, session):
+    session = request.getfixturevalue(session)
+    keys = session.range(2000).select((F.col("id") % 1000).cast("decimal(20,0)").alias("id"))
+    assert bag(joins.matching(session.range(10_000), keys)) == bag(session.range(1000))
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):

@@ -33,6 +33,25 @@ def test_catalog_tables_under_their_own_names(spark, example):
     assert bag(refresh_report(spark, warehouse, run_time=RUN_TIME)) == bag(stamped(REPORT))
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_every_loader_refuses_a_key_of_another_type(request, session):
+    database, spark = f"mistyped_{session}", request.getfixturevalue(session)
+    tables = {name: frame(spark, rows, **TABLE_SCHEMAS[name]) for name, rows in TABLES.items()}
+    details = tables["booking_detail"]
+    details = details.withColumn("booking_header_id", details[0].cast("decimal(20,0)"))
+    mistyped = {**tables, "booking_detail": details}
+    spark.sql(f"CREATE DATABASE {database}")
+    for name, table in mistyped.items():
+        table.write.saveAsTable(f"{database}.{name}")
+    for warehouse in (
+        Warehouse.from_catalog(spark, database),
+        Warehouse.from_frames(mistyped),
+        Warehouse.from_frames(tables).replacing(booking_detail=details),
+    ):
+        with pytest.raises(SchemaError, match="booking_header_id should be bigint"):
+            flash_report(spark, warehouse, RUN_TIME)
+
+
 @pytest.mark.parametrize("job", [audits.source_profile, refresh_report])
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path, job):
     source = write_warehouse(tmp_path, TABLES)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillboard.functions.measures import or_zero, total
-from tillboard.operators.joins import any_null, key_filter, stack, tally
+from tillboard.operators.joins import any_null, matching, stack, tally
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import SKU, stored_name
 
@@ -97,7 +97,7 @@ def source_key_audit(spark: SparkSession, source: Source) -> DataFrame:
         # Keys are counted first, so that whole rows are shuffled only where their key repeats.
         keyed = table.where(~any_null(key))
         repeated = tally(keyed, *key).where(F.col("copies") > 1)
-        versions = tally(key_filter(repeated.select(key[0]))(keyed), *table.columns)
+        versions = tally(matching(keyed, repeated.select(key[0])), *table.columns)
         return (
             versions.groupBy(*key)
             .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))

@@ -3,21 +3,16 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillboard.session import is_small
-
 # Salts for a lookup by style or SKU. Best-sellers are always hot, and the catalog is small beside
 # the order lines, so its copies are cheap.
 CATALOG_SALTS = 8
 
-# The most 64-bit words in a key filter, which bounds its broadcast at about 100 MB.
-FILTER_WORDS = 2**21
-
 _SALT = "_salt"
 
 
@@ -99,28 +94,6 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return group_join(rows, keys.distinct(), keys.columns, "left_anti")
 
 
-def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that drops most rows whose key is not in ``keys``, and none whose key is.
-
-    Applied ahead of an exact join, it keeps rows that cannot match out of the shuffle. Keys that
-    are known to be few are broadcast as they are. Otherwise each sets three bits in one word of a
-    Bloom filter of fixed size. That lets 6% of the other rows through at 20 million keys, and most
-    of them at 100 million.
-    """
-    (key,) = keys.columns
-    if is_small(keys):
-        summary, may_match = keys.toDF("_key"), F.col(key) == F.col("_key")
-    else:
-        word, bits = _bloom_position(F.xxhash64(key))
-        summary = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return lambda rows: rows.join(F.broadcast(summary), may_match, "left_semi")
-
-
-def _bloom_position(digest: Column) -> tuple[Column, Column]:
-    def bit(digits_from: int) -> Column:
-        place = F.pmod(F.shiftright(digest, digits_from), F.lit(64)).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-    word = F.pmod(F.shiftright(digest, 18), F.lit(FILTER_WORDS))
-    return word, bit(0).bitwiseOR(bit(6)).bitwiseOR(bit(12))
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that an inner join with ``keys`` would keep, each once. Null matches nothing."""
+    return rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillboard.operators import bookings, orders, stock
-from tillboard.operators.joins import key_filter, lookup_join, shuffle_joined
+from tillboard.operators.joins import lookup_join, matching, shuffle_joined
 from tillboard.sources import Warehouse
-from tillboard.sources.schemas import ORDER_KEY, ORDER_TIME, SKU, STYLE, Schema
+from tillboard.sources.schemas import ORDER_KEY, ORDER_TIME, SKU, STYLE
 
 
 def placed_orders(warehouse: Warehouse) -> DataFrame:
@@ -30,21 +30,21 @@ def window_orders(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 
 def narrowed_to(warehouse: Warehouse, wanted: DataFrame) -> Warehouse:
-    """The warehouse with all rows that belong to the ``wanted`` order numbers, and few others.
+    """The warehouse with only the orders and bookings of the ``wanted`` order numbers.
 
-    Lines, allocations and bookings carry no date, so a run has to scan their whole history. This
-    drops the rows of other orders in the scan, and only about a day of them is shuffled.
+    Lines, allocations and bookings carry no date, so their whole history is still scanned, but none
+    of it is aggregated. ``jobs.dated_source_load`` stores them so that it need not be read at all.
     """
-    by_number = key_filter(wanted.select("order_no"))
+    numbers = wanted.select("order_no")
 
-    def load(name: str, schema: Schema | None) -> DataFrame:
-        table = warehouse.load(name, schema)
-        if name == "booking_detail":
-            their_bookings = by_number(warehouse.booking_headers)
-            return key_filter(their_bookings.select(bookings.BOOKING_ID))(table)
-        return table if name.startswith("stock_") else by_number(table)
+    def narrow(kind: str, rows: DataFrame) -> DataFrame:
+        rows = warehouse.narrow(kind, rows)
+        if kind == "booking_detail":
+            theirs = matching(warehouse.booking_headers, numbers)
+            return matching(rows, theirs.select(bookings.BOOKING_ID))
+        return matching(rows, numbers) if "order_no" in rows.columns else rows
 
-    return replace(warehouse, load=load)
+    return replace(warehouse, narrow=narrow)
 
 
 def run_scope(warehouse: Warehouse, run_time: datetime) -> tuple[Warehouse, DataFrame]:

@@ -108,9 +108,3 @@ def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(PARTITIONS_SETTING, usual)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for some rows is within the session's broadcast limit."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

@@ -8,15 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from tillboard.sinks.folders import VersionFolders
-from tillboard.sources.schemas import Schema, SchemaError, ddl, schema_problems
+from tillboard.sources.schemas import Schema, checked, ddl
 
 
 def conform(rows: DataFrame, schema: Schema, table_name: str) -> DataFrame:
     """Rows in a table's columns and their order; ``SchemaError`` if they do not fit."""
-    problems = schema_problems(table_name, rows, schema)
-    if problems:
-        raise SchemaError("; ".join(problems))
-    return rows.select(*schema)
+    return checked(table_name, rows, schema).select(*schema)
 
 
 def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:

@@ -127,3 +127,11 @@ def schema_problems(table_name: str, table: DataFrame, declared: Schema) -> list
         for name, data_type in declared.items()
         if found.get(name) != data_type
     ]
+
+
+def checked(table_name: str, table: DataFrame, declared: Schema) -> DataFrame:
+    """A table as it is; ``SchemaError`` if a declared column is missing or of another type."""
+    problems = schema_problems(table_name, table, declared)
+    if problems:
+        raise SchemaError("; ".join(problems))
+    return table

@@ -18,6 +18,7 @@ from tillboard.sources.schemas import (
     SCHEMAS,
     Schema,
     SchemaError,
+    checked,
     ddl,
     schema_problems,
     stored_name,
@@ -35,12 +36,14 @@ class Warehouse:
 
     Tables are opened on first use. The feeds' tables are stacked under a ``feed`` column, so a
     plan has the same shape, and reads the shared tables once, however many feeds there are.
+    A table whose columns are not of the declared types is refused, wherever it comes from.
     """
 
     load: Loader
     feeds: Sequence[str] = DEFAULT_FEEDS
     rules: Rules = DEFAULT_RULES
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
+    narrow: Callable[[str, DataFrame], DataFrame] = lambda kind, rows: rows
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Warehouse:
@@ -120,7 +123,7 @@ class Warehouse:
     def stored_tables(self, *kinds: str) -> dict[str, DataFrame]:
         """The stored tables of some kinds by name, in their declared columns and not stacked."""
         return {
-            name: self.load(name, SCHEMAS[kind]).select(*SCHEMAS[kind])
+            name: self._checked(name, kind).select(*SCHEMAS[kind])
             for kind in kinds
             for name in self.table_names(kind)
         }
@@ -132,11 +135,17 @@ class Warehouse:
     def table(self, kind: str) -> DataFrame:
         """All rows of one kind of table in its declared columns, with ``feed`` if it has feeds."""
         if kind in self.replaced:
-            return self.replaced[kind]
+            return self.narrow(kind, checked(kind, self.replaced[kind], SCHEMAS[kind]))
+        return self.narrow(kind, self._stacked(kind))
+
+    def _checked(self, name: str, kind: str) -> DataFrame:
+        return checked(name, self.load(name, SCHEMAS[kind]), SCHEMAS[kind])
+
+    def _stacked(self, kind: str) -> DataFrame:
         schema = SCHEMAS[kind]
         if kind not in FEED_TABLES:
-            return self.load(kind, schema).select(*schema)
-        tables = {feed: self.load(stored_name(kind, feed), schema) for feed in self.feeds}
+            return self._checked(kind, kind).select(*schema)
+        tables = {feed: self._checked(stored_name(kind, feed), kind) for feed in self.feeds}
         columns = list(schema)
         if kind == "order_header" and all(ORDER_DATE in table.columns for table in tables.values()):
             columns.append(ORDER_DATE)
