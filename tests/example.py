@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 RUN_TIME = datetime(2024, 1, 15, 12)
 
@@ -118,6 +121,26 @@ REPORT = [
 NEXT_RUN_TIME = datetime(2024, 1, 15, 18)
 NEXT_REPORT = [report_row(15, "XX", TEE_ITEM, "10.00", 4, 16)]
 
+SCHEDULE = [RUN_TIME, datetime(2024, 1, 15, 17, 59, 59), NEXT_RUN_TIME, datetime(2024, 2, 1, 12)]
+
+# The dates that the queries' SQL spells out, by the name of the parameter that takes them.
+DATES = {
+    "run_time": RUN_TIME,
+    "run_times": SCHEDULE,
+    "copied_at": datetime(2024, 1, 16, 18),
+    "first_run": datetime(2024, 1, 14, 18),
+    "first_day": date(2023, 12, 4),
+    "last_day": date(2024, 1, 16),
+    "learn_until": date(2024, 1, 6),
+    "new_from": date(2023, 12, 25),
+}
+
+
+def dated(query: Callable) -> Callable:
+    """A query with those of ``DATES`` filled in that it takes."""
+    names = inspect.signature(query).parameters
+    return partial(query, **{name: value for name, value in DATES.items() if name in names})
+
 
 def stamped(rows: list[tuple], run_time: datetime = RUN_TIME) -> list[tuple]:
     return [(*row, run_time) for row in rows]

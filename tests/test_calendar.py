@@ -76,3 +76,21 @@ def test_a_run_time_with_a_zone_is_converted_to_utc(spark):
 def test_runs_cannot_switch_to_a_window_before_it_opens():
     with pytest.raises(ValueError, match="window_start_hour"):
         Rules(window_start_hour=19)
+
+
+@pytest.mark.parametrize(
+    ("zone", "day_starts"),
+    [
+        ("America/New_York", "2024-03-09 08:00"),
+        ("America/New_York", "2024-03-10 07:00"),
+        ("America/St_Johns", "2024-01-15 06:30"),
+        ("Europe/Berlin", "2024-10-27 02:00"),
+    ],
+)
+def test_the_trading_day_starts_by_the_clocks_of_a_named_zone(spark, zone, day_starts):
+    rules, start = Rules(time_zone=zone), datetime.fromisoformat(day_starts)
+    for back in (0, 1):
+        moment, day = start - timedelta(microseconds=back), start.date() - timedelta(days=back)
+        assert rules.business_date_at(moment) == day
+        time = calendar.time_literal(moment)
+        assert evaluate(spark, calendar.business_date(time, rules)) == (day,)

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import inspect
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -25,6 +28,18 @@ def test_the_run_time_defaults_to_now(run, tmp_path, monkeypatch):
     assert bag(pq.read_table(tmp_path / "out")) == bag(stamped(NEXT_REPORT, NEXT_RUN_TIME))
 
 
+def test_a_schedule_without_run_times_is_refused(run, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("refresh_schedule", "--target", tmp_path)
+    assert "required: --run-times" in capsys.readouterr().err
+
+
+def test_no_command_defaults_to_a_fixed_date():
+    for command in {**cli.QUERIES, **cli.LIVE_TABLES}.values():
+        for parameter in inspect.signature(command).parameters.values():
+            assert not isinstance(parameter.default, date), command
+
+
 def test_rules_from_a_file(run, tmp_path):
     (tmp_path / "rules.json").write_text('{"active_statuses": ["SHIPMENT_CONFIRMED"]}')
     options = ["--rules", tmp_path / "rules.json", "--run-time", "2024-01-15 12:00"]

@@ -81,8 +81,8 @@ def test_a_run_reads_two_days_of_the_stored_headers(spark, awkward, tmp_path):
     stored = header_table(spark, tmp_path).read()
     assert bag(stored.drop("order_date")) == bag(warehouse.headers)
 
-    orders = plans.active_orders(spark, warehouse.replacing(order_header=stored))
-    assert bag(orders) == bag(plans.active_orders(spark, warehouse))
+    orders = plans.active_orders(spark, warehouse.replacing(order_header=stored), RUN_TIME)
+    assert bag(orders) == bag(plans.active_orders(spark, warehouse, RUN_TIME))
     assert re.search(r"PartitionFilters: .*>= 2024-01-14\).*<= 2024-01-15\)", plan_text(orders))
 
 

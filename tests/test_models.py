@@ -6,18 +6,22 @@ import math
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.example import dated
 from tests.support import assert_close, bag, frame, select, tuples, write_warehouse
 from tillboard import Warehouse, models
 from tillboard.functions.calendar import business_date
 from tillboard.models.clusters import cluster_profiles
 from tillboard.sources.schemas import ORDER_TIME
 
+cancel_risk = partial(models.cancel_risk_model, learn_until=date(2023, 12, 31))
+
 
 def sales_tables(sales, stock=()):
     """Tables with an order of one unit per (day in January, style, colour, size, SKU, price)."""
@@ -37,12 +41,12 @@ def sales_tables(sales, stock=()):
 
 @pytest.mark.parametrize("name", models.__all__)
 def test_empty_tables_give_no_rows(spark, empty, name):
-    assert tuples(getattr(models, name)(spark, empty)) == []
+    assert tuples(dated(getattr(models, name))(spark, empty)) == []
 
 
 def test_the_forecast_beats_last_week_and_never_sees_the_future(spark, sample):
     warehouse = Warehouse.open(spark, sample)
-    rows = tuples(models.demand_forecast(spark, warehouse))
+    rows = tuples(dated(models.demand_forecast)(spark, warehouse))
     sold = bag(select(sample, "SELECT l1_item_code, business_date FROM sold_lines"))
     styles = {style for style, day in sold if style is not None and day <= date(2024, 1, 6)}
     assert bag((style, day, actual, naive) for style, day, _, actual, naive in rows) == bag(
@@ -55,7 +59,7 @@ def test_the_forecast_beats_last_week_and_never_sees_the_future(spark, sample):
     assert error < 0.85 * naive_error
 
     past = warehouse.headers.where(business_date(F.col(ORDER_TIME)) <= date(2024, 1, 6))
-    blind = tuples(models.demand_forecast(spark, warehouse.replacing(order_header=past)))
+    blind = tuples(dated(models.demand_forecast)(spark, warehouse.replacing(order_header=past)))
     assert bag(row[:3] for row in blind) == bag(row[:3] for row in rows)
 
 
@@ -79,7 +83,7 @@ def labelled_orders(source):
 
 def test_cancel_risk_beats_the_regional_rate_and_never_sees_later_labels(spark, sample):
     warehouse = Warehouse.open(spark, sample)
-    scored = models.cancel_risk_model(spark, warehouse)
+    scored = cancel_risk(spark, warehouse)
     orders, scores = labelled_orders(sample), scored.toArrow().to_pandas()
     known, later = orders[orders.known], orders[~orders.known]
     by_region = later.region.map(known.groupby("region").cancelled.mean())
@@ -92,14 +96,14 @@ def test_cancel_risk_beats_the_regional_rate_and_never_sees_later_labels(spark,
         order_header=warehouse.headers.withColumn("order_status", status),
         booking_header=warehouse.booking_headers.withColumn("order_cancel_status", F.lit("?")),
     )
-    blind = models.cancel_risk_model(spark, hidden)
+    blind = cancel_risk(spark, hidden)
     assert_close(tuples(blind.drop("cancelled")), tuples(scored.drop("cancelled")))
 
 
 @pytest.mark.parametrize("tables", ["awkward", "example"])
 def test_cancel_risk_scores_every_later_order(spark, request, tables):
     source = request.getfixturevalue(tables)
-    orders, rows = labelled_orders(source), tuples(models.cancel_risk_model(spark, source))
+    orders, rows = labelled_orders(source), tuples(cancel_risk(spark, source))
     later = orders[~orders.known].itertuples(index=False)
     assert bag(row[:3] for row in rows) == bag(row[:3] for row in later)
     assert all(0 <= row[3] <= 1 for row in rows)
@@ -155,7 +159,7 @@ def test_every_different_profile_gets_a_cluster_while_there_are_enough(spark, di
 
 
 def test_departments_are_told_from_names(spark, large_sample):
-    styles = models.department_fill_in(spark, large_sample).toArrow().to_pandas()
+    styles = dated(models.department_fill_in)(spark, large_sample).toArrow().to_pandas()
     assert styles.predicted_department.notna().all() and styles.known_department.isna().any()
     assert styles.groupby("item_name").predicted_department.nunique().max() == 1
     known = styles.dropna()
@@ -184,7 +188,7 @@ def test_department_suggestions_are_for_new_and_unplaced_styles(spark, tmp_path)
         ],
     }
     source = write_warehouse(tmp_path, tables)
-    assert sorted(tuples(models.department_fill_in(spark, source))) == [
+    assert sorted(tuples(dated(models.department_fill_in)(spark, source))) == [
         ("s4", "Ｒｉｂ　ＣＯＡＴ", None, "25"),
         ("s5", "Long Tee", "25", "21"),
         ("s6", "", "25", "21"),
@@ -202,7 +206,7 @@ def checked_suggestions(spark, source):
     )
     known = Counter(style for early, basket in baskets if early for style in basket)
     lists = defaultdict(list)
-    for style, *suggestion in sorted(tuples(models.basket_recommendations(spark, source))):
+    for style, *suggestion in sorted(tuples(dated(models.basket_recommendations)(spark, source))):
         lists[style].append(suggestion)
     assert lists.keys() == known.keys()
     suggestions = {}

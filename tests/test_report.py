@@ -110,8 +110,9 @@ def test_feeds_are_independent_and_row_order_does_not_matter(spark, cluster, awk
     }
     source = write_warehouse(tmp_path, shuffled)
     a, b = (Warehouse.from_parquet(spark, source, [feed]) for feed in "ab")
-    both = bag(plans.flash_report(cluster, awkward))
-    assert both == bag(plans.flash_report(spark, a)) + bag(plans.flash_report(spark, b))
+    both = bag(plans.flash_report(cluster, awkward, RUN_TIME))
+    of_a, of_b = (bag(plans.flash_report(spark, one, RUN_TIME)) for one in (a, b))
+    assert both == of_a + of_b
     assert len({row[0] for row in both}) == 2
 
 
@@ -119,12 +120,12 @@ def test_feeds_are_independent_and_row_order_does_not_matter(spark, cluster, awk
 @given(seed=st.integers(), orders=st.integers(1, 40))
 def test_any_tables_give_the_report_that_its_sql_states(spark, tmp_path_factory, seed, orders):
     source = write_warehouse(tmp_path_factory.mktemp("drawn"), awkward_tables(seed, orders))
-    report = plans.flash_report(spark, source).toArrow()
+    report = plans.flash_report(spark, source, RUN_TIME).toArrow()
     assert_matches_sql(report, source, sql_for(plans.flash_report))
 
 
 def test_the_plan_filters_in_the_scans_and_stays_in_the_jvm(cluster, sample):
-    plan = plan_text(plans.flash_report(cluster, sample))
+    plan = plan_text(plans.flash_report(cluster, sample, RUN_TIME))
     assert not any(slow in plan for slow in ("Python", "CartesianProduct", "NestedLoop"))
     assert "GreaterThanOrEqual(order_confirmed_datetime,2024-01-14T17:00)" in plan
     assert "EqualTo(novelty_item_flag,N)" in plan

@@ -16,18 +16,19 @@ from tillboard.operators.joins import CATALOG_SALTS, lookup_join
 from tillboard.operators.ordered import slice_in_order, with_running_sums
 from tillboard.operators.stock import total_stock
 from tillboard.plans import facts
-from tillboard.rules import EXAMPLE_RUN_TIME
+from tillboard.rules import utc_now
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import ORDER_TIME, SKU
 
 
 def sku_net_stock(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Stock left per SKU after all bookings of a run's window together.
 
     The report subtracts only one row's quantity, so it can show stock for a SKU that is oversold.
     """
+    run_time = run_time or utc_now()
     warehouse = Warehouse.open(spark, source)
     units, real = F.col("units"), F.col("real_stock_qty")
     stock_state = (
@@ -47,13 +48,14 @@ def sku_net_stock(
 
 
 def booking_fill_sequence(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Serve a window's orders first come, first served: from real stock, then from backorders.
 
     What an order gets follows from the units ahead of it in its SKU's queue. That is a running sum,
     so even the queue of a best-seller is worked off in parallel.
     """
+    run_time = run_time or utc_now()
     warehouse = Warehouse.open(spark, source)
     queue = slice_in_order(_window_demand(warehouse, run_time), SKU, ORDER_TIME, "order_no")
     queue = lookup_join(
@@ -83,12 +85,13 @@ def booking_fill_sequence(
 
 
 def stock_cover_days(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME, days: int = 28
+    spark: SparkSession, source: Source, run_time: datetime | None = None, days: int = 28
 ) -> DataFrame:
     """How long each SKU's stock lasts at the pace of the last ``days`` business days.
 
     ``sell_through`` is the share that has been sold, of what was sold then and is in stock now.
     """
+    run_time = run_time or utc_now()
     warehouse = Warehouse.open(spark, source)
     today = warehouse.rules.business_date_at(run_time)
     sold = (

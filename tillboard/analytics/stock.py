@@ -14,7 +14,7 @@ from tillboard.operators.joins import any_null, lookup_join, shuffle_joined
 from tillboard.operators.orders import priced_items, with_skus
 from tillboard.operators.stock import stock_rows, total_stock
 from tillboard.plans import facts
-from tillboard.rules import EXAMPLE_RUN_TIME
+from tillboard.rules import utc_now
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import ORDER_KEY, ORDER_TIME, SKU, STYLE
 
@@ -71,13 +71,14 @@ def broken_size_runs(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stock_valuation(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Real stock valued at each SKU's last selling price, with the days since that sale.
 
     Of several prices at the same last moment the lowest counts. A SKU that was never sold for a
     price above 0 up to the run time stays, without a value.
     """
+    run_time = run_time or utc_now()
     warehouse = Warehouse.open(spark, source)
     rules = warehouse.rules
     orders = (

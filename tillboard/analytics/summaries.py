@@ -12,19 +12,20 @@ from tillboard.operators.joins import stack
 from tillboard.operators.sales import with_rounded_price
 from tillboard.plans import facts
 from tillboard.plans.report import exact_item_totals, item_sales
-from tillboard.rules import EXAMPLE_RUN_TIME
+from tillboard.rules import utc_now
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import DEPARTMENT, SKU
 
 
 def report_rollup(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Subtotals of the report by business date, region, brand and department, and a grand total.
 
     ``total_level`` is the number of these columns in use, which tells a subtotal from a null in the
     data. Stock cannot be added up and is left out.
     """
+    run_time = run_time or utc_now()
     levels = ["business_date", "region_code", "brand_code", DEPARTMENT]
     measures = ["report_rows", "item_price", "item_quantity"]
     sums = [total(name).alias(name) for name in measures]
@@ -42,12 +43,13 @@ def report_rollup(
 
 
 def report_week_over_week(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """The report against that of the same weekday a week earlier, per region, brand and SKU.
 
     Both reports come from one pass over the sources.
     """
+    run_time = run_time or utc_now()
     warehouse = Warehouse.open(spark, source)
     orders = stack(
         facts.window_orders(warehouse, time).withColumn("is_current", F.lit(time == run_time))

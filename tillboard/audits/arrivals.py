@@ -22,7 +22,6 @@ from tillboard.operators.joins import lookup_join, stack, tally
 from tillboard.operators.orders import with_order_totals
 from tillboard.operators.quantiles import exact_quantiles, percentiles
 from tillboard.plans import facts
-from tillboard.rules import EXAMPLE_COPY_TIME
 from tillboard.session import materialize
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import ORDER_KEY, ORDER_TIME
@@ -53,7 +52,7 @@ def late_order_audit(spark: SparkSession, source: Source) -> DataFrame:
 def hourly_run_replay(
     spark: SparkSession,
     source: Source,
-    first_run: datetime = datetime(2024, 1, 14, 18),
+    first_run: datetime,
     runs: int = 72,
 ) -> DataFrame:
     """The orders, lines and amount that each of a series of hourly runs could have known.
@@ -115,9 +114,7 @@ def hourly_run_replay(
     )
 
 
-def header_log_reconcile(
-    spark: SparkSession, source: Source, copied_at: datetime = EXAMPLE_COPY_TIME
-) -> DataFrame:
+def header_log_reconcile(spark: SparkSession, source: Source, copied_at: datetime) -> DataFrame:
     """Orders whose header rows disagree with what the log had delivered when they were copied.
 
     The ``issue`` is ``not_deleted`` if rows outlive a delete, ``missing`` if there is no row,

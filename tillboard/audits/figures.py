@@ -24,7 +24,7 @@ from tillboard.operators.orders import order_totals, windowed_orders, with_lines
 from tillboard.operators.stock import total_stock
 from tillboard.plans import facts
 from tillboard.plans.report import report_lines
-from tillboard.rules import EXAMPLE_RUN_TIME
+from tillboard.rules import utc_now
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import LINE_KEY, LINE_PRICE, ORDER_KEY, ORDER_TIME, SKU
 
@@ -32,13 +32,14 @@ ORDER_AND_SKU = ["order_no", SKU]
 
 
 def report_deduplicated(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """The report without double counting, per business date, region, brand and SKU.
 
     An order keeps its latest header row, a line its highest price and smallest SKU, and a booking
     counts once per order. Feeds are added together, and stock is net of all the SKU's rows.
     """
+    run_time = run_time or utc_now()
     warehouse, orders = facts.run_scope(Warehouse.open(spark, source), run_time)
     market = ["business_date", "region_code", "brand_code"]
 
@@ -104,13 +105,14 @@ def fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sales_bridge(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Control totals that account for every detail row: why a run omits it, or how often it counts.
 
     Per feed, ``detail_rows`` and ``source_sum`` add up to the whole detail table, and
     ``reported_sum`` to the report's sales before rounding.
     """
+    run_time = run_time or utc_now()
     warehouse = Warehouse.open(spark, source)
     rules = warehouse.rules
     reported = is_active(rules) & within(F.col(ORDER_TIME), rules.window_for(run_time))

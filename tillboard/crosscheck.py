@@ -2,13 +2,14 @@
 
 A query's SQL lies in the ``sql`` folder of its package, under the query's name. It is written for
 DuckDB, plainly and with no thought of scale, in the terms that ``terms.sql`` defines. It covers
-feeds ``a`` and ``b``, the default rules and the query's default arguments.
+feeds ``a`` and ``b``, the default rules, and the run time and other dates that it spells out.
 """
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 TERMS_FILE = Path(__file__).with_name("terms.sql")
@@ -21,5 +22,6 @@ def with_terms(select: str) -> str:
 
 def sql_for(query: Callable) -> str | None:
     """The statement for a named query; None if its result is an estimate or a model's choice."""
+    query = query.func if isinstance(query, partial) else query
     file = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
     return with_terms(file.read_text(encoding="utf-8")) if file.exists() else None

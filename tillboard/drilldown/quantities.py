@@ -12,7 +12,7 @@ from tillboard.operators.bookings import BOOKING_ID
 from tillboard.operators.joins import lookup_join
 from tillboard.plans import facts
 from tillboard.plans.report import booked_quantity, order_lines
-from tillboard.rules import EXAMPLE_RUN_TIME
+from tillboard.rules import utc_now
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import LINE_KEY, ORDER_KEY, SKU
 
@@ -55,18 +55,20 @@ def live_booking_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def window_booking_rows(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """The live booking rows behind a run, once for each active header row of their order."""
+    run_time = run_time or utc_now()
     day, orders = facts.run_scope(Warehouse.open(spark, source), run_time)
     rows = live_booking_rows(spark, day)
     return rows.join(orders.select(ORDER_KEY), "order_no").select("feed", *rows.columns)
 
 
 def line_quantities(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """A run's SKU lines, each with the quantity that it adds to the report; null if unbooked."""
+    run_time = run_time or utc_now()
     warehouse = Warehouse.open(spark, source)
     lines = order_lines(spark, warehouse, run_time).select(*LINE_KEY, SKU, "price")
     booked = booked_quantity(spark, warehouse, run_time)
@@ -74,9 +76,10 @@ def line_quantities(
 
 
 def sku_booked_quantity(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """The booked quantities of a run's orders rolled up to SKUs, each order counting once."""
+    run_time = run_time or utc_now()
     return (
         booked_quantity(spark, source, run_time)
         .groupBy(SKU)

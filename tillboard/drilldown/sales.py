@@ -20,7 +20,7 @@ from tillboard.operators.orders import (
 )
 from tillboard.plans import facts
 from tillboard.plans.report import item_sales
-from tillboard.rules import EXAMPLE_RUN_TIME
+from tillboard.rules import utc_now
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import (
     DEPARTMENT,
@@ -121,16 +121,18 @@ def item_line_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def all_feed_sales(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """The item sales of all feeds as the report stacks them: unlabelled, and not added together."""
+    run_time = run_time or utc_now()
     return item_sales(spark, source, run_time).drop("feed")
 
 
 def report_funnel(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """The rows of each feed at every stage of a run, from its headers to its report rows."""
+    run_time = run_time or utc_now()
     warehouse = Warehouse.open(spark, source)
     day, orders = facts.run_scope(warehouse, run_time)
     sold_lines = tallied_lines(orders, day.details, "region_code", "brand_code")

@@ -14,7 +14,7 @@ from tillboard.functions.measures import total
 from tillboard.operators.joins import lookup_join
 from tillboard.operators.stock import total_stock, with_buckets, with_remaining_stock
 from tillboard.plans.report import item_sales, stock_position
-from tillboard.rules import EXAMPLE_RUN_TIME
+from tillboard.rules import utc_now
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import SKU
 
@@ -55,16 +55,18 @@ def stock_states(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stamped_stock_position(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """The stock position with the time of the run, ready to be kept as a stock history."""
+    run_time = run_time or utc_now()
     return stock_position(spark, source).withColumn("updated_datetime", time_literal(run_time))
 
 
 def sku_stock_balance(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Real plus backordered stock less a run's booked quantity per SKU; null if one is unknown."""
+    run_time = run_time or utc_now()
     stock = total_stock(stock_position(spark, source))
     return (
         sku_booked_quantity(spark, source, run_time)
@@ -73,18 +75,18 @@ def sku_stock_balance(
     )
 
 
-def item_stock(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
-) -> DataFrame:
+def item_stock(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Each feed's item sales with both stock buckets of the SKU; null without a stock position."""
+    run_time = run_time or utc_now()
     sales, positions = item_sales(spark, source, run_time), stock_position(spark, source)
     return lookup_join(sales, positions, [SKU], "left", spread_by=["item_code", "item_name"])
 
 
 def remaining_stock(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Each feed's item sales with the stock that is left after the row's own quantity."""
+    run_time = run_time or utc_now()
     return with_remaining_stock(item_sales(spark, source, run_time), stock_position(spark, source))
 
 

@@ -10,23 +10,25 @@ from pyspark.sql import functions as F
 from tillboard.functions import calendar
 from tillboard.operators.changes import HEADER_COLUMNS
 from tillboard.operators.orders import in_window
-from tillboard.rules import EXAMPLE_RUN_TIME
+from tillboard.rules import utc_now
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import ORDER_KEY, ORDER_TIME
 
 
 def window_headers(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """The header rows in a run's window, whatever their status."""
+    run_time = run_time or utc_now()
     warehouse = Warehouse.open(spark, source)
     return in_window(warehouse.headers, warehouse.rules.window_for(run_time)).select(HEADER_COLUMNS)
 
 
 def window_positions(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """The window that a run's clock selects, and whether each order is before, in or after it."""
+    run_time = run_time or utc_now()
     warehouse = Warehouse.open(spark, source)
     window, time = warehouse.rules.window_for(run_time), F.col(ORDER_TIME)
     start, end = calendar.time_literal(window.start), calendar.time_literal(window.end)

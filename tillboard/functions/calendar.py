@@ -1,6 +1,6 @@
 """The reporting calendar as column expressions.
 
-Times are ``timestamp_ntz`` values that hold UTC. Everything here is interval arithmetic and casts:
+Times are ``timestamp_ntz`` values that hold UTC. Everything here is arithmetic or names its zones:
 ``date_format``, ``date_trunc`` and ``F.lit(datetime)`` go through the session's time zone, and
 would move a time that falls into its daylight-saving gap.
 """
@@ -50,19 +50,19 @@ def time_text(time: Column) -> Column:
     return F.substring_index(time.cast("string"), ".", 1)
 
 
-def local_time(time: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """A UTC time on the wall clock of the trading zone."""
-    return time + hours(rules.utc_offset_hours)
+def local_time(time: Column, rules: Rules = DEFAULT_RULES, zone: Column | None = None) -> Column:
+    """A UTC time on the wall clock of a named zone, by default the trading zone."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(rules.time_zone) if zone is None else zone, time)
 
 
-def business_date(time: Column, rules: Rules = DEFAULT_RULES) -> Column:
+def business_date(time: Column, rules: Rules = DEFAULT_RULES, zone: Column | None = None) -> Column:
     """The trading day of a time. Orders placed in the small hours belong to the day before."""
-    return (time + F.lit(rules.trading_offset)).cast("date")
+    return (local_time(time, rules, zone) - hours(rules.day_start_hour)).cast("date")
 
 
 def trading_hour(time: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """Full hours since the start of the trading day, 0 to 23."""
-    return F.hour(time + F.lit(rules.trading_offset))
+    """Full clock hours since the start of the trading day, 0 to 23."""
+    return F.hour(local_time(time, rules) - hours(rules.day_start_hour))
 
 
 def within(time: Column, window: ReportingWindow) -> Column:

@@ -13,21 +13,13 @@ from tillboard.functions.measures import to_money, total
 from tillboard.operators.joins import stack
 from tillboard.operators.sales import reading_order
 from tillboard.plans.report import report_rows
-from tillboard.rules import EXAMPLE_RUN_TIME, utc_now
+from tillboard.rules import utc_now
 from tillboard.session import scratch_path
 from tillboard.sinks import CsvExport, SnapshotTable
 from tillboard.sinks.catalog import expose
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import REPORT
 
-# Midday, the last second before the window switches, the switch, and a day without orders.
-EXAMPLE_SCHEDULE = (
-    EXAMPLE_RUN_TIME,
-    datetime(2024, 1, 15, 17, 59, 59),
-    datetime(2024, 1, 15, 18),
-    datetime(2024, 2, 1, 12),
-)
-
 
 def report_table(spark: SparkSession, target: str | SnapshotTable | None = None) -> SnapshotTable:
     """The report's table at a path, or at a new scratch path."""
@@ -70,8 +62,8 @@ def refresh_report(
 def refresh_schedule(
     spark: SparkSession,
     source: Source,
+    run_times: Sequence[datetime],
     target: str | None = None,
-    run_times: Sequence[datetime] = EXAMPLE_SCHEDULE,
 ) -> DataFrame:
     """Refresh one target for several run times in turn, with control totals after each run."""
     warehouse = Warehouse.open(spark, source)
@@ -97,12 +89,13 @@ def report_export_files(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    run_time: datetime = EXAMPLE_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Export the report as CSV files, one folder per business date, and read them back.
 
     A new export takes the place of the whole earlier one.
     """
+    run_time = run_time or utc_now()
     export = CsvExport(spark, target or scratch_path(spark, "export"), REPORT, "business_date")
     export.publish(report_rows(Warehouse.open(spark, source), run_time))
     return export.read()

@@ -97,9 +97,7 @@ def score_cancel_risk(training: DataFrame, orders: DataFrame) -> DataFrame:
     return model.transform(orders).select(*orders.columns, probability.alias("cancel_probability"))
 
 
-def cancel_risk_model(
-    spark: SparkSession, source: Source, learn_until: date = date(2023, 12, 31)
-) -> DataFrame:
+def cancel_risk_model(spark: SparkSession, source: Source, learn_until: date) -> DataFrame:
     """Score the orders after a business date by their risk of being cancelled.
 
     The model learns from the orders up to that date. ``cancelled`` is the real outcome, to test it.

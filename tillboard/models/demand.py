@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillboard.functions.measures import line_count, or_zero
 from tillboard.operators.stock import total_stock
 from tillboard.plans import facts
-from tillboard.rules import EXAMPLE_RUN_TIME
+from tillboard.rules import utc_now
 from tillboard.session import materialize
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import SKU, STYLE
@@ -95,9 +95,7 @@ def forecast_week(daily: DataFrame, learn_until: date) -> DataFrame:
     )
 
 
-def demand_forecast(
-    spark: SparkSession, source: Source, learn_until: date = date(2024, 1, 6)
-) -> DataFrame:
+def demand_forecast(spark: SparkSession, source: Source, learn_until: date) -> DataFrame:
     """Each style's forecast daily lines for the week after a date, beside what it really sold.
 
     ``naive_lines``, the lines of seven days earlier, is the forecast to beat.
@@ -118,7 +116,7 @@ def demand_forecast(
 def replenishment_plan(
     spark: SparkSession,
     source: Source,
-    run_time: datetime = EXAMPLE_RUN_TIME,
+    run_time: datetime | None = None,
     history_days: int = 28,
     lead_days: int = 14,
     service_level: float = 0.95,
@@ -129,6 +127,7 @@ def replenishment_plan(
     mean and spread of daily units over the last whole business days. Backordered stock counts as on
     its way already, and a SKU without a stock position as having none.
     """
+    run_time = run_time or utc_now()
     warehouse = Warehouse.open(spark, source)
     age = F.datediff(F.lit(warehouse.rules.business_date_at(run_time)), "business_date")
     # Days without demand have no row, so the moments come from sums.

@@ -45,9 +45,7 @@ def predict_departments(training: DataFrame, styles: DataFrame) -> DataFrame:
     return model.transform(styles).select(*styles.columns, "predicted_department")
 
 
-def department_fill_in(
-    spark: SparkSession, source: Source, new_from: date = date(2023, 12, 25)
-) -> DataFrame:
+def department_fill_in(spark: SparkSession, source: Source, new_from: date) -> DataFrame:
     """Suggest a department for styles first sold on or after a date, and for those without one.
 
     The model learns from all other styles, each under its commonest name and department.

@@ -58,7 +58,7 @@ def suggest_styles(entries: DataFrame, count: int) -> DataFrame:
 
 
 def basket_recommendations(
-    spark: SparkSession, source: Source, learn_until: date = date(2024, 1, 6), count: int = 5
+    spark: SparkSession, source: Source, learn_until: date, count: int = 5
 ) -> DataFrame:
     """The styles to suggest beside each style, learned from the baskets up to a business date."""
     entries = facts.basket_styles(Warehouse.open(spark, source))

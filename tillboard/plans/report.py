@@ -27,7 +27,7 @@ from tillboard.operators.orders import (
 from tillboard.operators.sales import reading_order, sum_items, with_rounded_price
 from tillboard.operators.stock import with_remaining_stock
 from tillboard.plans import facts
-from tillboard.rules import EXAMPLE_RUN_TIME
+from tillboard.rules import utc_now
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import LINE_KEY, REPORT, REPORT_KEYS
 
@@ -65,20 +65,20 @@ def report_rows(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 
 def flash_report(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Sales, booked quantity and remaining stock per item in a run's window, in reading order.
 
     There is a row for each feed, business date, region, brand, department, item code, SKU and item
     name. The feed is not shown, so two feeds can give two equal rows.
     """
+    run_time = run_time or utc_now()
     return report_rows(Warehouse.open(spark, source), run_time).orderBy(*reading_order().values())
 
 
-def sort_report(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
-) -> DataFrame:
+def sort_report(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """The report in reading order, with each row's rank in it. Rows that tie share a rank."""
+    run_time = run_time or utc_now()
     order = reading_order()
     rows = report_rows(Warehouse.open(spark, source), run_time)
     # Cutting by item as well lets even a long run of tied rows spread over several slices.
@@ -90,35 +90,35 @@ def sort_report(
 
 
 def active_orders(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """The header rows that a run reports, unchanged: those active and in its window."""
+    run_time = run_time or utc_now()
     warehouse = Warehouse.open(spark, source)
     headers = in_window(warehouse.headers, warehouse.rules.window_for(run_time))
     return headers.where(is_active(warehouse.rules)).select(HEADER_COLUMNS)
 
 
 def booked_quantity(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Booked units per order and SKU, over the standing, non-gift bookings of a run's orders."""
+    run_time = run_time or utc_now()
     day, orders = facts.run_scope(Warehouse.open(spark, source), run_time)
     return order_bookings(orders, day.booking_headers, day.booking_details, day.rules)
 
 
-def order_lines(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
-) -> DataFrame:
+def order_lines(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """The rows behind the report: one per header, detail and allocation row of a run's orders."""
+    run_time = run_time or utc_now()
     day, orders = facts.run_scope(Warehouse.open(spark, source), run_time)
     lines = with_lines(orders, day.details)
     return with_skus(lines, day.allocations).select(*LINE_KEY, *REPORT_KEYS, "price")
 
 
-def item_sales(
-    spark: SparkSession, source: Source, run_time: datetime = EXAMPLE_RUN_TIME
-) -> DataFrame:
+def item_sales(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Sales amount and booked quantity per feed and item: the report before stock is added."""
+    run_time = run_time or utc_now()
     day, orders = facts.run_scope(Warehouse.open(spark, source), run_time)
     return with_rounded_price(exact_item_totals(day, orders))
 

@@ -6,11 +6,7 @@ import json
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 from pathlib import Path
-
-# The run that named queries show unless they are given another: noon UTC on the January sale day.
-EXAMPLE_RUN_TIME = datetime(2024, 1, 15, 12)
-# When the source tables of that example were copied from the order system.
-EXAMPLE_COPY_TIME = datetime(2024, 1, 16, 18)
+from zoneinfo import ZoneInfo
 
 
 @dataclass(frozen=True)
@@ -55,8 +51,8 @@ class Rules:
     # UTC hours at which a window opens, and at which runs begin to report it.
     window_start_hour: int = 17
     window_switch_hour: int = 18
-    # The trading zone's distance from UTC (Japan), and the local hour at which its day starts.
-    utc_offset_hours: int = 9
+    # The trading zone by name, and the hour on its clocks at which its day starts.
+    time_zone: str = "Asia/Tokyo"
     day_start_hour: int = 3
 
     def __post_init__(self) -> None:
@@ -85,11 +81,6 @@ class Rules:
         """Statuses in which stock at hand counts as real stock."""
         return (self.available_status, self.layaway_status)
 
-    @property
-    def trading_offset(self) -> timedelta:
-        """What to add to a UTC time so that the trading day starts at midnight."""
-        return timedelta(hours=self.utc_offset_hours - self.day_start_hour)
-
     def window_on(self, window_date: date) -> ReportingWindow:
         """The window that opens on a date. It ends a whole second before the next one opens."""
         start = datetime.combine(window_date, time(self.window_start_hour))
@@ -101,7 +92,8 @@ class Rules:
 
     def business_date_at(self, moment: datetime) -> date:
         """The trading day that is under way at a moment."""
-        return (as_utc(moment) + self.trading_offset).date()
+        local = as_utc(moment).replace(tzinfo=timezone.utc).astimezone(ZoneInfo(self.time_zone))
+        return (local - timedelta(hours=self.day_start_hour)).date()
 
 
 DEFAULT_RULES = Rules()
