@@ -21,7 +21,7 @@ def brute_force(rows, length):
     def windows(data):
         return (data[start : start + length] for start in range(len(data) - length + 1))
 
-    counts = Counter(window for _, data in set(rows) for window in windows(data))
+    counts = Counter(window for _, data in rows for window in windows(data))
     for doc_id, data in rows:
         covered = bytearray(len(data))
         for start, window in enumerate(windows(data)):
@@ -46,12 +46,14 @@ def test_matches_around_the_threshold_and_odd_rows(cluster):
     twice, halves = prose(1, 50), prose(2, 60).replace("é", "u")[:240]
     rows += [(1, f"{twice}|{twice}"), (2, "ab" * 101), (3, "cd" * 100 + "c"), (4, "\0" * 201)]
     rows += [(5, halves[:120]), (6, halves[120:]), (7, halves)]
+    rows += [(8, f"<{'buy it now ' * 500}>"), (9, f"<{'buy it now ' * 19}"[:200]), (10, "<buy")]
 
     result = removed(cluster, rows)
     assert bag(result) == bag(brute_force(rows, 200))
     spans = {doc_id: found for doc_id, _, found, _ in result}
     assert (spans[-199], spans[-200], spans[7]) == ((), ((1, 201),), ())
-    assert (spans[2], spans[3], spans[9006]) == (((0, 202),), (), ())
+    assert (spans[2], spans[3]) == (((0, 202),), ())
+    assert spans[9006] == ((0, len(prose(9006, 60).encode())),)
 
 
 @pytest.mark.parametrize(

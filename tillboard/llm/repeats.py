@@ -9,7 +9,8 @@ Ranking every suffix would shuffle some hundred times the corpus. With a thresho
 3. The last doubling, to 200 bytes, grows the cores in both directions. For each way to divide the
    missing 100 bytes between the two flanks, equal pairs of flank ranks are repeated windows.
 
-Hashes only choose and discard. Every repeat is established by comparing bytes.
+Copies of a whole text are told by SHA-256 and take part once. Apart from that, hashes only choose
+and discard, and every repeat is established by comparing bytes.
 """
 
 from __future__ import annotations
@@ -23,18 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillboard.llm.frames import (
-    DOCUMENT_KEY,
-    Batches,
-    Columns,
-    Store,
-    keep,
-    keyed_texts,
-    map_batches,
-    texts_of,
-    with_findings,
-    workspace,
-)
+from tillboard.llm.frames import Batches, Columns, Store, keep, map_batches, texts_of, workspace
 from tillboard.llm.suffix_ranks import rank_prefixes, rerank
 from tillboard.llm.texts import (
     CHUNK_BYTES,
@@ -49,13 +39,13 @@ from tillboard.llm.texts import (
     run_starts,
     whole_groups,
 )
-from tillboard.operators.joins import lookup_join, tally
+from tillboard.operators.joins import lookup_join, stack, tally
 
 # The most suffixes with one core that a task compares. Commoner cores are left to Spark's joins.
 GROUP_ROWS = 100_000
 
-_CORES = "doc_id long, text_hash long, offset int, lead int, trail int, hash long"
-_SPANS = "doc_id long, text_hash long, start int, end int"
+_CORES = "digest binary, offset int, lead int, trail int, hash long"
+_SPANS = "digest binary, start int, end int"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
 
@@ -68,8 +58,8 @@ def remove_repeats(
     documents. Returns per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans``
     (``start`` and exclusive ``end``) and the ``kept`` bytes. A cut can fall inside a character.
 
-    Null and short texts lose nothing. Rows equal in both id and text are one document, and each
-    gets its result. ``doublings`` and ``group_rows`` change the work and never the result.
+    Null and short texts lose nothing. Ids play no part, so a repeated row is a repeated text.
+    ``doublings`` and ``group_rows`` change the work and never the result.
     """
     seed = length >> doublings
     if doublings < 1 or seed < 1:
@@ -77,52 +67,63 @@ def remove_repeats(
     core = seed << (doublings - 1)
     flank = length - core
 
+    text = F.col("text").cast("binary")
+    digest = F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+    texts = texts_of(documents).withColumns({"text": text, "digest": digest})
+
     with workspace(documents.sparkSession) as store:
-        suffixes = _sampled_suffixes(documents, core, flank, store)
-        lead = F.col("lead")
+        sampled = _sampled_suffixes(texts, core, flank, store)
+        suffixes, lead = sampled.where(F.col("context").isNotNull()), F.col("lead")
         cores = suffixes.select("position", F.substring("context", lead + 1, core).alias("bytes"))
         ranks = rank_prefixes(cores, seed, doublings - 1, store)
         crowded = store(tally(ranks, "rank").where(F.col("copies") > group_rows).select("rank"))
         flanked = suffixes.join(ranks, "position").select(
-            *DOCUMENT_KEY,
+            "digest",
             "offset",
             "rank",
             F.substring("context", 1, lead).alias("left"),
             F.substring("context", lead + core + 1, flank).alias("right"),
         )
-        spans = _repeated_spans(flanked, crowded, core, flank, store).groupBy(*DOCUMENT_KEY)
-        found = keep(spans.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+        settled = sampled.where(F.col("context").isNull()).select("digest", "start", "end")
+        spans = stack([settled, _repeated_spans(flanked, crowded, core, flank, store)])
+        listed = F.collect_list(F.struct("start", "end")).alias("spans")
+        found = keep(spans.groupBy("digest").agg(listed))
 
-    joined, finding = with_findings(documents.select("doc_id", "text"), found)
-    return map_batches(texts_of(joined, finding["spans"].alias("spans")), _cut, _RESULT)
+    return map_batches(texts.join(found, "digest", "left"), _cut, _RESULT)
 
 
-def _sampled_suffixes(documents: DataFrame, core: int, flank: int, store: Store) -> DataFrame:
-    """The cores that may repeat, each in the ``context`` of all the windows that picked it."""
-    with workspace(documents.sparkSession) as briefly:
-        pick = partial(_pick_cores, core=core, flank=flank)
-        cores = briefly(map_batches(keyed_texts(documents), pick, _CORES))
-        place = F.struct("offset", "lead", "trail")
+def _sampled_suffixes(texts: DataFrame, core: int, flank: int, store: Store) -> DataFrame:
+    """The cores that may repeat, each in the ``context`` of all the windows that picked it.
+
+    A row without a context is a span already known to repeat: a copied text or a periodic stretch.
+    """
+    with workspace(texts.sparkSession) as briefly:
+        cores = briefly(map_batches(texts, partial(_pick_cores, core=core, flank=flank), _CORES))
+        periodic = F.col("hash").isNull()
+        place = F.struct("offset", "lead", "trail", F.col("rank").isNull().alias("settled"))
         shared = (
-            rerank(cores, ["hash"], briefly)
-            .groupBy(*DOCUMENT_KEY)
+            stack([rerank(cores.where(~periodic), ["hash"], briefly), cores.where(periodic)])
+            .groupBy("digest")
             .agg(F.sort_array(F.collect_set(place)).alias("places"))
         )
-        # One shuffle brings a text to its places and merges the copies of its row.
-        texts = keyed_texts(documents).withColumn("text", F.col("text").cast("binary"))
-        together = (
-            texts.unionByName(shared, allowMissingColumns=True)
-            .groupBy(*DOCUMENT_KEY)
-            .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("text", "places")))
-        )
-        size = F.col("lead") + core + F.col("trail")
+        # One shuffle brings a text to its places and merges its copies.
+        firsts = (F.first(name, ignorenulls=True).alias(name) for name in ("text", "places"))
+        together = stack([texts, shared]).groupBy("digest").agg(*firsts, F.count("text").alias("n"))
+
+        size, start, end = F.length("text"), F.col("start"), F.col("end")
+        context = F.substring("text", start + 1, end - start)
+        whole = F.struct(F.lit(0), F.lit(0), size - core, F.lit(True))
+        copied = F.when((F.col("n") > 1) & (size >= core + flank), F.array(whole))
+        places = F.array("places", copied.cast(shared.schema["places"].dataType.toNullable()))
         return store(
-            together.select(*DOCUMENT_KEY, "text", F.inline("places")).select(
+            together.select("digest", "text", F.inline(F.flatten(F.array_compact(places))))
+            .withColumn("start", F.col("offset") - F.col("lead"))
+            .withColumn("end", F.col("offset") + core + F.col("trail"))
+            .select(
                 F.monotonically_increasing_id().alias("position"),
-                *DOCUMENT_KEY,
-                "offset",
-                "lead",
-                F.substring("text", F.col("offset") - F.col("lead") + 1, size).alias("context"),
+                *("digest", "offset", "lead"),
+                *(F.when(F.col("settled"), F.col(name)).alias(name) for name in ("start", "end")),
+                F.when(~F.col("settled"), context).alias("context"),
             )
         )
 
@@ -146,15 +147,31 @@ def _pick_cores(batches: Batches, core: int, flank: int) -> Columns:
         lasts = np.append(firsts[1:], len(picked)) - 1
         picked = picked[firsts]
         document = np.searchsorted(bounds, picked, "right") - 1
+        lead, trail = picked - windows[firsts], windows[lasts] + flank - picked
+
+        # In periodic text every period has a core. One row stands for all but the first of them.
+        wanted, periodic = np.ones(len(picked), bool), np.zeros(len(picked), bool)
+        period = np.diff(picked, prepend=0)
+        for first, last in _echoes(document, hashes[picked], lead, trail, period):
+            start, end = picked[first] - lead[first], picked[last] + core + trail[last]
+            if np.array_equal(data[start:end], data[start - period[first] : end - period[first]]):
+                trail[first], periodic[first] = end - picked[first] - core, True
+                wanted[first + 1 : last + 1] = False
         yield {
-            **{name: chunk[name].take(document) for name in DOCUMENT_KEY},
-            "offset": picked - bounds[document],
-            "lead": picked - windows[firsts],
-            "trail": windows[lasts] + flank - picked,
-            "hash": hashes[picked],
+            "digest": chunk["digest"].take(document[wanted]),
+            "offset": (picked - bounds[document])[wanted],
+            "lead": lead[wanted],
+            "trail": trail[wanted],
+            "hash": pa.array(hashes[picked[wanted]], mask=periodic[wanted]),
         }
 
 
+def _echoes(*columns: np.ndarray) -> np.ndarray:
+    """The first and last row of each run of rows that equal the row before them."""
+    echoes = ~np.any([run_starts(column) for column in columns], axis=0)
+    return np.flatnonzero(np.diff(echoes, append=False)).reshape(-1, 2) + [1, 0]
+
+
 def _repeated_spans(
     flanked: DataFrame, crowded: DataFrame, core: int, flank: int, store: Store
 ) -> DataFrame:
@@ -187,7 +204,7 @@ def _match_flanks(batches: Batches, core: int, flank: int) -> Columns:
         found = most >= 0
         offsets = block["offset"].to_numpy()[found]
         yield {
-            **{name: block[name].filter(found) for name in DOCUMENT_KEY},
+            "digest": block["digest"].filter(found),
             "start": offsets - most[found],
             "end": offsets - least[found] + core + flank,
         }
@@ -225,7 +242,7 @@ def _match_windows(flanked: DataFrame, core: int, flank: int) -> DataFrame:
         .agg(F.min("lead").alias("least"), F.max("lead").alias("most"))
     )
     return lookup_join(flanked, reach, context).select(
-        *DOCUMENT_KEY,
+        "digest",
         (F.col("offset") - F.col("most")).alias("start"),
         (F.col("offset") - F.col("least") + core + flank).alias("end"),
     )
