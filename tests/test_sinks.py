@@ -5,13 +5,22 @@ import itertools
 import random
 import re
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, plan_text
 from tillboard import SchemaError
-from tillboard.sinks import AppendTable, CsvExport, DailyTable, SnapshotTable, UpsertTable
+from tillboard.files import matching_names
+from tillboard.sinks import (
+    AppendTable,
+    CsvExport,
+    DailyTable,
+    RollingTable,
+    SnapshotTable,
+    UpsertTable,
+)
 from tillboard.sinks.catalog import append_to, expose
 
 SCHEMA = {"day": "date", "text": "string", "number": "bigint"}
@@ -100,16 +109,22 @@ def test_daily_loads_replace_only_the_days_they_cover(spark, tmp_path, rows_of,
     assert re.search(r"PartitionFilters: .* = 2024-01-15", plan_text(one_day))
 
 
-def test_a_batch_that_is_appended_again_counts_once(spark, tmp_path, rows_of):
+def test_the_last_attempt_at_a_batch_wins(spark, tmp_path, rows_of):
     table = AppendTable(spark, tmp_path, SCHEMA)
-    for batch, rows in [(0, OLD), (1, NEW), (1, NEW)]:
-        table.append(rows_of(rows), batch)
-    assert bag(table.read()) == bag(OLD + NEW)
+    table.append(rows_of(OLD), 0)
+    for attempt in range(12):
+        table.append(rows_of([(MONDAY, "again", attempt)]), 1)
+        assert bag(table.read()) == bag([*OLD, (MONDAY, "again", attempt)])
     assert bag(table.read(before=1)) == bag(OLD)
 
 
-def test_upserts_and_deletes_follow_a_dictionary_across_folds(spark, tmp_path):
-    table = UpsertTable(spark, tmp_path, {"key": "string", "value": "int"}, ["key"], fold_every=3)
+@pytest.mark.parametrize(
+    ("kind", "oldest_rerun"),
+    [(partial(UpsertTable, fold_every=3), 5), (partial(RollingTable, parts=3), 7)],
+    ids=["folding", "rolling"],
+)
+def test_upserts_and_deletes_follow_a_dictionary_across_folds(spark, tmp_path, kind, oldest_rerun):
+    table = kind(spark, tmp_path, {"key": "string", "value": "int"}, ["key"])
     chance, model, states = random.Random(0), {}, []
     for batch in range(8):
         keys = chance.sample([None, "", *"abcdef"], 4)
@@ -122,11 +137,46 @@ def test_upserts_and_deletes_follow_a_dictionary_across_folds(spark, tmp_path):
     for batch, state in enumerate(states):
         assert bag(table.read(before=batch + 1)) == bag(state)
     assert table.superseded()
-    assert_not_read(table.superseded(), table.read().union(table.read(before=5)))
+    assert_not_read(table.superseded(), table.read().union(table.read(before=oldest_rerun)))
     some = table.read(keys=frame(spark, [(None,), ("a",)], key="string"))
     assert bag(some) == bag(row for row in states[-1] if row[0] in (None, "a"))
 
 
+def test_batch_200_costs_no_more_than_batch_20(spark, tmp_path, monkeypatch):
+    table = RollingTable(spark, tmp_path, {"id": "bigint"}, ["id"], parts=4)
+    listed = []
+
+    def list_and_count(*arguments):
+        listed.append(matching_names(*arguments))
+        return listed[-1]
+
+    def cost(batch):
+        """Markers listed, files opened and rows written."""
+        listed.clear()
+        table.upsert(spark.range(1, numPartitions=1), batch)
+        markers = sum(name.startswith("version=") for names in listed for name in names)
+        written = table.batches.read_folders(table.batches.versions.published(since=batch))
+        return markers, len(table.read(before=batch).inputFiles()), written.count()
+
+    monkeypatch.setattr("tillboard.sinks.folders.matching_names", list_and_count)
+    table.upsert(spark.range(1000), 0)
+    costs = {}
+    for batch in range(1, 221):
+        if batch in (20, 200, 220):
+            costs[batch] = cost(batch)
+        else:
+            table.upsert(spark.range(1, numPartitions=1), batch)
+    assert costs[220] == costs[20] and costs[200][1:] == costs[20][1:]
+    assert costs[20][2] < 300 and table.read().count() == 1000
+
+
+def test_a_rolling_table_survives_a_gap_in_batch_numbers(spark, tmp_path):
+    table = RollingTable(spark, tmp_path, {"id": "bigint"}, ["id"], parts=4)
+    for batch in (0, 3, 5, 1_000_005):
+        table.upsert(spark.range(batch * 100, batch * 100 + 50), batch)
+    assert table.read().count() == 200
+
+
 def test_a_catalog_table_follows_the_snapshot_it_exposes(spark, tmp_path, rows_of):
     table = SnapshotTable(spark, tmp_path / "it's here", SCHEMA)
     for rows in (OLD, NEW):

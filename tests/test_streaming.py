@@ -125,6 +125,49 @@ def test_a_key_that_is_hot_on_both_sides_is_not_paired_out(spark, tmp_path):
     assert bag(row[1:] for row in positions) == {(rows, 0): rows}
 
 
+def test_hot_orders_bookings_and_lines_are_tallied_before_they_are_joined(spark, tmp_path):
+    rows = 100_000
+    order_no, status, time, _, brand = TABLES["order_header_a"][0]
+    standing = {
+        "order_header_a": [(order_no, status, time, f"r{n}", brand) for n in range(rows)],
+        "booking_header": TABLES["booking_header"][:1] * rows,
+    }
+    source = write_warehouse(tmp_path / "source", standing)
+
+    def live(kind, **options):
+        return Deliveries(spark, tmp_path / kind.__name__, partial(kind, spark, source, **options))
+
+    lines = TABLES["order_detail_a"][:1] * rows
+    hours = live(streaming.LiveHourlySales).deliver(order_detail_a=lines)
+    assert bag(row[3:] for row in hours) == {(rows, 10 * rows): rows}
+
+    booked = [(1, f"k{number}", "CONFIRMED_STOCK", 1, "N") for number in range(rows)]
+    alerts = live(streaming.OversellAlerts, run_time=RUN_TIME).deliver(booking_detail=booked)
+    assert bag(row[1:] for row in alerts) == {(0, rows): rows}
+
+    allocation = live(streaming.LiveLineAllocation)
+    assert bag(row[5:] for row in allocation.deliver(order_detail_a=lines)) == {(None, False): rows}
+    matched = allocation.deliver(allocation_a=TABLES["allocation_a"][:1] * 2)
+    assert bag(row[5:] for row in matched) == {("K1", True): 2 * rows}
+
+
+def test_a_batch_writes_only_the_lines_that_leave_the_waiting_list(deliveries, example):
+    live = deliveries(streaming.LiveLineAllocation, example)
+    live.deliver(order_detail_a=[("x1", number, *[None] * 7) for number in range(1600)])
+    live.deliver(allocation_a=[("x1", 1, "K1")])
+    batches = live.make_table(live.target).table.batches
+    written = batches.read_folders(batches.versions.published(since=1))
+    assert written.where("batch = 1").count() == 2 and written.count() < 150
+
+
+def test_a_target_keeps_its_window_and_its_parts(deliveries, example):
+    deliveries(streaming.OversellAlerts, example, RUN_TIME).deliver()
+    with pytest.raises(ValueError, match="window=2024-01-14, not 2024-01-15"):
+        deliveries(streaming.OversellAlerts, example, RUN_TIME + timedelta(days=1)).deliver()
+    with pytest.raises(ValueError, match="parts=16, not 4"):
+        deliveries(streaming.OversellAlerts, example, RUN_TIME, 4).deliver()
+
+
 def test_every_change_lands_once(spark, awkward, streamed):
     changes = set(tuples(Warehouse.open(spark, awkward).changes))
     assert streamed(streaming.ChangeLanding) == bag((*row, row[4].date()) for row in changes)

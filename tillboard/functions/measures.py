@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(27,2)"
+EXACT_MONEY = "decimal(38,4)"
 
 
 def or_zero(value: Column | str) -> Column:

@@ -40,6 +40,15 @@ def tally(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
+def untally(rows: DataFrame) -> DataFrame:
+    """Each tallied row once per copy. Copies are made in blocks, so no array holds them all."""
+    copies, block = F.col("copies"), F.lit(2**16)
+    firsts = F.sequence(F.lit(1), copies, block.cast("bigint"))
+    in_block = F.sequence("_copy", F.least(F.col("_copy") + block - 1, copies))
+    blocks = rows.where(copies > 0).withColumn("_copy", F.explode(firsts))
+    return blocks.withColumn("_copy", F.explode(in_block)).drop("_copy", "copies")
+
+
 def shuffle_joined(rows: DataFrame) -> DataFrame:
     """Mark rows so that neither side of their next join is broadcast.
 

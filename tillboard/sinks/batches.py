@@ -35,7 +35,7 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before one."""
-        return self.read_folders(self.versions.published(before).values())
+        return self.read_folders(self.versions.published(before))
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows of the batches in some of the table's folders."""
@@ -78,10 +78,9 @@ class UpsertTable:
         self.snapshot.publish(rows, self.next_batch())
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Make each row the only one of its key, or remove the key if its ``deleted`` is true.
+        """Replace all rows of the keys in ``rows`` by those of them that are not ``deleted``.
 
-        ``rows`` holds a key at most once, and needs no ``deleted`` column if it deletes nothing.
-        They are returned as stored.
+        That column may be left out if nothing is deleted. The rows are returned as stored.
         """
         if self.DELETED not in rows.columns:
             rows = rows.withColumn(self.DELETED, F.lit(False))
@@ -103,7 +102,7 @@ class UpsertTable:
         if not unfolded:
             return rows
         if len(unfolded) > 1:
-            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("batch")))
+            age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("batch")))
             changes = changes.withColumn("age", age).where(F.col("age") == 1)
         changed = changes.where(~F.col(self.DELETED)).select(*self.schema)
         if folded < 0:
@@ -115,12 +114,12 @@ class UpsertTable:
 
         A batch that is run again reads the snapshot before the last, so that one is still needed.
         """
-        oldest_needed = min(list(self.snapshot.versions.published())[-2:-1], default=0)
+        snapshots = self.snapshot.versions
+        oldest_needed, _ = snapshots.latest(before=snapshots.latest()[0])
         parts = self.snapshot, self.changes
         return [folder for part in parts for folder in part.versions.attempts(oldest_needed)]
 
     def _parts(self, before: int | None = None) -> tuple[int, list[str]]:
         """The batch of the last snapshot, or -1, and the folders of the changes after it."""
-        folded = max(self.snapshot.versions.published(before), default=-1)
-        batches = self.changes.versions.published(before)
-        return folded, [folder for batch, folder in batches.items() if batch > folded]
+        folded, _ = self.snapshot.versions.latest(before)
+        return folded, self.changes.versions.published(before, since=folded + 1)

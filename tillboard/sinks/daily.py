@@ -50,7 +50,7 @@ class DailyTable:
 
     def _loads_per_day(self) -> list[list[str]]:
         """For each day, its partition folders in the published loads, oldest first."""
-        root, published = self.versions.path, set(self.versions.published().values())
+        root, published = self.versions.path, set(self.versions.published())
         days: dict[str, list[str]] = {}
         for name in matching_names(self.spark, root, f"version=*/{self.day_column}=*"):
             version, day = name.split("/")

@@ -2,13 +2,16 @@
 
 Every attempt writes to a folder of its own, and creating one empty file is atomic on every file
 system and object store. So nothing is renamed, overwritten or deleted, and what a failed attempt
-leaves behind is simply never read.
+leaves behind is simply never read. Markers are filed a hundred to a folder, so finding the newest
+takes four short listings however old the table is.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from itertools import takewhile
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -16,6 +19,9 @@ from tillboard.files import create_empty_file, matching_names
 
 MARKERS = "_published"
 
+_PREFIX = "version="
+_LAST_NUMBER = 10**10 - 1
+
 
 class VersionFolders:
     """The folders ``<path>/version=<number>-<attempt>`` of a table with one writer at a time."""
@@ -24,30 +30,57 @@ class VersionFolders:
         self.spark = spark
         self.path = os.fspath(path)
 
+    def new_folder(self, number: int) -> str:
+        """An unused folder that sorts after every published attempt at the same number."""
+        stem = f"{_PREFIX}{number:010d}"
+        attempt = len(matching_names(self.spark, self._marker_folder(stem), f"{stem}-*"))
+        return f"{self.path}/{stem}-{attempt:06d}-{uuid.uuid4().hex[:12]}"
+
     def write(self, writer: DataFrameWriter, number: int) -> str:
         """Save a writer's rows to a new folder that no reader sees yet."""
-        folder = f"{self.path}/version={number:010d}-{uuid.uuid4().hex[:12]}"
+        folder = self.new_folder(number)
         writer.save(folder)
         return folder
 
     def publish(self, folder: str) -> None:
         """Make a written folder visible to readers."""
-        create_empty_file(self.spark, f"{self.path}/{MARKERS}/{folder.rpartition('/')[2]}")
+        name = folder.rpartition("/")[2]
+        create_empty_file(self.spark, f"{self._marker_folder(name)}/{name}")
+
+    def newest_first(self, before: int | None = None) -> Iterator[tuple[int, str]]:
+        """Version numbers, each with its last published folder. Markers are listed on demand."""
+        limit = _LAST_NUMBER if before is None else before - 1
+        for name in self._markers(f"{self.path}/{MARKERS}", "", f"{limit:010d}"):
+            number = int(name.removeprefix(_PREFIX).partition("-")[0])
+            if number <= limit:
+                yield number, f"{self.path}/{name}"
+                limit = number - 1
 
-    def published(self, before: int | None = None) -> dict[int, str]:
-        """One published folder per version number, oldest first."""
-        folders = {}
-        for name in matching_names(self.spark, f"{self.path}/{MARKERS}", "version=*"):
-            number = int(name.removeprefix("version=").partition("-")[0])
-            if before is None or number < before:
-                folders[number] = f"{self.path}/{name}"
-        return folders
+    def latest(self, before: int | None = None) -> tuple[int, str | None]:
+        """The last version and its folder; -1 and None if there is none."""
+        return next(self.newest_first(before), (-1, None))
+
+    def published(self, before: int | None = None, since: int = 0) -> list[str]:
+        """The folders of a range of versions, oldest first."""
+        recent = takewhile(lambda version: version[0] >= since, self.newest_first(before))
+        return [folder for _, folder in recent][::-1]
 
     def next_number(self) -> int:
         """The number after that of the last published version; 0 if there is none."""
-        return max(self.published(), default=-1) + 1
+        return self.latest()[0] + 1
 
     def attempts(self, before: int) -> list[str]:
         """The folders of all versions before a number, published or not."""
-        names = matching_names(self.spark, self.path, "version=*")
-        return [f"{self.path}/{name}" for name in names if name < f"version={before:010d}"]
+        names = matching_names(self.spark, self.path, f"{_PREFIX}*")
+        return [f"{self.path}/{name}" for name in names if name < f"{_PREFIX}{before:010d}"]
+
+    def _marker_folder(self, name: str) -> str:
+        digits = name.removeprefix(_PREFIX)
+        return f"{self.path}/{MARKERS}/{digits[:4]}/{digits[4:6]}/{digits[6:8]}"
+
+    def _markers(self, folder: str, digits: str, limit: str) -> Iterator[str]:
+        for name in reversed(matching_names(self.spark, folder, "*")):
+            if name.startswith(_PREFIX):
+                yield name
+            elif name.isdigit() and digits + name <= limit:
+                yield from self._markers(f"{folder}/{name}", digits + name, limit)

@@ -45,7 +45,7 @@ class SnapshotTable:
 
     def location(self, before: int | None = None) -> str | None:
         """The folder of the last load, or of the last one before a version; None without any."""
-        return next(reversed(self.versions.published(before).values()), None)
+        return self.versions.latest(before)[1]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the last load, or of the last one before a version; none without any."""

@@ -80,15 +80,9 @@ ORDER_CHANGE: Schema = {
 REPORT_INPUTS: Mapping[str, Schema] = {**FEED_TABLES, **SHARED_TABLES}
 SCHEMAS: Mapping[str, Schema] = {**REPORT_INPUTS, "order_change": ORDER_CHANGE}
 
-REPORT_KEYS = [
-    "business_date",
-    "region_code",
-    "brand_code",
-    DEPARTMENT,
-    "item_code",
-    SKU,
-    "item_name",
-]
+MARKET_KEYS = ["business_date", "region_code", "brand_code"]
+ITEM_KEYS = [DEPARTMENT, "item_code", SKU, "item_name"]
+REPORT_KEYS = [*MARKET_KEYS, *ITEM_KEYS]
 
 UNSTAMPED_REPORT: Schema = {
     "business_date": "date",

@@ -4,22 +4,20 @@ from __future__ import annotations
 
 import os
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillboard.operators.joins import stack
+from tillboard.files import create_empty_file, matching_names
 from tillboard.session import shuffle_partitions, shuffling_into
-from tillboard.sinks import UpsertTable
+from tillboard.sinks import RollingTable, SnapshotTable
+from tillboard.sinks.rolling import DEFAULT_PARTS, PART, part_of, touched_by
 from tillboard.sources import Source, Warehouse
+from tillboard.sources.schemas import Schema
 
-
-def add_to_stored(added: DataFrame, table: UpsertTable, batch: int, *measures: str) -> DataFrame:
-    """The new totals of the keys that a batch adds to: what was stored before it, plus its own."""
-    stored = table.read(before=batch, keys=added.select(table.key))
-    sums = (F.sum(name).alias(name) for name in measures)
-    return stack([added, stored]).groupBy(table.key).agg(*sums)
+# Gives, for the rows of a batch, those parts of a standing table that can hold their partners.
+Lookup = Callable[[DataFrame], DataFrame]
 
 
 class LiveTable(ABC):
@@ -30,13 +28,23 @@ class LiveTable(ABC):
     started again on the same target goes on where it stopped, and loses or doubles nothing.
 
     There are no watermarks: source rows come days late, and every one of them has to count.
+
+    A batch is summed per join key before it meets a standing table. Stored tables are dealt into
+    ``parts``, of which a batch reads those it touches; keep that number for the life of a target.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, target: str | os.PathLike) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        target: str | os.PathLike,
+        parts: int = DEFAULT_PARTS,
+    ) -> None:
         self.spark = spark
         self.standing = Warehouse.open(spark, source)
         self.rules = self.standing.rules
         self.target = os.fspath(target)
+        self.parts = parts
 
     @abstractmethod
     def writer(self, arriving: Warehouse) -> DataStreamWriter:
@@ -55,6 +63,7 @@ class LiveTable(ABC):
         partitions. Spark fixes that at the first start and opens every part in every batch, so it
         should suit the stream and not the largest batch job of the session.
         """
+        self._claim(parts=self.parts)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arriving).trigger(**trigger)
         with shuffling_into(self.spark, partitions or shuffle_partitions(self.spark)):
@@ -64,3 +73,27 @@ class LiveTable(ABC):
         """Work off everything that has arrived so far, stop, and read the table."""
         self.start(arriving, partitions=partitions).awaitTermination()
         return self.read()
+
+    def _claim(self, **settings: object) -> None:
+        """Note settings in the target at the first start, and refuse other values later."""
+        for name, value in settings.items():
+            noted = matching_names(self.spark, self.target, f"_{name}=*")
+            if not noted:
+                create_empty_file(self.spark, f"{self.target}/_{name}={value}")
+            elif noted != [f"_{name}={value}"]:
+                raise ValueError(f"{self.target} was started with {noted[0][1:]}, not {value}")
+
+    def _rolling(
+        self, name: str, key: Schema, values: Schema, by: Sequence[str] = ()
+    ) -> RollingTable:
+        path = f"{self.target}/{name}"
+        return RollingTable(self.spark, path, {**key, **values}, list(key), self.parts, by)
+
+    def _prepared(self, name: str, rows: DataFrame, key: Sequence[str]) -> Lookup:
+        """Store rows of the standing tables by part of a join key, once for the target's life."""
+        parted = rows.dropna(subset=list(key)).withColumn(PART, part_of(key, self.parts))
+        table = SnapshotTable(self.spark, f"{self.target}/{name}", dict(parted.dtypes), PART)
+        if table.location() is None:
+            table.publish(parted)
+        stored = table.read()
+        return lambda batch: stored.where(touched_by(batch, key, self.parts)).drop(PART)

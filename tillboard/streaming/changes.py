@@ -12,7 +12,7 @@ from tillboard.functions.calendar import business_date
 from tillboard.operators.changes import is_delete, latest_changes
 from tillboard.operators.joins import stack
 from tillboard.session import temporary_tables
-from tillboard.sinks import SnapshotTable, UpsertTable
+from tillboard.sinks import RollingTable, SnapshotTable
 from tillboard.sources import Warehouse
 from tillboard.sources.schemas import ORDER_CHANGE, ORDER_KEY, ORDER_TIME, ddl
 from tillboard.streaming.base import LiveTable
@@ -46,8 +46,8 @@ class LiveStatusBoard(LiveTable):
     STATE = {**CELL, "order_no": "string", "change_id": "bigint", "counted": "boolean"}
 
     @cached_property
-    def states(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.target}/orders", self.STATE, ORDER_KEY)
+    def states(self) -> RollingTable:
+        return RollingTable(self.spark, f"{self.target}/orders", self.STATE, ORDER_KEY, self.parts)
 
     @cached_property
     def board(self) -> SnapshotTable:

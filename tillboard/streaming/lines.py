@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillboard.operators.joins import lacking_key, stack
+from tillboard.operators.joins import lookup_join, matching, stack, tally, untally
 from tillboard.operators.orders import priced_items
 from tillboard.session import temporary_tables
-from tillboard.sinks import AppendTable, SnapshotTable
+from tillboard.sinks import RollingTable
 from tillboard.sources import Warehouse
 from tillboard.sources.schemas import LINE_KEY, SKU, STYLE
 from tillboard.streaming.base import LiveTable
@@ -21,11 +21,11 @@ class LiveLineAllocation(LiveTable):
     """Every line with each of its allocations, or once as waiting until the first one arrives.
 
     An outer join of two streams would hold a line back until a watermark gave up on its partner.
-    Here an inner join finds the pairs, whichever side comes first, and they are final. Lines pass
-    beside it into a waiting list, which they leave with their first pair.
+    Here both sides and the result are stored as tallies, so copies are multiplied and never paired,
+    and a batch writes only the rows whose number of copies it changes.
     """
 
-    LINES = {
+    ROW = {
         "feed": "string",
         "order_no": "string",
         "order_detail_no": "bigint",
@@ -36,28 +36,48 @@ class LiveLineAllocation(LiveTable):
     }
 
     @cached_property
-    def matched(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.target}/matched", self.LINES)
+    def seen(self) -> RollingTable:
+        """The lines and, marked as ``allocated``, the allocations that have arrived."""
+        return self._rolling("seen", self.ROW, {"copies": "bigint"}, by=LINE_KEY)
 
     @cached_property
-    def waiting(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.target}/waiting", self.LINES)
+    def table(self) -> RollingTable:
+        return self._rolling("lines", self.ROW, {"copies": "bigint"})
 
     def writer(self, arriving: Warehouse) -> DataStreamWriter:
-        lines = priced_items(arriving.details).select(*LINE_KEY, STYLE, "price")
-        pairs = lines.join(arriving.allocations, LINE_KEY).withColumn("allocated", F.lit(True))
-        news = stack([pairs, lines.withColumn("allocated", F.lit(False))])
-        return news.writeStream.foreachBatch(self._update)
+        lines = priced_items(arriving.details).withColumn("allocated", F.lit(False))
+        allocations = arriving.allocations.withColumn("allocated", F.lit(True))
+        return stack([lines, allocations]).select(*self.ROW).writeStream.foreachBatch(self._update)
 
     def read(self) -> DataFrame:
-        # The waiting list is written last, so it says which batches are complete.
-        unfinished = self.waiting.versions.next_number()
-        return self.matched.read(unfinished).unionByName(self.waiting.read(unfinished))
+        return untally(self.table.read())
 
-    def _update(self, news: DataFrame, batch: int) -> None:
+    def _update(self, arrived: DataFrame, batch: int) -> None:
         with temporary_tables(self.spark) as store:
-            news = store(news)
-            pairs, lines = news.where(F.col("allocated")), news.where(~F.col("allocated"))
-            self.matched.append(pairs, batch)
-            waiting = self.waiting.read(before=batch).unionByName(lines)
-            self.waiting.publish(lacking_key(waiting, pairs.select(LINE_KEY)), batch)
+            new = store(tally(arrived, *self.ROW))
+            keyed = new.dropna(subset=LINE_KEY)
+            old = store(self.seen.read(before=batch, keys=keyed.select(LINE_KEY)))
+            self.seen.upsert(self.seen.totals(keyed, batch, "copies"), batch)
+            totals = self.table.totals(store(_differences(old, new)), batch, "copies")
+            self.table.upsert(totals.withColumn(self.table.DELETED, F.col("copies") == 0), batch)
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The copies that new arrivals add to the table, and those they take off the waiting list."""
+    old_lines, new_lines = (rows.where(~F.col("allocated")) for rows in (old, new))
+    old_skus, new_skus = (rows.where(F.col("allocated")) for rows in (old, new))
+    served = matching(old_lines, new_skus.select(LINE_KEY).subtract(old_skus.select(LINE_KEY)))
+    return stack(
+        [
+            _pair(new_lines, stack([old_skus, new_skus]), "left"),
+            _pair(old_lines, new_skus, "inner"),
+            served.withColumn("copies", -F.col("copies")),
+        ]
+    )
+
+
+def _pair(lines: DataFrame, allocations: DataFrame, how: str) -> DataFrame:
+    skus = allocations.select(*LINE_KEY, SKU, F.col("copies").alias("times"))
+    pairs = lookup_join(lines.drop(SKU), skus, LINE_KEY, how, spread_by=[STYLE, "price"])
+    copies = F.col("copies") * F.coalesce("times", F.lit(1))
+    return pairs.withColumns({"allocated": F.isnotnull("times"), "copies": copies}).drop("times")

@@ -10,32 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillboard.functions.measures import to_money
-from tillboard.operators.joins import having_key, stack
-from tillboard.operators.orders import in_window, placed_orders
+from tillboard.functions.measures import EXACT_MONEY, line_value, to_money, total
+from tillboard.operators.bookings import booked_units
+from tillboard.operators.joins import lookup_join, stack, tally
+from tillboard.operators.orders import in_window, placed_orders, priced_items, with_tallied_skus
 from tillboard.operators.stock import with_remaining_stock
 from tillboard.plans import facts
-from tillboard.plans.report import exact_item_totals
-from tillboard.session import materialize, temporary_tables
-from tillboard.sinks import AppendTable, UpsertTable
+from tillboard.rules import utc_now
+from tillboard.session import temporary_tables
+from tillboard.sinks.rolling import DEFAULT_PARTS, RollingTable
 from tillboard.sources import Source, Warehouse
-from tillboard.sources.schemas import ORDER_KEY, REPORT_KEYS, UNSTAMPED_REPORT
-from tillboard.streaming.base import LiveTable, add_to_stored
+from tillboard.sources.schemas import ITEM_KEYS, ORDER_KEY, REPORT_KEYS, SKU, UNSTAMPED_REPORT
+from tillboard.streaming.base import LiveTable, Lookup
 
 
 class LiveFlashReport(LiveTable):
     """The report of one run's window, updated after each batch of order headers.
 
-    An order's quantity grows with the square of its header rows, so it is not a sum over arrivals.
-    Each batch therefore takes back what its orders added before, and adds what they come to now.
-    Sums are stored exactly beside their rounded form, so they are rounded only once.
+    What one header row of each order adds to the report is worked out once, at the first start. An
+    order's quantity grows with the square of its header rows, so each batch takes back what its
+    orders added before, and adds what they come to now. Sums are stored exactly beside their
+    rounded form, so they are rounded only once.
 
     A target belongs to one window; start the next window on a new one.
     """
 
     KEY = ("feed", *REPORT_KEYS)
-    ROWS = {"feed": "string", **UNSTAMPED_REPORT, "exact_price": "decimal(38,4)"}
-    SEEN_ORDERS = {
+    ROWS = {"feed": "string", **UNSTAMPED_REPORT, "exact_price": EXACT_MONEY}
+    HEADER = {
         "feed": "string",
         "order_no": "string",
         "business_date": "date",
@@ -44,42 +46,73 @@ class LiveFlashReport(LiveTable):
     }
 
     def __init__(
-        self, spark: SparkSession, source: Source, target: str | os.PathLike, run_time: datetime
+        self,
+        spark: SparkSession,
+        source: Source,
+        target: str | os.PathLike,
+        run_time: datetime | None = None,
+        parts: int = DEFAULT_PARTS,
     ) -> None:
-        super().__init__(spark, source, target)
-        self.window = self.rules.window_for(run_time)
-        self.seen = AppendTable(spark, f"{target}/orders", self.SEEN_ORDERS)
-        self.table = UpsertTable(spark, f"{target}/report", self.ROWS, self.KEY)
+        super().__init__(spark, source, target, parts)
+        self.window = self.rules.window_for(run_time or utc_now())
+        self.seen = self._rolling("orders", self.HEADER, {"copies": "bigint"}, by=ORDER_KEY)
+        self.table = RollingTable(spark, f"{target}/report", self.ROWS, self.KEY, parts)
 
     def writer(self, arriving: Warehouse) -> DataStreamWriter:
-        positions = materialize(facts.stock_positions(self.standing))
+        self._claim(window=self.window.date)
+        items = self._prepared("items", _order_items(self.standing), ORDER_KEY)
+        stock = self._prepared("stock", facts.stock_positions(self.standing), [SKU])
         orders = in_window(placed_orders(arriving.headers, self.rules), self.window)
-        update = partial(self._update, positions)
-        return orders.select(*self.SEEN_ORDERS).writeStream.foreachBatch(update)
+        update = partial(self._update, items, stock)
+        return orders.select(*self.HEADER).writeStream.foreachBatch(update)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*UNSTAMPED_REPORT)
 
-    def _update(self, positions: DataFrame, arrived: DataFrame, batch: int) -> None:
-        arrived = self.seen.append(arrived, batch)
+    def _update(self, items: Lookup, stock: Lookup, arrived: DataFrame, batch: int) -> None:
         with temporary_tables(self.spark) as store:
-            differences = store(self._differences(arrived, batch))
-            totals = add_to_stored(differences, self.table, batch, "exact_price", "item_quantity")
+            new = store(tally(arrived.dropna(subset=ORDER_KEY), *self.HEADER))
+            old = store(self.seen.read(before=batch, keys=new.select(ORDER_KEY)))
+            both = stack([old, new]).groupBy(*self.HEADER).agg(F.sum("copies").alias("copies"))
+            weights = self._added_weights(old, self.seen.upsert(both, batch))
+            differences = store(
+                weights.join(items(new), ORDER_KEY).select(
+                    *self.KEY,
+                    (F.col("price_weight") * F.col("exact_price")).alias("exact_price"),
+                    (F.col("quantity_weight") * F.col("item_quantity")).alias("item_quantity"),
+                )
+            )
+            totals = self.table.totals(differences, batch, "exact_price", "item_quantity")
             rows = totals.withColumn("item_price", to_money("exact_price"))
-            self.table.upsert(with_remaining_stock(rows, positions), batch)
-
-    def _differences(self, arrived: DataFrame, batch: int) -> DataFrame:
-        """The totals of the batch's orders with their new header rows, less those without."""
-        earlier = having_key(self.seen.read(before=batch), arrived.select(ORDER_KEY))
-        orders = stack(
-            [
-                earlier.withColumn("sign", F.explode(F.lit([-1, 1]))),
-                arrived.withColumn("sign", F.lit(1)),
-            ]
+            self.table.upsert(with_remaining_stock(rows, stock(differences)), batch)
+
+    def _added_weights(self, old: DataFrame, now: DataFrame) -> DataFrame:
+        """How many times more each header counts its order's prices, and its quantities."""
+        signed = stack([old.withColumn("sign", F.lit(-1)), now.withColumn("sign", F.lit(1))])
+        order, copies = ["sign", *ORDER_KEY], F.col("sign") * F.col("copies")
+        order_rows = signed.groupBy(order).agg(F.sum("copies").alias("order_rows"))
+        return (
+            lookup_join(signed, order_rows, order)
+            .groupBy(*self.HEADER)
+            .agg(
+                F.sum(copies).alias("price_weight"),
+                F.sum(copies * F.col("order_rows")).alias("quantity_weight"),
+            )
         )
-        theirs, sign = facts.narrowed_to(self.standing, arrived), F.col("sign")
-        return exact_item_totals(theirs, orders, per=["sign"]).select(
-            *self.KEY,
-            (sign * F.col("item_price")).alias("exact_price"),
-            (sign * F.col("item_quantity")).alias("item_quantity"),
+
+
+def _order_items(warehouse: Warehouse) -> DataFrame:
+    """Each order's price and quantity per item, as the report has them for a single header row."""
+    lines = priced_items(warehouse.details).withColumn("copies", F.lit(1))
+    by_sku = ["order_no", SKU]
+    bookings = warehouse.booking_headers, warehouse.booking_details
+    booked = booked_units(*bookings, by_sku, warehouse.rules)
+    allocated = with_tallied_skus(lines, warehouse.allocations)
+    return (
+        lookup_join(allocated, booked, by_sku, "left", spread_by=["item_code"])
+        .groupBy(*ORDER_KEY, *ITEM_KEYS)
+        .agg(
+            F.sum(line_value()).alias("exact_price"),
+            total(F.col("units") * F.col("copies")).alias("item_quantity"),
         )
+    )

@@ -2,48 +2,53 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillboard.functions.calendar import hour_start, hours
-from tillboard.functions.measures import MONEY, amount, line_count
-from tillboard.operators.joins import stack, tally
+from tillboard.functions.measures import EXACT_MONEY, MONEY, to_money
+from tillboard.operators.joins import lookup_join, stack, tally
 from tillboard.operators.ordered import top_rows
-from tillboard.operators.orders import placed_orders, with_lines
+from tillboard.operators.orders import order_totals, placed_orders
 from tillboard.plans import facts
-from tillboard.session import materialize, temporary_tables
-from tillboard.sinks import UpsertTable
+from tillboard.session import temporary_tables
+from tillboard.sinks import RollingTable
 from tillboard.sources import Warehouse
 from tillboard.sources.schemas import ORDER_KEY, ORDER_TIME, STYLE
-from tillboard.streaming.base import LiveTable, add_to_stored
+from tillboard.streaming.base import LiveTable, Lookup
 
 
 class LiveHourlySales(LiveTable):
     """Lines and sales per UTC hour of the order, region and brand, as order lines arrive."""
 
     KEY = {"hour_start": "timestamp_ntz", "region_code": "string", "brand_code": "string"}
+    SUMS = {"lines": "bigint", "amount": MONEY, "price_sum": EXACT_MONEY}
 
     @cached_property
-    def table(self) -> UpsertTable:
-        schema = {**self.KEY, "lines": "bigint", "amount": MONEY}
-        return UpsertTable(self.spark, f"{self.target}/hours", schema, list(self.KEY))
+    def table(self) -> RollingTable:
+        return self._rolling("hours", self.KEY, self.SUMS)
 
     def writer(self, arriving: Warehouse) -> DataStreamWriter:
         orders = facts.placed_orders(self.standing).withColumn(
             "hour_start", hour_start(F.col(ORDER_TIME))
         )
-        totals = (
-            with_lines(materialize(tally(orders, *ORDER_KEY, *self.KEY)), arriving.details)
-            .groupBy(*self.KEY)
-            .agg(line_count().alias("lines"), amount().alias("amount"))
-        )
-        return totals.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        headers = self._prepared("headers", tally(orders, *ORDER_KEY, *self.KEY), ORDER_KEY)
+        return arriving.details.writeStream.foreachBatch(partial(self._update, headers))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("price_sum")
+
+    def _update(self, headers: Lookup, arrived: DataFrame, batch: int) -> None:
+        measures = "lines", "price_sum"
+        sums = (F.sum(F.col(name) * F.col("copies")).alias(name) for name in measures)
+        with temporary_tables(self.spark) as store:
+            orders = store(order_totals(arrived))
+            sold = lookup_join(headers(orders), orders, ORDER_KEY)
+            totals = self.table.totals(store(sold.groupBy(*self.KEY).agg(*sums)), batch, *measures)
+            self.table.upsert(totals.withColumn("amount", to_money("price_sum")), batch)
 
 
 class LiveTrendingStyles(LiveTable):
@@ -55,31 +60,32 @@ class LiveTrendingStyles(LiveTable):
 
     SPAN_HOURS = 3
     PLACES = 5
-    COUNTS = {"span_start": "timestamp_ntz", STYLE: "string", "lines": "bigint"}
-    BOARD = {"span_start": "timestamp_ntz", "sales_rank": "int", STYLE: "string", "lines": "bigint"}
+    SPAN = {"span_start": "timestamp_ntz"}
 
     @cached_property
-    def counts(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.target}/counts", self.COUNTS, ["span_start", STYLE])
+    def counts(self) -> RollingTable:
+        key = {**self.SPAN, STYLE: "string"}
+        return self._rolling("counts", key, {"lines": "bigint"}, by=list(self.SPAN))
 
     @cached_property
-    def board(self) -> UpsertTable:
-        key = ["span_start", "sales_rank"]
-        return UpsertTable(self.spark, f"{self.target}/board", self.BOARD, key)
+    def board(self) -> RollingTable:
+        key = {**self.SPAN, "sales_rank": "int"}
+        return self._rolling("board", key, {STYLE: "string", "lines": "bigint"}, by=list(self.SPAN))
 
     def writer(self, arriving: Warehouse) -> DataStreamWriter:
-        return placed_orders(arriving.headers, self.rules).writeStream.foreachBatch(self._update)
+        counted = tally(self.standing.details.dropna(subset=STYLE), *ORDER_KEY, STYLE)
+        styles = self._prepared("styles", counted.withColumnRenamed("copies", "lines"), ORDER_KEY)
+        orders = placed_orders(arriving.headers, self.rules)
+        return orders.writeStream.foreachBatch(partial(self._update, styles))
 
     def read(self) -> DataFrame:
         return self.board.read()
 
-    def _update(self, arrived: DataFrame, batch: int) -> None:
-        # Header copies are tallied before they meet their lines. A stream cannot aggregate twice,
-        # so the counts are kept in a table and not in Spark's state store.
+    def _update(self, styles: Lookup, arrived: DataFrame, batch: int) -> None:
         with temporary_tables(self.spark) as store:
             orders = store(tally(arrived, *ORDER_KEY, hour_start(F.col(ORDER_TIME)).alias("hour")))
-            added = store(self._lines_per_span(orders))
-            raised = self.counts.upsert(add_to_stored(added, self.counts, batch, "lines"), batch)
+            added = store(self._lines_per_span(orders.join(styles(orders), ORDER_KEY)))
+            raised = self.counts.upsert(self.counts.totals(added, batch, "lines"), batch)
         holders = self.board.read(before=batch, keys=raised.select("span_start"))
         contenders = (
             stack([holders, self._leaders(raised)])
@@ -88,14 +94,12 @@ class LiveTrendingStyles(LiveTable):
         )
         self.board.upsert(self._leaders(contenders), batch)
 
-    def _lines_per_span(self, orders: DataFrame) -> DataFrame:
+    def _lines_per_span(self, sold: DataFrame) -> DataFrame:
         span_start = F.col("hour") - hours(F.col("hours_back"))
         return (
-            with_lines(orders, facts.narrowed_to(self.standing, orders).details)
-            .where(F.col(STYLE).isNotNull())
-            .withColumn("hours_back", F.explode(F.lit(list(range(self.SPAN_HOURS)))))
+            sold.withColumn("hours_back", F.explode(F.lit(list(range(self.SPAN_HOURS)))))
             .groupBy(span_start.alias("span_start"), STYLE)
-            .agg(line_count().alias("lines"))
+            .agg(F.sum(F.col("lines") * F.col("copies")).alias("lines"))
         )
 
     def _leaders(self, counts: DataFrame) -> DataFrame:

@@ -13,36 +13,40 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillboard.functions.codes import is_standing
 from tillboard.functions.measures import or_zero
 from tillboard.operators.bookings import BOOKING_ID, counted_details, with_booked_skus
-from tillboard.operators.joins import having_key, tally
+from tillboard.operators.joins import matching, tally
 from tillboard.operators.stock import total_stock
 from tillboard.plans import facts
-from tillboard.session import materialize, temporary_tables
-from tillboard.sinks import AppendTable, UpsertTable
+from tillboard.rules import utc_now
+from tillboard.session import temporary_tables
+from tillboard.sinks import AppendTable
+from tillboard.sinks.rolling import DEFAULT_PARTS, RollingTable
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import SKU
-from tillboard.streaming.base import LiveTable, add_to_stored
+from tillboard.streaming.base import LiveTable, Lookup
 
 
 class LiveStockPosition(LiveTable):
     """Real and backordered stock per SKU, to which every arriving stock detail row adds."""
 
+    BUCKETS = {"real_stock_qty": "bigint", "backordered_stock_qty": "bigint"}
+
     @cached_property
-    def table(self) -> UpsertTable:
-        schema = {SKU: "string", "real_stock_qty": "bigint", "backordered_stock_qty": "bigint"}
-        return UpsertTable(self.spark, f"{self.target}/positions", schema, [SKU])
+    def table(self) -> RollingTable:
+        return self._rolling("positions", {SKU: "string"}, self.BUCKETS)
 
     def writer(self, arriving: Warehouse) -> DataStreamWriter:
-        return arriving.stock_details.writeStream.foreachBatch(self._update)
+        headers = self._prepared("headers", self.standing.stock_headers, ["stock_id"])
+        return arriving.stock_details.writeStream.foreachBatch(partial(self._update, headers))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _update(self, arrived: DataFrame, batch: int) -> None:
+    def _update(self, headers: Lookup, arrived: DataFrame, batch: int) -> None:
         """Add the stock position of the batch alone to the stored one."""
-        buckets = "real_stock_qty", "backordered_stock_qty"
+        alone = self.standing.replacing(stock_header=headers(arrived), stock_detail=arrived)
         with temporary_tables(self.spark) as store:
-            added = store(facts.stock_positions(self.standing.replacing(stock_detail=arrived)))
-            self.table.upsert(add_to_stored(added, self.table, batch, *buckets), batch)
+            added = store(facts.stock_positions(alone))
+            self.table.upsert(self.table.totals(added, batch, *self.BUCKETS), batch)
 
 
 class OversellAlerts(LiveTable):
@@ -54,33 +58,48 @@ class OversellAlerts(LiveTable):
     ALERTS = {SKU: "string", "total_stock": "bigint", "units_at_alert": "bigint"}
 
     def __init__(
-        self, spark: SparkSession, source: Source, target: str | os.PathLike, run_time: datetime
+        self,
+        spark: SparkSession,
+        source: Source,
+        target: str | os.PathLike,
+        run_time: datetime | None = None,
+        parts: int = DEFAULT_PARTS,
     ) -> None:
-        super().__init__(spark, source, target)
-        self.run_time = run_time
+        super().__init__(spark, source, target, parts)
+        self.run_time = run_time or utc_now()
+        self.booked = self._rolling("booked", {SKU: "string"}, {"units": "bigint"})
         self.table = AppendTable(spark, f"{target}/alerts", self.ALERTS)
 
     def writer(self, arriving: Warehouse) -> DataStreamWriter:
-        numbers = facts.window_orders(self.standing, self.run_time).select("order_no").dropna()
-        bookings = having_key(self.standing.booking_headers.where(is_standing()), numbers)
+        self._claim(window=self.rules.window_for(self.run_time).date)
+        numbers = facts.window_orders(self.standing, self.run_time).select("order_no")
+        standing = matching(self.standing.booking_headers.where(is_standing()), numbers)
+        bookings = self._prepared("bookings", tally(standing, BOOKING_ID), [BOOKING_ID])
+        stock = self._prepared("stock", total_stock(facts.stock_positions(self.standing)), [SKU])
         demand = counted_details(arriving.booking_details, self.rules).where(
             F.col(SKU).isNotNull() & (F.col("booking_quantity") > 0)
         )
-        booked = (
-            with_booked_skus(materialize(tally(bookings, BOOKING_ID)), demand)
-            .groupBy(SKU)
-            .agg(F.sum("units").alias("units_at_alert"))
-        )
-        stock = materialize(total_stock(facts.stock_positions(self.standing)))
-        return booked.writeStream.outputMode("update").foreachBatch(partial(self._alert, stock))
+        return demand.writeStream.foreachBatch(partial(self._alert, bookings, stock))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _alert(self, stock: DataFrame, changed: DataFrame, batch: int) -> None:
-        oversold = (
-            changed.join(stock, SKU, "left")
-            .withColumn("total_stock", or_zero("total_stock"))
-            .where(F.col("units_at_alert") > F.col("total_stock"))
-        )
-        self.table.append(oversold.join(self.table.read(before=batch), SKU, "left_anti"), batch)
+    def _alert(self, bookings: Lookup, stock: Lookup, arrived: DataFrame, batch: int) -> None:
+        quantity = F.sum("booking_quantity").alias("booking_quantity")
+        with temporary_tables(self.spark) as store:
+            lines = store(arrived.groupBy(BOOKING_ID, SKU).agg(quantity))
+            units = with_booked_skus(bookings(lines), lines)
+            added = store(units.groupBy(SKU).agg(F.sum("units").alias("units")))
+            totals = self.booked.upsert(self.booked.totals(added, batch, "units"), batch)
+
+            # Sums only grow, so a SKU passes its stock once, and earlier alerts need not be read.
+            now, limit = F.col("units_at_alert"), F.col("total_stock")
+            earlier = now - F.col("units")
+            alerts = (
+                totals.withColumnRenamed("units", "units_at_alert")
+                .join(added, SKU)
+                .join(stock(added), SKU, "left")
+                .withColumn("total_stock", or_zero(limit))
+                .where((now > limit) & ((earlier == 0) | (earlier <= limit)))
+            )
+            self.table.append(alerts, batch)
