@@ -74,6 +74,21 @@ def test_redoing_one_day_equals_redoing_all(spark, example, tmp_path, job):
     assert before != after == bag(job(spark, corrected))
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.report_backfill, jobs.business_day_close, jobs.approx_distinct_rollup]
+)
+def test_a_full_rerun_equals_a_fresh_run(spark, example, empty, tmp_path, job):
+    # The only order of one business date and the only one of a window are called off.
+    headers = [
+        (order_no, "CANCELLED" if order_no in ("x1", "x7") else status, *rest)
+        for order_no, status, *rest in TABLES["order_header_a"]
+    ]
+    cancelled = write_warehouse(tmp_path / "cancelled", {**TABLES, "order_header_a": headers})
+    before = bag(job(spark, example, tmp_path / "target"))
+    assert before != bag(job(spark, cancelled, tmp_path / "target")) == bag(job(spark, cancelled))
+    assert not bag(job(spark, empty, tmp_path / "target"))
+
+
 def test_a_run_reads_two_days_of_the_stored_headers(spark, awkward, tmp_path):
     warehouse = Warehouse.open(spark, awkward)
     jobs.order_history_load(spark, warehouse, tmp_path)

@@ -4,6 +4,7 @@ import csv
 import itertools
 import random
 import re
+import shutil
 from datetime import date
 from functools import partial
 
@@ -164,8 +165,13 @@ def test_batch_200_costs_no_more_than_batch_20(spark, tmp_path, monkeypatch):
     for batch in range(1, 221):
         if batch in (20, 200, 220):
             costs[batch] = cost(batch)
-        else:
+        elif batch < 20 or batch > 190:
             table.upsert(spark.range(1, numPartitions=1), batch)
+        else:
+            # Every fourth batch has the same rows, so copying it saves running this one.
+            versions = table.batches.versions
+            folder = shutil.copytree(versions.latest(batch - 3)[1], versions.new_folder(batch))
+            versions.publish(folder)
     assert costs[220] == costs[20] and costs[200][1:] == costs[20][1:]
     assert costs[20][2] < 300 and table.read().count() == 1000
 

@@ -44,7 +44,7 @@ def report_backfill(
     history = DailyTable(spark, target or scratch_path(spark, "backfill"), schema, "window_date")
     orders = windowed_orders(warehouse.headers, warehouse.rules)
     warehouse, orders = facts.day_scope(warehouse, orders, "window_date", days)
-    history.replace_days(stocked_items(warehouse, orders, per=["window_date"]), covered=days)
+    history.reload(stocked_items(warehouse, orders, per=["window_date"]), days)
     return history.read()
 
 
@@ -88,5 +88,5 @@ def business_day_close(
             to_money(F.sum(F.when(F.col("in_last_hour"), line_value()))).alias("last_hour_amount"),
         )
     )
-    table.replace_days(sales, covered=days)
+    table.reload(sales, days)
     return table.read()

@@ -70,5 +70,5 @@ def approx_distinct_rollup(
     orders = facts.placed_orders(warehouse)
     warehouse, orders = facts.day_scope(warehouse, orders, "business_date", days)
     lines = with_tallied_skus(tallied_lines(orders, warehouse.details), warehouse.allocations)
-    table.replace_days(sketch_days(lines), covered=days)
+    table.reload(sketch_days(lines), days)
     return roll_up_sketches(table.read())

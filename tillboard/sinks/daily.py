@@ -25,7 +25,7 @@ class DailyTable:
         self.day_column = day_column
         self.versions = VersionFolders(spark, path)
 
-    def replace_days(self, rows: DataFrame, covered: Collection[date] = ()) -> None:
+    def replace_days(self, rows: DataFrame, covered: Collection[date | str] = ()) -> None:
         """Replace the days that occur in ``rows``, and empty the ``covered`` days that do not.
 
         Readers see all these days change at once. No other day is written.
@@ -36,24 +36,28 @@ class DailyTable:
             create_empty_file(self.spark, f"{folder}/{self.day_column}={day}/_covered")
         self.versions.publish(folder)
 
+    def reload(self, rows: DataFrame, days: Collection[date] = ()) -> None:
+        """Make some days hold exactly ``rows``. No days means all, those stored earlier too."""
+        self.replace_days(rows, covered=days or list(self._loads_per_day()))
+
     def read(self) -> DataFrame:
         """All days. A filter on the day column reads only the partitions it names."""
         reader = self.spark.read.schema(ddl(self.schema))
-        current = [loads[-1] for loads in self._loads_per_day()]
+        current = [loads[-1] for loads in self._loads_per_day().values()]
         if current:
             reader = reader.option("basePath", self.versions.path)
         return reader.parquet(*current).select(*self.schema)
 
     def superseded(self) -> list[str]:
         """Folders of days that were loaded again. They can go once no reader has them open."""
-        return [folder for loads in self._loads_per_day() for folder in loads[:-1]]
+        return [folder for loads in self._loads_per_day().values() for folder in loads[:-1]]
 
-    def _loads_per_day(self) -> list[list[str]]:
+    def _loads_per_day(self) -> dict[str, list[str]]:
         """For each day, its partition folders in the published loads, oldest first."""
         root, published = self.versions.path, set(self.versions.published())
         days: dict[str, list[str]] = {}
         for name in matching_names(self.spark, root, f"version=*/{self.day_column}=*"):
             version, day = name.split("/")
             if f"{root}/{version}" in published:
-                days.setdefault(day, []).append(f"{root}/{name}")
-        return list(days.values())
+                days.setdefault(day.partition("=")[2], []).append(f"{root}/{name}")
+        return days
