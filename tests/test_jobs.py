@@ -21,7 +21,7 @@ from tests.example import (
 )
 from tests.support import bag, plan_text, write_warehouse
 from tillboard import Warehouse, flash_report, jobs, plans, published_report
-from tillboard.jobs.headers import header_table
+from tillboard.jobs.headers import current_headers, header_table
 from tillboard.jobs.quarantine import line_tables
 from tillboard.sinks.folders import VersionFolders
 
@@ -93,7 +93,7 @@ def test_a_run_reads_two_days_of_the_stored_headers(spark, awkward, tmp_path):
     warehouse = Warehouse.open(spark, awkward)
     jobs.order_history_load(spark, warehouse, tmp_path)
     jobs.order_history_load(spark, warehouse, tmp_path)
-    stored = header_table(spark, tmp_path).read()
+    stored = current_headers(header_table(spark, tmp_path))
     assert bag(stored.drop("order_date")) == bag(warehouse.headers)
 
     orders = plans.active_orders(spark, warehouse.replacing(order_header=stored), RUN_TIME)
@@ -106,6 +106,14 @@ def test_merging_the_log_twice_changes_nothing(spark, awkward, tmp_path):
     assert bag(jobs.order_header_merge(spark, awkward, tmp_path)) == once
 
 
+def test_slices_of_the_log_merge_the_same_in_any_order(spark, awkward, tmp_path):
+    warehouse, change_id = Warehouse.open(spark, awkward), F.col("change_id")
+    for in_slice in (change_id > 4000, change_id < 2000, change_id.between(1000, 4500)):
+        log = warehouse.replacing(order_change=warehouse.changes.where(in_slice))
+        merged = jobs.order_header_merge(spark, log, tmp_path)
+    assert bag(merged) == bag(jobs.order_header_merge(spark, warehouse))
+
+
 def test_accepted_and_quarantined_lines_are_exactly_the_input(spark, awkward, example, tmp_path):
     jobs.order_line_quarantine(spark, example, tmp_path)
     jobs.order_line_quarantine(spark, awkward, tmp_path)

@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from tillboard import analytics, audits, drilldown, jobs, models, plans, streaming
-from tillboard.jobs.headers import header_table
+from tillboard.jobs.headers import current_headers, header_table
 from tillboard.rules import DEFAULT_RULES, Rules, utc_now
 from tillboard.session import build_session
 from tillboard.sources.warehouse import DEFAULT_FEEDS, Warehouse
@@ -70,7 +70,7 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
         table = header_table(spark, options.headers)
         if table.next_batch() == 0:
             raise SystemExit(f"no order headers have been loaded at {options.headers}")
-        headers = table.read()
+        headers = current_headers(table)
         return warehouse.replacing(order_header=headers.where(headers.feed.isin(*options.feeds)))
     return warehouse
 

@@ -27,13 +27,20 @@ STATUS_HISTORY = {
 def header_table(spark: SparkSession, target: str | None = None) -> UpsertTable:
     """The headers of all feeds, stored by the UTC date of the order time.
 
-    A run on ``warehouse.replacing(order_header=table.read())`` reads two days of it.
+    A merged order keeps the ``change_id`` that made it, and stays as a ``removed`` row if that was
+    a delete. Read the table with ``current_headers``.
     """
-    schema = {"feed": "string", **ORDER_HEADER, ORDER_DATE: "date"}
+    merged = {"change_id": "bigint", "removed": "boolean"}
+    schema = {"feed": "string", **ORDER_HEADER, **merged, ORDER_DATE: "date"}
     path = target or scratch_path(spark, "headers")
     return UpsertTable(spark, path, schema, ORDER_KEY, partition_by=ORDER_DATE)
 
 
+def current_headers(table: UpsertTable) -> DataFrame:
+    """The stored headers. A run on ``warehouse.replacing(order_header=...)`` reads two days."""
+    return table.read().where(~F.col("removed")).select(*HEADER_COLUMNS, ORDER_DATE)
+
+
 def order_history_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load all header rows into one table stored by day, and count them per feed and day.
 
@@ -41,9 +48,9 @@ def order_history_load(spark: SparkSession, source: Source, target: str | None =
     """
     warehouse = Warehouse.open(spark, source)
     table = header_table(spark, target)
-    table.load(_with_order_date(warehouse.headers))
+    _load(table, warehouse.headers)
     return (
-        table.read()
+        current_headers(table)
         .groupBy("feed", ORDER_DATE)
         .agg(
             F.count("*").alias("header_rows"),
@@ -59,17 +66,22 @@ def order_header_merge(spark: SparkSession, source: Source, target: str | None =
     """Apply the change log to the stored order headers, and read them back.
 
     A target that does not exist yet is first loaded from the header tables. Each order's change
-    with the highest id then inserts, replaces or deletes it, so applying the log twice changes
-    nothing. Only the changed orders are written. The log must hold the newest change of every order
-    that it names.
+    with the highest id then inserts, replaces or deletes it, unless the target has seen a higher
+    one. Slices of the log can so be applied in any order and any number of times. Only the changed
+    orders are written.
     """
     warehouse = Warehouse.open(spark, source)
     table = header_table(spark, target)
     if table.next_batch() == 0:
-        table.load(_with_order_date(warehouse.headers))
-    latest = latest_changes(warehouse.changes).withColumn(table.DELETED, is_delete())
-    table.upsert(_with_order_date(latest), table.next_batch())
-    return table.read().select(HEADER_COLUMNS)
+        _load(table, warehouse.headers)
+    applied = table.read().select(*ORDER_KEY, F.col("change_id").alias("applied")).dropna()
+    newer = (
+        latest_changes(warehouse.changes)
+        .join(applied, ORDER_KEY, "left")
+        .where(F.isnull("applied") | (F.col("change_id") > F.col("applied")))
+    )
+    table.upsert(_with_order_date(newer.withColumn("removed", is_delete())), table.next_batch())
+    return current_headers(table).select(HEADER_COLUMNS)
 
 
 def order_status_history(
@@ -81,5 +93,10 @@ def order_status_history(
     return table.read()
 
 
+def _load(table: UpsertTable, headers: DataFrame) -> None:
+    unmerged = {"change_id": F.lit(None).cast("bigint"), "removed": F.lit(False)}
+    table.load(_with_order_date(headers.withColumns(unmerged)))
+
+
 def _with_order_date(headers: DataFrame) -> DataFrame:
     return headers.withColumn(ORDER_DATE, F.col(ORDER_TIME).cast("date"))
