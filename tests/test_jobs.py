@@ -117,7 +117,7 @@ def test_slices_of_the_log_merge_the_same_in_any_order(spark, awkward, tmp_path)
 def test_accepted_and_quarantined_lines_are_exactly_the_input(spark, awkward, example, tmp_path):
     jobs.order_line_quarantine(spark, example, tmp_path)
     jobs.order_line_quarantine(spark, awkward, tmp_path)
-    clean, quarantine = (bag(table.read().drop("reason")) for table in line_tables(spark, tmp_path))
+    clean, quarantine = (bag(table.drop("reason")) for table in line_tables(spark, tmp_path))
     assert clean and quarantine
     assert clean + quarantine == bag(Warehouse.open(spark, awkward).details)
 

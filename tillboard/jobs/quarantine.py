@@ -13,12 +13,12 @@ from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import FEED_TABLES, LINE_KEY, LINE_PRICE, ORDER_KEY, STYLE
 
 
-def line_tables(spark: SparkSession, target: str) -> tuple[SnapshotTable, SnapshotTable]:
-    """The clean table and the quarantine table under one folder."""
-    lines = {"feed": "string", **FEED_TABLES["order_detail"]}
+def line_tables(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
+    """The clean table and the quarantine table of the last run into a target."""
+    lines, outcome = _outcomes(spark, target).read(), F.col("outcome")
     return (
-        SnapshotTable(spark, f"{target}/clean", lines),
-        SnapshotTable(spark, f"{target}/quarantine", {**lines, "reason": "string"}),
+        lines.where(outcome == "clean").drop("outcome", "reason"),
+        lines.where(outcome == "quarantine").drop("outcome"),
     )
 
 
@@ -49,14 +49,21 @@ def order_line_quarantine(
 ) -> DataFrame:
     """Split all order lines into a clean table and a quarantine table, and list the quarantined.
 
-    Together the two tables are exactly the input. A rerun replaces both.
+    Together the two tables are exactly the input. They are written in one pass and published in
+    one step, so a rerun replaces both and a crash neither.
     """
     warehouse = Warehouse.open(spark, source)
-    clean, quarantine = line_tables(spark, target or scratch_path(spark, "lines"))
+    target = target or scratch_path(spark, "lines")
     with temporary_tables(spark) as store:
         # Faults are found from the keys alone. While they are few, no whole row is shuffled.
         faulty_keys = store(faulty_line_keys(warehouse.details, warehouse.headers))
         lines = with_rejection_reason(warehouse.details, faulty_keys)
-        clean.publish(lines.where(F.isnull("reason")))
-        quarantine.publish(lines.where(F.isnotnull("reason")))
-    return quarantine.read().select(*LINE_KEY, STYLE, F.col(LINE_PRICE).alias("price"), "reason")
+        outcome = F.when(F.isnull("reason"), "clean").otherwise("quarantine")
+        _outcomes(spark, target).publish(lines.withColumn("outcome", outcome), rebalance=False)
+    _, quarantine = line_tables(spark, target)
+    return quarantine.select(*LINE_KEY, STYLE, F.col(LINE_PRICE).alias("price"), "reason")
+
+
+def _outcomes(spark: SparkSession, target: str) -> SnapshotTable:
+    schema = {"feed": "string", **FEED_TABLES["order_detail"], "reason": "string"}
+    return SnapshotTable(spark, target, {**schema, "outcome": "string"}, partition_by="outcome")

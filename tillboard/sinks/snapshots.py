@@ -36,10 +36,16 @@ class SnapshotTable:
         self.partition_by = partition_by
         self.versions = VersionFolders(spark, path)
 
-    def publish(self, rows: DataFrame, version: int | None = None) -> None:
-        """Replace all rows. Versions count up, unless a stream passes its batch id as one."""
+    def publish(self, rows: DataFrame, version: int | None = None, rebalance: bool = True) -> None:
+        """Replace all rows. Versions count up, unless a stream passes its batch id as one.
+
+        A table with very few partitions can save the shuffle that would ``rebalance`` their files.
+        """
         rows = conform(rows, self.schema, self.versions.path)
-        writer = partitioned_writer(rows, self.partition_by) if self.partition_by else rows.write
+        if self.partition_by and rebalance:
+            writer = partitioned_writer(rows, self.partition_by)
+        else:
+            writer = rows.write.partitionBy([self.partition_by] if self.partition_by else [])
         number = self.versions.next_number() if version is None else version
         self.versions.publish(self.versions.write(self._write_format(writer), number))
 
