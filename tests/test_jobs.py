@@ -23,6 +23,7 @@ from tests.support import bag, plan_text, write_warehouse
 from tillboard import Warehouse, flash_report, jobs, plans, published_report
 from tillboard.jobs.headers import current_headers, header_table
 from tillboard.jobs.quarantine import line_tables
+from tillboard.jobs.refresh import report_table
 from tillboard.sinks.folders import VersionFolders
 
 COPIED_AT = datetime(2024, 1, 16, 18)
@@ -130,7 +131,7 @@ def test_corrections_follow_a_growing_log_and_can_be_repeated(spark, awkward, tm
     expected = bag(flash_report(spark, merged, RUN_TIME))
 
     def correct(source):
-        return bag(jobs.correct_report(spark, source, tmp_path, RUN_TIME, datetime(2024, 1, 1)))
+        return bag(jobs.correct_report(spark, source, tmp_path, datetime(2024, 1, 1), RUN_TIME))
 
     assert correct(warehouse.replacing(order_change=first_days)) != expected
     assert correct(warehouse) == expected
@@ -152,17 +153,26 @@ def test_a_correction_works_out_only_the_touched_rows(spark, tmp_path):
 
     # Another run time in the same window shows which rows were written anew.
     later = datetime(2024, 1, 15, 13)
-    corrected = jobs.correct_report(spark, source, tmp_path / "report", later, COPIED_AT)
+    corrected = jobs.correct_report(spark, source, tmp_path / "report", COPIED_AT, later)
     redone = [report_row(15, "XX", TEE_ITEM, "20.01", 4, 16)]
     assert bag(corrected) == bag(stamped(REPORT[:2] + REPORT[5:]) + stamped(redone, later))
 
+    table = report_table(spark, tmp_path / "report")
+    assert table.snapshot.versions.next_number() == 1
+    assert bag(table.changes.read().select("deleted")) == bag([(True,), (False,)])
+
+    jobs.correct_report(spark, source, tmp_path / "report", COPIED_AT, later, "corrected")
+    assert bag(spark.table("corrected")) == bag(corrected)
+    refreshed = jobs.refresh_report(spark, source, tmp_path / "report", RUN_TIME)
+    assert bag(refreshed) == bag(stamped(REPORT))
+
 
 def test_only_a_published_report_of_the_same_window_can_be_corrected(spark, example, tmp_path):
     with pytest.raises(FileNotFoundError, match="no report"):
-        jobs.correct_report(spark, example, tmp_path, RUN_TIME, COPIED_AT)
+        jobs.correct_report(spark, example, tmp_path, COPIED_AT, RUN_TIME)
     jobs.refresh_report(spark, example, tmp_path, RUN_TIME)
     with pytest.raises(ValueError, match="not of the same window"):
-        jobs.correct_report(spark, example, tmp_path, NEXT_RUN_TIME, COPIED_AT)
+        jobs.correct_report(spark, example, tmp_path, COPIED_AT, NEXT_RUN_TIME)
 
 
 def test_an_export_replaces_the_one_before_and_keeps_microseconds(spark, example, tmp_path):

@@ -8,51 +8,68 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillboard.functions.calendar import time_literal
-from tillboard.jobs.refresh import published_report, report_table
+from tillboard.jobs.refresh import report_table
 from tillboard.operators.bookings import order_bookings
 from tillboard.operators.changes import apply_changes, is_delete, latest_changes
-from tillboard.operators.joins import group_join, stack
-from tillboard.operators.orders import priced_items, with_skus
+from tillboard.operators.joins import having_key, matching, stack
+from tillboard.operators.orders import priced_items, tallied_lines, with_skus, with_tallied_skus
 from tillboard.operators.sales import sum_items, with_rounded_price
 from tillboard.operators.stock import with_remaining_stock
 from tillboard.plans import facts
-from tillboard.plans.report import report_lines
+from tillboard.rules import utc_now
 from tillboard.session import temporary_tables
+from tillboard.sinks import UpsertTable
+from tillboard.sinks.catalog import expose
 from tillboard.sources import Source, Warehouse
-from tillboard.sources.schemas import ORDER_KEY, REPORT, REPORT_KEYS
+from tillboard.sources.schemas import ITEM_KEYS, MARKET_KEYS, ORDER_KEY, REPORT, REPORT_KEYS, SKU
 
 
 def correct_report(
-    spark: SparkSession, source: Source, target: str, run_time: datetime, copied_at: datetime
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    copied_at: datetime,
+    run_time: datetime | None = None,
+    table_name: str | None = None,
 ) -> DataFrame:
     """Bring a published report up to date with the change log, and read it back.
 
-    ``run_time`` must choose the published report's window, and ``copied_at`` is when the header
-    tables were copied; orders with a change loaded since then take their newest logged state. Only
-    the report rows that such orders touch are worked out anew. They are replaced and not adjusted,
-    so the job can run any number of times, on the same log or a longer one.
+    ``copied_at`` is when the header tables were copied; orders with a change loaded since then take
+    their newest logged state. The run time must choose the published report's window. Only the
+    report rows that such orders touch are worked out anew and written. They are replaced and not
+    adjusted, so the job can run any number of times, on the same log or a longer one.
+
+    A catalog table can only show one folder, so with ``table_name`` the corrected rows are also
+    copied into a new full load.
     """
-    warehouse = Warehouse.open(spark, source)
-    published = published_report(spark, target)
-    stamps = published.select("updated_datetime").limit(1).toArrow().column(0).to_pylist()
-    if stamps and warehouse.rules.window_for(stamps[0]) != warehouse.rules.window_for(run_time):
-        raise ValueError(f"the report at {target} is of {stamps[0]}, not of the same window")
+    run_time = run_time or utc_now()
+    warehouse, table = Warehouse.open(spark, source), report_table(spark, target)
+    _check_window(table, warehouse, run_time)
 
     latest = latest_changes(warehouse.changes, loaded=F.max("loaded_datetime"), logged=F.count("*"))
     with temporary_tables(spark) as store:
         latest = store(latest.where(F.col("loaded") > time_literal(copied_at)))
-        affected = store(_affected_orders(warehouse, latest, run_time))
-        keys = store(_touched_keys(warehouse, affected))
-
-        corrected = warehouse.replacing(order_header=apply_changes(warehouse.headers, latest))
-        orders = store(facts.window_orders(corrected, run_time))
-        lines = report_lines(facts.narrowed_to(warehouse, orders), orders)
-        touched_lines = store(group_join(lines, keys, REPORT_KEYS, "left_semi"))
-
-        kept = group_join(published, keys, REPORT_KEYS, "left_anti")
-        redone = _rows_from(touched_lines, orders, warehouse, run_time)
-        report_table(spark, target).publish(kept.unionByName(redone))
-    return published_report(spark, target)
+        keys = store(_touched_keys(warehouse, store(_affected_orders(warehouse, latest, run_time))))
+        if not keys.isEmpty():
+            corrected = warehouse.replacing(order_header=apply_changes(warehouse.headers, latest))
+            orders = facts.window_orders(corrected, run_time)
+            lines = store(_touched_lines(warehouse, orders, keys))
+            redone = _rows_from(lines, orders, keys, warehouse, run_time)
+            changes = stack([keys.withColumn(table.DELETED, F.lit(True)), redone])
+            table.upsert(changes.fillna({table.DELETED: False}), table.next_batch())
+    if table_name:
+        table.load(table.read())
+        expose(table.snapshot, table_name)
+    return table.read()
+
+
+def _check_window(table: UpsertTable, warehouse: Warehouse, run_time: datetime) -> None:
+    path = table.snapshot.versions.path
+    if table.next_batch() == 0:
+        raise FileNotFoundError(f"no report has been published at {path}")
+    stamps = table.snapshot.read().select("updated_datetime").limit(1).toArrow()[0].to_pylist()
+    if stamps and warehouse.rules.window_for(stamps[0]) != warehouse.rules.window_for(run_time):
+        raise ValueError(f"the report at {path} is of {stamps[0]}, not of the same window")
 
 
 def _affected_orders(warehouse: Warehouse, latest: DataFrame, run_time: datetime) -> DataFrame:
@@ -80,18 +97,28 @@ def _affected_orders(warehouse: Warehouse, latest: DataFrame, run_time: datetime
 def _touched_keys(warehouse: Warehouse, affected: DataFrame) -> DataFrame:
     """The distinct report keys that the lines of the affected orders had or will have."""
     theirs = facts.narrowed_to(warehouse, affected)
-    item_keys = [name for name in REPORT_KEYS if name not in affected.columns]
     lines = with_skus(priced_items(theirs.details), theirs.allocations.distinct())
-    items = lines.select(*ORDER_KEY, *item_keys).distinct()
+    items = lines.select(*ORDER_KEY, *ITEM_KEYS).distinct()
     return items.join(affected, ORDER_KEY).select(REPORT_KEYS).distinct()
 
 
+def _touched_lines(warehouse: Warehouse, orders: DataFrame, keys: DataFrame) -> DataFrame:
+    """The lines of the touched items in the touched markets. No other line meets its order."""
+    in_markets = having_key(orders, keys.select(MARKET_KEYS))
+    of_items = having_key(priced_items(warehouse.details), keys.select(ITEM_KEYS).drop(SKU))
+    lines = tallied_lines(in_markets, of_items, "region_code", "brand_code")
+    return having_key(lines, keys.drop(SKU))
+
+
 def _rows_from(
-    lines: DataFrame, orders: DataFrame, warehouse: Warehouse, run_time: datetime
+    lines: DataFrame, orders: DataFrame, keys: DataFrame, warehouse: Warehouse, run_time: datetime
 ) -> DataFrame:
-    """The report rows that some of a run's lines add up to."""
+    """The report rows of some keys, from lines that include all of theirs."""
     theirs = facts.narrowed_to(warehouse, lines)
-    booked = order_bookings(orders, theirs.booking_headers, theirs.booking_details, theirs.rules)
-    sales = with_rounded_price(sum_items(lines, booked))
-    rows = with_remaining_stock(sales, facts.stock_positions(warehouse))
+    allocated = having_key(with_tallied_skus(lines, theirs.allocations), keys)
+    bookings = theirs.booking_headers, theirs.booking_details
+    booked = order_bookings(matching(orders, lines.select(ORDER_KEY)), *bookings, theirs.rules)
+    stocked = warehouse.replacing(stock_header=matching(warehouse.stock_headers, keys.select(SKU)))
+    sales = with_rounded_price(sum_items(allocated, booked))
+    rows = with_remaining_stock(sales, facts.stock_positions(stocked))
     return rows.withColumn("updated_datetime", time_literal(run_time)).select(*REPORT)

@@ -15,23 +15,23 @@ from tillboard.operators.sales import reading_order
 from tillboard.plans.report import report_rows
 from tillboard.rules import utc_now
 from tillboard.session import scratch_path
-from tillboard.sinks import CsvExport, SnapshotTable
+from tillboard.sinks import CsvExport, UpsertTable
 from tillboard.sinks.catalog import expose
 from tillboard.sources import Source, Warehouse
-from tillboard.sources.schemas import REPORT
+from tillboard.sources.schemas import REPORT, REPORT_KEYS
 
 
-def report_table(spark: SparkSession, target: str | SnapshotTable | None = None) -> SnapshotTable:
+def report_table(spark: SparkSession, target: str | UpsertTable | None = None) -> UpsertTable:
     """The report's table at a path, or at a new scratch path."""
-    if isinstance(target, SnapshotTable):
+    if isinstance(target, UpsertTable):
         return target
-    return SnapshotTable(spark, target or scratch_path(spark, "report"), REPORT)
+    return UpsertTable(spark, target or scratch_path(spark, "report"), REPORT, REPORT_KEYS)
 
 
 def published_report(spark: SparkSession, target: str) -> DataFrame:
-    """The rows that were last published at a path; ``FileNotFoundError`` if none ever were."""
+    """The last report at a path, with its corrections; ``FileNotFoundError`` if there is none."""
     table = report_table(spark, target)
-    if table.location() is None:
+    if table.next_batch() == 0:
         raise FileNotFoundError(f"no report has been published at {target}")
     return table.read()
 
@@ -39,7 +39,7 @@ def published_report(spark: SparkSession, target: str) -> DataFrame:
 def refresh_report(
     spark: SparkSession,
     source: Source,
-    target: str | SnapshotTable | None = None,
+    target: str | UpsertTable | None = None,
     run_time: datetime | None = None,
     table_name: str | None = None,
 ) -> DataFrame:
@@ -53,9 +53,9 @@ def refresh_report(
     warehouse = Warehouse.open(spark, source)
     warehouse.check_schemas()
     table = report_table(spark, target)
-    table.publish(report_rows(warehouse, run_time).sortWithinPartitions(*reading_order().values()))
+    table.load(report_rows(warehouse, run_time).sortWithinPartitions(*reading_order().values()))
     if table_name:
-        expose(table, table_name)
+        expose(table.snapshot, table_name)
     return table.read()
 
 
