@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -13,11 +14,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.example import dated
+from tests.example import RUN_TIME, dated
 from tests.support import assert_close, bag, frame, select, tuples, write_warehouse
 from tillboard import Warehouse, models
 from tillboard.functions.calendar import business_date
 from tillboard.models.clusters import cluster_profiles
+from tillboard.models.recommendations import suggest_styles
 from tillboard.sources.schemas import ORDER_TIME
 
 cancel_risk = partial(models.cancel_risk_model, learn_until=date(2023, 12, 31))
@@ -233,6 +235,51 @@ def test_suggestions_hit_more_later_baskets_than_best_sellers_do(spark, large_sa
     assert hits(suggestions) > 1.2 * hits(best_sellers)
 
 
+@pytest.mark.parametrize("small_basket", [4, 100])
+def test_suggestions_are_those_of_scoring_all_pairs(cluster, small_basket):
+    chooser, styles = random.Random(1), [f"s{number:02d}" for number in range(60)]
+    baskets = [set(chooser.sample(styles, size)) for size in [2, 3, 4] * 25 + [20, 30, 45]]
+    known = Counter(style for basket in baskets for style in basket)
+    expected = []
+    for style in known:
+        evidence = {
+            other: sum({style, other} <= basket for basket in baskets) + 100 * (seen / len(baskets))
+            for other, seen in known.items()
+            if other != style
+        }
+        best = sorted(evidence, key=lambda other: (-evidence[other], other))[:5]
+        for rank, other in enumerate(best, 1):
+            expected.append((style, rank, other, evidence[other] / (known[style] + 100)))
+
+    rows = [("a", str(number), style) for number, basket in enumerate(baskets) for style in basket]
+    entries = frame(cluster, rows, feed="string", order_no="string", style="string")
+    assert_close(tuples(suggest_styles(entries, 5, small_basket)), expected)
+
+
+def test_two_giant_baskets_are_not_paired_out(spark):
+    entries = spark.range(100_000).selectExpr("'a' feed", "id % 2 order_no", "id DIV 2 style")
+    suggested = bag(suggest_styles(entries, 5).select("suggested_style", "score"))
+    assert suggested == {**{(style, 1): 49_999 for style in range(5)}, (5, 1): 5}
+
+
+def test_an_order_brings_net_stock_up_to_the_target(spark, tmp_path):
+    # Two units on each of two days and a lead time of three days make a target of 6.
+    steady = ["deficit", "oversold", "unknown", "enough"]
+    days = {sku: [13, 13, 14, 14] for sku in steady}
+    days |= {"oversold": days["oversold"] + [15] * 9, "new": [15, 15]}
+    sales = [(day, "tee", "01", "M", sku, "10") for sku in days for day in days[sku]]
+    stock = {"deficit": -8, "oversold": 7, "enough": 6, "new": 1, "unsold": -2}
+    source = write_warehouse(tmp_path, sales_tables(sales, stock))
+    plan = models.replenishment_plan(spark, source, RUN_TIME, history_days=2, lead_days=3)
+    assert dict(tuples(plan.select("l3_item_code", "order_units"))) == {
+        "deficit": 14,
+        "oversold": 8,
+        "unknown": 6,
+        "new": 1,
+        "unsold": 2,
+    }
+
+
 def test_lost_sales_recover_a_planted_stock_out(spark, tmp_path):
     # Units a day on the first ten days and the next ten. The filler keeps their total level.
     daily_units = {

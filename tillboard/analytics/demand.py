@@ -8,7 +8,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillboard.functions.calendar import within
 from tillboard.functions.codes import is_regular, is_standing
 from tillboard.functions.measures import or_zero, ratio, total
 from tillboard.operators.bookings import booking_rows
@@ -38,7 +37,7 @@ def sku_net_stock(
         .otherwise("covered")
     )
     return (
-        _window_demand(warehouse, run_time)
+        facts.window_demand(warehouse, run_time)
         .groupBy(SKU)
         .agg(F.count("*").alias("orders"), F.sum(units).alias("units"))
         .join(facts.stock_positions(warehouse), SKU, "left")
@@ -57,7 +56,7 @@ def booking_fill_sequence(
     """
     run_time = run_time or utc_now()
     warehouse = Warehouse.open(spark, source)
-    queue = slice_in_order(_window_demand(warehouse, run_time), SKU, ORDER_TIME, "order_no")
+    queue = slice_in_order(facts.window_demand(warehouse, run_time), SKU, ORDER_TIME, "order_no")
     queue = lookup_join(
         with_running_sums(queue, by=[SKU], units_so_far="units"),
         facts.stock_positions(warehouse),
@@ -95,8 +94,7 @@ def stock_cover_days(
     warehouse = Warehouse.open(spark, source)
     today = warehouse.rules.business_date_at(run_time)
     sold = (
-        facts.demand_entries(warehouse)
-        .where(F.col("business_date").between(today - timedelta(days=days - 1), today))
+        facts.demand_between(warehouse, today - timedelta(days=days - 1), today)
         .groupBy(SKU)
         .agg(F.sum("units").alias("units"))
     )
@@ -157,12 +155,6 @@ def approx_heavy_skus(spark: SparkSession, source: Source, share: float = 0.001)
     return estimates.where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
 
 
-def _window_demand(warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    window = warehouse.rules.window_for(run_time)
-    day = facts.narrowed_to(warehouse, facts.window_orders(warehouse, run_time))
-    return facts.demand_entries(day).where(within(F.col(ORDER_TIME), window))
-
-
 def _not_negative(value: Column) -> Column:
     """A value, or 0 if it is negative or null."""
     return F.greatest(value, F.lit(0))

@@ -124,28 +124,34 @@ def replenishment_plan(
     """The units to order of each SKU so that it lasts until a delivery ``lead_days`` away.
 
     ``target_stock`` covers the demand of that time with probability ``service_level``, from the
-    mean and spread of daily units over the last whole business days. Backordered stock counts as on
-    its way already, and a SKU without a stock position as having none.
+    mean and spread of daily units over the last whole business days. The order brings the stock
+    up to that after the ``booked_units`` of the run's window are gone, so it also makes up any
+    deficit. Backordered stock counts as on its way, and a SKU without a position as having none.
     """
     run_time = run_time or utc_now()
     warehouse = Warehouse.open(spark, source)
-    age = F.datediff(F.lit(warehouse.rules.business_date_at(run_time)), "business_date")
+    today = warehouse.rules.business_date_at(run_time)
     # Days without demand have no row, so the moments come from sums.
     units = F.col("units").cast("double")
     mean = F.sum(units) / history_days
     variance = F.greatest(F.sum(units * units) / history_days - mean * mean, F.lit(0.0))
     safety = NormalDist().inv_cdf(service_level) * math.sqrt(lead_days) * F.col("daily_spread")
-    stock = F.greatest("total_stock", F.lit(0))
-    return (
-        facts.demand_entries(warehouse)
-        .where(age.between(1, history_days))
+    pace = (
+        facts.demand_between(warehouse, today - timedelta(history_days), today - timedelta(1))
         .groupBy(SKU, "business_date")
         .agg(F.sum("units").alias("units"))
         .groupBy(SKU)
         .agg(mean.alias("daily_units"), F.sqrt(variance).alias("daily_spread"))
+    )
+    booked = facts.window_demand(warehouse, run_time).groupBy(SKU)
+    stock = total_stock(facts.stock_positions(warehouse)).dropna(subset=SKU)
+    net_stock = or_zero("total_stock") - F.col("booked_units")
+    return (
+        pace.join(stock, SKU, "full")
+        .join(booked.agg(F.sum("units").alias("booked_units")), SKU, "full")
+        .fillna(0, ["daily_units", "daily_spread", "booked_units"])
         .withColumn("target_stock", F.ceil(lead_days * F.col("daily_units") + safety))
-        .join(total_stock(facts.stock_positions(warehouse)), SKU, "left")
-        .withColumn("order_units", F.col("target_stock") - stock)
+        .withColumn("order_units", F.col("target_stock") - net_stock)
         .where(F.col("order_units") > 0)
     )
 

@@ -4,49 +4,71 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillboard.functions.measures import or_zero
-from tillboard.operators.itemsets import frequent_sets
-from tillboard.operators.joins import CATALOG_SALTS, lookup_join, stack, tally
+from tillboard.operators.itemsets import SMALL_GROUP, frequent_sets
+from tillboard.operators.joins import CATALOG_SALTS, lookup_join, matching, stack, tally
 from tillboard.operators.ordered import top_rows
 from tillboard.plans import facts
 from tillboard.session import materialize
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import ORDER_KEY, STYLE
 
-# Two styles that met in fewer baskets than this are taken to have met by chance.
-MIN_BASKETS = 2
 # A style's own baskets outweigh general popularity once it has more than this many.
 PRIOR_BASKETS = 100
 
 
-def suggest_styles(entries: DataFrame, count: int) -> DataFrame:
+def suggest_styles(entries: DataFrame, count: int, small_basket: int = SMALL_GROUP) -> DataFrame:
     """For each ``style`` in some baskets, the others that are likeliest to be in its next basket.
 
     The score is the share of the style's baskets that hold the other, drawn towards the other's
-    share of all baskets. A style with little history so gets the best-sellers. Of the styles it
-    never met, only the ``count`` + 1 most popular can make its list, so no others are scored.
+    share of all baskets. A style with little history so gets the best-sellers.
+
+    Pairs are listed only in baskets of up to ``small_basket`` styles. Styles that lie in the same
+    larger baskets form a *kin*, and those baskets are counted once per pair of kins. Without a
+    small basket in common, only the ``count`` + 1 best styles for its kin can make a style's list,
+    so no others are scored. The result is that of scoring all pairs, whatever ``small_basket`` is.
     """
+    large = materialize(tally(entries, *ORDER_KEY).where(F.col("copies") > small_basket))
+    in_large = matching(entries, large.select(ORDER_KEY))
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *ORDER_KEY)) for seed in (0, 1))
+    baskets_digest = F.concat_ws(":", *halves)
     all_baskets = entries.agg(F.count_distinct(*ORDER_KEY)).scalar()
-    styles = materialize(tally(entries, "style").withColumn("share", F.col("copies") / all_baskets))
-    others = styles.select(F.col("style").alias("other"), "share")
+    styles = materialize(
+        tally(entries, "style")
+        .withColumn("prior", PRIOR_BASKETS * (F.col("copies") / all_baskets))
+        .join(in_large.groupBy("style").agg(baskets_digest.alias("kin")), "style", "left")
+    )
+    kins = styles.select("style", "kin").dropna()
+    others = styles.select(F.col("style").alias("other"), F.col("kin").alias("other_kin"), "prior")
+
+    kin_entries = materialize(in_large.join(kins, "style").select(*ORDER_KEY, "kin").distinct())
+    own = tally(kin_entries, "kin").select("kin", "kin", "copies")
+    kin_pairs = materialize(_met(kin_entries, "kin").union(own).toDF("kin", "other_kin", "large"))
+
+    def leaders(rows: DataFrame, by: str, evidence: Column) -> DataFrame:
+        return top_rows(rows, [by], [evidence.desc(), "other"], count + 1, "place").drop("place")
 
-    pairs = frequent_sets(entries, ORDER_KEY, "style", MIN_BASKETS, max_size=2)[2]
-    both_ways = F.stack(F.lit(2), "style_1", "style_2", "style_2", "style_1")
-    met = pairs.select(both_ways.alias("style", "other"), "baskets")
+    related = kin_pairs.join(leaders(others.dropna(), "other_kin", F.col("prior")), "other_kin")
+    related = kins.join(leaders(related, "kin", F.col("large") + F.col("prior")), "kin")
+
+    met = _met(entries.join(large, ORDER_KEY, "left_anti"), "style").toDF("style", "other", "small")
     met = lookup_join(met, others, ["other"], spread_by=["style"], salts=CATALOG_SALTS)
-    best_sellers = others.orderBy(F.desc("share"), "other").limit(count + 1)
+    also_in_large = met.dropna().join(kins, "style").join(kin_pairs, ["kin", "other_kin"])
+
+    best_sellers = others.orderBy(F.desc("prior"), "other").limit(count + 1)
     popular = styles.select(
-        "style", best_sellers.agg(F.collect_list(F.struct("other", "share"))).scalar().alias("best")
+        "style", best_sellers.agg(F.collect_list(F.struct("other", "prior"))).scalar().alias("best")
     ).select("style", F.inline("best"))
 
+    evidence = or_zero(F.max("small")) + or_zero(F.max("large")) + F.max("prior")
     candidates = (
-        stack([met, popular])
+        stack([met, also_in_large, related, popular])
         .where(F.col("style") != F.col("other"))
         .groupBy("style", "other")
-        .agg(F.max(or_zero("baskets") + PRIOR_BASKETS * F.col("share")).alias("evidence"))
+        .agg(evidence.alias("evidence"))
     )
     best = top_rows(candidates, ["style"], [F.desc("evidence"), "other"], count, "suggestion_rank")
     return best.join(styles, "style").select(
@@ -57,6 +79,13 @@ def suggest_styles(entries: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _met(entries: DataFrame, item: str) -> DataFrame:
+    """Every two items that share baskets, in both orders, with the number of those baskets."""
+    one, other = f"{item}_1", f"{item}_2"
+    pairs = frequent_sets(entries, ORDER_KEY, item, min_baskets=1, max_size=2)[2]
+    return pairs.select(F.stack(F.lit(2), one, other, other, one), "baskets")
+
+
 def basket_recommendations(
     spark: SparkSession, source: Source, learn_until: date, count: int = 5
 ) -> DataFrame:

@@ -11,7 +11,21 @@ targets AS (
                AS target_stock
     FROM daily
     GROUP BY l3_item_code
+),
+window_bookings AS (
+    SELECT l3_item_code, sum(units)::BIGINT AS units
+    FROM demand_entries
+    WHERE window_date = DATE '2024-01-14'
+    GROUP BY ALL
+),
+skus AS (
+    SELECT l3_item_code, coalesce(daily_units, 0) AS daily_units,
+           coalesce(daily_spread, 0) AS daily_spread, total_stock,
+           coalesce(units, 0) AS booked_units, coalesce(target_stock, 0) AS target_stock
+    FROM targets
+    FULL JOIN positions USING (l3_item_code)
+    FULL JOIN window_bookings USING (l3_item_code)
 )
-SELECT targets.*, total_stock, target_stock - greatest(coalesce(total_stock, 0), 0) AS order_units
-FROM targets LEFT JOIN positions USING (l3_item_code)
-WHERE order_units > 0
+SELECT *, target_stock - (coalesce(total_stock, 0) - booked_units) AS order_units
+FROM skus
+WHERE l3_item_code IS NOT NULL AND order_units > 0

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillboard.functions.calendar import within
 from tillboard.operators import bookings, orders, stock
 from tillboard.operators.joins import lookup_join, matching, shuffle_joined
 from tillboard.sources import Warehouse
@@ -118,6 +119,19 @@ def demand_entries(warehouse: Warehouse) -> DataFrame:
     return entries.where(F.col("units") > 0)
 
 
+def window_demand(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """The demand entries in a run's window. Only the bookings of its orders are summed."""
+    day, _ = run_scope(warehouse, run_time)
+    return demand_entries(day).where(within(F.col(ORDER_TIME), day.rules.window_for(run_time)))
+
+
+def demand_between(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
+    """The demand entries of some business dates. Only the bookings of their orders are summed."""
+    days = [first_day + timedelta(days=later) for later in range((last_day - first_day).days + 1)]
+    theirs = narrowed_to(warehouse, orders.on_days(placed_orders(warehouse), "business_date", days))
+    return demand_entries(theirs).where(F.col("business_date").between(first_day, last_day))
+
+
 def stock_positions(warehouse: Warehouse) -> DataFrame:
     """Real and backordered stock of every SKU that has a stock record with details."""
     rows = stock.stock_rows(warehouse.stock_headers, warehouse.stock_details)
