@@ -36,7 +36,7 @@ ODD_NAMES = [None, "", " ", "null", '""', 'a,"b"\\', "two\r\nlines\r", "\ttab\n"
 
 
 def awkward_tables(seed: int, orders: int = 150) -> Tables:
-    """The source tables and the change log for a seed."""
+    """The source tables, the change log and the stock ledger for a seed."""
     chance = random.Random(seed)
 
     def pick(usual: list, odd: list = ODD_CODES):
@@ -90,6 +90,10 @@ def awkward_tables(seed: int, orders: int = 150) -> Tables:
         times = moment([0, 1, 2, 3, 4]), moment([0, 1, 2, 2, 3, 3, 4])
         return change_id, chance.choice("ab"), kind, *times, pick(numbers, ["", "new"]), *state
 
+    def movement(movement_id: int) -> tuple:
+        units = chance.choice([quantity(), 6, -2, -5])
+        return movement_id, moment(list(range(50))), pick(skus), pick(["ISSUE", "RECEIPT"]), units
+
     def table(rows: int, make_row) -> list[tuple]:
         return with_copies([make_row() for _ in range(rows)])
 
@@ -105,4 +109,5 @@ def awkward_tables(seed: int, orders: int = 150) -> Tables:
     tables["stock_header"] = table(40, stock_header)
     tables["stock_detail"] = table(90, stock_detail)
     tables["order_change"] = with_copies([change(7 * number) for number in range(5 * orders)])
+    tables["stock_movement"] = with_copies([movement(number) for number in range(3 * orders)])
     return tables

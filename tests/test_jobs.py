@@ -21,6 +21,7 @@ from tests.example import (
 )
 from tests.support import bag, plan_text, write_warehouse
 from tillboard import Warehouse, flash_report, jobs, plans, published_report
+from tillboard.jobs.dated import DATED_KINDS
 from tillboard.jobs.headers import current_headers, header_table
 from tillboard.jobs.quarantine import line_tables
 from tillboard.jobs.refresh import report_table
@@ -102,6 +103,28 @@ def test_a_run_reads_two_days_of_the_stored_headers(spark, awkward, tmp_path):
     assert re.search(r"PartitionFilters: .*>= 2024-01-14\).*<= 2024-01-15\)", plan_text(orders))
 
 
+def test_a_run_reads_one_day_of_every_dated_table(spark, awkward, tmp_path):
+    jobs.dated_source_load(spark, awkward, tmp_path)
+    for run_time in (NEXT_RUN_TIME, RUN_TIME):
+        report = jobs.dated_report(spark, awkward, tmp_path, run_time)
+        plan = plan_text(report)
+        assert bag(report) == bag(flash_report(spark, awkward, run_time))
+    pruned = re.findall(r"/(\w+)\]\nPartitionFilters: .*window_date#\d+ = 2024-01-14\)", plan)
+    assert set(pruned) == set(DATED_KINDS) and len(pruned) == plan.count("/version=")
+
+
+def test_dated_tables_follow_orders_that_moved_or_went(spark, example, tmp_path):
+    first, _, *others = TABLES["order_header_a"]
+    moved = [(*first[:2], f"2024-01-{day} 20:00:00", *first[3:]) for day in (10, 15)]
+    changed = write_warehouse(tmp_path / "changed", {**TABLES, "order_header_a": moved + others})
+    with pytest.raises(FileNotFoundError, match="no sources"):
+        jobs.dated_report(spark, example, tmp_path / "dated")
+    before = bag(jobs.dated_source_load(spark, example, tmp_path / "dated"))
+    after = bag(jobs.dated_source_load(spark, changed, tmp_path / "dated"))
+    assert before != after == bag(jobs.dated_source_load(spark, changed))
+    assert (date(2024, 1, 10), 1, 1, 1, 1, 1, 10, 1) in after
+
+
 def test_merging_the_log_twice_changes_nothing(spark, awkward, tmp_path):
     once = bag(jobs.order_header_merge(spark, awkward, tmp_path))
     assert bag(jobs.order_header_merge(spark, awkward, tmp_path)) == once
@@ -157,9 +180,10 @@ def test_a_correction_works_out_only_the_touched_rows(spark, tmp_path):
     redone = [report_row(15, "XX", TEE_ITEM, "20.01", 4, 16)]
     assert bag(corrected) == bag(stamped(REPORT[:2] + REPORT[5:]) + stamped(redone, later))
 
+    # The deleted order had three keys, of which one still has other lines.
     table = report_table(spark, tmp_path / "report")
     assert table.snapshot.versions.next_number() == 1
-    assert bag(table.changes.read().select("deleted")) == bag([(True,), (False,)])
+    assert bag(table.changes.read().select("deleted")) == {(True,): 3, (False,): 1}
 
     jobs.correct_report(spark, source, tmp_path / "report", COPIED_AT, later, "corrected")
     assert bag(spark.table("corrected")) == bag(corrected)

@@ -11,6 +11,7 @@ from tillboard.analytics.demand import (
 from tillboard.analytics.fulfilment import status_dwell_times
 from tillboard.analytics.identity import item_identity_groups
 from tillboard.analytics.prices import approx_price_quantiles, price_spells
+from tillboard.analytics.regions import local_day_sales
 from tillboard.analytics.sales import (
     order_value_distribution,
     size_curve,
@@ -19,6 +20,7 @@ from tillboard.analytics.sales import (
 )
 from tillboard.analytics.stock import (
     broken_size_runs,
+    stock_ageing,
     stock_bucket_totals,
     stock_share_by_region,
     stock_valuation,
@@ -43,6 +45,7 @@ __all__ = [
     "frequent_style_sets",
     "hourly_sales_pace",
     "item_identity_groups",
+    "local_day_sales",
     "order_value_distribution",
     "price_spells",
     "report_rollup",
@@ -51,6 +54,7 @@ __all__ = [
     "sku_abc_classes",
     "sku_net_stock",
     "status_dwell_times",
+    "stock_ageing",
     "stock_bucket_totals",
     "stock_cover_days",
     "stock_share_by_region",

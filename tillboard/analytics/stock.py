@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tillboard.functions.calendar import business_date, time_literal
 from tillboard.functions.codes import is_backordered_stock, is_real_stock
 from tillboard.functions.measures import MONEY, line_count, total
 from tillboard.operators.joins import any_null, lookup_join, shuffle_joined
+from tillboard.operators.ledger import daily_movements
 from tillboard.operators.orders import priced_items, with_skus
 from tillboard.operators.stock import stock_rows, total_stock
 from tillboard.plans import facts
@@ -129,3 +130,27 @@ def stock_bucket_totals(spark: SparkSession, source: Source) -> DataFrame:
             total("quantity").alias("quantity"),
         )
     )
+
+
+def stock_ageing(spark: SparkSession, source: Source, last_day: date | None = None) -> DataFrame:
+    """Which days' deliveries the stock at the end of a day comes from, by default today.
+
+    The oldest units leave first, so a SKU's balance lies in its newest lots.
+    """
+    warehouse = Warehouse.open(spark, source)
+    last_day = last_day or warehouse.rules.business_date_at(utc_now())
+    newest_first = Window.partitionBy(SKU).orderBy(F.desc("business_date"))
+    all_days = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    balance = F.sum(F.col("units_in") - F.col("units_out")).over(all_days)
+    later_units = F.sum("units_in").over(newest_first) - F.col("units_in")
+    return (
+        daily_movements(warehouse.movements, last_day, warehouse.rules)
+        .select(
+            SKU,
+            "business_date",
+            "units_in",
+            F.least("units_in", balance - later_units).alias("units_left"),
+            F.datediff(F.lit(last_day), "business_date").alias("age_days"),
+        )
+        .where(F.col("units_left") > 0)
+    )

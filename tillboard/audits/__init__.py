@@ -1,6 +1,7 @@
 """Queries that show how far the sources, and the report made from them, can be trusted."""
 
 from tillboard.audits.arrivals import (
+    feed_freshness,
     header_log_reconcile,
     hourly_run_replay,
     late_order_audit,
@@ -26,11 +27,13 @@ from tillboard.audits.sources import (
     source_orphan_audit,
     source_profile,
 )
+from tillboard.audits.stock import stock_ledger_reconcile
 
 __all__ = [
     "booking_allocation_reconcile",
     "cross_feed_order_numbers",
     "fanout_audit",
+    "feed_freshness",
     "header_log_reconcile",
     "hourly_run_replay",
     "item_name_variants",
@@ -46,5 +49,6 @@ __all__ = [
     "source_key_audit",
     "source_orphan_audit",
     "source_profile",
+    "stock_ledger_reconcile",
     "unbooked_sales_reasons",
 ]

@@ -14,6 +14,7 @@ from tillboard.functions.calendar import (
     seconds_between,
     time_literal,
     window_date,
+    within,
 )
 from tillboard.functions.codes import is_active
 from tillboard.functions.measures import to_money, total
@@ -22,6 +23,7 @@ from tillboard.operators.joins import lookup_join, stack, tally
 from tillboard.operators.orders import with_order_totals
 from tillboard.operators.quantiles import exact_quantiles, percentiles
 from tillboard.plans import facts
+from tillboard.rules import utc_now
 from tillboard.session import materialize
 from tillboard.sources import Source, Warehouse
 from tillboard.sources.schemas import ORDER_KEY, ORDER_TIME
@@ -165,3 +167,27 @@ def replication_lag(spark: SparkSession, source: Source) -> DataFrame:
         lags.distinct(), ["feed", "loaded_hour"], "seconds", percentiles(50, 99, 100)
     )
     return hourly.withColumnRenamed("copies", "changes")
+
+
+def feed_freshness(
+    spark: SparkSession, source: Source, run_time: datetime | None = None
+) -> DataFrame:
+    """Whether each feed and region has delivered orders for the window that a run now would report.
+
+    ``days_behind`` counts the windows since that of its last order, of any status, up to the run
+    time. ``window_orders`` are its distinct active orders in the run's window.
+    """
+    run_time = run_time or utc_now()
+    warehouse = Warehouse.open(spark, source)
+    rules, time = warehouse.rules, F.col(ORDER_TIME)
+    window = rules.window_for(run_time)
+    last_order = F.max(F.when(time <= time_literal(run_time), time))
+    last_window = (last_order - hours(rules.window_start_hour)).cast("date")
+    behind = F.datediff(F.lit(window.date), last_window)
+    reported = F.when(is_active(rules) & within(time, window), F.col("order_no"))
+    return warehouse.headers.groupBy("feed", F.upper("region_code").alias("region_code")).agg(
+        F.lit(window.date).alias("window_date"),
+        last_order.alias("last_order_time"),
+        F.when(behind < 0, 0).otherwise(behind).alias("days_behind"),
+        F.count_distinct(reported).alias("window_orders"),
+    )

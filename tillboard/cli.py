@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -37,6 +38,7 @@ OPTION_TYPES = {
     "float": {"type": float},
     "date": {"type": date.fromisoformat},
     "datetime": {"type": datetime.fromisoformat},
+    "Mapping[str, str]": {"type": json.loads},
     "Sequence[date]": {"type": date.fromisoformat, "nargs": "+"},
     "Sequence[datetime]": {"type": datetime.fromisoformat, "nargs": "+"},
 }

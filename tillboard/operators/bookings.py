@@ -11,14 +11,14 @@ from tillboard.functions.codes import is_counted, is_regular, is_standing
 from tillboard.functions.measures import total
 from tillboard.operators.joins import tally
 from tillboard.rules import DEFAULT_RULES, Rules
-from tillboard.sources.schemas import ORDER_KEY, SKU
+from tillboard.sources.schemas import ORDER_KEY, SKU, join_key
 
 BOOKING_ID = "booking_header_id"
 
 
 def with_booked_skus(bookings: DataFrame, booking_details: DataFrame) -> DataFrame:
     """Pair tallied booking headers with their detail rows; ``units`` counts every header copy."""
-    rows = bookings.join(booking_details, BOOKING_ID)
+    rows = bookings.join(booking_details, join_key(booking_details, BOOKING_ID))
     return rows.withColumn("units", F.col("booking_quantity") * F.col("copies"))
 
 
@@ -60,7 +60,7 @@ def order_bookings(
     order = [*per, *ORDER_KEY]
     bookings = (
         booking_headers.where(is_standing())
-        .join(tally(orders, *order), "order_no")
+        .join(tally(orders, *order), join_key(booking_headers, "order_no"))
         .groupBy(*order, BOOKING_ID)
         .agg(F.sum("copies").alias("copies"))
     )

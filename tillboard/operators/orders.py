@@ -13,7 +13,15 @@ from tillboard.functions.codes import is_active, item_code
 from tillboard.functions.measures import or_zero
 from tillboard.operators.joins import tally
 from tillboard.rules import DEFAULT_RULES, ReportingWindow, Rules
-from tillboard.sources.schemas import LINE_KEY, LINE_PRICE, ORDER_DATE, ORDER_KEY, ORDER_TIME, SKU
+from tillboard.sources.schemas import (
+    LINE_KEY,
+    LINE_PRICE,
+    ORDER_DATE,
+    ORDER_KEY,
+    ORDER_TIME,
+    SKU,
+    join_key,
+)
 
 
 def in_window(headers: DataFrame, window: ReportingWindow) -> DataFrame:
@@ -69,12 +77,12 @@ def priced_items(details: DataFrame) -> DataFrame:
 
 def with_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
     """One row per order row and detail row of that order. Orders without lines drop out."""
-    return orders.join(priced_items(details), ORDER_KEY)
+    return orders.join(priced_items(details), join_key(details, *ORDER_KEY))
 
 
 def with_skus(lines: DataFrame, allocations: DataFrame) -> DataFrame:
     """One row per line and allocation row of that line. An unallocated line gets a null SKU."""
-    return lines.join(allocations, LINE_KEY, "left")
+    return lines.join(allocations, join_key(allocations, *LINE_KEY), "left")
 
 
 def tallied_lines(orders: DataFrame, details: DataFrame, *order_columns: str) -> DataFrame:
@@ -87,7 +95,8 @@ def tallied_lines(orders: DataFrame, details: DataFrame, *order_columns: str) ->
 
 def with_tallied_skus(lines: DataFrame, allocations: DataFrame) -> DataFrame:
     """``with_skus`` for tallied lines: allocation repeats multiply ``copies``."""
-    skus = tally(allocations, *LINE_KEY, SKU).withColumnRenamed("copies", "allocated")
+    key = join_key(allocations, *LINE_KEY)
+    skus = tally(allocations, *key, SKU).withColumnRenamed("copies", "allocated")
     copies = F.col("copies") * F.coalesce("allocated", F.lit(1))
     return with_skus(lines, skus).withColumn("copies", copies).drop("allocated")
 

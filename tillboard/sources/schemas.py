@@ -20,6 +20,8 @@ LINE_PRICE = "applied_detail_retail_price_tax_excluded"
 
 # Optional partition column of a header table: the UTC date of the order time.
 ORDER_DATE = "order_date"
+# Optional partition column of the order and booking tables: a window that holds the row's order.
+WINDOW_DATE = "window_date"
 
 ORDER_KEY = ["feed", "order_no"]
 LINE_KEY = [*ORDER_KEY, "order_detail_no"]
@@ -77,8 +79,21 @@ ORDER_CHANGE: Schema = {
     **ORDER_HEADER,
 }
 
+# The ledger of real stock: units into stock are positive, units out of it negative.
+STOCK_MOVEMENT: Schema = {
+    "movement_id": "bigint",
+    "moved_datetime": "timestamp_ntz",
+    SKU: "string",
+    "movement_type": "string",
+    "quantity": "bigint",
+}
+
 REPORT_INPUTS: Mapping[str, Schema] = {**FEED_TABLES, **SHARED_TABLES}
-SCHEMAS: Mapping[str, Schema] = {**REPORT_INPUTS, "order_change": ORDER_CHANGE}
+SCHEMAS: Mapping[str, Schema] = {
+    **REPORT_INPUTS,
+    "order_change": ORDER_CHANGE,
+    "stock_movement": STOCK_MOVEMENT,
+}
 
 MARKET_KEYS = ["business_date", "region_code", "brand_code"]
 ITEM_KEYS = [DEPARTMENT, "item_code", SKU, "item_name"]
@@ -108,6 +123,11 @@ def stored_name(kind: str, feed: str) -> str:
     return f"{kind}_{feed}" if kind in FEED_TABLES else kind
 
 
+def join_key(table: DataFrame, *key: str) -> list[str]:
+    """The columns to join a table by. One that is stored by window has a row for each window."""
+    return [*key, WINDOW_DATE] if WINDOW_DATE in table.columns else list(key)
+
+
 def ddl(schema: Schema) -> str:
     """A schema as the text that Spark's readers take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())

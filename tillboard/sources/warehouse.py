@@ -203,5 +203,9 @@ class Warehouse:
     def changes(self) -> DataFrame:
         return self.table("order_change")
 
+    @cached_property
+    def movements(self) -> DataFrame:
+        return self.table("stock_movement")
+
 
 Source = str | os.PathLike | Warehouse

@@ -111,6 +111,11 @@ positions AS (
         GROUP BY ALL
     )
 ),
+movements AS (
+    SELECT DISTINCT *, (moved_datetime + INTERVAL 6 HOUR)::DATE AS business_date
+    FROM stock_movement
+    WHERE l3_item_code IS NOT NULL AND quantity IS NOT NULL
+),
 window_header_rows AS (
     SELECT window_date, feed, order_no, count(*) AS header_rows FROM placed_orders GROUP BY ALL
 ),
