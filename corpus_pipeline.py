@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillboard.llm.decontamination import drop_contaminated
-from tillboard.llm.frames import keep, read_table, workspace
+from tillboard.llm.frames import keep, read_table, unused_name, workspace
 from tillboard.llm.minhash import Similarity
 from tillboard.llm.near_duplicates import drop_near_duplicates
 from tillboard.llm.pii import default_detector, redact
@@ -38,11 +38,14 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and bring ``n_chars`` up to date if there is one."""
-    redacted = redact(docs, default_detector(spark))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal data by markers, and correct ``n_chars`` where that changes a text."""
+    original = unused_name(docs)
+    redacted = redact(docs.withColumn(original, F.col("text")), default_detector(spark))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed = F.col("text") != F.col(original)
+        redacted = redacted.withColumn("n_chars", F.when(changed, length).otherwise(docs.n_chars))
+    return redacted.drop(original)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
