@@ -47,7 +47,7 @@ PATTERNS = {
 
 # Words and their stems are hashed to terms of so many bits, which bounds every lexicon.
 TERM_BITS = 24
-STEM_BYTES = 5
+STEM_BYTES = (4, 6, 8)
 
 # Hits per hundred words from which a voter calls a text toxic, and from which it is sure.
 LOW_RATE, HIGH_RATE = 0.25, 0.75
@@ -169,9 +169,10 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers and terms: an even term for every word, an odd one for a longer word's stem."""
-    longer = np.flatnonzero(words.ends - words.starts > STEM_BYTES)
-    stems = hash_spans(words.data, words.starts[longer], words.starts[longer] + STEM_BYTES)
+    """Word numbers and terms: an even term for every word, an odd one for each of its stems."""
+    longer, size = np.nonzero((words.ends - words.starts)[:, None] > STEM_BYTES)
+    starts = words.starts[longer]
+    stems = hash_spans(words.data, starts, starts + np.array(STEM_BYTES)[size])
     terms = (np.append(words.hashes(), stems) >> np.uint64(65 - TERM_BITS)).astype(np.int64) * 2
     terms[len(words.starts) :] += 1
     return np.append(np.arange(len(words.starts)), longer), terms
