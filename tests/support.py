@@ -68,12 +68,11 @@ def bag(table: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB over the source tables of a folder."""
+    """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
