@@ -12,6 +12,7 @@ from tillboard.llm import queries
 from tillboard.llm.packing import decompose, number_sequences, write_buckets
 
 ROWS = [*ODD_ROWS, (1, "a<|endoftext|>b <|startoftext|>"), (2, "a " * 63), (3, "a " * 64)]
+ROWS += [(4, "x ^ y a^b e.g., it's. 1.5, é. a.\u0301 ..a,,b")]
 
 
 def brute_force(rows, name, max_length):
@@ -35,14 +36,12 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, name, by_word):
     assert bag(pieces) == bag(brute_force(ROWS, name, 64))
 
 
-def test_buckets_are_numbered_without_gaps_and_written_apart(spark, cluster, tmp_path):
+def test_buckets_are_numbered_without_gaps_and_written_apart(spark, tmp_path):
     tokenizer = tokenizer_file(queries.PACKING_TOKENIZER)
-    one, other = (
-        number_sequences(decompose(documents(session, ROWS), tokenizer, 1, 64, by_word=True))
-        for session in (cluster, spark)
-    )
-    assert bag(one) == bag(other)
-    write_buckets(one, str(tmp_path / "buckets"))
+    pieces = decompose(documents(spark, ROWS).repartition(5), tokenizer, 1, 64, by_word=True)
+    numbered = number_sequences(pieces)
+    assert bag(numbered.select(pieces.columns)) == bag(pieces)
+    write_buckets(numbered, str(tmp_path / "buckets"))
     stored = spark.read.parquet(str(tmp_path / "buckets"))
     numbers, lengths = zip(*sorted(tuples(stored.select("sequence_id", "length"))))
     assert list(numbers) == list(range(len(numbers)))
@@ -51,7 +50,7 @@ def test_buckets_are_numbered_without_gaps_and_written_apart(spark, cluster, tmp
 
 
 def test_empty_table_and_a_bad_length(spark):
-    assert tuples(queries.sequence_manifest(documents(spark, []))) == []
+    assert tuples(number_sequences(queries.training_pieces(documents(spark, [])))) == []
     with pytest.raises(ValueError, match="power of two"):
         decompose(documents(spark, []), tokenizer_file(queries.PACKING_TOKENIZER), 1, 1000)
 

@@ -45,7 +45,8 @@ def test_every_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert tuples(docs.where("doc_id = 5").select("text", "n_chars")) == [
         ("Write to <EMAIL> today", 22)
     ]
-    assert bag(corpus_pipeline.run(spark, folder)) == bag(corpus_pipeline.pack(spark, docs, folder))
+    whole, staged = corpus_pipeline.run(spark, folder), corpus_pipeline.pack(spark, docs, folder)
+    assert bag(whole.drop("sequence_id")) == bag(staged.drop("sequence_id"))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

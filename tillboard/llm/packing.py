@@ -14,13 +14,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillboard.llm.frames import Batches, Columns, map_batches, texts_of, workspace
+from tillboard.llm.frames import Batches, Columns, keep, map_batches, texts_of
 from tillboard.llm.texts import WORD_CHUNK_BYTES, Texts, bounds_of, chunks, lists, map_words, owners
-from tillboard.operators.ordered import slice_in_order, with_running_sums
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -69,19 +68,23 @@ def decompose(
 
 
 def number_sequences(pieces: DataFrame) -> DataFrame:
-    """Add ``sequence_id`` and ``offset``, which is 0 because a sequence is one piece.
+    """Give decomposed pieces a ``sequence_id`` and an ``offset`` of 0: a sequence is one piece.
 
-    Ids run from 0 without gaps, bucket by bucket from the longest. Within a bucket they follow a
-    hash of the piece, so consecutive ids make a shuffled batch of one length. The numbering is
-    spread over range slices, however large a bucket is, and does not depend on the partitioning.
+    Ids run from 0 without gaps, bucket by bucket from the longest, so consecutive ids make a batch
+    of one length. No token is shuffled: each task stores its pieces by length and in hash order,
+    and each such run is shifted to its place. That broadcasts one row per task and length.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    with workspace(pieces.sparkSession) as store:
-        order = F.desc("length"), F.xxhash64(*pieces.columns), "doc_id", "start"
-        sliced = slice_in_order(store(pieces), *order)
-    return with_running_sums(sliced, sequence_id=F.lit(1)).select(
+    mixed = pieces.sortWithinPartitions("length", F.xxhash64("doc_id", "start"))
+    stored = keep(mixed.withColumn("sequence_id", F.monotonically_increasing_id()))
+    # The upper bits of such an id are the number of the task.
+    stored = stored.withColumn("task", F.shiftright("sequence_id", 33))
+
+    run = ["length", "task"]
+    end = F.sum(F.count("*")).over(Window.orderBy(F.desc("length"), "task"))
+    shifts = stored.groupBy(run).agg((end - 1 - F.max("sequence_id")).alias("shift"))
+    return stored.join(F.broadcast(shifts), run).select(
         *pieces.columns,
-        (F.col("sequence_id") - 1).alias("sequence_id"),
+        (F.col("sequence_id") + F.col("shift")).alias("sequence_id"),
         F.lit(0).cast("long").alias("offset"),
     )
 

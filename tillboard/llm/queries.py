@@ -118,15 +118,16 @@ def packed_sequences(
     spark: SparkSession, source: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The pieces of all documents, in sequences of at most 2,048 tokens."""
-    return sequence_manifest(read_table(spark, source, "documents"), tokenizer_dir)
+    pieces = training_pieces(read_table(spark, source, "documents"), tokenizer_dir)
+    return number_sequences(pieces.drop("ids"))
 
 
-def sequence_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, and list every piece with its sequence and a checksum of its ids."""
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents cut into pieces, each with its ``ids`` and a checksum of them."""
     tokenizer = _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER)
     pieces = decompose(documents, tokenizer, END_OF_DOCUMENT, max_length=2048, by_word=True)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return number_sequences(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def _held_out() -> Column:
