@@ -16,8 +16,9 @@ from tillboard.llm.decontamination import drop_contaminated
 from tillboard.llm.frames import keep, read_table, unused_name, workspace
 from tillboard.llm.minhash import Similarity
 from tillboard.llm.near_duplicates import drop_near_duplicates
+from tillboard.llm.packing import number_sequences
 from tillboard.llm.pii import default_detector, redact
-from tillboard.llm.queries import sequence_manifest, training_labels
+from tillboard.llm.queries import training_labels, training_pieces
 from tillboard.llm.toxicity import drop_toxic, train_toxicity
 from tillboard.session import build_session
 
@@ -49,8 +50,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences whose lengths are powers of two."""
-    return sequence_manifest(docs)
+    """Cut the documents into sequences of token ids whose lengths are powers of two."""
+    return number_sequences(training_pieces(docs))
 
 
 STAGES = [
