@@ -6,7 +6,9 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support import bag, frame, plan_text, tuples
+from tests.support import assert_matches_sql, bag, frame, plan_text, tuples
+from tillboard.crosscheck import sql_for
+from tillboard.llm import queries
 from tillboard.llm.decontamination import drop_contaminated, find_overlaps, remove_overlaps
 
 # Made-up benchmark items.
@@ -89,3 +91,9 @@ def test_empty_tables(spark):
     assert tuples(find_overlaps(documents(spark, []), benchmark(spark))) == []
     overlaps = find_overlaps(documents(spark, ROWS), benchmark(spark, []))
     assert summary(overlaps) == bag(brute_force(ROWS, []))
+
+
+def test_digests_of_the_sample_match_their_sql(spark, sample):
+    result = queries.benchmark_overlap(spark, sample).toArrow()
+    assert_matches_sql(result, sample, sql_for(queries.benchmark_overlap))
+    assert any(result["contaminated"].to_pylist())
