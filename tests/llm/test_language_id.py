@@ -35,7 +35,8 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(cluste
     def site(host, code, count):
         return [(0, f"http://{host}/", f'<html lang="{code}"><p>{TEXTS[code]}')] * count
 
-    crawl = site("fr.club.com", "fr", 30) + site("de.club.com", "de", 15) + site("big.com", "en", 99)
+    crawl = site("fr.club.com", "fr", 30) + site("de.club.com", "de", 15)
+    crawl += site("big.com", "en", 99)
     cases = [
         ("http://big.com/", f"<html lang=en><script>{TEXTS['en']}</script>{TEXTS['de']}", "de"),
         ("http://big.com/", f"<nav>{TEXTS['en'] * 3}</nav><main>{TEXTS['fr']}</main>", "fr"),
@@ -61,7 +62,8 @@ def test_odd_rows_each_get_a_language(cluster, model):
 def test_empty_tables(spark, model):
     assert tuples(identify_languages(pages(spark, []), model)) == []
     blank = train_text_model(documents(spark, [], lang="string"))
-    assert tuples(identify_languages(pages(spark, [(1, "a.b", "c")]), blank))[0][:3] == (1, "und", 1)
+    result = identify_languages(pages(spark, [(1, "a.b", "c")]), blank)
+    assert tuples(result)[0][:3] == (1, "und", 1)
 
 
 def test_text_alone_identifies_held_out_documents(spark, sample):

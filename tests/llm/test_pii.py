@@ -83,7 +83,8 @@ def test_trees_add_spans_by_format_and_context(spark, detector):
         "card 4111 1111 1111 1112": "card <CARD>",
         "+1 202 555 0100@example.com": "<PHONE>",
     }
-    harmless = ["order 41555501", "on 2024-01-15 at 12:30:45", "ISBN 978-3-16-148410-0", "3.1415926"]
+    harmless = ["order 41555501", "on 2024-01-15 at 12:30:45", "ISBN 978-3-16-148410-0"]
+    harmless += ["3.1415926"]
     rows = [*enumerate([*expected, *harmless]), *ODD_ROWS]
     table = documents(spark, rows)
     result = redact(table, detector)

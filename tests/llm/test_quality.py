@@ -76,7 +76,8 @@ def test_perplexities_match_the_textbook_model(cluster, order, shard_entries):
         actual = dict(tuples(result.select("doc_id", "log_perplexity")))
 
     for doc_id, text, language in scored:
-        counts = Counter(g for _, one, own in known if own == language for g in grams_of(one, order))
+        learned = (row[1] for row in known if row[2] == language)
+        counts = Counter(gram for one in learned for gram in grams_of(one, order))
         probability, grams = textbook_model(counts), grams_of(text, order)
         assert sum(probability(grams[-1][:-1] + bytes([n])) for n in range(64)) == pytest.approx(1)
         expected = -sum(math.log(probability(gram)) for gram in grams) / len(grams)
