@@ -54,6 +54,16 @@ def run_scope(warehouse: Warehouse, run_time: datetime) -> tuple[Warehouse, Data
     return narrowed_to(warehouse, reported), reported
 
 
+def report_scope(warehouse: Warehouse, run_time: datetime) -> tuple[Warehouse, DataFrame]:
+    """``run_scope`` for plans that join lines and bookings straight to the run's orders.
+
+    That narrows those tables by itself, so only the allocations are narrowed beforehand.
+    """
+    reported = window_orders(warehouse, run_time)
+    allocations = matching(warehouse.allocations, reported.select(ORDER_KEY))
+    return warehouse.replacing(allocation=allocations), reported
+
+
 def day_scope(
     warehouse: Warehouse, dated: DataFrame, day_column: str, days: Collection[date]
 ) -> tuple[Warehouse, DataFrame]:

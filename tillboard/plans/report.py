@@ -60,7 +60,7 @@ def stocked_items(warehouse: Warehouse, orders: DataFrame, per: Sequence[str] =
 
 def report_rows(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """The rows of one run's report, in no particular order."""
-    rows = stocked_items(*facts.run_scope(warehouse, run_time))
+    rows = stocked_items(*facts.report_scope(warehouse, run_time))
     return rows.withColumn("updated_datetime", time_literal(run_time)).select(*REPORT)
 
 
@@ -104,14 +104,14 @@ def booked_quantity(
 ) -> DataFrame:
     """Booked units per order and SKU, over the standing, non-gift bookings of a run's orders."""
     run_time = run_time or utc_now()
-    day, orders = facts.run_scope(Warehouse.open(spark, source), run_time)
+    day, orders = facts.report_scope(Warehouse.open(spark, source), run_time)
     return order_bookings(orders, day.booking_headers, day.booking_details, day.rules)
 
 
 def order_lines(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """The rows behind the report: one per header, detail and allocation row of a run's orders."""
     run_time = run_time or utc_now()
-    day, orders = facts.run_scope(Warehouse.open(spark, source), run_time)
+    day, orders = facts.report_scope(Warehouse.open(spark, source), run_time)
     lines = with_lines(orders, day.details)
     return with_skus(lines, day.allocations).select(*LINE_KEY, *REPORT_KEYS, "price")
 
@@ -119,7 +119,7 @@ def order_lines(spark: SparkSession, source: Source, run_time: datetime | None =
 def item_sales(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Sales amount and booked quantity per feed and item: the report before stock is added."""
     run_time = run_time or utc_now()
-    day, orders = facts.run_scope(Warehouse.open(spark, source), run_time)
+    day, orders = facts.report_scope(Warehouse.open(spark, source), run_time)
     return with_rounded_price(exact_item_totals(day, orders))
 
 
