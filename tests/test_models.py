@@ -310,6 +310,17 @@ def test_lost_sales_recover_a_planted_stock_out(spark, tmp_path):
     assert estimates["withdrawn"][1:] == (0, 0, 0, 0, 0)
 
 
+def test_a_stock_out_on_a_busy_day_costs_more(spark, tmp_path):
+    # With stock the tee has 2 of 10 units. Without, it has 1 of 40 where 8 were due.
+    units = {(1, "tee"): 2, (1, "bag"): 8, (2, "tee"): 1, (2, "bag"): 39}
+    sales = [(day, sku, "01", "M", sku, "10") for day, sku in units for _ in range(units[day, sku])]
+    moves = [("tee", 2), ("tee", -2), ("bag", 99), ("cap", -1)]
+    ledger = [(n, datetime(2024, 1, 1), sku, None, moved) for n, (sku, moved) in enumerate(moves)]
+    source = write_warehouse(tmp_path, sales_tables(sales) | {"stock_movement": ledger})
+    losses = models.stockout_losses(spark, source, date(2024, 1, 1), date(2024, 1, 2))
+    assert_close(tuples(losses), [("tee", 1, 1, 8.0, 7.0), ("cap", 2, 0, None, None)])
+
+
 def test_unmet_demand_is_moved_or_lost(spark, sample):
     rows = tuples(models.lost_sales_estimate(spark, sample))
     sold_out = select(sample, "SELECT l3_item_code FROM positions WHERE total_stock <= 0")

@@ -7,6 +7,7 @@ from tillboard.models.departments import department_fill_in
 from tillboard.models.lost_sales import lost_sales_estimate
 from tillboard.models.prices import like_for_like_price_index, price_elasticity
 from tillboard.models.recommendations import basket_recommendations
+from tillboard.models.stockouts import stockout_losses
 
 __all__ = [
     "basket_recommendations",
@@ -18,5 +19,6 @@ __all__ = [
     "lost_sales_estimate",
     "price_elasticity",
     "replenishment_plan",
+    "stockout_losses",
     "style_demand_clusters",
 ]

@@ -1,8 +1,8 @@
 """What sold-out SKUs would have sold, and where that demand went.
 
-Stock has no history, so a SKU whose total stock is 0 or less is taken to have run out at some point
-after its last booking. Time is measured in the units that the whole store sold, so that a sale day
-counts for more than a quiet one.
+This needs no stock ledger: a SKU whose total stock is 0 or less is taken to have run out at some
+point after its last booking. Time is measured in the units that the whole store sold, so that a
+sale day counts for more than a quiet one. With a ledger, ``stockout_losses`` knows the days.
 """
 
 from __future__ import annotations
