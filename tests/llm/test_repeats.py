@@ -38,7 +38,8 @@ def removed(spark, rows, **settings):
     ]
 
 
-def test_matches_around_the_threshold_and_odd_rows(cluster):
+@pytest.mark.parametrize("group_rows", [100_000, 1])
+def test_matches_around_the_threshold_and_odd_rows(cluster, group_rows):
     rows = list(ODD_ROWS)
     for size in (199, 200, 201, 230, 299, 300, 900):
         passage = prose(size, size).replace("é", "u")[:size]
@@ -48,7 +49,7 @@ def test_matches_around_the_threshold_and_odd_rows(cluster):
     rows += [(5, halves[:120]), (6, halves[120:]), (7, halves)]
     rows += [(8, f"<{'buy it now ' * 500}>"), (9, f"<{'buy it now ' * 19}"[:200]), (10, "<buy")]
 
-    result = removed(cluster, rows)
+    result = removed(cluster, rows, group_rows=group_rows)
     assert bag(result) == bag(brute_force(rows, 200))
     spans = {doc_id: found for doc_id, _, found, _ in result}
     assert (spans[-199], spans[-200], spans[7]) == ((), ((1, 201),), ())
@@ -70,6 +71,14 @@ def test_texts_full_of_short_matches(cluster, settings):
     assert bag(removed(cluster, rows, **settings)) == bag(brute_force(rows, settings["length"]))
 
 
+def test_a_passage_in_a_third_of_all_documents(cluster):
+    rows = [
+        (n, prose(n, 30) + [prose(-1, 60), prose(-2, 30), ""][n % 3] + prose(n + 5000, 30))
+        for n in range(10, 1500)
+    ]
+    assert bag(removed(cluster, rows)) == bag(brute_force(rows, 200))
+
+
 def test_ranks_order_prefixes_and_a_hot_one_is_spread(cluster):
     chooser = random.Random(2)
     prefixes = ["".join(chooser.choices("ab", k=8)) for _ in range(300)] + ["abbaabba"] * 900

@@ -8,6 +8,8 @@ Ranking every suffix would shuffle some hundred times the corpus. With a thresho
 2. Prefix doubling ranks the remaining suffixes by their first 25, 50 and 100 bytes.
 3. The last doubling, to 200 bytes, grows the cores in both directions. For each way to divide the
    missing 100 bytes between the two flanks, equal pairs of flank ranks are repeated windows.
+   A task does this for all suffixes with one core. A core that too many have is first lengthened
+   and reranked, which spreads its suffixes over many tasks.
 
 Copies of a whole text are told by SHA-256 and take part once. Apart from that, hashes only choose
 and discard, and every repeat is established by comparing bytes.
@@ -40,9 +42,14 @@ from tillboard.llm.texts import (
     whole_groups,
 )
 from tillboard.operators.joins import lookup_join, stack, tally
+from tillboard.session import shuffle_partitions
 
-# The most suffixes with one core that a task compares. Commoner cores are left to Spark's joins.
+# A core is crowded if more suffixes than this have it, or over half as many as a task should get.
 GROUP_ROWS = 100_000
+# No core is crowded with fewer suffixes than this, unless the caller asks for it.
+FEW_ROWS = 128
+# The windows around a crowded core are divided into at most so many classes.
+CLASSES = 11
 
 _CORES = "digest binary, offset int, lead int, trail int, hash long"
 _SPANS = "digest binary, start int, end int"
@@ -76,7 +83,6 @@ def remove_repeats(
         suffixes, lead = sampled.where(F.col("context").isNotNull()), F.col("lead")
         cores = suffixes.select("position", F.substring("context", lead + 1, core).alias("bytes"))
         ranks = rank_prefixes(cores, seed, doublings - 1, store)
-        crowded = store(tally(ranks, "rank").where(F.col("copies") > group_rows).select("rank"))
         flanked = suffixes.join(ranks, "position").select(
             "digest",
             "offset",
@@ -85,7 +91,7 @@ def remove_repeats(
             F.substring("context", lead + core + 1, flank).alias("right"),
         )
         settled = sampled.where(F.col("context").isNull()).select("digest", "start", "end")
-        spans = stack([settled, _repeated_spans(flanked, crowded, core, flank, store)])
+        spans = stack([settled, _repeated_spans(flanked, ranks, core, flank, group_rows, store)])
         listed = F.collect_list(F.struct("start", "end")).alias("spans")
         found = keep(spans.groupBy("digest").agg(listed))
 
@@ -173,18 +179,68 @@ def _echoes(*columns: np.ndarray) -> np.ndarray:
 
 
 def _repeated_spans(
-    flanked: DataFrame, crowded: DataFrame, core: int, flank: int, store: Store
+    flanked: DataFrame, ranks: DataFrame, core: int, flank: int, group_rows: int, store: Store
 ) -> DataFrame:
-    """For each suffix, the span that the repeated windows around its core cover, if any."""
-    match = partial(_match_flanks, core=core, flank=flank)
+    """Spans that together cover the repeated windows around the cores of some suffixes."""
 
     def in_tasks(rows: DataFrame) -> DataFrame:
+        match = partial(_match_flanks, core=core, flank=flank)
         return map_batches(rows.repartition("rank").sortWithinPartitions("rank"), match, _SPANS)
 
+    share = ranks.count() // shuffle_partitions(ranks.sparkSession)
+    limit = min(group_rows, max(share // 2, FEW_ROWS))
+    crowded = store(tally(ranks, "rank").where(F.col("copies") > limit).select("rank"))
     if crowded.isEmpty():
         return in_tasks(flanked)
+
+    flanked = store(flanked)
     rare, common = (flanked.join(crowded, "rank", how) for how in ("left_anti", "left_semi"))
-    return in_tasks(rare).unionByName(_match_windows(store(common), core, flank))
+    copied, distinct = _equal_contexts(common, core, store)
+    shorter = flank // CLASSES
+    longer = rerank(_lengthen(distinct, flank, shorter), ["parent", "lead", "added"], store)
+    grown = core + flank - shorter
+    if shorter:
+        rest = _repeated_spans(longer, longer, grown, shorter, group_rows, store)
+    else:
+        rest, _ = _equal_contexts(longer, grown, store)
+    return stack([in_tasks(rare), copied, rest])
+
+
+def _equal_contexts(flanked: DataFrame, core: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The spans of the suffixes whose whole context repeats, and one suffix of each context."""
+    context = ["rank", "left", "right"]
+    first = F.min(F.struct("digest", "offset")).alias("first")
+    distinct = store(flanked.groupBy(context).agg(F.count("*").alias("copies"), first))
+    copied = lookup_join(flanked, distinct.where(F.col("copies") > 1), context).select(
+        "digest",
+        (F.col("offset") - F.length("left")).alias("start"),
+        (F.col("offset") + core + F.length("right")).alias("end"),
+    )
+    return copied, distinct.select(*context, "first.*")
+
+
+def _lengthen(flanked: DataFrame, flank: int, shorter: int) -> DataFrame:
+    """Divide each suffix's windows into classes of neighbours, which share a longer core.
+
+    That core has ``added`` bytes, of which ``lead`` lie to the left, and ``shorter`` flanks.
+    """
+    added = flank - shorter
+    leads = sorted({min(lead, added) for lead in range(0, flank + 1, shorter + 1)})
+    flanks, skipped = F.concat("left", "right"), F.length("left") - F.col("lead")
+    before = F.least(skipped, F.lit(shorter))
+    return (
+        flanked.withColumn("lead", F.explode(F.lit(leads)))
+        .where(skipped.between(0, F.length(flanks) - added))
+        .select(
+            "digest",
+            (F.col("offset") - F.col("lead")).alias("offset"),
+            F.col("rank").alias("parent"),
+            "lead",
+            F.substring(flanks, skipped + 1, added).alias("added"),
+            F.substring(flanks, skipped - before + 1, before).alias("left"),
+            F.substring(flanks, skipped + added + 1, shorter).alias("right"),
+        )
+    )
 
 
 def _match_flanks(batches: Batches, core: int, flank: int) -> Columns:
@@ -226,28 +282,6 @@ def _sort_flanks(ranks: pa.Array, flanks: pa.Array, width: int) -> tuple[np.ndar
     return np.argsort(order), np.where(run_starts(ranks.to_numpy()[order]), -1, shared)
 
 
-def _match_windows(flanked: DataFrame, core: int, flank: int) -> DataFrame:
-    """The last doubling for cores of any frequency: a row per window of each distinct context."""
-    context, window = ["rank", "left", "right"], ["rank", "lead", "flanks"]
-    skipped = F.length("left") - F.col("lead")
-    windows = (
-        tally(flanked, *context)
-        .withColumn("lead", F.explode(F.sequence(flank - F.length("right"), F.length("left"))))
-        .withColumn("flanks", F.substring(F.concat("left", "right"), skipped + 1, flank))
-    )
-    totals = windows.groupBy(*window).agg(F.sum("copies").alias("total"))
-    reach = (
-        lookup_join(windows, totals.where(F.col("total") > 1), window)
-        .groupBy(*context)
-        .agg(F.min("lead").alias("least"), F.max("lead").alias("most"))
-    )
-    return lookup_join(flanked, reach, context).select(
-        "digest",
-        (F.col("offset") - F.col("most")).alias("start"),
-        (F.col("offset") - F.col("least") + core + flank).alias("end"),
-    )
-
-
 def _cut(batches: Batches) -> Columns:
     """Merge the spans of each text that overlap or touch, and take their bytes out."""
     for chunk in chunks(batches):
