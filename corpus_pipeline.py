@@ -3,6 +3,10 @@
     spark-submit corpus_pipeline.py /data/corpus /data/corpus-sequences
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
+
+Null and empty texts pass every filter unchanged, and become one token each. Null ids stay null. Of
+repeated rows and of tied near duplicates, one stays. Other columns, whatever their names, pass
+through the first four stages. An empty table gives an empty result.
 """
 
 from __future__ import annotations
