@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models: filtering, deduplication and packing.
 
-Operators take a DataFrame of documents with ``doc_id`` and ``text``. They share these rules:
+Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. For all of them:
 
 * A null text is an empty text, and every text is processed whole.
 * Ids may be null or shared. Each input row gets its own result, and so does each copy of a row.
