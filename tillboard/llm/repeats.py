@@ -155,12 +155,13 @@ def _pick_cores(batches: Batches, core: int, flank: int) -> Columns:
         document = np.searchsorted(bounds, picked, "right") - 1
         lead, trail = picked - windows[firsts], windows[lasts] + flank - picked
 
-        # In periodic text every period has a core. One row stands for all but the first of them.
+        # In periodic text every period has a core. The first stays, and one span covers them all.
         wanted, periodic = np.ones(len(picked), bool), np.zeros(len(picked), bool)
         period = np.diff(picked, prepend=0)
         for first, last in _echoes(document, hashes[picked], lead, trail, period):
             start, end = picked[first] - lead[first], picked[last] + core + trail[last]
             if np.array_equal(data[start:end], data[start - period[first] : end - period[first]]):
+                lead[first] += period[first]
                 trail[first], periodic[first] = end - picked[first] - core, True
                 wanted[first + 1 : last + 1] = False
         yield {
