@@ -65,12 +65,21 @@ def test_matches_around_the_threshold_and_odd_rows(cluster, group_rows):
         {"length": 15, "doublings": 1, "group_rows": 1},
     ],
 )
-def test_texts_full_of_short_matches(cluster, settings):
+def test_texts_full_of_short_matches(cluster, settings, monkeypatch):
+    monkeypatch.setattr("tillboard.llm.repeats.SEGMENT_BYTES", 50)
     chooser = random.Random(1)
     rows = [(n, "".join(chooser.choices("a\0", k=chooser.randrange(200)))) for n in range(70)]
     assert bag(removed(cluster, rows, **settings)) == bag(brute_force(rows, settings["length"]))
 
 
+def test_periodic_stretches_go_from_their_first_byte_to_their_last(spark):
+    rows = [
+        (n, prose(n, n % 7) + f"{prose(-n, 1 + n % 12)} " * (5 + n % 90) + prose(n + 5000, n % 5))
+        for n in range(1, 600)
+    ]
+    assert bag(removed(spark, rows)) == bag(brute_force(rows, 200))
+
+
 def test_a_passage_in_a_third_of_all_documents(cluster):
     rows = [
         (n, prose(n, 30) + [prose(-1, 60), prose(-2, 30), ""][n % 3] + prose(n + 5000, 30))

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from tillboard.llm.frames import Batches, Columns, Store, keep, map_batches, texts_of, workspace
 from tillboard.llm.suffix_ranks import rank_prefixes, rerank
 from tillboard.llm.texts import (
-    CHUNK_BYTES,
     Texts,
     bounds_of,
     chunks,
@@ -51,6 +50,8 @@ FEW_ROWS = 128
 # The windows around a crowded core are divided into at most so many classes.
 CLASSES = 11
 
+SEGMENT_BYTES = 2**16
+
 _CORES = "digest binary, offset int, lead int, trail int, hash long"
 _SPANS = "digest binary, start int, end int"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
@@ -104,7 +105,11 @@ def _sampled_suffixes(texts: DataFrame, core: int, flank: int, store: Store) ->
     A row without a context is a span already known to repeat: a copied text or a periodic stretch.
     """
     with workspace(texts.sparkSession) as briefly:
-        cores = briefly(map_batches(texts, partial(_pick_cores, core=core, flank=flank), _CORES))
+        # A long text is read in overlapping segments, so that each window lies in exactly one.
+        origins = F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(SEGMENT_BYTES)))
+        segment = F.substring("text", F.col("origin") + 1, SEGMENT_BYTES + core + flank - 1)
+        segments = texts.withColumn("origin", origins).withColumn("text", segment)
+        cores = briefly(map_batches(segments, partial(_pick_cores, core=core, flank=flank), _CORES))
         periodic = F.col("hash").isNull()
         place = F.struct("offset", "lead", "trail", F.col("rank").isNull().alias("settled"))
         shared = (
@@ -136,7 +141,7 @@ def _sampled_suffixes(texts: DataFrame, core: int, flank: int, store: Store) ->
 
 def _pick_cores(batches: Batches, core: int, flank: int) -> Columns:
     """The cores of all windows, with the bytes by which those ``lead`` and ``trail`` them."""
-    for chunk in chunks(batches, CHUNK_BYTES // 16):
+    for chunk in chunks(batches, SEGMENT_BYTES):
         data, bounds = Texts.of(chunk["text"])
         windows = ranges(bounds[:-1], np.maximum(np.diff(bounds) - core - flank + 1, 0))
         if not len(windows):
@@ -166,7 +171,7 @@ def _pick_cores(batches: Batches, core: int, flank: int) -> Columns:
                 wanted[first + 1 : last + 1] = False
         yield {
             "digest": chunk["digest"].take(document[wanted]),
-            "offset": (picked - bounds[document])[wanted],
+            "offset": (picked - (bounds[:-1] - chunk["origin"].to_numpy())[document])[wanted],
             "lead": lead[wanted],
             "trail": trail[wanted],
             "hash": pa.array(hashes[picked[wanted]], mask=periodic[wanted]),
@@ -204,7 +209,7 @@ def _repeated_spans(
         rest = _repeated_spans(longer, longer, grown, shorter, group_rows, store)
     else:
         rest, _ = _equal_contexts(longer, grown, store)
-    return stack([in_tasks(rare), copied, rest])
+    return stack(map(store, [in_tasks(rare), copied, rest]))
 
 
 def _equal_contexts(flanked: DataFrame, core: int, store: Store) -> tuple[DataFrame, DataFrame]:
