@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -73,11 +74,13 @@ def test_texts_full_of_short_matches(cluster, settings, monkeypatch):
 
 
 def test_periodic_stretches_go_from_their_first_byte_to_their_last(spark):
-    rows = [
-        (n, prose(n, n % 7) + f"{prose(-n, 1 + n % 12)} " * (5 + n % 90) + prose(n + 5000, n % 5))
-        for n in range(1, 600)
-    ]
-    assert bag(removed(spark, rows)) == bag(brute_force(rows, 200))
+    chooser = random.Random(3)
+
+    def letters(count):
+        return "".join(chooser.choices(string.ascii_letters, k=count))
+
+    rows = [(n, letters(20) + letters(3 + n % 5) * 12 + letters(20)) for n in range(3000)]
+    assert bag(removed(spark, rows, length=16)) == bag(brute_force(rows, 16))
 
 
 def test_a_passage_in_a_third_of_all_documents(cluster):
