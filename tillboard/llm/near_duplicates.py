@@ -5,8 +5,9 @@ candidates; the population count of their sketches' XOR decides whether their fu
 compared. No step lists the pairs of a bucket:
 
 1. Each node is compared with one leader of its buckets. That alone joins a tight group of any size.
-2. Buckets that still hold several groups are cut into tiles of bounded size. A tile compares only
-   nodes of different groups, and returns only the links that join two of them.
+2. Buckets that still hold several groups are pooled where they overlap, and cut into tiles of
+   bounded size. A tile compares only nodes of different groups, and returns only the links that
+   join two of them.
 3. The connected components of all these links are the result.
 """
 
@@ -36,11 +37,12 @@ from tillboard.llm.frames import (
 from tillboard.llm.minhash import SKETCHES, Similarity
 from tillboard.llm.texts import key_changes, whole_groups
 from tillboard.operators.components import connected_components
-from tillboard.operators.joins import lookup_join
+from tillboard.operators.joins import lookup_join, tally
+from tillboard.session import shuffle_partitions
 
-# A tile pairs two blocks of a bucket. A block has about so many nodes, and fewer if they are long:
-# a text counts as one node for every NODE_BYTES.
-BLOCK_NODES = 1024
+# A tile pairs two blocks of a bucket. A block has as many nodes as a task should get, within these
+# bounds, and fewer if they are long: a text counts as one node for every NODE_BYTES.
+FEW_NODES, BLOCK_NODES = 128, 1024
 NODE_BYTES = 2048
 
 _TILE = ["bucket", "low", "high"]
@@ -111,7 +113,6 @@ def _links(
         entries.groupBy("bucket")
         .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
-        .drop("size")
     )
     members = store(lookup_join(entries, shared, ["bucket"]))
 
@@ -124,10 +125,11 @@ def _links(
     )
 
     followers = store(_link_to_leaders(members, nodes, texts, similarity))
-    labelled = members.join(followers, "node", "left").select(
-        "bucket", "node", "weight", F.coalesce("label", "node").alias("label")
-    )
-    tiles = _tiles(labelled, block_nodes).join(nodes.select("node", "bands", "sketch"), "node")
+    labelled = _pool_buckets(members, store).join(followers, "node", "left")
+    labelled = store(labelled.withColumn("label", F.coalesce("label", "node")))
+    share = labelled.count() // shuffle_partitions(labelled.sparkSession)
+    block_nodes = min(block_nodes, max(share, FEW_NODES))
+    tiles = _tiles(labelled, nodes.select("node", "bands", "sketch"), block_nodes)
     # Sketches go to every tile. A text only goes where its sketch has met a possible partner.
     screen, confirm = (partial(step, similarity=similarity) for step in (_screen, _confirm))
     screened = map_batches(_by_tile(tiles), screen, tiles.schema).join(texts, "node")
@@ -164,7 +166,23 @@ def _link_to_leaders(
     return map_batches(pairs, confirm, _LINKS)
 
 
-def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
+def _pool_buckets(members: DataFrame, store: Store) -> DataFrame:
+    """Replace overlapping buckets by their union, where that has no more pairs than they together.
+
+    A loose group fills a bucket in every band with much the same nodes. Each node names the largest
+    of its buckets, and each bucket goes with the largest that one of its nodes names.
+    """
+    homes = members.groupBy("node").agg(F.max(F.struct("size", "leader")).alias("home"))
+    pool = F.xxhash64(F.max("home")).alias("pool")
+    pools = members.join(homes, "node").groupBy("bucket").agg(pool)
+    members = store(lookup_join(members, pools, ["bucket"]))
+    smaller = F.pow(F.count_distinct("node"), 2) <= F.sum("size")
+    choices = members.groupBy("pool").agg(smaller.alias("pooled"))
+    bucket = F.when(F.col("pooled"), F.col("pool")).otherwise(F.col("bucket")).alias("bucket")
+    return lookup_join(members, choices, ["pool"]).select(bucket, "node", "weight").distinct()
+
+
+def _tiles(members: DataFrame, sketches: DataFrame, block_nodes: int) -> DataFrame:
     """Deal the members of each bucket with several labels to tiles of blocks ``low`` and ``high``.
 
     The heaviest label has blocks of its own, which need not meet each other. A large group with a
@@ -191,14 +209,20 @@ def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + mains) - 1)
     return (
         lookup_join(members, layout, ["bucket"])
-        .select("bucket", "node", "label", block.alias("block"), F.explode(partners).alias("meets"))
+        .select("bucket", "node", "label", block.alias("block"), partners.alias("meets"))
+        .join(sketches, "node")
+        .withColumn("meets", F.explode("meets"))
         .withColumns({"low": F.least("block", "meets"), "high": F.greatest("block", "meets")})
         .drop("meets")
     )
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
-    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node")
+    """Bring each tile together. Those of one bucket are dealt to the tasks in turn."""
+    tasks, high = shuffle_partitions(rows.sparkSession), F.col("high")
+    number = F.hash("bucket") + F.shiftright(high * (high + 1), 1) + F.col("low")
+    dealt = rows.repartitionById(tasks, F.pmod(number, F.lit(tasks)).cast("int"))
+    return dealt.sortWithinPartitions(*_TILE, "block", "node")
 
 
 def _each_tile(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -209,7 +233,8 @@ def _each_tile(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
 def _candidates(tile: pa.RecordBatch, limit: float) -> Iterator[tuple[int, np.ndarray]]:
     """Rows of a tile, each with the later rows that have another label and a close sketch.
 
-    A pair that also shares an earlier band is left to that band's bucket.
+    A pair that also shares an earlier band is left to that band's bucket. A pool has no band, and
+    so leaves out nothing.
     """
     labels, blocks = tile["label"].to_numpy(), tile["block"].to_numpy()
     bands, sketches = (
