@@ -23,10 +23,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillboard.llm.frames import Batches, Columns, Store, keep, map_batches, texts_of, workspace
+from tillboard.llm.spans import bind
 from tillboard.llm.suffix_ranks import rank_prefixes, rerank
 from tillboard.llm.texts import (
     Texts,
@@ -53,6 +54,7 @@ CLASSES = 11
 SEGMENT_BYTES = 2**16
 
 _CORES = "digest binary, offset int, lead int, trail int, hash long"
+_PLACES = "array<struct<offset:int,lead:int,trail:int,settled:boolean>>"
 _SPANS = "digest binary, start int, end int"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
@@ -121,23 +123,30 @@ def _sampled_suffixes(texts: DataFrame, core: int, flank: int, store: Store) ->
         firsts = (F.first(name, ignorenulls=True).alias(name) for name in ("text", "places"))
         together = stack([texts, shared]).groupBy("digest").agg(*firsts, F.count("text").alias("n"))
 
-        size, start, end = F.length("text"), F.col("start"), F.col("end")
-        context = F.substring("text", start + 1, end - start)
-        whole = F.struct(F.lit(0), F.lit(0), size - core, F.lit(True))
-        copied = F.when((F.col("n") > 1) & (size >= core + flank), F.array(whole))
-        places = F.array("places", copied.cast(shared.schema["places"].dataType.toNullable()))
-        return store(
-            together.select("digest", "text", F.inline(F.flatten(F.array_compact(places))))
-            .withColumn("start", F.col("offset") - F.col("lead"))
-            .withColumn("end", F.col("offset") + core + F.col("trail"))
-            .select(
-                F.monotonically_increasing_id().alias("position"),
-                *("digest", "offset", "lead"),
-                *(F.when(F.col("settled"), F.col(name)).alias(name) for name in ("start", "end")),
-                F.when(~F.col("settled"), context).alias("context"),
-            )
+        size = F.length("text")
+        whole = F.array(F.struct(F.lit(0), F.lit(0), size - core, F.lit(True))).cast(_PLACES)
+        copied = F.when((F.col("n") > 1) & (size >= core + flank), whole)
+        places = F.flatten(F.array_compact(F.array("places", copied)))
+        # Contexts are cut out before they become rows, or each row would carry the whole text.
+        contexts = bind(F.col("text"), partial(_contexts, places, core))
+        position = F.monotonically_increasing_id()
+        return store(together.select("digest", F.inline(contexts)).withColumn("position", position))
+
+
+def _contexts(places: Column, core: int, text: Column) -> Column:
+    def cut_out(place: Column) -> Column:
+        offset, settled = place["offset"], place["settled"]
+        start, end = offset - place["lead"], offset + core + place["trail"]
+        return F.struct(
+            offset.alias("offset"),
+            place["lead"].alias("lead"),
+            F.when(settled, start).alias("start"),
+            F.when(settled, end).alias("end"),
+            F.when(~settled, F.substring(text, start + 1, end - start)).alias("context"),
         )
 
+    return F.transform(places, cut_out)
+
 
 def _pick_cores(batches: Batches, core: int, flank: int) -> Columns:
     """The cores of all windows, with the bytes by which those ``lead`` and ``trail`` them."""
@@ -234,18 +243,16 @@ def _lengthen(flanked: DataFrame, flank: int, shorter: int) -> DataFrame:
     leads = sorted({min(lead, added) for lead in range(0, flank + 1, shorter + 1)})
     flanks, skipped = F.concat("left", "right"), F.length("left") - F.col("lead")
     before = F.least(skipped, F.lit(shorter))
-    return (
-        flanked.withColumn("lead", F.explode(F.lit(leads)))
-        .where(skipped.between(0, F.length(flanks) - added))
-        .select(
-            "digest",
-            (F.col("offset") - F.col("lead")).alias("offset"),
-            F.col("rank").alias("parent"),
-            "lead",
-            F.substring(flanks, skipped + 1, added).alias("added"),
-            F.substring(flanks, skipped - before + 1, before).alias("left"),
-            F.substring(flanks, skipped + added + 1, shorter).alias("right"),
-        )
+    fitting = added - F.length("right"), F.length("left")
+    classes = F.explode(F.filter(F.lit(leads), lambda lead: lead.between(*fitting)))
+    return flanked.withColumn("lead", classes).select(
+        "digest",
+        (F.col("offset") - F.col("lead")).alias("offset"),
+        F.col("rank").alias("parent"),
+        "lead",
+        F.substring(flanks, skipped + 1, added).alias("added"),
+        F.substring(flanks, skipped - before + 1, before).alias("left"),
+        F.substring(flanks, skipped + added + 1, shorter).alias("right"),
     )
 
 
