@@ -12,7 +12,7 @@ from tests.example import REPORT, RUN_TIME, TABLES, stamped
 from tests.support import TABLE_SCHEMAS, bag, frame, tuples, write_warehouse
 from tillboard import SchemaError, Warehouse, audits, flash_report, refresh_report
 from tillboard.files import temporary_folder
-from tillboard.session import shared_folder
+from tillboard.session import COALESCE_SETTING, PARTITIONS_SETTING, shared_folder, temporary_tables
 from tillboard.sources.schemas import FEED_TABLES
 
 
@@ -76,3 +76,13 @@ def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
     with temporary_folder(spark, str(tmp_path)) as folder:
         Path(urlparse(folder).path, "scrap").touch()
     assert [path.name for path in tmp_path.iterdir()] == ["kept"]
+
+
+def test_small_steps_are_not_stored_as_hundreds_of_files(spark):
+    session = spark.newSession()
+    session.conf.set(PARTITIONS_SETTING, 300)
+    session.conf.set(COALESCE_SETTING, "false")
+    with temporary_tables(session) as store:
+        stored = store(session.range(5000).repartition("id"))
+        assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
+        assert bag(stored) == bag(session.range(5000))

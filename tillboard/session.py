@@ -15,6 +15,10 @@ from tillboard.files import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+COALESCE_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
+
+# Below this size, creating a file costs more than filling it.
+TINY_FILE_BYTES = 2**20
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -71,10 +75,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def without_tiny_files(rows: DataFrame) -> DataFrame:
+    """Gather rows into one partition per core if they would be written as many tiny files.
+
+    Adaptive execution sees to that, unless the session has its coalescing turned off. Every file
+    costs several requests on an object store, and several child processes on a mounted folder.
+    """
+    spark = rows.sparkSession
+    cores, partitions = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+    if spark.conf.get(COALESCE_SETTING).lower() == "true" or partitions <= cores:
+        return rows
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
+    return rows.repartition(cores) if size < partitions * TINY_FILE_BYTES else rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return without_tiny_files(rows).checkpoint()
 
 
 @contextmanager
@@ -88,7 +107,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
+            without_tiny_files(rows).write.parquet(path)
             return spark.read.schema(rows.schema).parquet(path)
 
         yield store
