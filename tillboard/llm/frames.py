@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillboard.session import scratch_path, temporary_tables
+from tillboard.session import scratch_path, temporary_tables, without_tiny_files
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Iterator[Mapping[str, Any] | pa.RecordBatch]
@@ -104,5 +104,5 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 def keep(rows: DataFrame) -> DataFrame:
     """Store a result in the application's shared folder, where it outlasts its workspace."""
     path = scratch_path(rows.sparkSession, "result")
-    rows.write.parquet(path)
+    without_tiny_files(rows).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
