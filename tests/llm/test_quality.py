@@ -107,6 +107,18 @@ def test_measures_and_bands_with_odd_rows(cluster):
     assert verdicts[9001][:2] == (True, False)
 
 
+def test_a_quotation_in_another_language_is_not_garbled_text(spark):
+    def foreign(text):
+        return text.translate(str.maketrans("aeéioklmst", "uyübcdfghp"))
+
+    rows = [(1, f"{prose(1, 150)} {foreign(prose(2, 50))}", "xx")]
+    rows += [(n, prose(n, 200), "xx") for n in range(100, 400)]
+    rows += [(n, foreign(prose(n, 200)), "yy") for n in range(400, 700)]
+    result = judge_quality(documents(spark, rows, lang="string"))
+    unusual = result.where("mixed_languages OR NOT kept")
+    assert tuples(unusual.select("doc_id", "kept")) == [(1, True)]
+
+
 def test_empty_table(spark):
     assert tuples(judge_quality(documents(spark, [], lang="string"))) == []
 

@@ -7,7 +7,7 @@ because its words differ, such as runs of symbols and shouting.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillboard.llm.frames import (
@@ -65,40 +65,55 @@ def judge_quality(
     reaches ``below`` and ``above`` interquartile ranges beyond the quartiles of the log perplexity
     of its distinct texts, and further for short documents. A document is ``kept`` if it passes the
     rules and its ``perplexity`` is from ``min_perplexity`` to ``max_perplexity``, both included.
+
+    Quoting another language also moves the perplexity. So a document outside its band is kept, as
+    ``mixed_languages``, if a model of all languages together finds it no stranger than its peers.
     """
     texts = keyed_texts(documents, F.xxhash64("lang").alias("language"))
     keys = [*DOCUMENT_KEY, "language"]
     measured = map_batches(texts, _measure, ", ".join(f"{name} long" for name in keys + MEASURES))
-    score, words = F.col("log_perplexity"), F.col("n_words")
+    words = F.col("n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
-    spread = F.greatest(F.col("upper") - F.col("lower"), F.lit(MIN_SPREAD))
-    spread *= F.sqrt(1 + NOISY_WORDS / F.greatest(words, F.lit(1)))
-    low, high = F.col("lower") - below * spread, F.col("upper") + above * spread
+
+    def band(model: str) -> tuple[Column, Column]:
+        lower, upper = F.col(f"{model}_quartiles")[0], F.col(f"{model}_quartiles")[1]
+        noise = F.sqrt(1 + NOISY_WORDS / F.greatest(words, F.lit(1)))
+        spread = F.greatest(upper - lower, F.lit(MIN_SPREAD)) * noise
+        return lower - below * spread, upper + above * spread
+
+    low, high = band("own")
+    usual = F.col("own").between(low, high)
+    mixed = ~usual & F.col("pooled").between(*band("pooled"))
 
     with workspace(documents.sparkSession) as store:
-        scores = log_perplexities(texts, train_model(texts, order, store), order, store)
-        banded = lookup_join(scores, _quartiles(scores), ["language"])
+
+        def score(rows: DataFrame, model: str) -> DataFrame:
+            scored = log_perplexities(rows, train_model(rows, order, store), order, store)
+            return scored.withColumnRenamed("log_perplexity", model)
+
+        pooled = score(texts.withColumn("language", F.lit(0).cast("long")), "pooled")
+        scores = store(group_join(score(texts, "own"), pooled.drop("language"), DOCUMENT_KEY))
+        banded = lookup_join(scores, _quartiles(scores, "own", "pooled"), ["language"])
         return keep(
             group_join(measured, banded, keys).select(
                 "doc_id",
                 *MEASURES,
                 failed.alias("base_failed"),
-                (~failed & score.between(low, high)).alias("kept"),
-                F.exp(score).alias("perplexity"),
+                (~failed & (usual | mixed)).alias("kept"),
+                F.exp("own").alias("perplexity"),
                 F.exp(low).alias("min_perplexity"),
                 F.exp(high).alias("max_perplexity"),
+                mixed.alias("mixed_languages"),
             )
         )
 
 
-def _quartiles(scores: DataFrame) -> DataFrame:
+def _quartiles(scores: DataFrame, *models: str) -> DataFrame:
     # Rounding leaves some thousand values, so exact percentiles need little memory.
-    score = F.round("log_perplexity", 3)
-    return (
-        scores.dropDuplicates(["language", "text_hash"])
-        .groupBy("language")
-        .agg(F.percentile(score, 0.25).alias("lower"), F.percentile(score, 0.75).alias("upper"))
+    quartiles = (
+        F.percentile(F.round(name, 3), [0.25, 0.75]).alias(f"{name}_quartiles") for name in models
     )
+    return scores.dropDuplicates(["language", "text_hash"]).groupBy("language").agg(*quartiles)
 
 
 def _measure(batches: Batches) -> Columns:
