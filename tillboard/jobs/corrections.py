@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillboard.functions.calendar import time_literal
 from tillboard.jobs.refresh import report_table
-from tillboard.operators.bookings import order_bookings
+from tillboard.operators.bookings import BOOKING_ID, order_bookings
 from tillboard.operators.changes import apply_changes, is_delete, latest_changes
 from tillboard.operators.joins import having_key, matching, stack
 from tillboard.operators.orders import priced_items, tallied_lines, with_skus, with_tallied_skus
@@ -46,15 +47,18 @@ def correct_report(
     warehouse, table = Warehouse.open(spark, source), report_table(spark, target)
     _check_window(table, warehouse, run_time)
 
-    latest = latest_changes(warehouse.changes, loaded=F.max("loaded_datetime"), logged=F.count("*"))
+    recent = warehouse.changes.where(F.col("loaded_datetime") > time_literal(copied_at))
+    # Each step is stored, so Spark knows its size and, while it is small, filters the next table in
+    # its scan. Then no source table is shuffled.
     with temporary_tables(spark) as store:
-        latest = store(latest.where(F.col("loaded") > time_literal(copied_at)))
-        keys = store(_touched_keys(warehouse, store(_affected_orders(warehouse, latest, run_time))))
+        log = store(matching(warehouse.changes, store(recent.select(ORDER_KEY).distinct())))
+        latest = latest_changes(log, logged=F.count("*"))
+        headers = matching(warehouse.headers, log.select(ORDER_KEY))
+        theirs = warehouse.replacing(order_header=headers, order_change=log)
+        keys = store(_touched_keys(warehouse, store(_affected_orders(theirs, latest, run_time))))
         if not keys.isEmpty():
             corrected = warehouse.replacing(order_header=apply_changes(warehouse.headers, latest))
-            orders = facts.window_orders(corrected, run_time)
-            lines = store(_touched_lines(warehouse, orders, keys))
-            redone = _rows_from(lines, orders, keys, warehouse, run_time)
+            redone = _rows_for(keys, corrected, run_time, store)
             changes = stack([keys.withColumn(table.DELETED, F.lit(True)), redone])
             table.upsert(changes.fillna({table.DELETED: False}), table.next_batch())
     if table_name:
@@ -102,23 +106,25 @@ def _touched_keys(warehouse: Warehouse, affected: DataFrame) -> DataFrame:
     return items.join(affected, ORDER_KEY).select(REPORT_KEYS).distinct()
 
 
-def _touched_lines(warehouse: Warehouse, orders: DataFrame, keys: DataFrame) -> DataFrame:
-    """The lines of the touched items in the touched markets. No other line meets its order."""
+def _rows_for(
+    keys: DataFrame, warehouse: Warehouse, run_time: datetime, store: Callable[..., DataFrame]
+) -> DataFrame:
+    """The report rows of some keys. Only lines of their items meet orders of their markets."""
+    items = keys.select(ITEM_KEYS).drop(SKU)
+    details = store(having_key(priced_items(warehouse.details), items))
+    orders = store(matching(facts.window_orders(warehouse, run_time), details.select(ORDER_KEY)))
     in_markets = having_key(orders, keys.select(MARKET_KEYS))
-    of_items = having_key(priced_items(warehouse.details), keys.select(ITEM_KEYS).drop(SKU))
-    lines = tallied_lines(in_markets, of_items, "region_code", "brand_code")
-    return having_key(lines, keys.drop(SKU))
-
+    lines = tallied_lines(in_markets, details, "region_code", "brand_code")
+    lines = store(having_key(lines, keys.drop(SKU)))
 
-def _rows_from(
-    lines: DataFrame, orders: DataFrame, keys: DataFrame, warehouse: Warehouse, run_time: datetime
-) -> DataFrame:
-    """The report rows of some keys, from lines that include all of theirs."""
     theirs = facts.narrowed_to(warehouse, lines)
-    allocated = having_key(with_tallied_skus(lines, theirs.allocations), keys)
-    bookings = theirs.booking_headers, theirs.booking_details
-    booked = order_bookings(matching(orders, lines.select(ORDER_KEY)), *bookings, theirs.rules)
-    stocked = warehouse.replacing(stock_header=matching(warehouse.stock_headers, keys.select(SKU)))
-    sales = with_rounded_price(sum_items(allocated, booked))
-    rows = with_remaining_stock(sales, facts.stock_positions(stocked))
+    bookings = store(theirs.booking_headers)
+    booking_details = matching(warehouse.booking_details, bookings.select(BOOKING_ID))
+    booked = order_bookings(orders, bookings, booking_details, warehouse.rules)
+    sales = sum_items(having_key(with_tallied_skus(lines, theirs.allocations), keys), booked)
+
+    records = store(matching(warehouse.stock_headers, keys.select(SKU)))
+    quantities = matching(warehouse.stock_details, records.select("stock_id"))
+    stocked = warehouse.replacing(stock_header=records, stock_detail=quantities)
+    rows = with_remaining_stock(with_rounded_price(sales), facts.stock_positions(stocked))
     return rows.withColumn("updated_datetime", time_literal(run_time)).select(*REPORT)
