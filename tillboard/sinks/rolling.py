@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillboard.operators.joins import having_key, stack
 from tillboard.sinks.batches import AppendTable
-from tillboard.sources.schemas import Schema
+from tillboard.sources.schemas import Schema, checked
 
 PART = "part"
 DEFAULT_PARTS = 16
@@ -55,9 +55,7 @@ class RollingTable:
 
         ``keys`` narrows it to the given values of key columns, which must include those of ``by``.
         """
-        rows = self._recent(before)
-        if keys is not None:
-            rows = having_key(rows.where(touched_by(keys, self.by, self.parts)), keys)
+        rows = self._recent(before) if keys is None else having_key(self._near(keys, before), keys)
         return self._current(rows).select(*self.schema)
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -79,9 +77,10 @@ class RollingTable:
 
     def totals(self, added: DataFrame, batch: int, *measures: str) -> DataFrame:
         """The new sums of the keys that a batch adds to: those stored before it, plus its own."""
-        stored = self.read(before=batch, keys=added.select(self.key))
+        stored = self._current(self._near(added.select(self.key), batch))
         sums = (F.sum(name).alias(name) for name in measures)
-        return stack([added, stored]).groupBy(self.key).agg(*sums)
+        both = stack([added.withColumn("added", F.lit(True)), stored]).groupBy(self.key)
+        return both.agg(*sums, F.bool_or("added").alias("added")).where("added").drop("added")
 
     def superseded(self) -> list[str]:
         """Folders that can go once no reader has them open, even if the last batch is run again."""
@@ -94,6 +93,14 @@ class RollingTable:
         folders = self.batches.versions.published(last + 1, since=last + 1 - self.parts)
         return self.batches.read_folders(folders)
 
+    def _near(self, keys: DataFrame, before: int | None) -> DataFrame:
+        """The stored versions of all keys that hash like one of ``keys``."""
+        keys = checked("keys", keys, {name: self.schema[name] for name in keys.columns})
+        digest = F.xxhash64(*keys.columns)
+        rows = self._recent(before).where(touched_by(keys, self.by, self.parts))
+        wanted = keys.select(digest.alias("wanted")).distinct()
+        return rows.join(wanted, digest == F.col("wanted"), "left_semi")
+
     def _current(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("batch")))
         return rows.withColumn("age", age).where((F.col("age") == 1) & ~F.col(self.DELETED))
