@@ -84,6 +84,8 @@ class Voters:
         self.terms = np.unique(np.concatenate([lexicon.terms for lexicon in lexicons.values()]))
         self.members = [np.isin(self.terms, lexicon.terms) for lexicon in lexicons.values()]
         self.signals = [*PATTERNS, *lexicons]
+        # One hit in a doubtful lexicon is no more than chance would give.
+        self.min_hits = [1] * len(PATTERNS) + [1 + one.doubtful for one in lexicons.values()]
         self.says_toxic = {**dict.fromkeys([*self.signals, "dense"], True), "quiet": False}
 
     def hits(self, texts: pa.Array) -> Hits:
@@ -108,7 +110,7 @@ class Voters:
         rates = counts * scale[:, None]
         dense = (counts[:, -1] > 1) & (rates[:, -1] >= HIGH_RATE)
         quiet = (rates[:, -1] < LOW_RATE) & ~counts[:, : len(PATTERNS)].any(axis=1)
-        speaks = np.column_stack([rates >= LOW_RATE, dense, quiet])
+        speaks = np.column_stack([(rates >= LOW_RATE) & (counts >= self.min_hits), dense, quiet])
         return speaks @ (1 << np.arange(speaks.shape[1]))
 
 
