@@ -176,8 +176,12 @@ def _pool_buckets(members: DataFrame, store: Store) -> DataFrame:
     pool = F.xxhash64(F.max("home")).alias("pool")
     pools = members.join(homes, "node").groupBy("bucket").agg(pool)
     members = store(lookup_join(members, pools, ["bucket"]))
-    smaller = F.pow(F.count_distinct("node"), 2) <= F.sum("size")
-    choices = members.groupBy("pool").agg(smaller.alias("pooled"))
+    choices = (
+        members.groupBy("pool", "node")
+        .agg(F.sum("size").alias("pairs"))
+        .groupBy("pool")
+        .agg((F.pow(F.count("*"), 2) <= F.sum("pairs")).alias("pooled"))
+    )
     bucket = F.when(F.col("pooled"), F.col("pool")).otherwise(F.col("bucket")).alias("bucket")
     return lookup_join(members, choices, ["pool"]).select(bucket, "node", "weight").distinct()
 
