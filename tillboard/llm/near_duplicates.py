@@ -69,8 +69,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     A hash of the text breaks ties between equal ids. Of rows equal in id and text, one stays.
     """
     groups = _groups(documents, similarity, BLOCK_NODES)
-    joined, found = with_findings(documents, groups.where("first").select(*DOCUMENT_KEY).distinct())
-    return joined.where(found.isNotNull()).dropDuplicates(joined.columns[-1:]).drop(found)
+    firsts = keep(tally(groups.where("first"), *DOCUMENT_KEY))
+    joined, found = with_findings(documents, firsts)
+    kept = joined.where(found.isNotNull())
+    if not firsts.where(F.col("copies") > 1).isEmpty():
+        kept = kept.dropDuplicates(joined.columns[-1:])
+    return kept.drop(found)
 
 
 def _groups(documents: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
