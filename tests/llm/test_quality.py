@@ -4,6 +4,8 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import accumulate
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows
 from tests.support import bag, tuples
 from tillboard.llm import queries
 from tillboard.llm.frames import keyed_texts, workspace
-from tillboard.llm.kneser_ney import ALPHABET, log_perplexities, train_model
+from tillboard.llm.kneser_ney import log_perplexities
 from tillboard.llm.quality import judge_quality
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,15 +37,24 @@ def measures(text):
 
 
 def grams_of(text, order):
-    symbols = bytes(order - 1) + text.encode().translate(ALPHABET) + bytes(1)
-    return [symbols[start : start + order] for start in range(len(symbols) - order + 1)]
+    words = re.findall(r'[日本]|[^\x20\x09-\x0D.,;:!?"()日本]+', text or "")
+    padded = (*[None] * (order - 1), *words, None)
+    return [padded[start : start + order] for start in range(len(words) + 1)]
 
 
-def textbook_model(counts):
-    """Interpolated modified Kneser-Ney, by recursion on the counts of one order."""
-    if not len(next(iter(counts))):
-        return lambda gram: 1 / 64
-    lower, seen = textbook_model(Counter(gram[1:] for gram in counts)), Counter(counts.values())
+def continuations(counts):
+    return Counter(gram[1:] for gram in counts)
+
+
+def textbook_model(counts, left_out=None):
+    """Interpolated modified Kneser-Ney, by recursion on the counts of one order.
+
+    One occurrence of ``left_out`` is taken away after the discounts have been estimated.
+    """
+    if () in counts:
+        return lambda gram: 1 / (counts[()] + 1)
+    lower = textbook_model(continuations(counts), left_out[1:] if counts[left_out] == 1 else None)
+    seen, counts = Counter(counts.values()), counts - Counter([left_out])
     discounts, followers = [0, 0.5, 1, 1.5], defaultdict(list)
     for times in (1, 2, 3):
         if seen[times] and seen[1] + seen[2]:
@@ -62,26 +73,38 @@ def textbook_model(counts):
     return probability
 
 
-@pytest.mark.parametrize(("order", "shard_entries"), [(4, 10**6), (3, 1000), (1, 10**6)])
-def test_perplexities_match_the_textbook_model(cluster, order, shard_entries):
-    known = [(n, prose(n, 40, 50 * (1 + 9 * (n % 2))), n % 2) for n in range(30)] + [(30, "", 0)]
-    scored = [*known, known[0], (31, "Quite unseen, 42 times 日本", 0), (32, known[0][1], 1)]
-    training, texts = (
-        keyed_texts(documents(cluster, rows, language="bigint"), "language")
-        for rows in (known, scored)
-    )
-    with workspace(cluster) as store:
-        model = train_model(training, order, store)
-        result = log_perplexities(texts, model, order, store, shard_entries)
-        actual = dict(tuples(result.select("doc_id", "log_perplexity")))
+def surprise(counts, grams):
+    return fmean(-math.log(textbook_model(counts, gram)(gram)) for gram in grams)
 
-    for doc_id, text, language in scored:
-        learned = (row[1] for row in known if row[2] == language)
-        counts = Counter(gram for one in learned for gram in grams_of(one, order))
-        probability, grams = textbook_model(counts), grams_of(text, order)
-        assert sum(probability(grams[-1][:-1] + bytes([n])) for n in range(64)) == pytest.approx(1)
-        expected = -sum(math.log(probability(gram)) for gram in grams) / len(grams)
-        assert actual[doc_id] == pytest.approx(expected, abs=1e-5)
+
+@pytest.mark.parametrize(("order", "block_words"), [(2, 10**6), (3, 60)])
+def test_perplexities_match_the_textbook_model(cluster, order, block_words):
+    rows = [(n, prose(n, 30, 12 * (1 + 19 * (n % 2))), n % 2) for n in range(24)]
+    rows += [(30, "", 0), (31, "Quite unseen, (42) times: 日本.", 0), (32, rows[0][1], 1)]
+    rows += [rows[0], (33, None, 2), (34, "alone", 3)]
+    texts = keyed_texts(documents(cluster, rows, language="bigint"), "language")
+    tables = cluster.catalog.listTables()
+    with workspace(cluster) as store:
+        result = tuples(log_perplexities(texts, store, order, block_words))
+    assert cluster.catalog.listTables() == tables
+    assert sorted(row[0] for row in result) == sorted(row[0] for row in rows)
+
+    longest, words = defaultdict(Counter), {}
+    for _, text, language in rows:
+        longest[language].update(grams_of(text, order))
+    for language, counts in longest.items():
+        words[language] = continuations({gram[-2:] for gram in counts})
+        probability, context = textbook_model(counts, next(iter(counts))), (None,) * (order - 1)
+        followers = [*words[language], ("never seen",)]
+        assert sum(probability(context + word) for word in followers) == pytest.approx(1)
+    pooled, actual = sum(words.values(), Counter()), {row[0]: row[3:] for row in result}
+    for doc_id, text, language in rows:
+        expected = (
+            surprise(longest[language], grams_of(text, order)),
+            surprise(words[language], grams_of(text, 1)),
+            fmean(math.log(pooled.total() / pooled[word]) for word in grams_of(text, 1)),
+        )
+        assert actual[doc_id] == pytest.approx(expected, abs=1e-9)
 
 
 def test_measures_and_bands_with_odd_rows(cluster):
@@ -93,6 +116,7 @@ def test_measures_and_bands_with_odd_rows(cluster):
         (3, "a b c d e\n\n \n \na b c d e\na b c d e\r\n#1 | <2> & 100% $*"),
         (4, "v w x y z"),
         (5, "v w x y z " + prose(5, 40) + " v w x y z"),
+        (6, prose(6, 200).replace(" ", " | ")),
         *((n, prose(n, 200)) for n in range(100, 160)),
         *ODD_ROWS,
     ]
@@ -101,8 +125,9 @@ def test_measures_and_bands_with_odd_rows(cluster):
     assert bag(row[:7] for row in result) == bag((key, *measures(t or "")) for key, t in rows)
 
     verdicts = {row[0]: row[6:] for row in result}
-    assert verdicts[1][:2] == (False, False) and verdicts[1][2] > verdicts[1][4]
-    assert verdicts[2][:2] == (False, False) and verdicts[2][2] < verdicts[2][3]
+    assert verdicts[1][:2] == (False, False) and verdicts[1][4] > verdicts[1][6]
+    assert verdicts[2][:2] == (False, False) and verdicts[2][4] > verdicts[2][6]
+    assert verdicts[6][:2] == (False, False) and verdicts[6][4] < verdicts[6][5]
     assert all(verdicts[doc_id][1] for doc_id in [*range(100, 160), 9007, None])
     assert verdicts[9001][:2] == (True, False)
 
@@ -119,6 +144,20 @@ def test_a_quotation_in_another_language_is_not_garbled_text(spark):
     assert tuples(unusual.select("doc_id", "kept")) == [(1, True)]
 
 
+def test_scrambled_word_order_is_rejected_and_copies_are_not(spark):
+    def chained(seed):
+        """Words of which each has only three possible successors."""
+        chooser = random.Random(seed)
+        numbers = accumulate(range(150), lambda n, _: (7 * n + chooser.randrange(3)) % 500)
+        return [f"w{number}" for number in numbers]
+
+    # The first text is deliberately scrambled.
+    rows = [(1, " ".join(random.Random(0).sample(chained(1), 150)), "xx")]
+    rows += [(n, " ".join(chained(min(n, 300))), "xx") for n in range(100, 500)]
+    result = judge_quality(documents(spark, rows, lang="string")).where("NOT kept")
+    assert tuples(result.selectExpr("doc_id", "perplexity > max_perplexity")) == [(1, True)]
+
+
 def test_empty_table(spark):
     assert tuples(judge_quality(documents(spark, [], lang="string"))) == []
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillboard.session import scratch_path, temporary_tables, without_tiny_files
+from tillboard.files import temporary_folder
+from tillboard.session import (
+    scratch_path,
+    shared_folder,
+    shuffle_partitions,
+    temporary_tables,
+    without_tiny_files,
+)
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Iterator[Mapping[str, Any] | pa.RecordBatch]
@@ -23,6 +31,7 @@ DOCUMENT_KEY = ["doc_id", "text_hash"]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,6 +95,27 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def single_rows(batches: Batches) -> Batches:
+    """Each row as a batch of its own, for rows that hold whole arrays."""
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Store rows in the shared folder so that joins on a key do not shuffle them.
+
+    Spark knows buckets only for catalog tables, so one of a new name exists until the block ends.
+    """
+    spark, name = rows.sparkSession, f"temporary_{uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get(_MAX_BUCKETS)))
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{folder}/rows")
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores a step's rows in the shared folder until the block ends.

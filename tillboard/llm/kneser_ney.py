@@ -1,215 +1,206 @@
-"""Interpolated modified Kneser-Ney models (Chen and Goodman, 1998), one per language.
+"""Interpolated modified Kneser-Ney models (Chen and Goodman, 1998) of words, one per language.
 
-The units are bytes, folded to 64 symbols. That needs no word list or word boundaries, and no n-gram
-is ever pruned: at order 4 a language has at most 18 million entries, whatever the corpus.
-
-Entries are stored as differences. An n-gram holds what it adds to the log probability that backing
-off would give, and a context holds its log back-off weight. A text's log probability is then the
-plain sum of all entries that it meets, so a large model can be applied in shards.
+No word or n-gram is pruned, so a model grows with its corpus and is never in one place. It is kept
+as sorted hash arrays: for each block of texts, the corpus totals of the n-grams that it holds.
+These are summed from the longest n-grams down, since each size is counted from the one above.
 """
 
 from __future__ import annotations
 
 import math
-import string
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillboard.llm.frames import DOCUMENT_KEY, Batches, Columns, Store, map_batches
-from tillboard.llm.texts import CHUNK_BYTES, CHUNK_ROWS, Texts, chunks, look_up, mix, run_starts
-from tillboard.operators.joins import lookup_join, stack
-
-ORDER = 4
-MAX_ORDER = 6
-
-# The most entries that are broadcast at once, at 12 bytes each.
-SHARD_ENTRIES = 2**22
+from tillboard.llm.frames import Batches, Columns, Store, bucketed, map_batches, single_rows
+from tillboard.llm.hash_arrays import Wanted, read_totals, sum_by_hash
+from tillboard.llm.texts import bounds_of, ranges
+from tillboard.llm.word_blocks import AT_ONCE, BLOCKS, Block, encode_blocks
+from tillboard.operators.joins import shuffle_joined, stack
 
-# The ASCII bytes that share a symbol. Symbol 0 stands between texts and symbol 1 for all other
-# ASCII bytes; the bytes beyond ASCII share the symbols that are left.
-BYTE_CLASSES = [
-    *string.ascii_lowercase,
-    *(string.ascii_uppercase, string.digits, " \t", "\n\r", ".!?", ",;:", "'\"-()"),
-]
+ORDER = 2
 
-_BITS = 6
-_SYMBOLS = 2**_BITS
-_ROW_BITS = CHUNK_ROWS.bit_length() - 1
+# The words of a block, and four times those of a shard. They bound the memory of a task.
+BLOCK_WORDS = 2**21
 
+# Stands in place of a size for the words of all languages together.
+_POOLED = -1
 
-def _symbol(byte: int) -> int:
-    first_free = 2 + len(BYTE_CLASSES)
-    if byte >= 0x80:
-        return first_free + byte % (_SYMBOLS - first_free)
-    return next((2 + n for n, members in enumerate(BYTE_CLASSES) if chr(byte) in members), 1)
+# Sweeps by size. There are far more of the longer n-grams.
+_SWEEPS, _LONGER_SWEEPS = {_POOLED: 1, 0: 1, 1: 2}, 4
 
+# An n-gram that is also a context has its own count, the sum of its followers' counts, and how many
+# followers have a count of one, of two and of more. Size 0 adds each size's counts of counts.
+_CONTEXT_WIDTH = 5
+_TIMES = (1, 2, 3, 4)
 
-ALPHABET = bytes(map(_symbol, range(256)))
-
-
-def train_model(texts: DataFrame, order: int, store: Store) -> DataFrame:
-    """Count and smooth all n-grams of ``text``, per 64-bit ``language`` key.
-
-    Returns entries of ``language``, ``entry`` (the n-gram, its length and its role) and ``weight``.
-    """
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"order must be from 1 to {MAX_ORDER}, not {order}")
-    counted = map_batches(texts, partial(_count, order=order), "language long, gram long, n long")
-    longest = counted.groupBy("language", "gram").agg(F.sum("n").alias("n"))
-    grams = store(_discounted(store(_adjusted_counts(longest, order))))
-
-    # An n-gram's probability mixes the discounted estimates of all its suffixes.
-    def interpolate(steps: Column) -> Column:
-        uniform = F.lit(1 / _SYMBOLS)
-        return F.aggregate(steps, uniform, lambda low, step: step["own"] + step["backoff"] * low)
-
-    steps = F.col("steps")
-    shorter = interpolate(F.slice(steps, 1, F.size(steps) - 1))
-    backed_off = F.element_at(steps, -1)["backoff"] * shorter
-    suffixes = grams.select(
-        "language",
-        _entry(F.col("gram"), F.col("size")).alias("entry"),
-        "gram",
-        F.explode(F.sequence(F.lit(1), "size")).alias("size"),
-    ).withColumn("gram", _suffix(F.col("size")))
-    gains = (
-        suffixes.join(grams, ["language", "size", "gram"])
-        .groupBy("language", "entry")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "own", "backoff"))).alias("steps"))
-        .select("language", "entry", F.log(interpolate(steps) / backed_off).alias("weight"))
-    )
-    context = _entry(F.shiftright("gram", _BITS), F.col("size")) + 1
-    backoffs = grams.groupBy("language", context.alias("entry")).agg(
-        F.log(F.max("backoff")).alias("weight")
-    )
-    return store(gains.unionByName(backoffs))
+PERPLEXITIES = ["in_context", "alone", "pooled"]
+_SCORES = ", ".join(
+    ["doc_id long, text_hash long, language long", *(f"{name} double" for name in PERPLEXITIES)]
+)
 
 
 def log_perplexities(
-    texts: DataFrame, model: DataFrame, order: int, store: Store, shard_entries: int = SHARD_ENTRIES
+    texts: DataFrame, store: Store, order: int = ORDER, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
-    """Per distinct ``DOCUMENT_KEY`` and ``language``, the ``log_perplexity`` per symbol in nats.
+    """Count a model for each 64-bit ``language`` key, and score every row's ``text`` with it.
+
+    Returns ``DOCUMENT_KEY``, ``language`` and three log perplexities in nats per word, with the end
+    of a text as its last word. A word is left out of the count that scores it, so that nonsense
+    cannot vouch for itself.
+
+    * ``in_context`` is that of the full model.
+    * ``alone`` is that of its lowest order. This counts the distinct words that a word follows, and
+      so does not change when a text is copied.
+    * ``pooled`` takes those counts from all languages together, with one added.
 
-    Each shard of the model goes to the tasks as a sorted array of hashes and one of weights, and
-    costs one pass over the texts. The texts are never shuffled.
+    ``block_words`` changes the work and never the result.
     """
-    keys, shards = [*DOCUMENT_KEY, "language"], math.ceil(model.count() / shard_entries) or 1
-    schema = "doc_id long, text_hash long, language long, gain double"
-    parts = []
-    for shard in range(shards):
-        entries = model.where(F.pmod(F.xxhash64("language", "entry"), F.lit(shards)) == shard)
-        language, entry, weights = map(np.asarray, entries.toArrow().columns)
-        hashes = _hash(language, entry)
-        arrays = np.sort(hashes), weights[np.argsort(hashes)].astype(np.float32)
-        shipped = texts.sparkSession.sparkContext.broadcast(arrays)
-        scored = map_batches(texts, partial(_score, arrays=shipped, order=order), schema)
-        parts.append(store(scored.dropDuplicates(keys)))
-        shipped.destroy()
-    total = math.log(_SYMBOLS) - F.sum("gain")
-    return stack(parts).groupBy(*keys).agg(total.alias("log_perplexity"))
-
-
-def _entry(gram: Column | np.ndarray, size: Column | int) -> Column | np.ndarray:
-    """An even number for an n-gram. One more stands for a context of n-grams of that size."""
-    return gram * 16 + size * 2
-
-
-def _hash(language: np.ndarray, entry: np.ndarray) -> np.ndarray:
-    return mix(language.view(np.uint64) ^ mix(entry))
-
-
-def _suffix(size: Column) -> Column:
-    return F.col("gram") % F.pow(F.lit(_SYMBOLS), size).cast("long")
-
-
-def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
-    """Occurrences for the longest n-grams; for shorter ones, the distinct symbols before them."""
-    size = F.col("size")
-    return (
-        longest.withColumn("size", F.explode(F.lit(list(range(1, order + 1)))))
-        .select(
-            "language",
-            "size",
-            _suffix(size + 1).alias("gram"),
-            F.when(size == order, F.col("n")).otherwise(1).alias("n"),
-        )
-        .distinct()
-        .groupBy("language", "size", _suffix(size).alias("gram"))
-        .agg(F.sum("n").alias("n"))
-    )
-
-
-def _discounted(counts: DataFrame) -> DataFrame:
-    """Each n-gram's ``own`` discounted probability, and the ``backoff`` weight of its context."""
-    seen = {times: F.count_if(F.col("n") == times) for times in (1, 2, 3, 4)}
-    share = F.try_divide(seen[1], seen[1] + 2 * seen[2])
-
-    def discount_for(times: int) -> Column:
-        estimate = times - (times + 1) * share * F.try_divide(seen[times + 1], seen[times])
-        return F.when((estimate > 0) & (estimate < times), estimate).otherwise(times / 2)
-
-    discounts = counts.groupBy("language", "size").agg(
-        F.array(*map(discount_for, (1, 2, 3))).alias("discounts")
-    )
-    discount = F.element_at("discounts", F.least("n", F.lit(3)).cast("int"))
-    # A context has at most one row per symbol.
-    context = Window.partitionBy("language", "size", F.shiftright("gram", _BITS))
-    total = F.sum("n").over(context)
-    return lookup_join(counts, discounts, ["language", "size"]).select(
-        "language",
-        "size",
-        "gram",
-        ((F.col("n") - discount) / total).alias("own"),
-        (F.sum(discount).over(context) / total).alias("backoff"),
-    )
-
-
-def _sorted_grams(
-    batches: Batches, order: int
-) -> Iterator[tuple[pa.RecordBatch, dict[str, np.ndarray], np.ndarray]]:
-    """Chunks with their distinct n-grams, and the row of each occurrence in the order of those."""
-    gap = max(order - 1, 1)
-    for chunk in chunks(batches, 2 * CHUNK_BYTES):
-        data, bounds = Texts.of(chunk["text"]).translate(ALPHABET)
-        symbols = np.insert(data, np.repeat(bounds, gap), 0)
-        grams = np.zeros(len(symbols) - gap, np.int64)
-        for back in range(order - 1, -1, -1):
-            grams <<= _BITS
-            grams |= symbols[gap - back : len(symbols) - back]
-        # Of the symbols between two texts only the first is predicted, as the end of its text.
-        ends = bounds[1:] + gap * np.arange(len(chunk))
-        grams = np.delete(grams, (ends[:, None] + np.arange(1, gap)).ravel())
-
-        languages, numbers = np.unique(chunk["language"], return_inverse=True)
-        tags = numbers << (_BITS * order + _ROW_BITS) | np.arange(len(chunk))
-        grams <<= _ROW_BITS
-        grams |= np.repeat(tags, np.diff(bounds) + 1)
-        grams.sort()
-        firsts = np.flatnonzero(run_starts(grams >> _ROW_BITS))
-        number, gram = np.divmod(grams[firsts] >> _ROW_BITS, _SYMBOLS**order)
-        counts = np.diff(firsts, append=len(grams))
-        grams &= CHUNK_ROWS - 1
-        yield chunk, {"language": languages[number], "gram": gram, "n": counts}, grams
-
-
-def _count(batches: Batches, order: int) -> Columns:
-    return (distinct for _, distinct, _ in _sorted_grams(batches, order))
-
-
-def _score(batches: Batches, arrays: Broadcast, order: int) -> Columns:
-    hashes, weights = arrays.value
-    weights = np.append(weights, np.float32(0))
-    for chunk, distinct, rows in _sorted_grams(batches, order):
-        gains = np.zeros(len(distinct["gram"]))
-        for size in range(1, order + 1):
-            suffix = distinct["gram"] % _SYMBOLS**size
-            for entry in (_entry(suffix, size), _entry(suffix >> _BITS, size) + 1):
-                gains += weights[look_up(hashes, _hash(distinct["language"], entry))]
-        mean = np.bincount(rows, np.repeat(gains, distinct["n"])) / np.bincount(rows)
-        yield chunk.append_column("gain", pa.array(mean))
+    if order < 2:
+        raise ValueError(f"order must be at least 2, not {order}")
+    encode = partial(encode_blocks, order=order, block_words=block_words)
+    rows = map_batches(texts, encode, BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    with bucketed(rows, "block") as blocks:
+        positions = blocks.agg(F.sum("positions")).first()[0] or 1
+        shards = math.ceil(4 * positions / block_words)
+        known, sizes = blocks, []
+        counters = {order: _count_longest, _POOLED: _count_pooled}
+        for size in [*range(order, -1, -1), _POOLED]:
+            count = partial(counters.get(size, partial(_count_shorter, size=size)), order=order)
+            sweeps = _SWEEPS.get(size, _LONGER_SWEEPS)
+            totals = sum_by_hash(known, count, _width(size, order), shards, sweeps, store)
+            sizes.append(totals.withColumn("size", F.lit(size)))
+            parts = F.sort_array(F.collect_list(F.struct("size", "sweep", "totals")))
+            model = stack(sizes).groupBy("block").agg(parts.alias("model"))
+            known = blocks.join(shuffle_joined(model), "block")
+        return store(map_batches(known, partial(_score, order=order), _SCORES))
+
+
+class _Model:
+    """A block's n-grams, with their corpus totals for the sizes that have been summed so far."""
+
+    def __init__(self, row: pa.RecordBatch, order: int, longest: int) -> None:
+        self.block = Block(row, order)
+        self.grams = self.block.grams(longest)
+        self.totals, self._first = {}, {}
+        parts = row["model"][0].as_py()
+        for size in {part["size"] for part in parts}:
+            sweeps = (part["totals"] for part in parts if part["size"] == size)
+            self.totals[size], self._first[size] = read_totals(sweeps, _width(size, order))
+
+    def own_counts(self, size: int) -> np.ndarray:
+        """The counts of the n-grams that this block answers for, and 0 for its other ones."""
+        return self.totals[size][0] * self._first[size]
+
+    def spellings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the words whatever their language, and each word's number there.
+
+        They are led by a hash of 0, under which all words are counted together.
+        """
+        languages, words = self.grams[:2]
+        spelled = np.insert(words.hashes ^ languages.hashes[words.language], 0, 0)
+        hashes, numbers = np.unique(spelled, return_inverse=True)
+        return hashes, numbers[1:]
+
+    def pooled_log_perplexities(self) -> np.ndarray:
+        """Per text, the mean surprise of its words among those of all languages."""
+        counts = self.totals[_POOLED][0]
+        return self._means(np.log(counts[0] / counts[self.spellings()[1]]), size=1)
+
+    def log_perplexities(self, size: int) -> np.ndarray:
+        """Per text, the mean surprise of its n-grams of one size, each with its count less one."""
+        seen = self.totals[size][0] > 0
+        pieces = np.array_split(np.arange(len(seen)), len(seen) // AT_ONCE + 1)
+        smoothing = {each: self._smoothing(each) for each in range(1, size + 1)}
+
+        def probability(size: int, gram: np.ndarray, left_out: np.ndarray) -> np.ndarray:
+            grams, count = self.grams[size], self.totals[size][0][gram]
+            if size == 0:
+                return 1 / (count + 1)
+            lower = probability(size - 1, grams.suffix[gram], left_out & (count == 1))
+            (discounts, freed), context = smoothing[size], grams.context[gram]
+            rest, language = count - left_out, grams.language[gram]
+            before, after = (discounts[np.minimum(n, 3), language] for n in (count, rest))
+            total = self.totals[size - 1][1][context] - left_out
+            mass = rest - after + (freed[context] - before + after) * lower
+            return np.where(total > 0, mass / np.maximum(total, 1), lower)
+
+        surprise = -np.log(np.concatenate([probability(size, one, seen[one]) for one in pieces]))
+        return self._means(surprise, size)
+
+    def _means(self, surprise: np.ndarray, size: int) -> np.ndarray:
+        surprise, lengths = surprise[self.grams[size].at], self.block.lengths
+        surprise[_leading_boundaries(self.block)] = 0
+        return np.add.reduceat(surprise, bounds_of(lengths)[:-1]) / (lengths - self.block.order + 1)
+
+    def _smoothing(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The discounts by count (0 to 3) and language, and what they free in each context."""
+        seen = self.totals[0][_CONTEXT_WIDTH + (size - 1) * len(_TIMES) :][: len(_TIMES)]
+        times = np.array(_TIMES[:-1])[:, None]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            share = seen[0] / (seen[0] + 2 * seen[1])
+            estimates = times - (times + 1) * share * seen[1:] / seen[:-1]
+        discounts = np.where((estimates > 0) & (estimates < times), estimates, times / 2)
+        followers = self.totals[size - 1][2:_CONTEXT_WIDTH]
+        freed = (discounts[:, self.grams[size - 1].language] * followers).sum(axis=0)
+        return np.insert(discounts, 0, 0, axis=0), freed
+
+
+def _width(size: int, order: int) -> int:
+    if size in (order, _POOLED):
+        return 1
+    return _CONTEXT_WIDTH + (order * len(_TIMES) if size == 0 else 0)
+
+
+def _leading_boundaries(block: Block) -> np.ndarray:
+    """The positions that are only context, and are neither counted nor predicted."""
+    return ranges(bounds_of(block.lengths)[:-1], np.full(len(block.lengths), block.order - 1))
+
+
+def _count_longest(row: pa.RecordBatch, wanted: Wanted, order: int) -> tuple[np.ndarray, ...]:
+    block = Block(row, order)
+    hashes = block.hashes(order)
+    distinct, counts = np.unique(hashes[wanted(hashes)], return_counts=True)
+    unpredicted = hashes[_leading_boundaries(block)]
+    np.subtract.at(counts, distinct.searchsorted(unpredicted[wanted(unpredicted)]), 1)
+    return distinct, counts
+
+
+def _count_shorter(
+    row: pa.RecordBatch, wanted: Wanted, size: int, order: int
+) -> tuple[np.ndarray, ...]:
+    """A shorter n-gram counts the distinct words before it, and not its occurrences."""
+    model = _Model(row, order, size + 1 if size else order)
+    hashes, longer = model.grams[size].hashes, model.grams[size + 1]
+    counts = model.own_counts(size + 1)
+    sums = [(longer.suffix, counts > 0)]
+    sums += [(longer.context, values) for values in (counts, counts == 1, counts == 2, counts > 2)]
+    if size == 0:
+        for each in range(1, order + 1):
+            counts = model.own_counts(each)
+            sums += [(model.grams[each].language, counts == times) for times in _TIMES]
+    columns, chosen = [np.bincount(*pair, len(hashes)) for pair in sums], wanted(hashes)
+    return hashes[chosen], np.column_stack(columns)[chosen]
+
+
+def _count_pooled(row: pa.RecordBatch, wanted: Wanted, order: int) -> tuple[np.ndarray, ...]:
+    model = _Model(row, order, 1)
+    hashes, numbers = model.spellings()
+    counts, chosen = np.bincount(numbers, model.own_counts(1)), wanted(hashes)
+    counts[0] = counts.sum()
+    return hashes[chosen], counts[chosen]
+
+
+def _score(batches: Batches, order: int) -> Columns:
+    for row in single_rows(batches):
+        model = _Model(row, order, order)
+        documents = model.block.documents
+        yield {
+            **dict(zip(documents.schema.names, documents.columns)),
+            "in_context": model.log_perplexities(order),
+            "alone": model.log_perplexities(1),
+            "pooled": model.pooled_log_perplexities(),
+        }

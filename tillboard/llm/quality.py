@@ -1,7 +1,7 @@
 """Rejecting documents by simple rules and by their perplexity under a model of their language.
 
-Too high a perplexity marks garbled text and tables. Too low a one marks filler that the rules miss
-because its words differ, such as runs of symbols and shouting.
+Too high a perplexity marks garbled, shouted or scrambled text. Too low a one marks filler that the
+rules miss because no passage of it repeats, such as the frame of a table.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tillboard.llm.frames import (
     map_batches,
     workspace,
 )
-from tillboard.llm.kneser_ney import ORDER, log_perplexities, train_model
+from tillboard.llm.kneser_ney import ORDER, PERPLEXITIES, log_perplexities
 from tillboard.llm.texts import (
     NOT_SPACE,
     Texts,
@@ -61,13 +61,16 @@ def judge_quality(
     and ``n_repeat_words`` (words in five-word windows that the text has more than once). A document
     has ``base_failed`` with under 10 words or over 20% repeated ones, as a null or empty text has.
 
-    Each language's model is counted over all its documents; null is a language of its own. Its band
+    Each language's model is counted over all its documents; null is a language of its own. A band
     reaches ``below`` and ``above`` interquartile ranges beyond the quartiles of the log perplexity
-    of its distinct texts, and further for short documents. A document is ``kept`` if it passes the
-    rules and its ``perplexity`` is from ``min_perplexity`` to ``max_perplexity``, both included.
-
-    Quoting another language also moves the perplexity. So a document outside its band is kept, as
-    ``mixed_languages``, if a model of all languages together finds it no stranger than its peers.
+    of the language's distinct texts, and further for short documents; its ends are inside it. A
+    document is ``kept`` if it passes the rules, its ``perplexity`` under the full model is at most
+    ``max_perplexity``, and its ``word_perplexity`` under the lowest order is from
+    ``min_word_perplexity`` to ``max_word_perplexity``. Only the lowest order can set a lower limit,
+    because the full model finds any text predictable that has been copied.
+
+    Quoting another language also raises the perplexity. So a document above a band is kept, as
+    ``mixed_languages``, if the word counts of all languages together explain the excess.
     """
     texts = keyed_texts(documents, F.xxhash64("lang").alias("language"))
     keys = [*DOCUMENT_KEY, "language"]
@@ -75,34 +78,36 @@ def judge_quality(
     words = F.col("n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
 
+    def quartile(model: str, which: int) -> Column:
+        return F.col(f"{model}_quartiles")[which]
+
     def band(model: str) -> tuple[Column, Column]:
-        lower, upper = F.col(f"{model}_quartiles")[0], F.col(f"{model}_quartiles")[1]
+        lower, upper = quartile(model, 0), quartile(model, 1)
         noise = F.sqrt(1 + NOISY_WORDS / F.greatest(words, F.lit(1)))
         spread = F.greatest(upper - lower, F.lit(MIN_SPREAD)) * noise
         return lower - below * spread, upper + above * spread
 
-    low, high = band("own")
-    usual = F.col("own").between(low, high)
-    mixed = ~usual & F.col("pooled").between(*band("pooled"))
+    in_context, alone, pooled = map(F.col, PERPLEXITIES)
+    (_, high), (word_low, word_high) = band("in_context"), band("alone")
+    excess = F.greatest(in_context - high, alone - word_high)
+    foreign = (alone - quartile("alone", 1)) - (pooled - quartile("pooled", 1))
+    mixed = (excess > 0) & (excess <= foreign)
 
     with workspace(documents.sparkSession) as store:
-
-        def score(rows: DataFrame, model: str) -> DataFrame:
-            scored = log_perplexities(rows, train_model(rows, order, store), order, store)
-            return scored.withColumnRenamed("log_perplexity", model)
-
-        pooled = score(texts.withColumn("language", F.lit(0).cast("long")), "pooled")
-        scores = store(group_join(score(texts, "own"), pooled.drop("language"), DOCUMENT_KEY))
-        banded = lookup_join(scores, _quartiles(scores, "own", "pooled"), ["language"])
+        scores = log_perplexities(texts, store, order)
+        quartiles = _quartiles(scores, *PERPLEXITIES)
+        banded = lookup_join(scores.dropDuplicates(keys), quartiles, ["language"])
         return keep(
             group_join(measured, banded, keys).select(
                 "doc_id",
                 *MEASURES,
                 failed.alias("base_failed"),
-                (~failed & (usual | mixed)).alias("kept"),
-                F.exp("own").alias("perplexity"),
-                F.exp(low).alias("min_perplexity"),
+                (~failed & (alone >= word_low) & ((excess <= 0) | mixed)).alias("kept"),
+                F.exp(in_context).alias("perplexity"),
                 F.exp(high).alias("max_perplexity"),
+                F.exp(alone).alias("word_perplexity"),
+                F.exp(word_low).alias("min_word_perplexity"),
+                F.exp(word_high).alias("max_word_perplexity"),
                 mixed.alias("mixed_languages"),
             )
         )
