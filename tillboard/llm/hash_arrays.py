@@ -23,7 +23,9 @@ from tillboard.llm.texts import Texts, owners, run_starts, whole_groups
 from tillboard.operators.joins import stack
 
 Wanted = Callable[[np.ndarray], np.ndarray]
-Count = Callable[[pa.RecordBatch, Wanted], tuple[np.ndarray, np.ndarray]]
+Counted = tuple[np.ndarray, np.ndarray]
+Count = Callable[[pa.RecordBatch, Wanted], Counted]
+CountAll = Callable[[pa.RecordBatch], Counted]
 
 _SLICES = "block long, shard long, hashes binary, counts binary"
 _TOTALS = "block long, shard long, first binary, counts binary"
@@ -49,6 +51,22 @@ def sum_by_hash(
     return stack(parts)
 
 
+def count_once(blocks: DataFrame, count: CountAll, store: Store) -> tuple[DataFrame, Count]:
+    """Store counts that are too costly to repeat in every sweep, as input to ``sum_by_hash``."""
+
+    def write(batches: Batches) -> Columns:
+        for row in single_rows(batches):
+            hashes, counts = count(row)
+            yield {"block": row["block"], "hashes": [pack(hashes)], "counts": [pack(counts.T)]}
+
+    def read(row: pa.RecordBatch, wanted: Wanted) -> Counted:
+        hashes, counts = (unpack(row[name][0].as_py()) for name in ("hashes", "counts"))
+        chosen = wanted(hashes)
+        return hashes[chosen].astype(np.uint64), counts.reshape(-1, len(hashes)).T[chosen]
+
+    return store(map_batches(blocks, write, "block long, hashes binary, counts binary")), read
+
+
 def read_totals(sweeps: Iterable[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """A block's totals, one array per count, and for each key whether it is first in this block.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillboard.llm.frames import Batches, Columns, Store, bucketed, map_batches, single_rows
-from tillboard.llm.hash_arrays import Wanted, read_totals, sum_by_hash
+from tillboard.llm.hash_arrays import Counted, Wanted, count_once, read_totals, sum_by_hash
 from tillboard.llm.texts import bounds_of, ranges
 from tillboard.llm.word_blocks import AT_ONCE, BLOCKS, Block, encode_blocks
 from tillboard.operators.joins import shuffle_joined, stack
@@ -29,13 +29,12 @@ BLOCK_WORDS = 2**21
 # Stands in place of a size for the words of all languages together.
 _POOLED = -1
 
-# Sweeps by size. There are far more of the longer n-grams.
-_SWEEPS, _LONGER_SWEEPS = {_POOLED: 1, 0: 1, 1: 2}, 4
+# Words and longer n-grams are summed in so many sweeps.
+_SWEEPS = 4
 
 # An n-gram that is also a context has its own count, the sum of its followers' counts, and how many
-# followers have a count of one, of two and of more. Size 0 adds each size's counts of counts.
-_CONTEXT_WIDTH = 5
-_TIMES = (1, 2, 3, 4)
+# followers have a count of 1, 2, 3, 4 and more. Size 0 adds the last five for each longer context.
+_TIMES = 5
 
 PERPLEXITIES = ["in_context", "alone", "pooled"]
 _SCORES = ", ".join(
@@ -67,11 +66,8 @@ def log_perplexities(
         positions = blocks.agg(F.sum("positions")).first()[0] or 1
         shards = math.ceil(4 * positions / block_words)
         known, sizes = blocks, []
-        counters = {order: _count_longest, _POOLED: _count_pooled}
         for size in [*range(order, -1, -1), _POOLED]:
-            count = partial(counters.get(size, partial(_count_shorter, size=size)), order=order)
-            sweeps = _SWEEPS.get(size, _LONGER_SWEEPS)
-            totals = sum_by_hash(known, count, _width(size, order), shards, sweeps, store)
+            totals = _totals(known, size, order, shards, store)
             sizes.append(totals.withColumn("size", F.lit(size)))
             parts = F.sort_array(F.collect_list(F.struct("size", "sweep", "totals")))
             model = stack(sizes).groupBy("block").agg(parts.alias("model"))
@@ -79,6 +75,17 @@ def log_perplexities(
         return store(map_batches(known, partial(_score, order=order), _SCORES))
 
 
+def _totals(blocks: DataFrame, size: int, order: int, shards: int, store: Store) -> DataFrame:
+    """The corpus totals of one size, from blocks that carry those of the longer sizes."""
+    summed = partial(sum_by_hash, width=_width(size, order), shards=shards, store=store)
+    if size == order:
+        return summed(blocks, partial(_count_longest, order=order), sweeps=_SWEEPS)
+    count = _count_pooled if size == _POOLED else partial(_count_shorter, size=size)
+    if size > 0:
+        return summed(*count_once(blocks, partial(count, order=order), store), sweeps=_SWEEPS)
+    return summed(blocks, lambda row, _: count(row, order=order), sweeps=1)
+
+
 class _Model:
     """A block's n-grams, with their corpus totals for the sizes that have been summed so far."""
 
@@ -91,9 +98,9 @@ class _Model:
             sweeps = (part["totals"] for part in parts if part["size"] == size)
             self.totals[size], self._first[size] = read_totals(sweeps, _width(size, order))
 
-    def own_counts(self, size: int) -> np.ndarray:
-        """The counts of the n-grams that this block answers for, and 0 for its other ones."""
-        return self.totals[size][0] * self._first[size]
+    def own_totals(self, size: int) -> np.ndarray:
+        """The totals of the n-grams that this block answers for, and 0 for its other ones."""
+        return self.totals[size] * self._first[size]
 
     def spellings(self) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of the words whatever their language, and each word's number there.
@@ -138,21 +145,21 @@ class _Model:
 
     def _smoothing(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The discounts by count (0 to 3) and language, and what they free in each context."""
-        seen = self.totals[0][_CONTEXT_WIDTH + (size - 1) * len(_TIMES) :][: len(_TIMES)]
-        times = np.array(_TIMES[:-1])[:, None]
+        seen = self.totals[0][2 + (size - 1) * _TIMES :][:4]
+        times = np.arange(1, 4)[:, None]
         with np.errstate(divide="ignore", invalid="ignore"):
             share = seen[0] / (seen[0] + 2 * seen[1])
             estimates = times - (times + 1) * share * seen[1:] / seen[:-1]
         discounts = np.where((estimates > 0) & (estimates < times), estimates, times / 2)
-        followers = self.totals[size - 1][2:_CONTEXT_WIDTH]
-        freed = (discounts[:, self.grams[size - 1].language] * followers).sum(axis=0)
+        once, twice, *more = self.totals[size - 1][2 : 2 + _TIMES]
+        freed = (discounts[:, self.grams[size - 1].language] * [once, twice, sum(more)]).sum(axis=0)
         return np.insert(discounts, 0, 0, axis=0), freed
 
 
 def _width(size: int, order: int) -> int:
     if size in (order, _POOLED):
         return 1
-    return _CONTEXT_WIDTH + (order * len(_TIMES) if size == 0 else 0)
+    return 2 + _TIMES * (order if size == 0 else 1)
 
 
 def _leading_boundaries(block: Block) -> np.ndarray:
@@ -160,7 +167,7 @@ def _leading_boundaries(block: Block) -> np.ndarray:
     return ranges(bounds_of(block.lengths)[:-1], np.full(len(block.lengths), block.order - 1))
 
 
-def _count_longest(row: pa.RecordBatch, wanted: Wanted, order: int) -> tuple[np.ndarray, ...]:
+def _count_longest(row: pa.RecordBatch, wanted: Wanted, order: int) -> Counted:
     block = Block(row, order)
     hashes = block.hashes(order)
     distinct, counts = np.unique(hashes[wanted(hashes)], return_counts=True)
@@ -169,29 +176,34 @@ def _count_longest(row: pa.RecordBatch, wanted: Wanted, order: int) -> tuple[np.
     return distinct, counts
 
 
-def _count_shorter(
-    row: pa.RecordBatch, wanted: Wanted, size: int, order: int
-) -> tuple[np.ndarray, ...]:
+def _count_shorter(row: pa.RecordBatch, size: int, order: int) -> Counted:
     """A shorter n-gram counts the distinct words before it, and not its occurrences."""
-    model = _Model(row, order, size + 1 if size else order)
+    model = _Model(row, order, size + 1 if size else order - 1)
     hashes, longer = model.grams[size].hashes, model.grams[size + 1]
-    counts = model.own_counts(size + 1)
-    sums = [(longer.suffix, counts > 0)]
-    sums += [(longer.context, values) for values in (counts, counts == 1, counts == 2, counts > 2)]
+    counts = model.own_totals(size + 1)[0]
+    own = np.flatnonzero(counts)
+    counts, context = counts[own], longer.context[own].astype(np.int64)
+    by_times = context * _TIMES + np.minimum(counts, _TIMES) - 1
+    columns = [
+        np.bincount(longer.suffix[own], minlength=len(hashes)),
+        np.bincount(context, counts, len(hashes)).astype(np.int64),
+        np.bincount(by_times, minlength=len(hashes) * _TIMES).reshape(-1, _TIMES),
+    ]
     if size == 0:
-        for each in range(1, order + 1):
-            counts = model.own_counts(each)
-            sums += [(model.grams[each].language, counts == times) for times in _TIMES]
-    columns, chosen = [np.bincount(*pair, len(hashes)) for pair in sums], wanted(hashes)
-    return hashes[chosen], np.column_stack(columns)[chosen]
+        columns += [
+            np.bincount(model.grams[each].language, followers).astype(np.int64)
+            for each in range(1, order)
+            for followers in model.own_totals(each)[2:]
+        ]
+    return hashes, np.column_stack(columns)
 
 
-def _count_pooled(row: pa.RecordBatch, wanted: Wanted, order: int) -> tuple[np.ndarray, ...]:
+def _count_pooled(row: pa.RecordBatch, order: int) -> Counted:
     model = _Model(row, order, 1)
     hashes, numbers = model.spellings()
-    counts, chosen = np.bincount(numbers, model.own_counts(1)), wanted(hashes)
+    counts = np.bincount(numbers, model.own_totals(1)[0])
     counts[0] = counts.sum()
-    return hashes[chosen], counts[chosen]
+    return hashes, counts
 
 
 def _score(batches: Batches, order: int) -> Columns:
