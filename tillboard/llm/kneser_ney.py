@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillboard.llm.frames import Batches, Columns, Store, bucketed, map_batches, single_rows
+from tillboard.llm.frames import (
+    Batches,
+    Columns,
+    Store,
+    bucketed,
+    map_batches,
+    single_rows,
+    workspace,
+)
 from tillboard.llm.hash_arrays import Counted, Wanted, count_once, read_totals, sum_by_hash
 from tillboard.llm.texts import bounds_of, ranges
 from tillboard.llm.word_blocks import AT_ONCE, BLOCKS, Block, encode_blocks
@@ -65,14 +73,20 @@ def log_perplexities(
     with bucketed(rows, "block") as blocks:
         positions = blocks.agg(F.sum("positions")).first()[0] or 1
         shards = math.ceil(4 * positions / block_words)
-        known, sizes = blocks, []
-        for size in [*range(order, -1, -1), _POOLED]:
-            totals = _totals(known, size, order, shards, store)
-            sizes.append(totals.withColumn("size", F.lit(size)))
-            parts = F.sort_array(F.collect_list(F.struct("size", "sweep", "totals")))
-            model = stack(sizes).groupBy("block").agg(parts.alias("model"))
-            known = blocks.join(shuffle_joined(model), "block")
-        return store(map_batches(known, partial(_score, order=order), _SCORES))
+        totals = {order: _totals(blocks, order, order, shards, store)}
+        for size in [*range(order - 1, -1, -1), _POOLED]:
+            needed = [size + 1] if size > 0 else range(1, order)
+            known = _with_model(blocks, {each: totals[each] for each in needed})
+            totals[size] = _totals(known, size, order, shards, store)
+        score = partial(_score, order=order)
+        return store(map_batches(_with_model(blocks, totals), score, _SCORES))
+
+
+def _with_model(blocks: DataFrame, totals: dict[int, DataFrame]) -> DataFrame:
+    """Give each block its totals of some sizes. It has one row of them per size and sweep."""
+    rows = stack(table.withColumn("size", F.lit(size)) for size, table in totals.items())
+    parts = F.sort_array(F.collect_list(F.struct("size", "sweep", "totals")))
+    return blocks.join(shuffle_joined(rows.groupBy("block").agg(parts.alias("model"))), "block")
 
 
 def _totals(blocks: DataFrame, size: int, order: int, shards: int, store: Store) -> DataFrame:
@@ -82,7 +96,8 @@ def _totals(blocks: DataFrame, size: int, order: int, shards: int, store: Store)
         return summed(blocks, partial(_count_longest, order=order), sweeps=_SWEEPS)
     count = _count_pooled if size == _POOLED else partial(_count_shorter, size=size)
     if size > 0:
-        return summed(*count_once(blocks, partial(count, order=order), store), sweeps=_SWEEPS)
+        with workspace(blocks.sparkSession) as briefly:
+            return summed(*count_once(blocks, partial(count, order=order), briefly), sweeps=_SWEEPS)
     return summed(blocks, lambda row, _: count(row, order=order), sweeps=1)
 
 
