@@ -170,3 +170,14 @@ def test_the_sample_keeps_good_documents_and_loses_bad_ones(spark, sample):
     outcomes = Counter((good.get(row[0]), row[7]) for row in result if not row[6])
     assert outcomes[1, False] < 0.02 * outcomes[1, True]
     assert outcomes[0, False] > 0.3 * outcomes[0, True]
+
+
+def test_the_lower_band_rejects_tables_and_spares_prose(spark, large_sample):
+    result = queries.document_quality(spark, large_sample).where("NOT base_failed")
+    rows = tuples(result.select("doc_id", "n_words", "kept"))
+    texts = dict(stored_rows(large_sample, "documents", "doc_id", "text"))
+    good = dict(stored_rows(large_sample, "labels", "doc_id", "quality"))
+    tables = [kept for key, n, kept in rows if good.get(key) == 0 and 5 * texts[key].count("|") > n]
+    assert len(tables) > 100 and fmean(tables) < 0.15
+    assert fmean(kept for key, _, kept in rows if good.get(key) == 0) < 0.15
+    assert fmean(kept for key, _, kept in rows if good.get(key) == 1) > 0.99

@@ -39,9 +39,13 @@ MAX_REPEAT_PERCENT = 20
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# The least interquartile range of log perplexity that a band assumes, so that a language with few
+# The least log perplexity by which a band reaches beyond a quartile, so that a language with few
 # or very similar documents does not reject everything else.
-MIN_SPREAD = 0.02
+MIN_REACH = 0.06
+
+# How many interquartile ranges a band reaches beyond the quartiles, calibrated on labelled texts.
+# Tables lie much closer below prose than garbled text lies above it.
+BELOW, ABOVE = 1.5, 3.0
 
 # A short text's perplexity is noisy. At so many words, its variance is taken to be doubled.
 NOISY_WORDS = 50
@@ -52,7 +56,7 @@ _IN_LINE = bytes(byte != ord("\n") for byte in range(256))
 
 
 def judge_quality(
-    documents: DataFrame, order: int = ORDER, below: float = 3.0, above: float = 3.0
+    documents: DataFrame, order: int = ORDER, below: float = BELOW, above: float = ABOVE
 ) -> DataFrame:
     """Per input row with ``doc_id``, ``text`` and ``lang``: its measures and whether it is kept.
 
@@ -84,8 +88,8 @@ def judge_quality(
     def band(model: str) -> tuple[Column, Column]:
         lower, upper = quartile(model, 0), quartile(model, 1)
         noise = F.sqrt(1 + NOISY_WORDS / F.greatest(words, F.lit(1)))
-        spread = F.greatest(upper - lower, F.lit(MIN_SPREAD)) * noise
-        return lower - below * spread, upper + above * spread
+        down, up = (F.greatest(n * (upper - lower), F.lit(MIN_REACH)) for n in (below, above))
+        return lower - down * noise, upper + up * noise
 
     in_context, alone, pooled = map(F.col, PERPLEXITIES)
     (_, high), (word_low, word_high) = band("in_context"), band("alone")
