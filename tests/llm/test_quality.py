@@ -158,6 +158,23 @@ def test_scrambled_word_order_is_rejected_and_copies_are_not(spark):
     assert tuples(result.selectExpr("doc_id", "perplexity > max_perplexity")) == [(1, True)]
 
 
+def test_copies_and_near_copies_do_not_widen_the_band_of_the_full_model(spark):
+    def chained(seed):
+        """Words of which each has only sixty possible successors."""
+        chooser = random.Random(seed)
+        steps = [chooser.randrange(60) for _ in range(400)]
+        return [f"w{number}" for number in accumulate(steps, lambda n, step: (7 * n + step) % 500)]
+
+    # The first text is deliberately scrambled, and every text of "yy" has a copy.
+    rows = [(1, " ".join(random.Random(0).sample(chained(1), 400)), "xx")]
+    rows += [(n, " ".join(chained(n)), "xx") for n in range(100, 300)]
+    rows += [(n, " ".join(chained(n % 60)), "xx") for n in range(1000, 1900)]
+    rows += [(n, " ".join([*chained(60 + n % 3), f"w{n % 500}"]), "xx") for n in range(2000, 2150)]
+    rows += [(n, prose(n // 2, 200), "yy") for n in range(3000, 3020)]
+    result = judge_quality(documents(spark, rows, lang="string")).where("kept IS NOT TRUE")
+    assert tuples(result.selectExpr("doc_id", "perplexity > max_perplexity")) == [(1, True)]
+
+
 def test_empty_table(spark):
     assert tuples(judge_quality(documents(spark, [], lang="string"))) == []
 

@@ -7,6 +7,7 @@ rules miss because no passage of it repeats, such as the frame of a table.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from tillboard.llm.texts import (
     Words,
     chunks,
     is_repeated,
+    lists,
     mix,
     owners,
     sums_within,
@@ -50,6 +52,10 @@ BELOW, ABOVE = 1.5, 3.0
 # A short text's perplexity is noisy. At so many words, its variance is taken to be doubled.
 NOISY_WORDS = 50
 
+# A text's sketch has so many keys of two MinHash samples each. Two texts that have 80% of their
+# five-word windows in common share a key 98 times in 100.
+_SKETCH_KEYS = 4
+
 _SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
 _STARTS_CHARACTER = bytes(NOT_SPACE[byte] and byte >> 6 != 0b10 for byte in range(256))
 _IN_LINE = bytes(byte != ord("\n") for byte in range(256))
@@ -71,14 +77,15 @@ def judge_quality(
     document is ``kept`` if it passes the rules, its ``perplexity`` under the full model is at most
     ``max_perplexity``, and its ``word_perplexity`` under the lowest order is from
     ``min_word_perplexity`` to ``max_word_perplexity``. Only the lowest order can set a lower limit,
-    because the full model finds any text predictable that has been copied.
+    because the full model finds any text predictable that has been copied. For the same reason its
+    quartiles are those of the texts without a copy or near copy, if the language has any.
 
     Quoting another language also raises the perplexity. So a document above a band is kept, as
     ``mixed_languages``, if the word counts of all languages together explain the excess.
     """
     texts = keyed_texts(documents, F.xxhash64("lang").alias("language"))
     keys = [*DOCUMENT_KEY, "language"]
-    measured = map_batches(texts, _measure, ", ".join(f"{name} long" for name in keys + MEASURES))
+    schema = ", ".join([*(f"{name} long" for name in keys + MEASURES), "sketch array<long>"])
     words = F.col("n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
 
@@ -99,7 +106,8 @@ def judge_quality(
 
     with workspace(documents.sparkSession) as store:
         scores = log_perplexities(texts, store, order)
-        quartiles = _quartiles(scores, *PERPLEXITIES)
+        measured = store(map_batches(texts, _measure, schema))
+        quartiles = _quartiles(scores, _uncopied(measured))
         banded = lookup_join(scores.dropDuplicates(keys), quartiles, ["language"])
         return keep(
             group_join(measured, banded, keys).select(
@@ -117,25 +125,53 @@ def judge_quality(
         )
 
 
-def _quartiles(scores: DataFrame, *models: str) -> DataFrame:
-    # Rounding leaves some thousand values, so exact percentiles need little memory.
-    quartiles = (
-        F.percentile(F.round(name, 3), [0.25, 0.75]).alias(f"{name}_quartiles") for name in models
+def _quartiles(scores: DataFrame, uncopied: DataFrame) -> DataFrame:
+    def of(values: Column) -> Column:
+        # Rounding leaves some thousand values, so exact percentiles need little memory.
+        return F.percentile(F.round(values, 3), [0.25, 0.75])
+
+    in_context, alone, pooled = map(F.col, PERPLEXITIES)
+    of_uncopied = of(F.when(F.col("uncopied"), in_context))
+    text = ["language", "text_hash"]
+    return (
+        scores.dropDuplicates(text)
+        .join(uncopied.withColumn("uncopied", F.lit(True)), text, "left")
+        .groupBy("language")
+        .agg(
+            F.coalesce(of_uncopied, of(in_context)).alias("in_context_quartiles"),
+            of(alone).alias("alone_quartiles"),
+            of(pooled).alias("pooled_quartiles"),
+        )
+    )
+
+
+def _uncopied(measured: DataFrame) -> DataFrame:
+    """The texts that share no key of their sketch with another row of their language."""
+    return (
+        measured.select("language", "text_hash", F.posexplode("sketch").alias("place", "key"))
+        .groupBy("language", "place", "key")
+        .agg(F.min("text_hash").alias("text_hash"), F.count("*").alias("rows"))
+        .where(F.col("rows") == 1)
+        .groupBy("language", "text_hash")
+        .agg(F.count("*").alias("own_keys"))
+        .where(F.col("own_keys") == _SKETCH_KEYS)
+        .drop("own_keys")
     )
-    return scores.dropDuplicates(["language", "text_hash"]).groupBy("language").agg(*quartiles)
 
 
 def _measure(batches: Batches) -> Columns:
     for chunk in chunks(batches):
         texts = Texts.of(chunk["text"])
         words = texts.words()
+        windows, sizes = words.windows(REPEAT_WORDS)
         yield {
             **{name: chunk[name] for name in (*DOCUMENT_KEY, "language")},
             "n_words": np.diff(words.bounds),
             "word_chars": sums_within(*texts.translate(_STARTS_CHARACTER)),
             "n_symbols": sums_within(*texts.translate(_SYMBOL)),
             "n_dup_lines": _duplicate_lines(texts.words(_IN_LINE), words),
-            "n_repeat_words": _repeated_words(words),
+            "n_repeat_words": _repeated_words(windows, sizes, words.bounds),
+            "sketch": _sketches(windows, words.bounds),
         }
 
 
@@ -146,8 +182,16 @@ def _duplicate_lines(lines: Words, words: Words) -> np.ndarray:
     return sums_within(has_word, lines.bounds)
 
 
-def _repeated_words(words: Words) -> np.ndarray:
-    hashes, sizes = words.windows(REPEAT_WORDS)
-    starts_repeat = is_repeated(hashes ^ mix(owners(words.bounds))) & (sizes == REPEAT_WORDS)
+def _repeated_words(windows: np.ndarray, sizes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    starts_repeat = is_repeated(windows ^ mix(owners(bounds))) & (sizes == REPEAT_WORDS)
     covered = np.any([np.roll(starts_repeat, step) for step in range(REPEAT_WORDS)], axis=0)
-    return sums_within(covered, words.bounds)
+    return sums_within(covered, bounds)
+
+
+def _sketches(windows: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    has_words = np.diff(bounds) > 0
+    samples = np.zeros((len(has_words), 2 * _SKETCH_KEYS), np.uint64)
+    for number, factor in enumerate(mix(np.arange(2 * _SKETCH_KEYS)) | np.uint64(1)):
+        samples[has_words, number] = np.minimum.reduceat(windows * factor, bounds[:-1][has_words])
+    keys = mix(samples[:, ::2]) + samples[:, 1::2]
+    return lists(keys.ravel().view(np.int64), np.arange(len(bounds)) * _SKETCH_KEYS)
