@@ -52,6 +52,24 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(cluste
     assert [result[n + 1] for n in range(len(cases))] == [code for *_, code in cases]
 
 
+def test_all_articles_are_read_and_the_whole_page_if_they_are_empty(spark, model):
+    teaser, story, menu = TEXTS["en"], TEXTS["de"] * 3, TEXTS["fr"] * 9
+    cases = [
+        f"<article>{teaser}</article><nav>{menu}</nav><ARTICLE id=2>{story}</ARTICLE >",
+        f"<article><article>{teaser}</article>{story}</article><footer>{menu}</footer>",
+        f"<main>{'<article>' * 9}{teaser}{'</article>' * 9}{story}</main>",
+        f"<main>{teaser}</article><article>{story}</main>{menu}",
+        f"<main></main><p>{story}</p>",
+        f"<p>{story}</p><main> <img src=a>&nbsp;1 </main>",
+        f"<main-menu>{menu}</main-menu><article>{story}",
+        f"{'<article></article>' * 50_000}<article>{story}</article>{menu}",
+    ]
+    rows = [(n, "http://site.fr/", html) for n, html in enumerate(cases)]
+    result = identify_languages(pages(spark, rows), model)
+    found = result.select("page_id", "language", "text_language")
+    assert bag(found) == bag((n, "de", "de") for n in range(len(cases)))
+
+
 def test_odd_rows_each_get_a_language(cluster, model):
     rows = [(page_id, text, text) for page_id, text in ODD_ROWS] + [(1, "", "<!-- <" * 50_000)]
     result = tuples(identify_languages(pages(cluster, rows), model))

@@ -10,6 +10,8 @@ By Bayes' rule, a language's posterior is in proportion to the product of three
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +48,7 @@ _GRAM = 3
 _POOLED_SHARE = 0.05
 _LEVELS = ["suffix", "domain", "host"]
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else ord(" ") for b in range(256)).lower()
+_CONTENT_TAG = re.compile(r"(?i)<(/?)(main|article)(?=[\s/>])[^<>]*>", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,8 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
 
     def read(batches: Batches) -> Columns:
         for chunk in chunks(batches):
-            yield chunk.append_column("by_text", model.log_likelihoods(chunk["text"]))
+            texts = pa.array(map(content_text, chunk["text"].to_pylist()), pa.large_string())
+            yield chunk.append_column("by_text", model.log_likelihoods(texts))
 
     parsed = pages.select(
         F.col("page_id").cast("long"),
@@ -163,14 +167,31 @@ def declared_language(html: Column) -> Column:
 
 
 def visible_text(html: Column) -> Column:
-    """The text that a reader sees: that of the main element or article, if there is one."""
+    """The text that a reader sees, with no tags but those of main elements and articles."""
     hidden = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*+>|\z)"
-    main = F.lit(r"(?is)<(main|article)\b.*?(?:</\1\s*+>|\z)")
-    shown = bind(
-        F.regexp_replace(html, hidden, " "),
-        lambda page: F.coalesce(F.regexp_substr(page, main), page),
-    )
-    return F.regexp_replace(shown, r"<[^<>]*+>|&#?\w++;", " ")
+    markup = r"(?i)<(?!/?(?:main|article)[\s/>])[^<>]*+>|&#?\w++;"
+    return F.regexp_replace(F.regexp_replace(html, hidden, " "), markup, " ")
+
+
+def content_text(visible: str) -> str:
+    """Of a ``visible_text``, all main elements and articles, or the whole if they have no letter.
+
+    Nested text counts once. An element that is left open ends with the one around it, or else with
+    the page. An end tag without a start is ignored.
+    """
+    first, *parts = _CONTENT_TAG.split(visible)
+    opened, depths, inside = [], Counter(), []
+    for closes, name, text in zip(parts[::3], map(str.lower, parts[1::3]), parts[2::3]):
+        if not closes:
+            opened.append(name)
+            depths[name] += 1
+        elif depth := depths[name]:
+            while depths[name] == depth:
+                depths[opened.pop()] -= 1
+        if opened:
+            inside.append(text)
+    content = " ".join(inside)
+    return content if any(map(str.isalpha, content)) else " ".join([first, *parts[2::3]])
 
 
 def _code(tag: Column) -> Column:
