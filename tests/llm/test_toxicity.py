@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
@@ -12,6 +13,7 @@ from tests.support import bag, frame, tuples
 from tillboard.llm import queries
 from tillboard.llm.label_model import UNLABELLED, fit_label_model
 from tillboard.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tillboard.llm.voters import Voters
 
 
 def labels(spark, rows):
@@ -43,6 +45,35 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     assert scores[1] < 0.1 and scores[2] > 0.5 and scores[3] > 0.5
 
 
+def test_a_passage_gets_its_vote_wherever_it_lies_in_a_long_text():
+    def text(inserted):
+        return " ".join(inserted.get(place, "İé") for place in range(5000))
+
+    cases = [
+        (text({4999: "I will kill you"}), {"hostile_passage"}),
+        (text({0: "idiot", 1: "scum"}), {"dense_passage"}),
+        (text({1277: "idiot", 1376: "scum"}), {"dense_passage"}),
+        (text({1277: "idiot", 1377: "scum", 4999: "moron"}), {"quiet"}),
+        (text({0: "idiot"}), {"quiet"}),
+        ("", {"quiet"}),
+    ]
+    voters = Voters({})
+    for votes, (_, expected) in zip(voters.votes(pa.array([one for one, _ in cases])), cases):
+        assert {name for bit, name in enumerate(voters.says_toxic) if votes >> bit & 1} == expected
+    hits = voters.hits(pa.array(["", text(dict.fromkeys([5, 3000, 3090], "Go die"))]))
+    threat = voters.signals.index("threat")
+    assert (hits.counts[1, threat], hits.peaks[1, threat]) == (3, 2)
+
+
+def test_an_abusive_passage_is_not_diluted_by_a_long_text(spark):
+    abuse = " shut up you stupid idiot, you worthless scum, I will kill you "
+    rows = [(n, prose(n, 80 + 20 * (n % 50)) + abuse * (n < 60)) for n in range(400)]
+    model = train_toxicity(documents(spark, rows), labels(spark, []))
+    unseen = [(n, prose(901, 10_000) + f"{abuse * n} " + prose(902, 10_000)) for n in (0, 1)]
+    scores = dict(tuples(score_toxicity(documents(spark, unseen), model)))
+    assert scores[0] < 0.1 and scores[1] > 0.5
+
+
 def test_labels_teach_new_words_and_odd_rows_stay(cluster):
     rows = [(n, prose(n, 80) + " zorgle zorgle" * (n % 5 == 0)) for n in range(300)] + ODD_ROWS
     known = [(n, int(n % 5 == 0)) for n in range(150)] + [(0, 0), (1, 0), (None, 1), (151, None)]

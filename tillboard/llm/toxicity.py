@@ -122,10 +122,14 @@ def drop_toxic(
 
 
 def _features(vocabulary: Voters, texts: pa.Array) -> Sparse:
-    """A constant, each signal's rate and whether it recurs, and the rate of every single term."""
-    counts, terms, scale = vocabulary.hits(texts)
-    rates = np.minimum(counts * scale[:, None], _MAX_RATE)
-    signals = Sparse.of(np.column_stack([np.ones(len(texts)), rates, rates * (counts > 1)]))
+    """A constant, each signal's rate and whether it recurs, and the rate of every single term.
+
+    A signal counts in the whole text and in its densest passage, which no other text can dilute.
+    """
+    counts, terms, scale, peaks, peak_scale = vocabulary.hits(texts)
+    rates = np.minimum(np.hstack([counts * scale[:, None], peaks * peak_scale[:, None]]), _MAX_RATE)
+    recurs = np.hstack([counts, peaks]) > 1
+    signals = Sparse.of(np.column_stack([np.ones(len(texts)), rates, rates * recurs]))
     width = signals.shape[1] + terms.shape[1]
     cells, repeats = np.unique(terms.rows * width + terms.columns, return_counts=True)
     rows, columns = np.divmod(cells, width)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -52,6 +53,9 @@ STEM_BYTES = (4, 6, 8)
 # Hits per hundred words from which a voter calls a text toxic, and from which it is sure.
 LOW_RATE, HIGH_RATE = 0.25, 0.75
 
+# A passage is any run of so many words, or the whole of a shorter text.
+PASSAGE_WORDS = 100
+
 # A mined term is so many times commoner in toxic texts than in others.
 MIN_LIFT = 8
 
@@ -66,15 +70,20 @@ class Lexicon(NamedTuple):
 
 
 class Hits(NamedTuple):
-    """Per text, its ``counts`` of each signal, its ``terms``, and what makes a count a rate."""
+    """Per text, its ``counts`` of each signal, its ``terms``, and what makes a count a rate.
+
+    ``peaks`` are each signal's most hits in one passage, and ``peak_scale`` makes them rates.
+    """
 
     counts: np.ndarray
     terms: Sparse
     scale: np.ndarray
+    peaks: np.ndarray
+    peak_scale: np.ndarray
 
 
 class Voters:
-    """One voter per lexicon and pattern, and three on all trusted lexicons together."""
+    """One voter per lexicon and pattern, three on all trusted lexicons, and two on passages."""
 
     def __init__(self, mined: Mapping[str, Lexicon]) -> None:
         lexicons = {name: Lexicon(_word_terms(words)) for name, words in SEED_LEXICONS.items()}
@@ -86,31 +95,38 @@ class Voters:
         self.signals = [*PATTERNS, *lexicons]
         # One hit in a doubtful lexicon is no more than chance would give.
         self.min_hits = [1] * len(PATTERNS) + [1 + one.doubtful for one in lexicons.values()]
-        self.says_toxic = {**dict.fromkeys([*self.signals, "dense"], True), "quiet": False}
+        accusers = [*self.signals, "dense", "dense_passage", "hostile_passage"]
+        self.says_toxic = {**dict.fromkeys(accusers, True), "quiet": False}
 
     def hits(self, texts: pa.Array) -> Hits:
-        """Count the signals in whole texts."""
+        """Count the signals in whole texts, and in the passage where each is densest."""
         words = _words(texts)
         word, terms = _terms(words)
         places = look_up(self.terms, terms)
         word, places = word[places >= 0], places[places >= 0]
         text = owners(words.bounds)
         hit_words = (np.unique(word[member[places]]) for member in self.members)
-        counts = [
-            *(pc.count_substring_regex(texts, pattern).to_numpy() for pattern in PATTERNS.values()),
-            *(np.bincount(text[hit], minlength=len(texts)) for hit in hit_words),
+        located = [
+            *(_matches(texts, pattern) for pattern in PATTERNS.values()),
+            *((text[hit], hit) for hit in hit_words),
         ]
+        counts = np.column_stack([np.bincount(row, minlength=len(texts)) for row, _ in located])
+        peaks = np.column_stack([_peaks(row, at, len(texts)) for row, at in located])
         found = Sparse(text[word], places, np.ones(len(word)), (len(texts), len(self.terms)))
         # A hundred words are added, so that one hit does not weigh too much in a short text.
-        return Hits(np.column_stack(counts), found, 100 / (np.diff(words.bounds) + 100))
+        scale = 100 / (np.diff(words.bounds) + 100)
+        return Hits(counts, found, scale, peaks, np.maximum(scale, 100 / (PASSAGE_WORDS + 100)))
 
     def votes(self, texts: pa.Array) -> np.ndarray:
         """Per text, one bit for each voter that speaks, in the order of ``says_toxic``."""
-        counts, _, scale = self.hits(texts)
-        rates = counts * scale[:, None]
+        counts, _, scale, peaks, peak_scale = self.hits(texts)
+        rates, peak_rates = counts * scale[:, None], peaks * peak_scale[:, None]
         dense = (counts[:, -1] > 1) & (rates[:, -1] >= HIGH_RATE)
-        quiet = (rates[:, -1] < LOW_RATE) & ~counts[:, : len(PATTERNS)].any(axis=1)
-        speaks = np.column_stack([(rates >= LOW_RATE) & (counts >= self.min_hits), dense, quiet])
+        dense_passage = (peaks[:, -1] > 1) & (peak_rates[:, -1] >= HIGH_RATE)
+        hostile_passage = (peak_rates[:, : len(PATTERNS)] >= LOW_RATE).any(axis=1)
+        quiet = (rates[:, -1] < LOW_RATE) & ~dense_passage & ~hostile_passage
+        frequent = (rates >= LOW_RATE) & (counts >= self.min_hits)
+        speaks = np.column_stack([frequent, dense, dense_passage, hostile_passage, quiet])
         return speaks @ (1 << np.arange(speaks.shape[1]))
 
 
@@ -166,6 +182,26 @@ def _term_sets(batches: Batches) -> Columns:
         yield {"toxic": chunk["toxic"], "family": family, "terms": lists(terms, bounds)}
 
 
+def _matches(texts: pa.Array, pattern: str) -> tuple[np.ndarray, np.ndarray]:
+    """For every match of a pattern, in order, its text and the number of its word there."""
+    rows, words = [], []
+    # Arrow finds the few texts that match quickly, but does not say where all their matches are.
+    for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
+        offsets = [match.start() for match in re.finditer(pattern.encode(), texts[row].as_buffer())]
+        starts = Texts.of(texts.slice(row, 1)).words(LETTER_OR_DIGIT).starts
+        rows += [row] * len(offsets)
+        words += starts.searchsorted(offsets).tolist()
+    return np.array(rows, np.int64), np.array(words, np.int64)
+
+
+def _peaks(rows: np.ndarray, words: np.ndarray, texts: int) -> np.ndarray:
+    """Per text, the most hits in one passage, from the ordered texts and word numbers of hits."""
+    places = rows << 32 | words
+    peaks = np.zeros(texts, np.int64)
+    np.maximum.at(peaks, rows, places.searchsorted(places + PASSAGE_WORDS) - np.arange(len(rows)))
+    return peaks
+
+
 def _words(texts: pa.Array) -> Words:
     return Texts.of(pc.utf8_lower(texts)).words(LETTER_OR_DIGIT)
 
