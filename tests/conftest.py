@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.example import TABLES
-from tests.support import write_warehouse
+from tests.support import plan_text, write_warehouse
 from tillboard import build_session
 
 
@@ -39,6 +39,23 @@ def cluster(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def stored_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all rows that a test writes or checkpoints."""
+    plans, frames = [], type(spark.range(0))
+
+    def noting(method):
+        def noted(rows):
+            plans.append(plan_text(rows))
+            return method(rows)
+
+        return noted
+
+    monkeypatch.setattr(frames, "write", property(noting(frames.write.fget)))
+    monkeypatch.setattr(frames, "checkpoint", noting(frames.checkpoint))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -109,3 +110,9 @@ def plan_text(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def shuffles_of(plans: Iterable[str], *columns: str) -> list[str]:
+    """The partitioning of each shuffle that carries all of some columns."""
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", "\n".join(plans))
+    return [how for inputs, how in shuffles if set(columns) <= set(re.findall(r"(\w+)#", inputs))]

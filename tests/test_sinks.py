@@ -5,6 +5,7 @@ import itertools
 import random
 import re
 import shutil
+from collections import Counter
 from datetime import date
 from functools import partial
 
@@ -19,6 +20,7 @@ from tillboard.sinks import (
     CsvExport,
     DailyTable,
     RollingTable,
+    RollingTally,
     SnapshotTable,
     UpsertTable,
 )
@@ -183,6 +185,25 @@ def test_a_rolling_table_survives_a_gap_in_batch_numbers(spark, tmp_path):
     assert table.read().count() == 200
 
 
+def test_a_rolling_tally_counts_every_entry_once(spark, tmp_path):
+    table = RollingTally(spark, tmp_path, {"id": "bigint"}, ["id"], parts=3)
+    chooser, expected = random.Random(1), Counter()
+    for batch in (0, 1, 2, 3, 5, 105):
+        rows = [(chooser.choice([None, *range(9)]), chooser.choice([-1, 1])) for _ in range(12)]
+        for _ in range(2 if batch == 3 else 1):
+            table.add(frame(spark, rows, id="bigint", copies="bigint").coalesce(1), batch)
+        for key, copies in rows:
+            expected[key] += copies
+        assert bag(table.read()) == bag(row for row in expected.items() if row[1])
+    assert_not_read(table.superseded(), table.read())
+
+
+def test_a_rolling_tally_refuses_the_files_of_a_rolling_table(spark, tmp_path):
+    RollingTable(spark, tmp_path, {"id": "bigint"}, ["id"]).upsert(spark.range(1), 0)
+    with pytest.raises(Exception, match="another kind of table"):
+        RollingTally(spark, tmp_path, {"id": "bigint"}, ["id"]).read()
+
+
 def test_a_catalog_table_follows_the_snapshot_it_exposes(spark, tmp_path, rows_of):
     table = SnapshotTable(spark, tmp_path / "it's here", SCHEMA)
     for rows in (OLD, NEW):

@@ -12,7 +12,15 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.example import RUN_TIME, TABLES, TEE_ITEM, report_row
-from tests.support import TABLE_SCHEMAS, arrow_table, bag, select, tuples, write_warehouse
+from tests.support import (
+    TABLE_SCHEMAS,
+    arrow_table,
+    bag,
+    select,
+    shuffles_of,
+    tuples,
+    write_warehouse,
+)
 from tillboard import Warehouse, drilldown, plans, streaming
 
 
@@ -160,6 +168,17 @@ def test_a_batch_writes_only_the_lines_that_leave_the_waiting_list(deliveries, e
     assert written.where("batch = 1").count() == 2 and written.count() < 150
 
 
+def test_a_batch_shuffles_its_lines_once(cluster, example, tmp_path, stored_plans):
+    live = Deliveries(cluster, tmp_path, partial(streaming.LiveLineAllocation, cluster, example))
+    line = ("x1", 1, *[None] * 7)
+    assert bag(row[5:] for row in live.deliver(order_detail_a=[line] * 2)) == {(None, False): 2}
+    # The second shuffle is that of the stored lines, among which the batch finds its partners.
+    assert len(shuffles_of(stored_plans, "price")) == 2
+    skus = [("x1", 1, "K1"), ("x1", 1, None)]
+    matched = live.deliver(order_detail_a=[line], allocation_a=skus)
+    assert bag(row[5:] for row in matched) == {("K1", True): 3, (None, True): 3}
+
+
 def test_a_target_keeps_its_window_and_its_parts(deliveries, example):
     deliveries(streaming.OversellAlerts, example, RUN_TIME).deliver()
     with pytest.raises(ValueError, match="window=2024-01-14, not 2024-01-15"):
