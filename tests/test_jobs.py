@@ -19,7 +19,7 @@ from tests.example import (
     stamped,
     with_rows,
 )
-from tests.support import bag, plan_text, write_warehouse
+from tests.support import bag, plan_text, shuffles_of, write_warehouse
 from tillboard import Warehouse, flash_report, jobs, plans, published_report
 from tillboard.jobs.dated import DATED_KINDS
 from tillboard.jobs.headers import current_headers, header_table
@@ -113,6 +113,19 @@ def test_a_run_reads_one_day_of_every_dated_table(spark, awkward, tmp_path):
     assert set(pruned) == set(DATED_KINDS) and len(pruned) == plan.count("/version=")
 
 
+def test_dated_lines_are_shuffled_once_to_store_and_once_to_sum(cluster, example, stored_plans):
+    tables = cluster.catalog.listTables()
+    totals = jobs.dated_source_load(cluster, example)
+    assert 1 <= len(shuffles_of([*stored_plans, plan_text(totals)], "item_name")) <= 2
+    assert cluster.catalog.listTables() == tables
+
+
+def test_dated_totals_do_not_depend_on_the_number_of_buckets(spark, example, monkeypatch):
+    expected = bag(jobs.dated_source_load(spark, example))
+    monkeypatch.setattr("tillboard.session.ROWS_PER_TASK", 16)
+    assert bag(jobs.dated_source_load(spark, example)) == expected
+
+
 def test_dated_tables_follow_orders_that_moved_or_went(spark, example, tmp_path):
     first, _, *others = TABLES["order_header_a"]
     moved = [(*first[:2], f"2024-01-{day} 20:00:00", *first[3:]) for day in (10, 15)]
