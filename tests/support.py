@@ -112,6 +112,12 @@ def plan_text(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def runtime_filters(plans: Iterable[str]) -> Counter:
+    """How many scans are filtered by each join key before their shuffle."""
+    conditions = re.findall(r"Condition : .*might_contain.*", "\n".join(plans))
+    return Counter(key for text in conditions for key in set(re.findall(r"xxhash64\((\w+)#", text)))
+
+
 def shuffles_of(plans: Iterable[str], *columns: str) -> list[str]:
     """The partitioning of each shuffle that carries all of some columns."""
     shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", "\n".join(plans))

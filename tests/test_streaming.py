@@ -16,6 +16,7 @@ from tests.support import (
     TABLE_SCHEMAS,
     arrow_table,
     bag,
+    runtime_filters,
     select,
     shuffles_of,
     tuples,
@@ -84,6 +85,14 @@ def test_the_live_report_ends_up_as_the_report(spark, awkward, streamed):
     assert streamed(streaming.LiveFlashReport, RUN_TIME) == bag(report)
 
 
+def test_a_batch_of_headers_filters_the_items_it_scans(cluster, example, tmp_path, stored_plans):
+    table = partial(streaming.LiveFlashReport, cluster, example, run_time=RUN_TIME)
+    live, header = Deliveries(cluster, tmp_path, table), TABLES["order_header_a"][1:2]
+    assert live.deliver(order_header_a=header) == [report_row(15, "XX", TEE_ITEM, "20.01", 4, 16)]
+    assert runtime_filters(stored_plans)["order_no"] >= 1
+    assert len(shuffles_of(stored_plans[:1], "item_name")) == 1
+
+
 def test_live_stock_ends_up_as_the_stock_position(spark, awkward, streamed):
     assert streamed(streaming.LiveStockPosition) == bag(plans.stock_position(spark, awkward))
 
