@@ -19,7 +19,7 @@ from tests.example import (
     stamped,
     with_rows,
 )
-from tests.support import bag, plan_text, shuffles_of, write_warehouse
+from tests.support import bag, plan_text, runtime_filters, shuffles_of, write_warehouse
 from tillboard import Warehouse, flash_report, jobs, plans, published_report
 from tillboard.jobs.dated import DATED_KINDS
 from tillboard.jobs.headers import current_headers, header_table
@@ -37,6 +37,17 @@ def test_a_refresh_leaves_nothing_of_the_one_before(spark, example, tmp_path):
     assert bag(spark.table("flash")) == bag(stamped(NEXT_REPORT, NEXT_RUN_TIME))
 
 
+def assert_history_is_filtered(plan):
+    """Lines and allocations of two feeds, booking headers and booking details."""
+    filters = runtime_filters([plan])
+    assert filters["order_no"] >= 5 and filters["booking_header_id"] >= 1
+
+
+def test_a_refresh_drops_other_days_before_it_shuffles(cluster, example, stored_plans):
+    assert bag(jobs.refresh_report(cluster, example, run_time=RUN_TIME)) == bag(stamped(REPORT))
+    assert_history_is_filtered(stored_plans[-1])
+
+
 def test_the_clock_is_read_once(spark, example, monkeypatch):
     readings = iter([NEXT_RUN_TIME])
     monkeypatch.setattr("tillboard.jobs.refresh.utc_now", lambda: next(readings))
