@@ -67,6 +67,12 @@ def test_a_refresh_that_dies_after_writing_can_be_restarted(spark, example, tmp_
     assert bag(restarted) == bag(stamped(NEXT_REPORT, NEXT_RUN_TIME))
 
 
+def test_a_merged_run_drops_other_days_before_it_shuffles(cluster, example, tmp_path, stored_plans):
+    history = jobs.merge_report_run(cluster, example, tmp_path, RUN_TIME)
+    assert bag(history.drop("window_date")) == bag(stamped(REPORT))
+    assert_history_is_filtered(stored_plans[-1])
+
+
 def test_the_history_keeps_the_latest_run_of_each_window(spark, example, empty, tmp_path):
     later = datetime(2024, 1, 15, 17, 30)
     for run_time in (RUN_TIME, NEXT_RUN_TIME, later, later):
