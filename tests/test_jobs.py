@@ -120,6 +120,16 @@ def test_a_run_reads_two_days_of_the_stored_headers(spark, awkward, tmp_path):
     assert re.search(r"PartitionFilters: .*>= 2024-01-14\).*<= 2024-01-15\)", plan_text(orders))
 
 
+def test_closing_more_lines_takes_more_tasks(cluster, tmp_path, stored_plans, monkeypatch):
+    monkeypatch.setattr("tillboard.session.ROWS_PER_TASK", 10)
+    header, line = TABLES["order_header_a"][:1], TABLES["order_detail_a"][:1]
+    source = write_warehouse(tmp_path, {"order_header_a": header, "order_detail_a": line * 1000})
+    assert bag(jobs.business_day_close(cluster, source).select("orders", "lines")) == {(1, 1000): 1}
+    shuffles = shuffles_of(stored_plans, "order_no")
+    assert len(shuffles) == 3 and all(", 100)" in how for how in shuffles)
+    assert len(shuffles_of(stored_plans, "order_no", "g_department_code")) == 1
+
+
 def test_a_run_reads_one_day_of_every_dated_table(spark, awkward, tmp_path):
     jobs.dated_source_load(spark, awkward, tmp_path)
     for run_time in (NEXT_RUN_TIME, RUN_TIME):
