@@ -120,6 +120,13 @@ def test_a_run_reads_two_days_of_the_stored_headers(spark, awkward, tmp_path):
     assert re.search(r"PartitionFilters: .*>= 2024-01-14\).*<= 2024-01-15\)", plan_text(orders))
 
 
+def test_a_backfill_shuffles_lines_by_order_once(cluster, example, stored_plans, monkeypatch):
+    monkeypatch.setattr("tillboard.session.ROWS_PER_TASK", 16)
+    history = jobs.report_backfill(cluster, example)
+    assert bag(history.where(F.col("window_date") == SUNDAY).drop("window_date")) == bag(REPORT)
+    assert len(shuffles_of(stored_plans, "order_no", "item_name")) == 1
+
+
 def test_closing_more_lines_takes_more_tasks(cluster, tmp_path, stored_plans, monkeypatch):
     monkeypatch.setattr("tillboard.session.ROWS_PER_TASK", 10)
     header, line = TABLES["order_header_a"][:1], TABLES["order_detail_a"][:1]
