@@ -67,6 +67,21 @@ def test_a_refresh_that_dies_after_writing_can_be_restarted(spark, example, tmp_
     assert bag(restarted) == bag(stamped(NEXT_REPORT, NEXT_RUN_TIME))
 
 
+def test_a_restart_drops_other_days_and_leaves_the_session_as_it_was(
+    cluster, example, tmp_path, stored_plans, monkeypatch
+):
+    def die(*_):
+        raise OSError("made to fail")
+
+    settings = cluster.conf.getAll
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made to fail"):
+        patched.setattr(VersionFolders, "publish", die)
+        jobs.refresh_report(cluster, example, tmp_path, RUN_TIME)
+    assert cluster.conf.getAll == settings
+    assert bag(jobs.refresh_report(cluster, example, tmp_path, RUN_TIME)) == bag(stamped(REPORT))
+    assert_history_is_filtered(stored_plans[-1])
+
+
 def test_a_merged_run_drops_other_days_before_it_shuffles(cluster, example, tmp_path, stored_plans):
     history = jobs.merge_report_run(cluster, example, tmp_path, RUN_TIME)
     assert bag(history.drop("window_date")) == bag(stamped(REPORT))
