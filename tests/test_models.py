@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.example import RUN_TIME, dated
-from tests.support import assert_close, bag, frame, select, tuples, write_warehouse
+from tests.support import assert_close, bag, frame, select, shuffles_of, tuples, write_warehouse
 from tillboard import Warehouse, models
 from tillboard.functions.calendar import business_date
 from tillboard.models.clusters import cluster_profiles
@@ -280,6 +280,13 @@ def test_an_order_brings_net_stock_up_to_the_target(spark, tmp_path):
     }
 
 
+def test_lost_sales_shuffle_lines_by_order_once(cluster, example, stored_plans, monkeypatch):
+    monkeypatch.setattr("tillboard.session.ROWS_PER_TASK", 16)
+    models.lost_sales_estimate(cluster, example)
+    assert len(shuffles_of(stored_plans, "order_no", "display_size_code")) == 1
+    assert len(shuffles_of(stored_plans, "order_detail_no", "l3_item_code")) == 1
+
+
 def test_lost_sales_recover_a_planted_stock_out(spark, tmp_path):
     # Units a day on the first ten days and the next ten. The filler keeps their total level.
     daily_units = {
