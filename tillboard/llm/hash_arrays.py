@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillboard.llm.frames import Batches, Columns, Store, map_batches, single_rows
-from tillboard.llm.texts import Texts, owners, run_starts, whole_groups
+from tillboard.llm.texts import Texts, bounds_of, owners, run_starts, whole_groups
 from tillboard.operators.joins import stack
 
 Wanted = Callable[[np.ndarray], np.ndarray]
@@ -97,12 +97,39 @@ def _run_bounds(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(values)), len(values))
 
 
+def _single_groups(batches: Batches, key: str) -> Batches:
+    for batch in whole_groups(batches, [key]):
+        for start, end in pairwise(_run_bounds(batch[key].to_numpy())):
+            yield batch[start:end]
+
+
 def _as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return Texts(values.ravel().view(np.uint8), bounds * values[:1].nbytes).to_arrow()
 
 
+def _as_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of counts at seven bits a byte, low bits first. Most counts take one byte, not eight."""
+    values = counts.astype(np.int64, copy=False).ravel()
+    sizes = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += values >= 2**bits
+    starts = bounds_of(sizes)
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        goes_on = values >= 2**7
+        data[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        values, places = values[goes_on] >> 7, places[goes_on] + 1
+    return Texts(data, starts[bounds * counts[:1].size]).to_arrow()
+
+
 def _counts(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    return Texts.of(batch["counts"]).data.view(np.int64).reshape(-1, width)
+    data = Texts.of(batch["counts"]).data
+    ends = np.flatnonzero(data < 2**7)
+    values, sizes = data[ends].astype(np.int64), np.diff(ends, prepend=-1)
+    for back in range(1, sizes.max(initial=0)):
+        longer = np.flatnonzero(sizes > back)
+        values[longer] = values[longer] << 7 | data[ends[longer] - back] & 0x7F
+    return values.reshape(-1, width)
 
 
 def _cut(batches: Batches, count: Count, shards: int, sweep: int, sweeps: int) -> Columns:
@@ -115,12 +142,12 @@ def _cut(batches: Batches, count: Count, shards: int, sweep: int, sweeps: int) -
             "block": np.full(len(bounds) - 1, row["block"][0].as_py()),
             "shard": shard[bounds[:-1]],
             "hashes": _as_binary(hashes, bounds),
-            "counts": _as_binary(counts.astype(np.int64), bounds),
+            "counts": _as_counts(counts, bounds),
         }
 
 
 def _add_up(batches: Batches, width: int) -> Columns:
-    for batch in whole_groups(batches, ["shard"]):
+    for batch in _single_groups(batches, "shard"):
         data, byte_bounds = Texts.of(batch["hashes"])
         hashes, counts = data.view(np.uint64), _counts(batch, width)
         order = np.argsort(hashes)
@@ -133,13 +160,11 @@ def _add_up(batches: Batches, width: int) -> Columns:
         yield {
             **{name: batch[name] for name in ("block", "shard")},
             "first": _as_binary(first, bounds),
-            "counts": _as_binary(totals, bounds),
+            "counts": _as_counts(totals, bounds),
         }
 
 
 def _gather(batches: Batches, width: int) -> Columns:
-    for batch in whole_groups(batches, ["block"]):
-        for start, end in pairwise(_run_bounds(batch["block"].to_numpy())):
-            slices = batch[start:end]
-            table = np.vstack([_counts(slices, width).T, Texts.of(slices["first"]).data])
-            yield {"block": slices["block"][:1], "totals": [pack(table)]}
+    for slices in _single_groups(batches, "block"):
+        table = np.vstack([_counts(slices, width).T, Texts.of(slices["first"]).data])
+        yield {"block": slices["block"][:1], "totals": [pack(table)]}

@@ -38,7 +38,7 @@ BLOCK_WORDS = 2**21
 _POOLED = -1
 
 # Words and longer n-grams are summed in so many sweeps.
-_SWEEPS = 4
+_WORD_SWEEPS, _SWEEPS = 2, 6
 
 # An n-gram that is also a context has its own count, the sum of its followers' counts, and how many
 # followers have a count of 1, 2, 3, 4 and more. Size 0 adds the last five for each longer context.
@@ -95,10 +95,17 @@ def _totals(blocks: DataFrame, size: int, order: int, shards: int, store: Store)
     if size == order:
         return summed(blocks, partial(_count_longest, order=order), sweeps=_SWEEPS)
     count = _count_pooled if size == _POOLED else partial(_count_shorter, size=size)
-    if size > 0:
+    if size > 1:
         with workspace(blocks.sparkSession) as briefly:
             return summed(*count_once(blocks, partial(count, order=order), briefly), sweeps=_SWEEPS)
-    return summed(blocks, lambda row, _: count(row, order=order), sweeps=1)
+
+    # Stored word counts would take more disk than their shuffle, so each sweep counts again.
+    def count_wanted(row: pa.RecordBatch, wanted: Wanted) -> Counted:
+        hashes, counts = count(row, order=order)
+        chosen = wanted(hashes)
+        return hashes[chosen], counts[chosen]
+
+    return summed(blocks, count_wanted, sweeps=_WORD_SWEEPS if size else 1)
 
 
 class _Model:
@@ -137,21 +144,22 @@ class _Model:
         seen = self.totals[size][0] > 0
         pieces = np.array_split(np.arange(len(seen)), len(seen) // AT_ONCE + 1)
         smoothing = {each: self._smoothing(each) for each in range(1, size + 1)}
-
-        def probability(size: int, gram: np.ndarray, left_out: np.ndarray) -> np.ndarray:
-            grams, count = self.grams[size], self.totals[size][0][gram]
-            if size == 0:
-                return 1 / (count + 1)
-            lower = probability(size - 1, grams.suffix[gram], left_out & (count == 1))
-            (discounts, freed), context = smoothing[size], grams.context[gram]
-            rest, language = count - left_out, grams.language[gram]
-            before, after = (discounts[np.minimum(n, 3), language] for n in (count, rest))
-            total = self.totals[size - 1][1][context] - left_out
-            mass = rest - after + (freed[context] - before + after) * lower
-            return np.where(total > 0, mass / np.maximum(total, 1), lower)
-
-        surprise = -np.log(np.concatenate([probability(size, one, seen[one]) for one in pieces]))
-        return self._means(surprise, size)
+        probabilities = [self._probability(size, one, seen[one], smoothing) for one in pieces]
+        return self._means(-np.log(np.concatenate(probabilities)), size)
+
+    def _probability(
+        self, size: int, gram: np.ndarray, left_out: np.ndarray, smoothing: dict[int, tuple]
+    ) -> np.ndarray:
+        grams, count = self.grams[size], self.totals[size][0][gram]
+        if size == 0:
+            return 1 / (count + 1)
+        lower = self._probability(size - 1, grams.suffix[gram], left_out & (count == 1), smoothing)
+        (discounts, freed), context = smoothing[size], grams.context[gram]
+        rest, language = count - left_out, grams.language[gram]
+        before, after = (discounts[np.minimum(n, 3), language] for n in (count, rest))
+        total = self.totals[size - 1][1][context] - left_out
+        mass = rest - after + (freed[context] - before + after) * lower
+        return np.where(total > 0, mass / np.maximum(total, 1), lower)
 
     def _means(self, surprise: np.ndarray, size: int) -> np.ndarray:
         surprise, lengths = surprise[self.grams[size].at], self.block.lengths
@@ -231,3 +239,4 @@ def _score(batches: Batches, order: int) -> Columns:
             "alone": model.log_perplexities(1),
             "pooled": model.pooled_log_perplexities(),
         }
+        del model
