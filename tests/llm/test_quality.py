@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows
-from tests.support import bag, tuples
+from tests.support import bag, shuffles_of, tuples
 from tillboard.llm import queries
 from tillboard.llm.frames import keyed_texts, workspace
 from tillboard.llm.kneser_ney import log_perplexities
@@ -107,6 +107,15 @@ def test_perplexities_match_the_textbook_model(cluster, order, block_words):
         assert actual[doc_id] == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_stored_model_is_not_copied_by_a_shuffle(cluster, stored_plans):
+    rows = [(n, prose(n, 30), n % 2) for n in range(12)]
+    texts = keyed_texts(documents(cluster, rows, language="bigint"), "language")
+    with workspace(cluster) as store:
+        assert log_perplexities(texts, store, block_words=60).count() == len(rows)
+    assert shuffles_of(stored_plans, "hashes")
+    assert shuffles_of(stored_plans, "block") == shuffles_of(stored_plans, "block", "shard")
+
+
 def test_measures_and_bands_with_odd_rows(cluster):
     chooser = random.Random(1)
     # Deliberately garbled, shouted and repetitive texts.

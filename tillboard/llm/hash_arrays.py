@@ -18,9 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillboard.llm.frames import Batches, Columns, Store, map_batches, single_rows
+from tillboard.llm.frames import Batches, Columns, Store, StoreParts, map_batches, single_rows
 from tillboard.llm.texts import Texts, bounds_of, owners, run_starts, whole_groups
-from tillboard.operators.joins import stack
 
 Wanted = Callable[[np.ndarray], np.ndarray]
 Counted = tuple[np.ndarray, np.ndarray]
@@ -32,7 +31,7 @@ _TOTALS = "block long, shard long, first binary, counts binary"
 
 
 def sum_by_hash(
-    blocks: DataFrame, count: Count, width: int, shards: int, sweeps: int, store: Store
+    blocks: DataFrame, count: Count, width: int, shards: int, sweeps: int, store: StoreParts
 ) -> DataFrame:
     """Per ``block`` and ``sweep``, the packed ``totals`` of the block's keys; see ``read_totals``.
 
@@ -47,8 +46,8 @@ def sum_by_hash(
         totals = map_batches(slices, partial(_add_up, width=width), _TOTALS)
         gather = partial(_gather, width=width)
         rows = map_batches(_grouped(totals, "block", "shard"), gather, "block long, totals binary")
-        parts.append(store(rows.withColumn("sweep", F.lit(sweep))))
-    return stack(parts)
+        parts.append(rows.withColumn("sweep", F.lit(sweep)))
+    return store(*parts)
 
 
 def count_once(blocks: DataFrame, count: CountAll, store: Store) -> tuple[DataFrame, Count]:

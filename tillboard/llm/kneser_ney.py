@@ -19,6 +19,7 @@ from tillboard.llm.frames import (
     Batches,
     Columns,
     Store,
+    StoreParts,
     bucketed,
     map_batches,
     single_rows,
@@ -27,7 +28,7 @@ from tillboard.llm.frames import (
 from tillboard.llm.hash_arrays import Counted, Wanted, count_once, read_totals, sum_by_hash
 from tillboard.llm.texts import bounds_of, ranges
 from tillboard.llm.word_blocks import AT_ONCE, BLOCKS, Block, encode_blocks
-from tillboard.operators.joins import shuffle_joined, stack
+from tillboard.operators.joins import shuffle_joined
 
 ORDER = 2
 
@@ -70,26 +71,34 @@ def log_perplexities(
         raise ValueError(f"order must be at least 2, not {order}")
     encode = partial(encode_blocks, order=order, block_words=block_words)
     rows = map_batches(texts, encode, BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    with bucketed(rows, "block") as blocks:
+    with bucketed(texts.sparkSession, "block") as by_block:
+        blocks = by_block(rows)
         positions = blocks.agg(F.sum("positions")).first()[0] or 1
         shards = math.ceil(4 * positions / block_words)
-        totals = {order: _totals(blocks, order, order, shards, store)}
+        totals = {order: _totals(blocks, order, order, shards, by_block)}
         for size in [*range(order - 1, -1, -1), _POOLED]:
             needed = [size + 1] if size > 0 else range(1, order)
             known = _with_model(blocks, {each: totals[each] for each in needed})
-            totals[size] = _totals(known, size, order, shards, store)
+            totals[size] = _totals(known, size, order, shards, by_block)
         score = partial(_score, order=order)
         return store(map_batches(_with_model(blocks, totals), score, _SCORES))
 
 
 def _with_model(blocks: DataFrame, totals: dict[int, DataFrame]) -> DataFrame:
-    """Give each block its totals of some sizes. It has one row of them per size and sweep."""
-    rows = stack(table.withColumn("size", F.lit(size)) for size, table in totals.items())
-    parts = F.sort_array(F.collect_list(F.struct("size", "sweep", "totals")))
-    return blocks.join(shuffle_joined(rows.groupBy("block").agg(parts.alias("model"))), "block")
+    """Give each block its totals of some sizes. It has one row of them per size and sweep.
+
+    Totals lie in the bucket of their block, so no shuffle puts a second copy of them on disk.
+    """
+    rows = blocks.withColumn("model", F.array())
+    for size, table in totals.items():
+        part = F.struct(F.lit(size).alias("size"), "sweep", "totals")
+        parts = table.groupBy("block").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+        rows = rows.join(shuffle_joined(parts), "block")
+        rows = rows.withColumn("model", F.concat("model", "parts")).drop("parts")
+    return rows
 
 
-def _totals(blocks: DataFrame, size: int, order: int, shards: int, store: Store) -> DataFrame:
+def _totals(blocks: DataFrame, size: int, order: int, shards: int, store: StoreParts) -> DataFrame:
     """The corpus totals of one size, from blocks that carry those of the longer sizes."""
     summed = partial(sum_by_hash, width=_width(size, order), shards=shards, store=store)
     if size == order:
