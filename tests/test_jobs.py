@@ -48,6 +48,35 @@ def test_a_refresh_drops_other_days_before_it_shuffles(cluster, example, stored_
     assert_history_is_filtered(stored_plans[-1])
 
 
+def test_a_refresh_shuffles_lines_allocations_and_stock_once(
+    cluster, example, stored_plans, monkeypatch
+):
+    monkeypatch.setattr("tillboard.session.ROWS_PER_TASK", 16)
+    assert bag(jobs.refresh_report(cluster, example, run_time=RUN_TIME)) == bag(stamped(REPORT))
+    assert len(shuffles_of(stored_plans, "stock_id", "quantity")) == 1
+    # One shuffle for each of the two feeds.
+    assert len(shuffles_of(stored_plans, "order_no", "item_name")) == 2
+    assert len(shuffles_of(stored_plans, "order_detail_no", "l3_item_code")) == 2
+
+
+@pytest.mark.parametrize(("lines", "tasks"), [(250, 10), (750, 30)])
+def test_a_larger_window_takes_more_tasks_and_unallocated_lines_spread_over_them(
+    spark, tmp_path, monkeypatch, lines, tasks
+):
+    monkeypatch.setattr("tillboard.session.ROWS_PER_TASK", 100)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
+    *item, _, price = TABLES["order_detail_a"][0]
+    tables = {
+        "order_header_a": TABLES["order_header_a"][:1],
+        "order_detail_a": [(*item, f"name {number}", price) for number in range(lines)],
+        **{name: TABLES[name] for name in ("stock_header", "stock_detail")},
+    }
+    report = jobs.refresh_report(spark, write_warehouse(tmp_path, tables), run_time=RUN_TIME)
+    rows_per_file = bag(report.select(F.input_file_name()))
+    assert rows_per_file.total() == lines
+    assert len(rows_per_file) == tasks and max(rows_per_file.values()) < 50
+
+
 def test_the_clock_is_read_once(spark, example, monkeypatch):
     readings = iter([NEXT_RUN_TIME])
     monkeypatch.setattr("tillboard.jobs.refresh.utc_now", lambda: next(readings))
